@@ -1,0 +1,80 @@
+"""Regression trees as one flat array of nodes, and the two things that a task does with them."""
+
+import numpy as np
+import pyarrow as pa
+
+# A row goes to node ``left`` if its ``feature`` is at most ``threshold``, else to ``left + 1``. A leaf has an
+# infinite threshold and points to itself. ``rows`` and ``value`` are the count and mean of its targets.
+NODE = np.dtype(
+    [("feature", "<i4"), ("threshold", "<f4"), ("left", "<i4"), ("depth", "<i4"), ("rows", "<f8"), ("value", "<f8")]
+)
+
+
+def feature_matrix(features: pa.Array, width: int) -> np.ndarray:
+    """A column of equally long feature arrays as a matrix with one line per row."""
+    return features.flatten().to_numpy().astype(np.float32).reshape(len(features), width)
+
+
+def find_leaves(nodes: np.ndarray, root: int, x: np.ndarray) -> np.ndarray:
+    """The leaf that each line of ``x`` reaches from ``root``."""
+    values, first_value = x.ravel(), np.arange(len(x)) * x.shape[1]
+    at = np.full(len(x), root, np.int32)
+    while True:
+        node = nodes.take(at)
+        onward = node["left"] + (values.take(first_value + node["feature"]) > node["threshold"])
+        if np.array_equal(onward, at):
+            return at
+        at = onward
+
+
+def grow_tree(
+    x: np.ndarray, y: np.ndarray, depths: range, min_leaf: int, min_split: float, rng: np.random.Generator
+) -> np.ndarray:
+    """An extremely randomized tree (Geurts, Ernst and Wehenkel, 2006) whose levels have ``depths``.
+
+    A whole level is split at once: the rows are kept sorted by node, so a node is a slice.
+    """
+    x, sizes = np.ascontiguousarray(x.T), np.array([len(y)])
+    levels, first_node = [], 0
+    for depth in depths:
+        starts = np.cumsum(sizes) - sizes
+        means = np.add.reduceat(y, starts) / sizes
+        feature, threshold, gain = _best_random_splits(x, y - means.repeat(sizes), starts, sizes, min_leaf, rng)
+        splits = (gain > 0) & (sizes >= min_split) & (depth < depths[-1])
+        left_child = 2 * (np.cumsum(splits) - 1)
+
+        level = np.zeros(len(sizes), NODE)
+        level["feature"], level["threshold"] = feature, np.where(splits, threshold, np.inf)
+        level["left"] = first_node + np.where(splits, len(sizes) + left_child, np.arange(len(sizes)))
+        level["depth"], level["rows"], level["value"] = depth, sizes, means
+        levels.append(level)
+        first_node += len(sizes)
+        if not splits.any():
+            break
+
+        child = left_child.repeat(sizes) + (x[feature.repeat(sizes), np.arange(len(y))] > threshold.repeat(sizes))
+        moving = np.flatnonzero(splits.repeat(sizes))
+        moving = moving[np.argsort(child[moving], kind="stable")]
+        x, y, sizes = x.take(moving, axis=1), y[moving], np.bincount(child[moving])
+    return np.concatenate(levels)
+
+
+def _best_random_splits(
+    x: np.ndarray, errors: np.ndarray, starts: np.ndarray, sizes: np.ndarray, min_leaf: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Draw a threshold per node and feature; per node, the feature, threshold and gain of the best one."""
+
+    def sides(thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        goes_left = x <= thresholds.repeat(sizes, axis=1)
+        on_left = np.add.reduceat(goes_left, starts, axis=1, dtype=np.int32)
+        return goes_left, on_left, (on_left >= min_leaf) & (sizes - on_left >= min_leaf)
+
+    low, high = np.minimum.reduceat(x, starts, axis=1), np.maximum.reduceat(x, starts, axis=1)
+    thresholds = low + (high - low) * rng.random(low.shape, np.float32)
+    # In a long tail a uniform draw often cuts off a single row. The value of a random row stands in for it.
+    thresholds = np.where(sides(thresholds)[2], thresholds, x[:, starts + rng.integers(sizes)])
+    goes_left, on_left, allowed = sides(thresholds)
+    shift = np.add.reduceat(goes_left * errors, starts, axis=1)
+    gains = np.where(allowed, shift**2 / np.maximum(on_left * (sizes - on_left), 1), 0.0)
+    best = gains.argmax(axis=0), np.arange(len(sizes))
+    return best[0], thresholds[best], gains[best]
