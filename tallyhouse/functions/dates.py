@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import text_array
+from tallyhouse.functions.text import first_label, text_array
 
 _YEAR_MONTH = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -14,6 +14,14 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # How weather records show a city's clock.
 LOCAL_TIME_FORMAT = "MM/dd/yyyy HH:mm"
 
+# IANA names that Java leaves out, and the zones that they stand for.
+_LINKS_UNKNOWN_TO_JAVA = {
+    "EST": "America/Panama",
+    "HST": "Pacific/Honolulu",
+    "MST": "America/Phoenix",
+    "ROC": "Asia/Taipei",
+}
+
 
 def is_year_month(text: Column) -> Column:
     """Whether the whole text is ``YYYY-MM`` with a month from 01 to 12; false for null."""
@@ -31,13 +39,14 @@ def month_of(text: Column) -> Column:
 
 
 def known_zone(name: Column) -> Column:
-    """``name`` if it is exactly an IANA zone that the JVM has rules for, else null.
+    """The zone to give to Spark if ``name`` is exactly an IANA name, else null.
 
     Spark by itself also accepts offsets and abbreviations such as ``+09:00`` or ``PST``, and fails the
     whole job on a misspelt name.
     """
     listed = F.array_contains(text_array(_zone_names()), name)
-    return F.when(listed, F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name))
+    linked = first_label((zone, name == link) for link, zone in _LINKS_UNKNOWN_TO_JAVA.items())
+    return F.when(listed, F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.coalesce(linked, name)))
 
 
 @cache

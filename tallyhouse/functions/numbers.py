@@ -15,7 +15,7 @@ _NUMBER = r"(?U)\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++
 _INTEGER = r"(?U)\A\s*+[+-]?+[0-9]++\s*+\z"
 
 # The usual forms, which need no trimming and cannot overflow.
-_PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]*+\z"
+_PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 _PLAIN_INTEGER = r"\A[0-9]{1,18}+\z"
 
 # Korean reports count won in units of 10^12, written 조.

@@ -61,17 +61,20 @@ class ForestModel:
 
     preparation: Preparation
     settings: ForestSettings
+    target_range: tuple[float, float]
     nodes: np.ndarray
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the average of the trees as column ``name``."""
         shared = df.sparkSession.sparkContext.broadcast(self.nodes)
-        trees, width = self.settings.trees, self.preparation.width
+        trees, width, target_range = self.settings.trees, self.preparation.width, self.target_range
 
         @F.arrow_udf(DoubleType())
         def average(features: pa.Array) -> pa.Array:
             nodes, x = shared.value, feature_matrix(features, width)
-            return pa.array(sum(nodes["value"][find_leaves(nodes, root, x)] for root in range(trees)) / trees)
+            total = sum(nodes["value"][find_leaves(nodes, root, x)] for root in range(trees))
+            # Rounding alone can carry a mean past the values that it was taken from.
+            return pa.array(np.clip(total / trees, *target_range))
 
         return self.preparation.with_features(df).withColumn(name, average("features")).drop("features")
 
@@ -81,19 +84,21 @@ class ForestModel:
         bounds = np.r_[0 : len(self.nodes) : _NODES_PER_SAVED_ROW, len(self.nodes)].astype(np.int32)
         runs = {field: pa.ListArray.from_arrays(bounds, self.nodes[field].copy()) for field in NODE.names}
         table = spark.createDataFrame(pa.table({"first_node": bounds[:-1], **runs}))
+        parameters = {"settings": asdict(self.settings), "target_range": self.target_range}
         concurrently(
             spark,
             lambda: write_parquet(table, f"{path}/nodes"),
-            lambda: save_model_folder(path, self.preparation, asdict(self.settings)),
+            lambda: save_model_folder(path, self.preparation, parameters),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForestModel":
         """Read a saved model. It needs nothing but its folder."""
-        preparation, settings = load_model_folder(spark, path)
+        preparation, parameters = load_model_folder(spark, path)
         runs = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("first_node")
         fields = [runs[field].combine_chunks().flatten().to_numpy() for field in NODE.names]
-        return cls(preparation, ForestSettings(**settings), np.asarray(np.rec.fromarrays(fields, dtype=NODE)))
+        nodes = np.asarray(np.rec.fromarrays(fields, dtype=NODE))
+        return cls(preparation, ForestSettings(**parameters["settings"]), tuple(parameters["target_range"]), nodes)
 
 
 def fit_forest(
@@ -120,15 +125,16 @@ def fit_forest(
     # Every task reports on every leaf that it meets, so a few long tasks shuffle less than many short ones.
     tasks = 4 * context.defaultParallelism
     with cached(examples):
+        rows, lowest, highest = examples.agg(F.count("*"), F.min("y"), F.max("y")).first()
         nodes = np.zeros(settings.trees, NODE)
         unfinished = np.arange(settings.trees)
-        nodes["threshold"], nodes["left"], nodes["rows"] = np.inf, unfinished, examples.count()
+        nodes["threshold"], nodes["left"], nodes["rows"] = np.inf, unfinished, rows
         while len(unfinished):
             state = context.broadcast((nodes, unfinished))
             growth = _GrowthPass(state, settings, preparation.width, TASK_ROWS)
             nodes, unfinished = _graft(nodes, growth.run(examples.coalesce(tasks)))
             state.destroy()
-    return ForestModel(preparation, settings, nodes)
+    return ForestModel(preparation, settings, (lowest, highest), nodes)
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from tallyhouse.sinks.folders import replacing_writer
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

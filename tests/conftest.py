@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import frames
 from tallyhouse.session import build_session
 from tests.plain import Feeds
 
@@ -41,3 +42,15 @@ def data_dir(request) -> str:
 @pytest.fixture(scope="session")
 def feeds(data_dir) -> Feeds:
     return Feeds(data_dir)
+
+
+@pytest.fixture
+def like_a_cluster(spark, monkeypatch):
+    """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
