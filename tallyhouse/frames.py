@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.storage import shared_folder
+from tallyhouse.storage import scratch_path, shared_folder
 
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_FIELD = 16
+_STORED_ROW_GROUP_BYTES = 16 << 20
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -29,22 +30,26 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions that are too costly to evaluate twice.
+    """Set ``columns`` one after the other, for expressions that are too costly to evaluate twice.
 
     Catalyst copies a projected expression into every filter that uses it, so a parse followed by a few
     conditions runs several times per row. It does not look through a generator, which this uses instead.
     """
-    kept = [name for name in df.columns if name not in columns]
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select(*kept, F.inline(F.array(values))).select(*dict.fromkeys([*df.columns, *columns]))
+    for name, column in columns.items():
+        df = df.withColumn(name, F.explode(F.array(column)))
+    return df
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that is too small to be split that far; leave others alone."""
+def has_few_splits(scan: DataFrame, per_core: int = 1) -> bool:
+    """Whether a plan without shuffles runs as fewer than ``per_core`` tasks for each core."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, key)
+    return not scan.isStreaming and scan.rdd.getNumPartitions() < per_core * cores
+
+
+def spread(scan: DataFrame, key: str, per_core: int = 1) -> DataFrame:
+    """Ahead of costly work per row, give every core a share of a scan that ``has_few_splits``."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if has_few_splits(scan, per_core) else scan
 
 
 @contextmanager
@@ -70,6 +75,13 @@ def checkpointed_with(df: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return checkpointed(observed), observation.get
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed`` for bulky rows: as Parquet, so that later scans read only their own columns."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.option("parquet.block.size", _STORED_ROW_GROUP_BYTES).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def size_in_bytes(df: DataFrame) -> Column:
     """An aggregate that measures the memory that the rows of a table of scalar columns take."""
     texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]

@@ -26,16 +26,26 @@ def is_utf8(content: Column) -> Column:
 
 def decode_utf8(content: Column) -> Column:
     """The text without a leading byte order mark, or null if any byte is invalid."""
-    return F.try_validate_utf8(_after_bom(content))
+    return F.try_validate_utf8(_after_bom(content).cast("string"))
 
 
 def decode_utf8_lossy(content: Column) -> Column:
     """Like ``decode_utf8``, but each stray byte or cut-off character becomes U+FFFD."""
-    return F.make_valid_utf8(_after_bom(content))
+    return F.make_valid_utf8(_after_bom(content).cast("string"))
 
 
 def _after_bom(content: Column) -> Column:
-    return F.when(has_bom(content), F.substr(content, F.lit(4))).otherwise(content).cast("string")
+    return F.when(has_bom(content), F.substr(content, F.lit(4))).otherwise(content)
+
+
+def bytes_as_text(content: Column) -> Column:
+    """The bytes after any byte order mark as one character each, so that patterns can cut undecoded content."""
+    return F.decode(_after_bom(content), "ISO-8859-1")
+
+
+def text_as_bytes(text: Column) -> Column:
+    """The bytes that ``bytes_as_text`` turned into ``text``."""
+    return F.encode(text, "ISO-8859-1")
 
 
 def decode_korean(content: Column) -> Column:

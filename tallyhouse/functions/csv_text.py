@@ -17,6 +17,17 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def split_runs(text: Column, records: int) -> Column:
+    """A CSV text cut after every ``records`` records."""
+    return F.regexp_extract_all(text, F.lit(rf"[\r\n]*+(?:{_RECORD}[\r\n]*+){{1,{records}}}+|[\r\n]++"), 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether ``text``, read from the start of a record, ends in a quoted field that is still open."""
+    closed_field, plain_quote = r'(?<![^,\r\n])"(?:[^"]++|"")*+"', r'(?<=[^,\r\n])"'
+    return ~text.rlike(rf'\A(?:[^"]++|{closed_field}|{plain_quote})*+\z')
+
+
 def first_record(text: Column) -> Column:
     """The first of ``split_records`` without cutting the others; null if there is none."""
     return F.regexp_substr(text, F.lit(_RECORD))

@@ -1,51 +1,61 @@
 """JSON as Spark variants, which tell a number, a string, a null and an absent key apart."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def parse_json(text: Column) -> Column:
-    """The JSON value that the whole text spells, or SQL null if it is not JSON.
+    """The parsed text, to be read with ``Json.document``; null unless the whole text is JSON.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as
-    the first element of a pair, and counts only if the parser arrives at the second: its checksum.
+    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
+    first element of a pair, and counts only if the parser arrives at the second: its checksum.
     """
     seal = F.crc32(text.cast("binary"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-
-    def unseal(pair: Column) -> Column:
-        intact = (F.array_size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "bigint") == seal)
-        return F.when(intact, F.get(pair, 0))
-
-    return F.get(F.transform(F.array(as_array(F.try_parse_json(sealed))), unseal), 0)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "bigint") == seal), 0)
 
 
-def member(value: Column, *keys: str) -> Column:
-    """The value under nested object ``keys``. SQL null means absent; a JSON null is a value."""
-    return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")
+@dataclass(frozen=True)
+class Json:
+    """A place in a variant column. Stepping into objects only extends the path, so nothing is copied."""
 
+    variant: Column
+    path: str = "$"
 
-def first_member(value: Column, *keys: str) -> Column:
-    """The value under the first of ``keys`` that the object has, even if that value is a JSON null."""
-    return F.coalesce(*(member(value, key) for key in keys))
+    @classmethod
+    def document(cls, parsed: Column) -> "Json":
+        """The top-level value of a column that ``parse_json`` made."""
+        return cls(parsed, "$[0]")
 
+    def __getitem__(self, key: str) -> "Json":
+        return Json(self.variant, f'{self.path}["{key}"]')
 
-def is_object(value: Column) -> Column:
-    """Whether ``value`` is a JSON object; never null."""
-    return F.try_variant_get(value, "$", "struct<any_key: variant>").isNotNull()
+    def first_of(self, *keys: str) -> Column:
+        """The variant under the first of ``keys`` that the object has, even if that is a JSON null."""
+        return F.coalesce(*(self[key]._as("variant") for key in keys))
 
+    def exists(self) -> Column:
+        """Whether there is a value here; a JSON null is one."""
+        return F.isnotnull(self._as("variant"))
 
-def as_array(value: Column, element: str = "variant") -> Column:
-    """The elements of a JSON array, each null unless it fits type ``element``; null for other values."""
-    return F.try_variant_get(value, "$", f"array<{element}>")
+    def is_object(self) -> Column:
+        """Whether the value is a JSON object; never null."""
+        return F.isnotnull(self._as("struct<>"))
 
+    def array(self, element: str = "struct<>") -> Column:
+        """The elements of a JSON array, each null unless it fits type ``element``; null for other values."""
+        return self._as(f"array<{element}>")
 
-def as_string(value: Column) -> Column:
-    """The text of a JSON string. Other values are not converted and give null."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    def string(self) -> Column:
+        """The text of a JSON string; null for other values, none of which casts to binary."""
+        return self._as("binary").cast("string")
 
+    def number(self) -> Column:
+        """A JSON number as a double. Text and booleans are not converted and give null."""
+        convertible = F.isnotnull(self._as("binary")) | self._as("string").isin("true", "false")
+        return F.when(convertible, None).otherwise(self._as("double"))
 
-def as_number(value: Column) -> Column:
-    """A JSON number as a double. Text and booleans are not converted and give null."""
-    convertible = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~convertible, F.try_variant_get(value, "$", "double"))
+    def _as(self, data_type: str) -> Column:
+        return F.try_variant_get(self.variant, self.path, data_type)

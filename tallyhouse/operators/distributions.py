@@ -1,7 +1,7 @@
 """The tables behind distribution charts: histogram, density curve, box plots and correlations."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -20,8 +20,12 @@ CURVE_POINTS = 200
 # Further than this many bandwidths from its value, a Gaussian kernel is exactly 0 as a double.
 _KERNEL_REACH = 39
 
-# Sharing values among nodes this close changes a kernel by under 1% wherever it can matter on a curve.
+# A value lies within 1/64 bandwidth of a node, so each kernel is a short power series around its node. In
+# reach, 17 terms leave a relative error of 1e-18, and 3 terms under 0.1% wherever a kernel can matter on a
+# curve. An odd number of terms keeps the series positive.
 _NODES_PER_BANDWIDTH = 32
+_EXACT_TERMS = 17
+_ROUGH_TERMS = 3
 
 
 class Extent(NamedTuple):
@@ -86,72 +90,57 @@ def density_curve(
     bins: int = HISTOGRAM_BINS,
     extent: Extent | None = None,
 ) -> DataFrame:
-    """The exact Gaussian kernel density at evenly spaced points, and its height on a histogram of ``bins``.
+    """The Gaussian kernel density at evenly spaced points, and its height on a histogram of ``bins``.
 
-    Equal values are counted before any kernel is evaluated. Fewer than two distinct values give no rows.
+    It is exact to the precision of a double. Fewer than two distinct values give no rows.
     """
     extent = extent or measure_extent(df, value)
     figures = {name: F.lit(figure).cast("double") for name, figure in extent._asdict().items()}
-    masses = (
-        drop_nulls(df, [value])
-        .where(F.lit(extent.low != extent.high))
-        .groupBy(F.col(value).alias("at"))
-        .agg(F.count("*").alias("mass"))
-        .withColumns(figures)
-    )
-    scaled = F.col("density") * F.col("n") * ((F.col("high") - F.col("low")) / bins)
-    return _sum_kernels(masses, [], points).select("point_no", "x", "density", scaled.alias("scaled_count"))
+    values = drop_nulls(df, [value]).where(F.lit(extent.low != extent.high)).select(F.col(value).alias("value"))
+    curve = _sum_kernels(values, [], lambda rows: rows.withColumns(figures), points, _EXACT_TERMS)
+    return curve.selectExpr("point_no", "x", "density", f"density * n * ((high - low) / {bins}) AS scaled_count")
 
 
 def estimated_density_curves(df: DataFrame, key: str, value: str, points: int = CURVE_POINTS) -> DataFrame:
-    """A density curve per non-null ``key`` with two distinct values, within 1% of the curve's peak.
-
-    Each value is shared between the two nearest nodes of a fine grid (linear binning), so the kernels to
-    evaluate grow with the range over the bandwidth instead of with the rows.
-    """
-    values = drop_nulls(df.select(key, value), [key, value])
-    spread_out = values.groupBy(key).agg(*_extent_measures(value)).where(F.col("low") < F.col("high"))
-    extents = lookup_side(spread_out)
-    spacing = F.col("bandwidth") / _NODES_PER_BANDWIDTH
-    offset = (F.col(value) - F.col("low")) / spacing
-    shares = F.posexplode(F.array(1 - offset % 1, offset % 1)).alias("side", "share")
-    masses = (
-        values.join(extents, key)
-        .select(key, F.floor(offset).alias("node"), shares)
-        .groupBy(key, (F.col("node") + F.col("side")).alias("node"))
-        .agg(F.sum("share").alias("mass"))
-        .join(extents, key)
-        .withColumn("at", F.col("low") + F.col("node") * spacing)
-    )
-    return _sum_kernels(masses, [key], points).select(key, "point_no", "n", "bandwidth", "x", "density")
+    """A density curve per non-null ``key`` with two distinct values, well within 1% of the curve's peak."""
+    values = drop_nulls(df, [key, value]).select(key, F.col(value).alias("value"))
+    extents = lookup_side(values.groupBy(key).agg(*_extent_measures("value")).where("low < high"))
+    curves = _sum_kernels(values, [key], lambda rows: rows.join(extents, key), points, _ROUGH_TERMS)
+    return curves.select(key, "point_no", "n", "bandwidth", "x", "density")
 
 
-def _sum_kernels(masses: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
-    """Add up, per curve and point, the kernels of ``mass`` values lying ``at`` a place.
+def _sum_kernels(
+    values: DataFrame, keys: Sequence[str], with_extent: Callable[[DataFrame], DataFrame], points: int, terms: int
+) -> DataFrame:
+    """The density of each curve at each point, without pairing values with points.
 
-    Each row carries the ``Extent`` of its curve and meets only the points within its kernel's reach.
+    In bandwidths, let a value lie u from its node and a point z from that node. The kernel is then
+    exp(-z^2/2) exp(-u^2/2) exp(zu), and the power series of the last factor separates u from z. So the rows
+    reduce to a few sums per node, and only the nodes meet the points (Greengard and Strain, 1991).
     """
     if points < 2:
         raise ParameterError(f"a curve needs at least two points, got {points}")
-    low, high, bandwidth, at = F.col("low"), F.col("high"), F.col("bandwidth"), F.col("at")
     last = points - 1
-    centre, reach = (at - low) / (high - low) * last, bandwidth * _KERNEL_REACH / (high - low) * last
-    # The smallest value visits every point, so that points out of all reach still get a row.
-    stop = F.when(at == low, last).otherwise(F.least(F.ceil(centre + reach), F.lit(last)))
-    nearby = F.sequence(F.greatest(F.floor(centre - reach), F.lit(0)).cast("int"), stop.cast("int"))
-    x = _grid_point(low, high, last, F.col("index"))
-    distance = (x - at) / bandwidth
+    moments = (
+        with_extent(values)
+        .selectExpr(*keys, "(value - low) / bandwidth AS place")
+        .selectExpr("*", f"rint(place * {_NODES_PER_BANDWIDTH}) / {_NODES_PER_BANDWIDTH} AS node")
+        .selectExpr("*", "place - node AS u")
+        .selectExpr("*", "exp(u * u / -2) AS weight")
+        .groupBy(*keys, "node")
+        .agg(*(F.expr(f"sum(weight{' * u' * power}) AS m{power}") for power in range(terms)))
+    )
+    series = " + ".join(f"m{power} * pow(z, {power}) / {math.factorial(power)}" for power in range(terms))
+    first, stop = (f"(node {sign} {_KERNEL_REACH}) * bandwidth / (high - low) * {last}" for sign in "-+")
+    # The node of the smallest value visits every point, so that points out of all reach still get a row.
+    nearby = f"sequence(greatest(floor({first}), 0), if(node = 0, {last}, least(ceil({stop}), {last})))"
     return (
-        masses.withColumn("index", F.explode(nearby))
-        .groupBy(*keys, *Extent._fields, "index")
-        .agg(F.sum(F.col("mass") * F.exp(distance * distance / -2)).alias("height"))
-        .withColumns(
-            {
-                "point_no": F.col("index") + 1,
-                "x": x,
-                "density": F.col("height") / (F.col("n") * bandwidth * math.sqrt(math.tau)),
-            }
-        )
+        with_extent(moments)
+        .selectExpr("*", f"explode({nearby}) AS index")
+        .withColumn("x", _grid_point(F.col("low"), F.col("high"), last, F.col("index")))
+        .selectExpr("*", "int(index + 1) AS point_no", "(x - low) / bandwidth - node AS z")
+        .groupBy(*keys, *Extent._fields, "point_no", "x")
+        .agg(F.expr(f"sum(exp(z * z / -2) * ({series})) / (n * bandwidth * sqrt(2 * pi())) AS density"))
     )
 
 

@@ -8,8 +8,6 @@ rows and three a trillion. A value that repeats a billion times is simply a band
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -27,6 +25,9 @@ SKETCH_ACCURACY = 10_000
 # Bands are 0.4% wide. The whole range of doubles has fewer than 750,000, and money a few thousand.
 BANDS_PER_E_FOLD = 256
 
+# Every group has bands of its own, so they are wider, in order still to combine on the map side.
+GROUP_BANDS_PER_E_FOLD = 32
+
 # A scan cuts a range into at most this many parts; a range with no more rows splits into its values.
 FAN_OUT = 65_536
 
@@ -116,7 +117,7 @@ def answer_exactly(
     """
     doubles = F.array(*(F.col(name).cast("double") for name in columns))
     values = df.select(F.posexplode(doubles).alias("column_no", "value")).where(_is_finite("value"))
-    known = _count_parts(values, _band("value"), len(columns))
+    known = _count_parts(values, _band("value", BANDS_PER_E_FOLD), len(columns))
     while True:
         answers = [question(distribution) for distribution in known]
         cuts = [
@@ -143,18 +144,18 @@ def _check_probabilities(probabilities: Sequence[float]) -> None:
         raise ParameterError(f"quantiles run from 0 to 1, got {list(probabilities)}")
 
 
-def _is_finite(value: str) -> Column:
-    return F.abs(value) < math.inf
+def _is_finite(value: str) -> str:
+    return f"abs({value}) < double('inf')"
 
 
-def _band(value: str) -> Column:
+def _band(value: str, per_e_fold: int) -> Column:
     """A number that never falls as ``value`` rises. No band mixes signs, and zero is alone in its band."""
-    above_smallest_double = F.log(F.abs(value)) + 750
-    return F.coalesce(F.signum(value) * F.floor(above_smallest_double * BANDS_PER_E_FOLD), F.lit(0.0))
+    above_smallest_double = f"(ln(abs({value})) + 750)"
+    return F.expr(f"coalesce(signum({value}) * floor({above_smallest_double} * {per_e_fold}), 0)")
 
 
 def _range_measures(value: str) -> list[Column]:
-    return [F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_rows")]
+    return [F.expr(f"min({value}) AS _low"), F.expr(f"max({value}) AS _high"), F.expr("count(*) AS _rows")]
 
 
 def _cut_clause(column_no: int, cut: ValueRange) -> str:
@@ -166,7 +167,7 @@ def _cut_clause(column_no: int, cut: ValueRange) -> str:
 
 
 def _count_parts(values: DataFrame, part: Column, columns: int) -> list[Distribution]:
-    parts = values.withColumn("part", part).where(F.col("part").isNotNull())
+    parts = values.withColumn("part", part).where("part IS NOT NULL")
     counted = parts.groupBy("column_no", "part").agg(*_range_measures("value")).drop("part").toArrow()
     owner, *measures = (column.to_numpy() for column in counted.columns)
     return [Distribution(*(measure[owner == number] for measure in measures)) for number in range(columns)]
@@ -182,10 +183,9 @@ def group_quantiles(
     """
     _check_probabilities(list(probabilities.values()))
     values = df.select(*keys, F.col(value).cast("double").alias("_value")).where(_is_finite("_value"))
-    values = values.withColumn("_band", _band("_value"))
-    positions = {name: (F.col("n") - 1) * probability for name, probability in probabilities.items()}
-    wanted = reduce(or_, (_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()))
-    unsettled = F.col("_low") < F.col("_high")
+    values = values.withColumn("_band", _band("_value", GROUP_BANDS_PER_E_FOLD))
+    positions = {name: f"((n - 1) * {float(probability)!r}D)" for name, probability in probabilities.items()}
+    wanted = " OR ".join(_holds(f"{end}{position}") for position in positions.values() for end in ("floor", "ceil"))
 
     ranges = (
         values.groupBy(*keys, "_band")
@@ -196,21 +196,22 @@ def group_quantiles(
     largest = math.inf
     while largest > FAN_OUT:
         ranges, measured = checkpointed_with(
-            ranges, size=size_in_bytes(ranges), largest=F.max(F.when(unsettled, F.col("_rows")))
+            ranges, size=size_in_bytes(ranges), largest=F.expr("max(if(_low < _high, _rows, 0))")
         )
         largest = measured["largest"] or 0
-        finer = _cut_group_ranges(values, hinted_by_size(ranges.where(unsettled), measured["size"]), keys)
-        ranges = ranges.where(~unsettled).unionByName(finer.where(wanted))
+        finer = _cut_group_ranges(values, hinted_by_size(ranges.where("_low < _high"), measured["size"]), keys)
+        ranges = ranges.where("_low = _high").unionByName(finer.where(wanted))
 
-    def interpolated(position: Column) -> Column:
-        below, above = (F.max(F.when(_holds(rank(position)), F.col("_low"))) for rank in (F.floor, F.ceil))
-        return below + (above - below) * (position % 1)
+    def interpolated(position: str) -> Column:
+        below, above = (f"max(if({_holds(f'{end}{position}')}, _low, NULL))" for end in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)")
 
     return ranges.groupBy(*keys, "n").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("_before")).between(0, F.col("_rows") - 1)
+def _holds(rank: str) -> str:
+    """The SQL condition that a group's range holds the value at ``rank``."""
+    return f"({rank} >= _before AND {rank} < _before + _rows)"
 
 
 def _rows_before(within: Sequence[str]) -> Column:

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
 from tallyhouse.frames import computed_once
 from tallyhouse.functions.text import first_label
+from tallyhouse.sinks.json import write_json
 
 log = logging.getLogger(__name__)
 
@@ -65,19 +66,27 @@ def rejection_counts(df: DataFrame, rules: Sequence[FieldRule], by: Column) -> D
     return counts.withColumn("rejection_rate", F.col("rejected") / F.col("rows_read"))
 
 
-def report_faults(faults: DataFrame, what: str, strict: bool = False) -> int:
+def report_faults(faults: DataFrame, what: str, strict: bool = False, path: str | None = None) -> int:
     """Count the rows of ``faults`` and log that with the first of them, or raise it if ``strict``.
 
-    The first is the smallest by the columns in their order. Only that one row leaves the executors.
+    The first is the smallest by the columns in their order, and the only one that leaves the executors.
+    With a ``path``, the same pass writes them all there as JSON.
     """
-    count, first = faults.agg(F.count("*"), F.min(F.struct(*faults.columns))).first()
-    if count:
-        shown = ", ".join(f"{name}={value}" for name, value in first.asDict().items() if value is not None)
-        message = f"{count} {what}; the first: {shown}"
+    first = F.min(F.struct(*faults.columns))
+    shown = F.concat_ws(", ", *(F.concat(F.lit(f"{name}="), first[name].cast("string")) for name in faults.columns))
+    measures = F.count("*").alias("count"), shown.alias("first")
+    if path is None:
+        found = faults.agg(*measures).first()
+    else:
+        observation = Observation()
+        write_json(faults.observe(observation, *measures), path)
+        found = observation.get
+    if found["count"]:
+        message = f"{found['count']} {what}; the first: {found['first']}"
         if strict:
             raise DataError(message)
         log.warning(message)
-    return count
+    return found["count"]
 
 
 def fail_on_faults(faults: DataFrame, what: str) -> None:

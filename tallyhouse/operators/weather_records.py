@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import computed_once, lookup_side
-from tallyhouse.functions.json_values import as_number, as_string, first_member, is_object, parse_json
+from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.numbers import shortest_decimal, to_number
 from tallyhouse.functions.text import all_labels, blank_to_null
 from tallyhouse.operators.cleaning import select_by_alias
@@ -21,17 +21,14 @@ def read_payloads(records: DataFrame) -> DataFrame:
     Text is trimmed, and null if blank or not a JSON string. A temperature is either ``temperature``, a JSON
     number, or ``temperature_text``, a JSON string.
     """
-    payload = F.col("payload")
-    fields = {name: first_member(payload, korean, name) for name, korean in KOREAN_NAMES.items()}
-    parsed = computed_once(records, {"payload": parse_json(payload)}).withColumns(fields)
-    texts = {
-        "city": as_string(F.col("city")),
-        "temperature_text": as_string(F.col("temperature")),
-        "local_time": as_string(F.col("local_time")),
-    }
-    others = {"temperature": as_number(F.col("temperature")), "is_object": is_object(payload)}
+    payload = Json.document(F.col("payload"))
+    fields = {name: payload.first_of(korean, name) for name, korean in KOREAN_NAMES.items()}
+    city, temperature, local_time = (Json(F.col(name)) for name in fields)
+    texts = {"city": city.string(), "temperature_text": temperature.string(), "local_time": local_time.string()}
+    parsed = computed_once(records, {"payload": parse_json(F.col("payload"))}).withColumns(fields)
+    values = computed_once(parsed, texts | {"temperature": temperature.number()})
     trimmed = {name: blank_to_null(F.col(name)) for name in texts}
-    return computed_once(parsed, texts | others).withColumns(trimmed).drop("payload")
+    return values.withColumns(trimmed | {"is_object": payload.is_object()}).drop("payload")
 
 
 def numeric_temperature() -> Column:

@@ -20,8 +20,9 @@ from tallyhouse.operators.sampling import TEST_FRACTION, Split, check_test_fract
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import read_json, write_json
+from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.districts import AGE_BANDS, DISTRICT_COLUMNS, MEASURES, district_rows, parse_district_files
-from tallyhouse.sources.files import Files, landed_files, report_refused
+from tallyhouse.sources.files import Files, report_refused
 
 TARGET = "monthly_sales"
 NUMERIC_FEATURES = tuple(AGE_BANDS)
@@ -42,7 +43,7 @@ def run(
     ``age_totals``, ``model`` and ``metrics``, which records whether the reloaded model predicts the same.
     """
     check_test_fraction(test_fraction)
-    with cached(parse_district_files(landed_files(spark, source))) as parsed:
+    with cached(parse_district_files(landed_csv_files(spark, source))) as parsed:
         report_refused(parsed, strict, f"{output}/refused")
         with cached(district_rows(parsed)) as rows:
             top, ages, (row_count, duplicates), model = concurrently(

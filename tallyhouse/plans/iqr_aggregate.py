@@ -10,7 +10,8 @@ from tallyhouse.operators.ranking import PREVIEW_ROWS, preview, rank_by_total
 from tallyhouse.operators.reconcile import reconcile
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
-from tallyhouse.sources.files import Files, landed_files, report_refused
+from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.files import Files, report_refused
 from tallyhouse.sources.orders import (
     AGGREGATE_COLUMNS,
     GROUP_KEYS,
@@ -32,7 +33,7 @@ def run(
     it removed, ``totals``, and a ``preview`` of their first rows. The totals are published only after they
     have agreed with the same question asked in SQL.
     """
-    with cached(parse_order_files(landed_files(spark, source), AGGREGATE_COLUMNS)) as parsed:
+    with cached(parse_order_files(landed_csv_files(spark, source), AGGREGATE_COLUMNS)) as parsed:
         report_refused(parsed, strict, f"{output}/refused")
         with cached(order_rows(parsed).select(*ORDER_COLUMNS)) as orders:
             ranked, *_ = concurrently(

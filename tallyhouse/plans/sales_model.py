@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import CheckError
-from tallyhouse.frames import cached, local_table
+from tallyhouse.frames import cached, local_table, spread
 from tallyhouse.functions.p_values import SIGNIFICANCE_LEVEL
 from tallyhouse.models.evaluation import MODEL_REPORT_SCHEMA, ModelReport, evaluate_and_save
 from tallyhouse.models.ridge import MIN_ROWS, RidgeModel, fit_ridge
@@ -23,7 +23,8 @@ from tallyhouse.operators.sampling import TEST_FRACTION, Split, check_test_fract
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import write_json
-from tallyhouse.sources.files import Files, landed_files, report_refused
+from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.files import Files, report_refused
 from tallyhouse.sources.orders import (
     GROUP_KEYS,
     MODEL_COLUMNS,
@@ -57,7 +58,10 @@ def run(
     file fails the run. Writes under ``output``: ``charts``, ``tests`` (one JSON object), ``model`` and ``metrics``.
     """
     check_test_fraction(test_fraction)
-    with _orders(spark, source, output, strict) as (orders, keys), cached(remove_outliers(orders, "amount")) as kept:
+    with (
+        _orders(spark, source, output, strict) as (orders, keys),
+        cached(spread(remove_outliers(orders, "amount"), keys[-1])) as kept,
+    ):
         split = split_train_test(kept, keys, "amount", test_fraction, min_rows=MIN_ROWS)
         raw_rows, (t_test, chi_square), report, *_ = concurrently(
             spark,
@@ -86,9 +90,10 @@ def fit_on_split(split: Split) -> RidgeModel:
 def _orders(spark: SparkSession, source: Files, output: str, strict: bool) -> Iterator[tuple[DataFrame, list[str]]]:
     """The orders of either kind of source, and the columns that identify one."""
     if isinstance(source, DataFrame) and "content" not in source.columns:
-        yield coerce_numbers(select_required(source, ["row_id", *MODEL_COLUMNS]), NUMERIC_COLUMNS), ["row_id"]
+        orders = coerce_numbers(select_required(source, ["row_id", *MODEL_COLUMNS]), NUMERIC_COLUMNS)
+        yield orders, ["row_id"]
         return
-    with cached(parse_order_files(landed_files(spark, source), MODEL_COLUMNS)) as parsed:
+    with cached(parse_order_files(landed_csv_files(spark, source), MODEL_COLUMNS)) as parsed:
         refused = report_refused(parsed, strict, f"{output}/refused")
         if refused == parsed.count():
             report_refused(parsed, strict=True)

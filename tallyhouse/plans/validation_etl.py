@@ -10,7 +10,8 @@ from tallyhouse.operators.validation import FieldRule
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.json import read_json, write_json
-from tallyhouse.sources.files import Files, landed_files, report_refused
+from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.files import Files, report_refused
 from tallyhouse.sources.sale_files import SALE_COLUMNS, parse_sale_csv_files, sale_csv_rows
 
 
@@ -23,7 +24,7 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
     """
     unknown = F.col("unknown_columns")
     rules = [*entry_rules(), FieldRule("header", {"unknown_column": F.size(unknown) > 0}, F.to_json(unknown))]
-    with cached(parse_sale_csv_files(landed_files(spark, source))) as parsed:
+    with cached(parse_sale_csv_files(landed_csv_files(spark, source))) as parsed:
         report_refused(parsed, path=f"{output}/refused")
         entries = sale_csv_rows(parsed).withColumnRenamed("surplus", "extra")
         accepted = accepted_entries(entries, ["file_id"], rules)
@@ -53,10 +54,6 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
 
 def _per_file(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
     passed = accepted.groupBy("file_id").agg(F.count("*").alias("accepted"), F.sum("amount").alias("accepted_total"))
-    files = parsed.select(
-        "file_id",
-        F.coalesce("fault", F.lit("ok")).alias("status"),
-        F.array_size("records").cast("bigint").alias("rows_read"),
-    )
-    rejected = (F.col("rows_read") - F.col("accepted")).alias("rejected")
-    return files.join(passed, "file_id", "left").fillna(0).select(*files.columns, "accepted", rejected, "accepted_total")
+    files = parsed.selectExpr("file_id", "coalesce(fault, 'ok') AS status", "row_count AS rows_read").distinct()
+    counted = files.join(passed, "file_id", "left").fillna(0)
+    return counted.selectExpr(*files.columns, "accepted", "rows_read - accepted AS rejected", "accepted_total")

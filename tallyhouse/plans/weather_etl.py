@@ -14,7 +14,6 @@ from tallyhouse.operators.weather_records import korean_table, numeric_temperatu
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.folders import reload_or_report
-from tallyhouse.sinks.json import write_json
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
 from tallyhouse.sources.responses import parse_responses
 
@@ -36,9 +35,7 @@ def run(
     """
     candidates = checkpointed(judge_calls(responses, cities, zone_countries))
     records = candidates.where(F.isnull("reason")).drop("reason")
-    quarantine = _fruitless_responses(candidates)
-    write_json(quarantine, f"{output}/quarantine")
-    report_faults(quarantine, "weather response(s) without a record", strict)
+    report_faults(_fruitless_responses(candidates), "response(s) without a record", strict, f"{output}/quarantine")
     delivered = korean_table(records)
 
     def store_csv(path: str) -> None:

@@ -8,6 +8,7 @@ from tallyhouse.operators.profiling import quality_by_column, quality_report
 from tallyhouse.operators.reconcile import control_table
 from tallyhouse.plans.sales_summary import summarize
 from tallyhouse.sources import csv_files, districts, orders, sale_files
+from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import landed_files
 from tallyhouse.sources.tables import read_table
 
@@ -61,7 +62,8 @@ def scan_csv_lossy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each order file turns out to have, to spot files that drift."""
-    return csv_files.infer_column_types(orders.parse_order_files(_files(spark, data_dir, "order_csv_files")))
+    files = landed_csv_files(spark, read_table(spark, data_dir, "order_csv_files"))
+    return csv_files.infer_column_types(orders.parse_order_files(files))
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +85,8 @@ def scan_csv_legacy_charset(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usable district file and column: charset, size, duplicates, and missing, negative and zero values."""
     per_file = ["file_id", "encoding"]
-    parsed = districts.parse_district_files(_files(spark, data_dir, "district_csv_files"))
-    rows = districts.district_rows(parsed, keep=per_file)
+    files = landed_csv_files(spark, read_table(spark, data_dir, "district_csv_files"))
+    rows = districts.district_rows(districts.parse_district_files(files), keep=per_file)
     report = quality_report(rows, districts.DISTRICT_COLUMNS, districts.MEASURES, by=per_file)
     return quality_by_column(report, per_file).select(
         "file_id", "column_name", "encoding", "row_count", "duplicate_rows", "missing", "negatives", "zeros"

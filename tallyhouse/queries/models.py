@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError
-from tallyhouse.frames import cached, checkpointed_with
+from tallyhouse.frames import cached, checkpointed_with, spread
 from tallyhouse.models import preparation
 from tallyhouse.models.evaluation import predict_with_reloaded, score_by_group
 from tallyhouse.models.ridge import RidgeModel
@@ -41,7 +41,7 @@ def _orders_and_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def fit_on_kept(kept: DataFrame, text: Sequence[str] = TEXT_FEATURES) -> RidgeModel:
     """The amount model of all ``kept`` orders, whose features are cached while it is fitted."""
-    with cached(kept.select(*NUMERIC_COLUMNS, *text)) as training:
+    with cached(spread(kept, "row_id").select(*NUMERIC_COLUMNS, *text)) as training:
         return fit_amount_model(training, text)
 
 
@@ -168,7 +168,7 @@ def ridge_sparse_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept order's amount and its prediction by a ridge model that has not seen the held-out fifth."""
-    kept = kept_orders(spark, data_dir).select("row_id", *NUMERIC_COLUMNS, *TEXT_FEATURES)
+    kept = spread(kept_orders(spark, data_dir), "row_id").select("row_id", *NUMERIC_COLUMNS, *TEXT_FEATURES)
     with cached(kept):
         split = split_train_test(kept, ["row_id"], "amount")
         model = fit_on_split(split)
@@ -206,6 +206,6 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_ensemble_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district row's sales and their prediction by 50 trees that have not seen the held-out fifth."""
     used = "row_id", district_sales.TARGET, *district_sales.NUMERIC_FEATURES, *district_sales.TEXT_FEATURES
-    with cached(read_districts(spark, data_dir).select(*used)) as rows:
+    with cached(spread(read_districts(spark, data_dir).select(*used), "row_id")) as rows:
         split, model = district_sales.split_and_fit(rows, ["row_id"])
     return model.predict(split.rows).select("row_id", "is_test", district_sales.TARGET, "prediction")

@@ -2,17 +2,18 @@
 
 Spark's CSV source binds columns by position for a whole scan and judges row by row. These feeds need
 columns found by name in each file, and files accepted or refused whole. Both are decided while a file is
-still one row, so reading takes no shuffle and stays in the JVM.
+still one row, so no record is shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once
+from tallyhouse.frames import computed_once, lookup_side
 from tallyhouse.functions import charsets
 from tallyhouse.functions.csv_text import first_record, has_more_fields, split_fields, split_records, unquote
 from tallyhouse.functions.numbers import to_integer, to_number
@@ -28,6 +29,14 @@ _DECODERS = {
 # The header is record 1.
 FIRST_DATA_RECORD = 2
 
+# Why a file can be unusable, in the order in which the reasons are tried.
+FAULTS = ("missing", "undecodable", "no_header", "missing_columns", "long_row", "no_rows")
+
+# The types that a column can be found to have, from the narrowest.
+TYPES = ("bigint", "double", "string")
+
+Converter = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class CsvPolicy:
@@ -40,41 +49,71 @@ class CsvPolicy:
 
 
 def parse_csv_files(files: DataFrame, policy: CsvPolicy) -> DataFrame:
-    """One row per file, with its ``encoding``, ``header`` names and data ``records`` in place of content.
+    """Replace the content of each file, or of each piece of a large one, by its data ``records``.
 
-    ``fault`` is null for a usable file, else the first of ``missing``, ``undecodable``, ``no_header``,
-    ``missing_columns``, ``long_row`` and ``no_rows``. ``detail`` names the required columns it lacks.
+    The rest describes the whole file: ``encoding``, ``header`` names, ``row_count``, and ``fault``, which is null
+    if it is usable and else one of ``FAULTS``. ``detail`` names the required columns that it lacks.
     """
-    content, text, lines = F.col("content"), F.col("text"), F.col("lines")
-    header, records = F.col("header"), F.col("records")
-    decoded = computed_once(files, {"text": _DECODERS[policy.decoding](content)})
-    split = computed_once(
-        decoded,
-        {
-            "lines": split_records(text),
-            "encoding": _encoding(policy, content, text),
-            "absent": content.isNull(),
-        },
-    ).drop("content", "text")
-    headed = computed_once(
-        split, {"header": _names(F.get(lines, 0)), "records": F.slice(lines, 2, F.array_size(lines))}
-    )
+    if "piece" not in files.columns:
+        return _judge_each(files, policy)
+    is_whole = F.isnull("piece")
+    pieces = _judge_together(_judge_each(files.where(~is_whole), policy))
+    return _judge_each(files.where(is_whole), policy).unionByName(pieces).drop("piece")
+
+
+def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
+    content, lines, header, records = map(F.col, ("content", "lines", "header", "records"))
     missing = _missing_names(header, policy.required)
-    faults = [("missing", F.col("absent")), ("undecodable", lines.isNull()), ("no_header", header.isNull())]
+    conditions = {"missing": F.col("absent"), "undecodable": F.isnull("encoding"), "no_header": F.isnull(header)}
     if policy.required:
-        faults.append(("missing_columns", missing != ""))
+        conditions["missing_columns"] = missing != ""
     if policy.refuse_long_rows:
-        faults.append(("long_row", F.exists(records, lambda line: has_more_fields(line, F.size(header)))))
+        conditions["long_row"] = F.exists(records, lambda record: has_more_fields(record, F.size(header)))
     if policy.refuse_no_rows:
-        faults.append(("no_rows", F.size(records) == 0))
-    verdict = {"fault": first_label(faults), "detail": F.nullif(missing, F.lit(""))}
-    return computed_once(headed, verdict).drop("lines", "absent")
+        conditions["no_rows"] = F.size(records) == 0
+    split = computed_once(files, {"lines": split_records(_DECODERS[policy.decoding](content))}).withColumns(
+        {
+            "encoding": _encoding(policy, content, lines),
+            "absent": F.isnull(content),
+            "records": F.slice(lines, 2, F.array_size(lines)),
+        }
+    )
+    judged = computed_once(split, {"header": _names(F.get(lines, 0)), "fault": first_label(conditions.items())})
+    return judged.withColumns(
+        {
+            "detail": F.nullif(missing, F.lit("")),
+            "row_count": F.array_size(records).cast("bigint"),
+            "first_record_no": F.lit(FIRST_DATA_RECORD).cast("bigint"),
+        }
+    ).drop("content", "lines", "absent")
+
+
+def _judge_together(pieces: DataFrame) -> DataFrame:
+    """Give all pieces of a file its verdict and their place in it. A refused file keeps only one row."""
+    file = Window.partitionBy("file_id")
+    rows, fault = F.col("row_count"), F.col("fault")
+    is_mixed = F.min("encoding").over(file) != F.max("encoding").over(file)
+    severity = F.when(fault.isNull(), len(FAULTS)).otherwise(F.array_position(text_array(FAULTS), fault) - 1)
+    worst = F.get(text_array(FAULTS), F.min(severity).over(file).cast("int"))
+    shared = {
+        "fault": F.when(is_mixed, "undecodable").when((worst != "no_rows") | (F.sum(rows).over(file) == 0), worst),
+        "row_count": F.sum(rows).over(file),
+        "first_record_no": F.sum(rows).over(file.orderBy("piece")) - rows + FIRST_DATA_RECORD,
+        "is_first": F.col("piece") == F.min("piece").over(file),
+    }
+    verdicts = pieces.withColumns(shared).select("file_id", "piece", *shared).where("fault IS NULL OR is_first")
+    decoded = ~F.equal_null(fault, F.lit("undecodable"))
+    return (
+        pieces.drop(*shared)
+        .join(lookup_side(verdicts.drop("is_first")), ["file_id", "piece"])
+        .withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
+    )
 
 
-def _encoding(policy: CsvPolicy, content: Column, text: Column) -> Column:
+def _encoding(policy: CsvPolicy, content: Column, decoded: Column) -> Column:
     if policy.decoding == "korean":
-        return charsets.korean_charset(content, text)
-    return F.when(text.isNotNull(), charsets.UTF8)
+        return charsets.korean_charset(content, decoded)
+    return F.when(F.isnotnull(decoded), charsets.UTF8)
 
 
 def _names(header_record: Column) -> Column:
@@ -86,74 +125,78 @@ def _missing_names(header: Column, required: Sequence[str]) -> Column:
 
 
 def csv_rows(
-    parsed: DataFrame, columns: Mapping[str, str], keep: Sequence[str | Column] = ("file_id",)
+    parsed: DataFrame,
+    columns: Mapping[str, str],
+    converters: Mapping[str, Converter] | None = None,
+    keep: Sequence[str | Column] = ("file_id",),
 ) -> DataFrame:
-    """The data records of the usable files as text, exactly as written apart from quoting.
+    """The data records of the usable files: text exactly as written apart from quoting, or its conversion.
+
+    ``columns`` maps result names to header names; a value is null if the file lacks that name or the record
+    ends before it. Rows also have their file's ``keep`` columns, their ``record_no``, and the fields beyond
+    the header as ``surplus``.
 
-    ``columns`` maps result names to header names; a value is null if the file lacks that name or the
-    record ends before it. Rows also have their file's ``keep`` columns, their ``record_no``, and the
-    fields beyond the header as ``surplus``.
+    Columns with the same converter are converted as one array. Spelled out column by column, the generated
+    code of a wide file grows past what the JVM compiles, and runs several times slower.
     """
     header, fields = F.col("header"), F.col("fields")
-    places = F.transform(text_array(columns.values()), lambda name: F.array_position(header, name) - 1)
-    usable = parsed.where(F.col("fault").isNull()).select(
-        *keep, "records", F.size(header).alias("width"), places.cast("array<int>").alias("places")
+    groups = defaultdict(list)
+    for name in columns:
+        groups[(converters or {}).get(name)].append(name)
+    wanted = text_array(columns[name] for names in groups.values() for name in names)
+    places = F.transform(wanted, lambda name: F.array_position(header, name) - 1).cast("array<int>")
+    usable = parsed.where("fault IS NULL").select(
+        *keep, "records", "first_record_no", F.size(header).alias("width"), places.alias("places")
     )
-    kept = usable.columns[: len(keep)]
-    return _one_row_per_record(usable).select(
-        *kept,
-        "record_no",
-        *(unquote(F.expr(f"get(fields, places[{index}])")).alias(name) for index, name in enumerate(columns)),
-        F.transform(F.slice(fields, F.col("width") + 1, F.size(fields)), unquote).alias("surplus"),
+    records = usable.selectExpr("*", "posexplode(records) AS (position, record)")
+    texts = F.transform("places", lambda place: unquote(F.get(fields, place)))
+    rows = computed_once(records, {"fields": split_fields(F.col("record"))}).withColumn("texts", texts)
+
+    arrays, values = {}, {}
+    for number, (convert, names) in enumerate(groups.items()):
+        own = F.expr(f"slice(texts, {len(values) + 1}, {len(names)})")
+        arrays[f"group{number}"] = own if convert is None else F.transform(own, convert)
+        values |= {name: f"group{number}[{index}] AS `{name}`" for index, name in enumerate(names)}
+    surplus = F.transform(F.expr("slice(fields, width + 1, size(fields))"), unquote)
+    return rows.withColumns(arrays | {"surplus": surplus}).selectExpr(
+        *usable.columns[: len(keep)], "first_record_no + position AS record_no", *map(values.get, columns), "surplus"
     )
 
 
-def _one_row_per_record(files: DataFrame) -> DataFrame:
-    records = files.select("*", F.posexplode("records").alias("record_no", "record")).drop("records")
-    numbered = records.withColumn("record_no", F.col("record_no").cast("bigint") + FIRST_DATA_RECORD)
-    return computed_once(numbered, {"fields": split_fields(F.col("record"))})
-
-
 def infer_column_types(parsed: DataFrame) -> DataFrame:
-    """Per usable file and header column, the narrowest of bigint, double and string that fits every value.
+    """Per usable file and header column, the narrowest of ``TYPES`` that fits every value.
 
-    Null words say nothing about the type, so a column that holds nothing else has none.
+    Null words say nothing about the type, so a column that holds nothing else has none. A file's records fall
+    into a few patterns of types, and only the patterns are shuffled.
     """
-    usable = parsed.where(F.col("fault").isNull())
-    # The header travels as an extra record without fields, so that it is not repeated on every value.
-    records = usable.select(
-        "file_id",
-        "header",
-        F.size("records").cast("bigint").alias("row_count"),
-        F.explode(F.array_prepend("records", F.lit(None))).alias("record"),
-    )
-    is_header = F.col("record").isNull()
-    fields = F.when(is_header, F.col("header")).otherwise(split_fields(F.col("record")))
-    cells = records.select(
-        "file_id", "row_count", is_header.alias("is_header"), F.posexplode(fields).alias("place", "field")
-    ).withColumn("value", F.when(~F.col("is_header"), null_words_to_null(unquote(F.col("field")))))
-    value = F.col("value")
-    breadth = F.when(to_integer(value).isNotNull(), 0).when(to_number(value).isNotNull(), 1)
-    seen = cells.select(
-        "file_id",
-        "row_count",
-        (F.col("place") + 1).alias("column_no"),
-        F.when(F.col("is_header"), F.col("field")).alias("column_name"),
-        breadth.when(value.isNotNull(), 2).alias("breadth"),
+    # The header travels as one more record, so that it is not repeated on every other.
+    records = parsed.where("fault IS NULL").selectExpr(
+        "file_id", "row_count", "header", "explode(array_prepend(records, NULL)) AS record"
     )
+    record = F.col("record")
+    pattern = F.transform(F.transform(split_fields(record), unquote), narrowest_type)
+    patterns = records.groupBy(
+        "file_id", "row_count", F.when(F.isnull(record), F.col("header")).alias("name"), pattern.alias("type")
+    ).count()
     return (
-        seen.groupBy(*seen.columns)
-        .agg(F.count("breadth").alias("values"))
-        .groupBy("file_id", "column_no")
+        patterns.withColumns({name: F.coalesce(name, F.array()) for name in ("name", "type")})
+        .selectExpr("file_id", "row_count", "count", "posexplode(arrays_zip(name, type)) AS (place, cell)")
+        .groupBy("file_id", F.expr("place + 1 AS column_no"))
         .agg(
-            F.max("column_name").alias("column_name"),
+            F.max("cell.name").alias("column_name"),
             F.max("row_count").alias("row_count"),
-            F.sum("values").alias("non_null"),
-            F.get(text_array(["bigint", "double", "string"]), F.max("breadth")).alias("inferred_type"),
+            F.expr("sum(nvl2(cell.type, count, 0)) AS non_null"),
+            F.get(text_array(TYPES), F.max("cell.type")).alias("inferred_type"),
         )
     )
 
 
+def narrowest_type(text: Column) -> Column:
+    """The position in ``TYPES`` of the first type that can hold ``text``; null for a null word."""
+    numeric = F.when(F.isnotnull(to_integer(text)), 0).when(F.isnotnull(to_number(text)), 1)
+    return numeric.when(F.isnotnull(null_words_to_null(text)), 2)
+
+
 def check_headers(
     files: DataFrame, requirements: Mapping[str, Sequence[str]], strict: bool = False
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import null_words_to_null, strip
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
-from tallyhouse.sources.files import Files, FileScan, finish_scan, landed_files
+from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.files import Files, FileScan, finish_scan
 from tallyhouse.sources.tables import read_table
 
 # The ten used columns of the published files: our names and their CSV header names.
@@ -51,10 +52,14 @@ def parse_district_files(files: DataFrame) -> DataFrame:
 
 def district_rows(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The cleaned rows of the usable files, with their file's ``keep`` columns. Null words are null."""
-    raw = csv_rows(parsed, DISTRICT_HEADERS, keep).drop("surplus")
-    return clean_districts(raw.withColumns({name: null_words_to_null(F.col(name)) for name in TEXT_COLUMNS}))
+    converters = dict.fromkeys(TEXT_COLUMNS, _clean_text) | dict.fromkeys(MEASURES, to_number)
+    return csv_rows(parsed, DISTRICT_HEADERS, converters, keep).drop("surplus")
+
+
+def _clean_text(field: Column) -> Column:
+    return strip(null_words_to_null(field))
 
 
 def scan_district_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
     """Read district CSV files in either charset from a table or folder into ``district_rows``."""
-    return finish_scan(parse_district_files(landed_files(spark, source)), district_rows, strict)
+    return finish_scan(parse_district_files(landed_csv_files(spark, source)), district_rows, strict)

@@ -7,18 +7,20 @@ or still lie in a folder.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import local_table, lookup_side, spread
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.validation import report_faults
-from tallyhouse.sinks.json import write_json
 from tallyhouse.storage import matching_paths
 
 Files = DataFrame | str | Sequence[str]
 
-_FOUND = "file_path string, landed_at timestamp, content binary"
+# Tables of files have few rows, often in one row group, so many of their splits turn out empty.
+SPLITS_PER_CORE = 2
+
+_LISTED = "file_path string, landed_at timestamp, size bigint"
 
 
 class FileScan(NamedTuple):
@@ -28,22 +30,49 @@ class FileScan(NamedTuple):
     refused: DataFrame
 
 
+class Listing(NamedTuple):
+    """The ``paths`` that exist, their ``files`` without content, and the ``scan`` that can read these."""
+
+    paths: list[str]
+    files: DataFrame
+    scan: DataFrame
+
+
 def landed_files(spark: SparkSession, source: Files) -> DataFrame:
     """The deliveries of ``source``: a table of them, or one or more folders, files or glob patterns."""
-    if not isinstance(source, DataFrame):
-        source = read_folders(spark, [source] if isinstance(source, str) else source)
-    return spread(source, "file_id")
+    if isinstance(source, DataFrame):
+        return spread(source, "file_id", SPLITS_PER_CORE)
+    return read_files(list_files(spark, source))
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All files under ``paths``, numbered from 1 in path order. A missing path has null content."""
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
+    """All files under ``paths`` with their ``size``, numbered from 1 in path order. A missing path has none."""
+    paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
     present = [path for path in paths if matching_paths(spark, path)]
-    found = local_table(spark, [(path, None, None) for path in paths if path not in present], _FOUND)
+    scan = local_table(spark, [], f"{_LISTED}, content binary")
     if present:
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-        found = found.union(scan.select("path", "modificationTime", "content"))
-    numbers = with_position(found.select("file_path").orderBy("file_path"), "file_id")
-    return found.join(lookup_side(numbers), "file_path").select("file_id", *found.columns)
+        scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True).toDF(*scan.columns)
+    # Spark lists empty files, but gives no row for them.
+    named = local_table(spark, [(url, None, 0) for url in scan.inputFiles()], _LISTED)
+    missing = local_table(spark, [(path, None, None) for path in paths if path not in present], _LISTED)
+    found = scan.drop("content").union(named.withColumn("file_path", plain_path(F.col("file_path")))).union(missing)
+    files = found.groupBy("file_path").agg(*(F.max(name).alias(name) for name in ("landed_at", "size")))
+    return Listing(present, with_position(files.orderBy("file_path"), "file_id"), scan)
+
+
+def plain_path(url: Column) -> Column:
+    """The ``file_path`` of a file that Spark names by an encoded URL."""
+    return F.url_decode(F.replace(F.regexp_replace(url, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+
+
+def read_files(listing: Listing, max_bytes: int | None = None) -> DataFrame:
+    """The listed files with their content, if given only those up to ``max_bytes``. A missing one has null."""
+    size = F.col("size")
+    wanted = size > 0 if max_bytes is None else size.between(1, max_bytes)
+    numbers = lookup_side(listing.files.select("file_path", "file_id"))
+    without_bytes = listing.files.where(size.isNull() | (size == 0)).withColumn("content", F.when(size == 0, b""))
+    files = listing.scan.where(wanted).join(numbers, "file_path").unionByName(without_bytes)
+    return files.select("file_id", "file_path", "landed_at", "content")
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:
@@ -56,10 +85,7 @@ def report_refused(parsed: DataFrame, strict: bool = False, path: str | None = N
 
     If ``strict``, fail with the first of them. This reads ``parsed``, so cache it if it is used again.
     """
-    refused = refused_files(parsed)
-    if path is not None:
-        write_json(refused, path)
-    return report_faults(refused, "refused file(s)", strict)
+    return report_faults(refused_files(parsed), "refused file(s)", strict, path)
 
 
 def finish_scan(parsed: DataFrame, rows_of: Callable[[DataFrame], DataFrame], strict: bool) -> FileScan:

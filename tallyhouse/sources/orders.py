@@ -10,7 +10,8 @@ from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
 from tallyhouse.operators.cleaning import coerce_numbers
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
-from tallyhouse.sources.files import Files, FileScan, finish_scan, landed_files
+from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.files import Files, FileScan, finish_scan
 from tallyhouse.sources.tables import read_table
 
 ORDER_COLUMNS = (
@@ -48,21 +49,20 @@ def parse_order_files(files: DataFrame, required: Sequence[str] = ()) -> DataFra
 
 def order_rows(parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """The typed orders of the usable files. Null words and values that do not convert are null."""
-    raw = csv_rows(parsed, {name: name for name in columns}).drop("surplus")
     # No null word is a number or a date, so only the text columns have to look for them.
-    typed = {name: _CONVERTERS.get(name, null_words_to_null)(F.col(name)) for name in columns}
-    return raw.withColumns(typed)
+    converters = {name: _CONVERTERS.get(name, null_words_to_null) for name in columns}
+    return csv_rows(parsed, {name: name for name in columns}, converters).drop("surplus")
 
 
 def scan_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
     """Read order CSV files from a table or folder into ``order_rows``, refusing empty and malformed ones."""
-    return finish_scan(parse_order_files(landed_files(spark, source)), order_rows, strict)
+    return finish_scan(parse_order_files(landed_csv_files(spark, source)), order_rows, strict)
 
 
 def scan_damaged_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
     """Region, category and amount even from files with invalid UTF-8, marking rows with damaged keys."""
     policy = CsvPolicy("utf8_lossy", required=AGGREGATE_COLUMNS, refuse_long_rows=True)
-    return finish_scan(parse_csv_files(landed_files(spark, source), policy), _repaired_rows, strict)
+    return finish_scan(parse_csv_files(landed_csv_files(spark, source), policy), _repaired_rows, strict)
 
 
 def _repaired_rows(parsed: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import computed_once
-from tallyhouse.functions.json_values import as_array, as_number, as_string, is_object, member, parse_json
+from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.text import first_label
 from tallyhouse.operators.validation import fail_on_faults
 
@@ -19,23 +19,19 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Only those give ``has_temperature``, the current temperature as ``temperature`` (a JSON number) or
     ``temperature_text`` (a JSON string), and ``timezone_count``. Rows that the log repeats stay.
     """
-    status, body, reading = F.col("status"), F.col("body"), F.col("reading")
-    succeeded = status.between(200, 299)
-    failures = (status.isNull(), ~succeeded, body.isNull(), ~is_object(body))
-    return (
-        computed_once(responses, {"body": F.when(succeeded, parse_json(body))})
-        .withColumn("reading", member(body, "current_weather", "temperature"))
-        .withColumns(
-            {
-                "fault": first_label(zip(RESPONSE_FAULTS, failures, strict=True)),
-                "has_temperature": reading.isNotNull(),
-                "temperature": as_number(reading),
-                "temperature_text": as_string(reading),
-                "timezone_count": F.array_size(as_array(member(body, "timezones"))),
-            }
-        )
-        .drop("body", "reading")
-    )
+    status, body = F.col("status"), Json.document(F.col("body"))
+    succeeded, reading = status.between(200, 299), body["current_weather"]["temperature"]
+    failures = (F.isnull(status), ~succeeded, F.isnull("body"), ~body.is_object())
+    parsed = computed_once(responses, {"body": F.when(succeeded, parse_json(F.col("body")))})
+    return parsed.withColumns(
+        {
+            "fault": first_label(zip(RESPONSE_FAULTS, failures, strict=True)),
+            "has_temperature": reading.exists(),
+            "temperature": reading.number(),
+            "temperature_text": reading.string(),
+            "timezone_count": F.array_size(body["timezones"].array()),
+        }
+    ).drop("body")
 
 
 def classify_responses(responses: DataFrame, strict: bool = False) -> DataFrame:

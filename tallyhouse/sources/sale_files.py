@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import computed_once
-from tallyhouse.functions.json_values import (
-    as_array,
-    as_number,
-    as_string,
-    first_member,
-    is_object,
-    parse_json,
-)
+from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.text import all_labels, first_label, is_blank, text_array
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
+from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import Files, FileScan, finish_scan, landed_files
 
 # The columns of a sales CSV file, and the keys of a JSON record in the order in which they are checked.
@@ -38,7 +32,7 @@ def sale_csv_rows(parsed: DataFrame) -> DataFrame:
 
 def scan_sale_csv_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
     """Read sales CSV files from a table or folder into ``sale_csv_rows``, skipping unreadable ones."""
-    return finish_scan(parse_sale_csv_files(landed_files(spark, source)), sale_csv_rows, strict)
+    return finish_scan(parse_sale_csv_files(landed_csv_files(spark, source)), sale_csv_rows, strict)
 
 
 def parse_sale_documents(files: DataFrame) -> DataFrame:
@@ -47,32 +41,38 @@ def parse_sale_documents(files: DataFrame) -> DataFrame:
     ``fault`` is null if the file holds an array, bare or wrapped; else it is ``missing``, ``bad_json``,
     ``no_wrapper`` or ``not_array``.
     """
-    content, document, records = F.col("content"), F.col("document"), F.col("records")
-    text = F.try_validate_utf8(content.cast("string"))
-    documents = computed_once(files, {"document": parse_json(text), "absent": content.isNull()})
-    holder = F.when(is_object(document), first_member(document, *WRAPPER_KEYS)).otherwise(document)
-    elements = as_array(holder, f"struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>")
+    content, records, document = F.col("content"), F.col("records"), Json.document(F.col("document"))
+    preferred, fallback = (document[key] for key in WRAPPER_KEYS)
+    layout = f"struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>"
+    elements = F.coalesce(
+        document.array(layout), preferred.array(layout), F.when(~preferred.exists(), fallback.array(layout))
+    )
     fault = first_label(
         [
             ("missing", F.col("absent")),
-            ("bad_json", document.isNull()),
-            ("no_wrapper", records.isNull() & holder.isNull()),
-            ("not_array", records.isNull()),
-        ]
+            ("bad_json", F.isnull("document")),
+            ("no_wrapper", document.is_object() & F.isnull(document.first_of(*WRAPPER_KEYS))),
+        ],
+        otherwise="not_array",
     )
-    return (
-        computed_once(documents, {"records": F.transform(elements, _typed_record)})
-        .withColumns({"fault": fault, "detail": F.lit(None).cast("string")})
-        .drop("content", "document", "absent")
+    parsed = computed_once(
+        files.withColumn("absent", F.isnull(content)),
+        {
+            "document": parse_json(F.try_validate_utf8(content.cast("string"))),
+            "records": F.transform(elements, _typed_record),
+        },
     )
+    verdict = {"fault": F.when(F.isnull(records), fault), "detail": F.lit(None).cast("string")}
+    return parsed.withColumns(verdict).drop("content", "document", "absent")
 
 
 def _typed_record(element: Column) -> Column:
+    values = {key: element[key] for key in RECORD_KEYS}
     return F.struct(
-        element.isNotNull().alias("is_object"),
-        *(as_string(element[key]).alias(key) for key in TEXT_KEYS),
-        as_number(element["amount"]).alias("amount"),
-        all_labels((key, element[key].isNull()) for key in RECORD_KEYS).alias("missing_keys"),
+        F.isnotnull(element).alias("is_object"),
+        *(Json(values[key]).string().alias(key) for key in TEXT_KEYS),
+        Json(values["amount"]).number().alias("amount"),
+        all_labels((key, F.isnull(value)) for key, value in values.items()).alias("missing_keys"),
     )
 
 

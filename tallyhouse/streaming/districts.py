@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import cached, lookup_side
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.sinks.json import write_json
+from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.districts import MEASURES, TEXT_COLUMNS, district_rows, parse_district_files
-from tallyhouse.sources.files import landed_files, refused_files
+from tallyhouse.sources.files import refused_files
 from tallyhouse.streaming.job import BatchwiseJob
 from tallyhouse.streaming.rolling_table import RollingTable
 
@@ -39,7 +40,7 @@ class DistrictLoader(BatchwiseJob):
         self.table = RollingTable(spark, f"{folder}/rows", _ROWS, rows_of_latest_deliveries, pending_batches)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_district_files(landed_files(self.spark, batch))) as parsed:
+        with cached(parse_district_files(landed_csv_files(self.spark, batch))) as parsed:
             write_json(refused_files(parsed), self.batch_path("refused", batch_id))
             self.table.commit(district_rows(parsed, keep=[*_DELIVERY, "encoding"]), batch_id)
 
