@@ -40,16 +40,24 @@ def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with all its columns ``computed_once``."""
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def has_few_splits(scan: DataFrame, per_core: int = 1) -> bool:
     """Whether a plan without shuffles runs as fewer than ``per_core`` tasks for each core."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return not scan.isStreaming and scan.rdd.getNumPartitions() < per_core * cores
 
 
-def spread(scan: DataFrame, key: str, per_core: int = 1) -> DataFrame:
-    """Ahead of costly work per row, give every core a share of a scan that ``has_few_splits``."""
+def spread(scan: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
+    """Ahead of costly work per row, give every core a share of a scan that ``has_few_splits``.
+
+    Rows are dealt out by ``keys``, or in turn where there is no unique key. A large scan is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if has_few_splits(scan, per_core) else scan
+    return scan.repartition(cores, *keys) if has_few_splits(scan, per_core) else scan
 
 
 @contextmanager

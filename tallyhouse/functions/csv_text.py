@@ -47,4 +47,6 @@ def unquote(field: Column) -> Column:
 
 def has_more_fields(record: Column, width: Column) -> Column:
     """Whether ``record`` has more than ``width`` fields."""
-    return F.regexp_like(record, F.concat(F.lit(rf"\A(?:{_FIELD},){{"), width.cast("string"), F.lit("}+")))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    that_many_separators = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), width.cast("string"), F.lit("}+"))
+    return (commas >= width) & F.regexp_like(record, that_many_separators)

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By default from_json accepts single quotes and NaN, which are not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_json(text: Column) -> Column:
     """The parsed text, to be read with ``Json.document``; null unless the whole text is JSON.
@@ -12,11 +15,32 @@ def parse_json(text: Column) -> Column:
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
     first element of a pair, and counts only if the parser arrives at the second: its checksum.
     """
-    seal = F.crc32(text.cast("binary"))
+    seal = _checksum(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     return F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "bigint") == seal), 0)
 
 
+def is_json(text: Column) -> Column:
+    """The test of ``parse_json`` without building the value, so for texts of any size; never null."""
+    seal = _checksum(text)
+    pair = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    return F.coalesce(F.from_json(pair, "seal bigint", _STRICT)["seal"] == seal, F.lit(False))
+
+
+def _checksum(text: Column) -> Column:
+    return F.crc32(text.cast("binary"))
+
+
+def array_elements(text: Column, key: str | None = None) -> Column:
+    """One variant per element of the array that a JSON text is, or has under ``key``; null if there is none.
+
+    A variant has a size limit, which in this way applies to each element instead of to the document.
+    """
+    if key is None:
+        key, text = "value", F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(text, f"`{key}` array<variant>", _STRICT)[key]
+
+
 @dataclass(frozen=True)
 class Json:
     """A place in a variant column. Stepping into objects only extends the path, so nothing is copied."""

@@ -26,7 +26,9 @@ from tallyhouse.operators.sampling import DEFAULT_SEED
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.parquet import write_parquet
 
+# What one task grows a subtree from: this many rows, or fewer if they have very many features.
 TASK_ROWS = 50_000
+_TASK_VALUES = 8_000_000
 
 # The forest is broadcast, so the settings must bound it whatever the data: 32 bytes per node.
 MAX_NODES = 30_000_000
@@ -124,6 +126,7 @@ def fit_forest(
     context = training.sparkSession.sparkContext
     # Every task reports on every leaf that it meets, so a few long tasks shuffle less than many short ones.
     tasks = 4 * context.defaultParallelism
+    task_rows = min(TASK_ROWS, max(_TASK_VALUES // preparation.width, 4 * _MIN_SAMPLED_SPLIT))
     with cached(examples):
         rows, lowest, highest = examples.agg(F.count("*"), F.min("y"), F.max("y")).first()
         nodes = np.zeros(settings.trees, NODE)
@@ -131,7 +134,7 @@ def fit_forest(
         nodes["threshold"], nodes["left"], nodes["rows"] = np.inf, unfinished, rows
         while len(unfinished):
             state = context.broadcast((nodes, unfinished))
-            growth = _GrowthPass(state, settings, preparation.width, TASK_ROWS)
+            growth = _GrowthPass(state, settings, preparation.width, task_rows)
             nodes, unfinished = _graft(nodes, growth.run(examples.coalesce(tasks)))
             state.destroy()
     return ForestModel(preparation, settings, (lowest, highest), nodes)

@@ -7,7 +7,7 @@ for these sums only; no iteration of the solver goes back to them.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError, DataError
 from tallyhouse.frames import checkpointed_with, hinted_by_size
+from tallyhouse.models.preparation import Vocabulary
 from tallyhouse.session import concurrently
 
 # The solver holds a few doubles per indicator.
@@ -73,16 +74,20 @@ class NormalEquations:
 
 
 def sum_normal_equations(
-    encoded: DataFrame, numbers: Sequence[str], target: str, slots: Sequence[str], indicators: int
+    training: DataFrame, numbers: Sequence[str], target: str, vocabulary: Vocabulary
 ) -> NormalEquations:
-    """Aggregate rows that hold ``numbers``, the ``target`` and the ``slots`` of their set indicators."""
+    """Aggregate the rows that ``vocabulary`` was fitted on. Their ``numbers`` and ``target`` have no nulls."""
+    indicators, slots = vocabulary.width, [f"{feature}_slot" for feature in vocabulary.fills]
     if indicators > MAX_INDICATORS:
         raise DataError(f"the text features have {indicators} values; a model takes {MAX_INDICATORS} at most")
+    encoded = vocabulary.look_up(training)
     columns = ["1D", *(f"`{name}`" for name in (*numbers, target))]
 
     def dense() -> np.ndarray:
-        sums = encoded.selectExpr(*(f"sum({a} * {b})" for a, b in product(columns, repeat=2))).first()
-        return np.array(sums).reshape(len(columns), -1)
+        upper = np.zeros((len(columns), len(columns)))
+        sums = (f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
+        upper[np.triu_indices_from(upper)] = training.selectExpr(*sums).first()
+        return upper + np.triu(upper, 1).T
 
     def mixed() -> np.ndarray:
         per_slot = encoded.withColumn("slot", F.explode(F.array(*slots).cast("array<int>"))).groupBy("slot")
@@ -96,8 +101,10 @@ def sum_normal_equations(
 def _co_occurrence(encoded: DataFrame, slots: Sequence[str], indicators: int) -> Product:
     if len(slots) < 2:
         return np.zeros_like
-    pairs = ", ".join(f"struct(`{a}` AS a, `{b}` AS b)" for a, b in combinations(slots, 2))
-    counts = encoded.selectExpr(f"inline(array({pairs}))").groupBy("a", "b").count()
+    # Two slots packed into one number are the cheapest key that Spark can count.
+    pairs = ", ".join(f"`{a}` * {indicators}L + `{b}`" for a, b in combinations(slots, 2))
+    packed = encoded.selectExpr(f"explode(array({pairs})) AS pair").groupBy("pair").count()
+    counts = packed.selectExpr(f"int(pair DIV {indicators}) AS a", f"int(pair % {indicators}) AS b", "count")
     counts, measured = checkpointed_with(counts, pairs=F.count("*"))
     if measured["pairs"] > MAX_LOCAL_PAIRS:
         return lambda vector: _multiply_in_spark(counts, vector)

@@ -94,9 +94,8 @@ def fit_ridge(
     )
     vocabulary = preparation.vocabulary
     centred = {name: scale.apply(name) for name, scale in preparation.scales.items()}
-    encoded = vocabulary.look_up(training).withColumns(centred | {target: F.col(target) - mean})
-    slots = [f"{name}_slot" for name in text]
-    equations = sum_normal_equations(encoded, numeric, target, slots, vocabulary.width)
+    centred[target] = F.col(target) - mean
+    equations = sum_normal_equations(training.withColumns(centred), numeric, target, vocabulary)
     weights, iterations, loss = equations.solve(alpha, WEIGHT_TOLERANCE * (deviation or 1.0), max_iterations)
     log.info("ridge fit of %d weights: %d iterations, final loss %.9g", len(weights), iterations, loss)
 

@@ -43,7 +43,9 @@ def total_mean_count(df: DataFrame, keys: Sequence[str | Column], value: str) ->
 
 def bounded_totals_by_sql(orders: DataFrame, lower: float, upper: float) -> DataFrame:
     """Run ``BOUNDED_TOTALS_STATEMENT`` on orders with a numeric amount."""
-    return orders.sparkSession.sql(BOUNDED_TOTALS_STATEMENT, {"lower": lower, "upper": upper}, orders=orders)
+    # Spark uncaches whatever a statement's temporary view stood for, so the view gets a plan of its own.
+    view = orders.select("region", "category", "amount").where("amount IS NOT NULL")
+    return orders.sparkSession.sql(BOUNDED_TOTALS_STATEMENT, {"lower": lower, "upper": upper}, orders=view)
 
 
 def monthly_totals(df: DataFrame, day: str, value: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
-from tallyhouse.frames import checkpointed_with, local_table
+from tallyhouse.frames import checkpointed_with, local_table, spread
 from tallyhouse.functions.p_values import (
     SIGNIFICANCE_LEVEL,
     chi_square_p_value,
@@ -42,7 +42,8 @@ def welch_tests_between_groups(df: DataFrame, key: str, value: str) -> DataFrame
     last = numbered.count()
     a, b = (numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab")
     later = F.explode(F.sequence(F.col("position_a") + 1, F.lit(last)))
-    pairs = a.where(F.col("position_a") < last).withColumn("position_b", later).join(b, "position_b")
+    firsts = spread(a.where(F.col("position_a") < last), "position_a")
+    pairs = firsts.withColumn("position_b", later).join(b, "position_b")
     return _welch(pairs, [f"{key}_a", f"{key}_b"])
 
 
@@ -88,7 +89,8 @@ def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
     a_totals, b_totals = (cells.groupBy(key).agg(F.sum("observed").alias(f"{key}_total")) for key in (a, b))
     b_totals = with_position(b_totals.orderBy(b), "position")
     positions = F.explode(F.sequence(F.lit(1), F.lit(b_totals.count())))
-    grid = a_totals.withColumn("position", positions).join(b_totals, "position")
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    grid = a_totals.repartition(cores, a).withColumn("position", positions).join(b_totals, "position")
     n = F.lit(measured["n"]).cast("bigint")
     return grid.join(cells, [a, b], "left").select(
         a,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once, lookup_side
+from tallyhouse.frames import computed_once, lookup_side, settled, spread
 from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.numbers import shortest_decimal, to_number
 from tallyhouse.functions.text import all_labels, blank_to_null
@@ -25,10 +25,10 @@ def read_payloads(records: DataFrame) -> DataFrame:
     fields = {name: payload.first_of(korean, name) for name, korean in KOREAN_NAMES.items()}
     city, temperature, local_time = (Json(F.col(name)) for name in fields)
     texts = {"city": city.string(), "temperature_text": temperature.string(), "local_time": local_time.string()}
-    parsed = computed_once(records, {"payload": parse_json(F.col("payload"))}).withColumns(fields)
-    values = computed_once(parsed, texts | {"temperature": temperature.number()})
+    others = {"temperature": temperature.number(), "is_object": payload.is_object()}
     trimmed = {name: blank_to_null(F.col(name)) for name in texts}
-    return values.withColumns(trimmed | {"is_object": payload.is_object()}).drop("payload")
+    parsed = computed_once(spread(records, "record_id"), {"payload": parse_json(F.col("payload"))})
+    return parsed.withColumns(fields).withColumns(texts | others).withColumns(trimmed).drop("payload")
 
 
 def numeric_temperature() -> Column:
@@ -57,7 +57,7 @@ def validate_records(records: DataFrame) -> DataFrame:
         ]
     )
     faults = F.when(F.col("is_object"), bad_fields).otherwise("payload")
-    checked = read_payloads(records).withColumn("faults", faults)
+    checked = computed_once(read_payloads(records), {"faults": faults})
     values = [F.when(F.isnull("faults"), F.col(name)).alias(name) for name in _VALUES]
     flagged = _flag_batches(checked, F.isnotnull("faults"), "batch_ok")
     return flagged.select("record_id", "batch_id", *values, "faults", "batch_ok")
@@ -65,7 +65,8 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 def promote_per_batch(records: DataFrame) -> DataFrame:
     """Give the temperatures of each batch one type: double if all are numbers, else string."""
-    readings = read_payloads(records).where(F.isnotnull("temperature") | F.isnotnull("temperature_text"))
+    values = settled(read_payloads(records).select("record_id", "batch_id", "temperature", "temperature_text"))
+    readings = values.where("temperature IS NOT NULL OR temperature_text IS NOT NULL")
     numeric = F.col("numeric")
     return _flag_batches(readings, numeric_temperature().isNull(), "numeric").select(
         "record_id",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, local_table, stack
+from tallyhouse.frames import local_table, stack
 from tallyhouse.functions.numbers import thousands_label, trillions_label
 from tallyhouse.functions.text import first_label
 from tallyhouse.models.evaluation import ModelReport, evaluate_and_save
@@ -22,7 +22,7 @@ from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import read_json, write_json
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.districts import AGE_BANDS, DISTRICT_COLUMNS, MEASURES, district_rows, parse_district_files
-from tallyhouse.sources.files import Files, report_refused
+from tallyhouse.sources.files import Files, loaded, report_refused
 
 TARGET = "monthly_sales"
 NUMERIC_FEATURES = tuple(AGE_BANDS)
@@ -43,17 +43,17 @@ def run(
     ``age_totals``, ``model`` and ``metrics``, which records whether the reloaded model predicts the same.
     """
     check_test_fraction(test_fraction)
-    with cached(parse_district_files(landed_csv_files(spark, source))) as parsed:
-        report_refused(parsed, strict, f"{output}/refused")
-        with cached(district_rows(parsed)) as rows:
-            top, ages, (row_count, duplicates), model = concurrently(
-                spark,
-                lambda: _published(top_services(rows), f"{output}/top10"),
-                lambda: _published(age_totals(rows), f"{output}/age_totals"),
-                lambda: _report_quality(parsed, rows, f"{output}/quality"),
-                lambda: _train(rows, test_fraction, output),
-            )
-    counts = {"rows": row_count, "duplicate_rows": duplicates, "train_rows": model.train_rows, "test_rows": model.test_rows}
+    parsed = parse_district_files(landed_csv_files(spark, source))
+    with loaded(parsed, district_rows, keep=["file_id", "encoding"]) as (rows, rowless):
+        report_refused(rowless, strict, f"{output}/refused")
+        top, ages, counts, model = concurrently(
+            spark,
+            lambda: _published(top_services(rows), f"{output}/top10"),
+            lambda: _published(age_totals(rows), f"{output}/age_totals"),
+            lambda: _report_quality(rows, f"{output}/quality"),
+            lambda: _train(rows, test_fraction, output),
+        )
+    counts |= {"train_rows": model.train_rows, "test_rows": model.test_rows}
     figures = [("count", label, None, float(count), None) for label, count in counts.items()]
     figures += [("model", label, None, None, getattr(model, label)) for label in ("r2", "mae", "rmse")]
     return stack(
@@ -91,12 +91,12 @@ def _published(table: DataFrame, path: str) -> DataFrame:
     return table
 
 
-def _report_quality(parsed: DataFrame, rows: DataFrame, path: str) -> tuple[int, int]:
-    """Write the report; return its numbers of rows and of duplicate rows."""
-    (encodings,) = parsed.where(F.isnull("fault")).agg(F.sort_array(F.collect_set("encoding"))).first()
-    report = quality_report(rows, DISTRICT_COLUMNS, MEASURES).select(F.lit(", ".join(encodings)).alias("encoding"), "*")
-    write_json(report, path)
-    return tuple(read_json(rows.sparkSession, path, "rows bigint, selected_duplicate_rows bigint").first())
+def _report_quality(rows: DataFrame, path: str) -> dict[str, int]:
+    """Write the report; return its numbers of ``rows`` and ``duplicate_rows``."""
+    encodings = ", ".join(sorted(rows.agg(F.collect_set("encoding")).first()[0]))
+    write_json(quality_report(rows, DISTRICT_COLUMNS, MEASURES).select(F.lit(encodings).alias("encoding"), "*"), path)
+    written = read_json(rows.sparkSession, path, "rows bigint, selected_duplicate_rows bigint")
+    return written.toDF("rows", "duplicate_rows").first().asDict()
 
 
 def _train(rows: DataFrame, test_fraction: float, output: str) -> ModelReport:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.frames import cached
 from tallyhouse.operators.aggregates import bounded_totals_by_sql, total_mean_count
 from tallyhouse.operators.outliers import Fence, audit_outliers, exact_fence
 from tallyhouse.operators.profiling import describe, profile_columns
@@ -11,7 +10,7 @@ from tallyhouse.operators.reconcile import reconcile
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sources.csv_pieces import landed_csv_files
-from tallyhouse.sources.files import Files, report_refused
+from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.orders import (
     AGGREGATE_COLUMNS,
     GROUP_KEYS,
@@ -33,15 +32,15 @@ def run(
     it removed, ``totals``, and a ``preview`` of their first rows. The totals are published only after they
     have agreed with the same question asked in SQL.
     """
-    with cached(parse_order_files(landed_csv_files(spark, source), AGGREGATE_COLUMNS)) as parsed:
-        report_refused(parsed, strict, f"{output}/refused")
-        with cached(order_rows(parsed).select(*ORDER_COLUMNS)) as orders:
-            ranked, *_ = concurrently(
-                spark,
-                lambda: _publish_totals(orders, output, preview_rows),
-                lambda: write_csv(profile_columns(orders), f"{output}/profile"),
-                lambda: write_csv(describe(orders, NUMERIC_COLUMNS), f"{output}/numeric_summary"),
-            )
+    parsed = parse_order_files(landed_csv_files(spark, source), AGGREGATE_COLUMNS)
+    with loaded(parsed, order_rows) as (orders, rowless):
+        report_refused(rowless, strict, f"{output}/refused")
+        ranked, *_ = concurrently(
+            spark,
+            lambda: _publish_totals(orders, output, preview_rows),
+            lambda: write_csv(profile_columns(orders.select(*ORDER_COLUMNS)), f"{output}/profile"),
+            lambda: write_csv(describe(orders, NUMERIC_COLUMNS), f"{output}/numeric_summary"),
+        )
     return ranked
 
 

@@ -5,6 +5,7 @@ The fence is taken before the split, so the model's scores describe outlier-free
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +25,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sources.csv_pieces import landed_csv_files
-from tallyhouse.sources.files import Files, report_refused
+from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.orders import (
     GROUP_KEYS,
     MODEL_COLUMNS,
@@ -93,12 +94,11 @@ def _orders(spark: SparkSession, source: Files, output: str, strict: bool) -> It
         orders = coerce_numbers(select_required(source, ["row_id", *MODEL_COLUMNS]), NUMERIC_COLUMNS)
         yield orders, ["row_id"]
         return
-    with cached(parse_order_files(landed_csv_files(spark, source), MODEL_COLUMNS)) as parsed:
-        refused = report_refused(parsed, strict, f"{output}/refused")
-        if refused == parsed.count():
-            report_refused(parsed, strict=True)
-        with cached(order_rows(parsed, MODEL_COLUMNS)) as orders:
-            yield orders, ["file_id", "record_no"]
+    parsed = parse_order_files(landed_csv_files(spark, source), MODEL_COLUMNS)
+    with loaded(parsed, partial(order_rows, columns=MODEL_COLUMNS)) as (orders, rowless):
+        # With no usable file, the reason for refusing one says more than that there are no amounts.
+        report_refused(rowless, strict or orders.isEmpty(), f"{output}/refused")
+        yield orders, ["file_id", "record_no"]
 
 
 def _run_tests(kept: DataFrame, regions: Sequence[str], path: str) -> list[Row]:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, checkpointed, checkpointed_with, stack
+from tallyhouse.frames import checkpointed, checkpointed_with, stack
 from tallyhouse.operators.aggregates import totals_by
 from tallyhouse.operators.cleaning import at_least
 from tallyhouse.operators.ranking import rank_by_frequency, top_rows, with_group_index
@@ -14,7 +14,7 @@ from tallyhouse.operators.sales_rules import HIGH_VALUE
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.parquet import write_parquet
-from tallyhouse.sources.files import Files, landed_files, report_refused
+from tallyhouse.sources.files import Files, landed_files, loaded, report_refused
 from tallyhouse.sources.sale_files import parse_sale_documents, sale_records, validate_sale_documents
 
 INPUT_ORDER = ("file_id", "record_index")
@@ -36,9 +36,10 @@ def run(
     Writes under ``output``: ``refused``, ``high_value`` (records of ``threshold`` or more), ``category_amounts``
     (each category's amounts numbered in input order), ``summary`` and ``controls``.
     """
-    with cached(validate_sale_documents(parse_sale_documents(landed_files(spark, source)))) as documents:
-        report_refused(documents, strict, f"{output}/refused")
-        records = sale_records(documents).drop("is_object")
+    documents = validate_sale_documents(parse_sale_documents(landed_files(spark, source)))
+    with loaded(documents, sale_records) as (records, rowless):
+        report_refused(rowless, strict, f"{output}/refused")
+        high_value = at_least(records, "amount", threshold).drop("is_object")
 
         def write_category_amounts() -> None:
             amounts = records.select("category", *INPUT_ORDER, "amount")
@@ -48,7 +49,7 @@ def run(
         summary, *_ = concurrently(
             spark,
             lambda: summarize(records, threshold),
-            lambda: write_parquet(at_least(records, "amount", threshold), f"{output}/high_value"),
+            lambda: write_parquet(high_value, f"{output}/high_value"),
             write_category_amounts,
         )
     require_controls(summary.controls)

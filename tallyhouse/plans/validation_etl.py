@@ -1,17 +1,18 @@
 """Split the rows of raw sales CSV files into accepted and rejected, store both, and check what was stored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, checkpointed_with
+from tallyhouse.frames import checkpointed_with, stack
+from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.reconcile import Control, require_controls
 from tallyhouse.operators.sales_rules import accepted_entries, entry_rules, quarantined_entries
-from tallyhouse.operators.validation import FieldRule
+from tallyhouse.operators.validation import FieldRule, passes
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.json import read_json, write_json
 from tallyhouse.sources.csv_pieces import landed_csv_files
-from tallyhouse.sources.files import Files, report_refused
+from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.sale_files import SALE_COLUMNS, parse_sale_csv_files, sale_csv_rows
 
 
@@ -24,9 +25,9 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
     """
     unknown = F.col("unknown_columns")
     rules = [*entry_rules(), FieldRule("header", {"unknown_column": F.size(unknown) > 0}, F.to_json(unknown))]
-    with cached(parse_sale_csv_files(landed_csv_files(spark, source))) as parsed:
-        report_refused(parsed, path=f"{output}/refused")
-        entries = sale_csv_rows(parsed).withColumnRenamed("surplus", "extra")
+    with loaded(parse_sale_csv_files(landed_csv_files(spark, source)), sale_csv_rows) as (rows, rowless):
+        report_refused(rowless, path=f"{output}/refused")
+        entries = rows.withColumnRenamed("surplus", "extra")
         accepted = accepted_entries(entries, ["file_id"], rules)
         rejected = quarantined_entries(entries, ["file_id", "record_no"], rules)
 
@@ -40,8 +41,9 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
             return read_json(spark, f"{output}/rejected", rejected.schema).count()
 
         totals = {name: F.sum(name) for name in ("accepted", "rejected")}
+        tally = _per_file(entries, passes(rules), rowless)
         (per_file, counted), stored_accepted, stored_rejected = concurrently(
-            spark, lambda: checkpointed_with(_per_file(parsed, accepted), **totals), store_accepted, store_rejected
+            spark, lambda: checkpointed_with(tally, **totals), store_accepted, store_rejected
         )
     require_controls(
         [
@@ -52,8 +54,13 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
     return per_file
 
 
-def _per_file(parsed: DataFrame, accepted: DataFrame) -> DataFrame:
-    passed = accepted.groupBy("file_id").agg(F.count("*").alias("accepted"), F.sum("amount").alias("accepted_total"))
-    files = parsed.selectExpr("file_id", "coalesce(fault, 'ok') AS status", "row_count AS rows_read").distinct()
-    counted = files.join(passed, "file_id", "left").fillna(0)
-    return counted.selectExpr(*files.columns, "accepted", "rows_read - accepted AS rejected", "accepted_total")
+def _per_file(entries: DataFrame, is_accepted: Column, rowless: DataFrame) -> DataFrame:
+    amounts = entries.select("file_id", F.when(is_accepted, to_number(F.col("amount"))).alias("amount"))
+    counted = amounts.groupBy("file_id").agg(
+        F.lit("ok").alias("status"),
+        F.count("*").alias("rows_read"),
+        F.count("amount").alias("accepted"),
+        (F.count("*") - F.count("amount")).alias("rejected"),
+        F.sum("amount").alias("accepted_total"),
+    )
+    return stack([counted, rowless.selectExpr("file_id", "coalesce(fault, 'ok') AS status")]).fillna(0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.frames import local_table
+from tallyhouse.frames import local_table, settled
 from tallyhouse.operators import city_weather, weather_records
 from tallyhouse.operators.cleaning import drop_nulls, select_by_alias
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
@@ -74,8 +74,8 @@ def promote_numeric_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_parquet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """City and temperature of the complete numeric readings, read back from Parquet with Korean columns."""
     readings = weather_records.read_payloads(read_table(spark, data_dir, "weather_records"))
-    numeric = readings.withColumn("temperature", weather_records.numeric_temperature())
     names = weather_records.KOREAN_NAMES
+    numeric = settled(readings.withColumn("temperature", weather_records.numeric_temperature()).select(*names))
     stored, path = select_by_alias(drop_nulls(numeric, list(names)), names), scratch_path(spark, "readings")
     write_parquet(stored, path)
     return _read_or_empty(spark, path, stored.columns[:2], "city string, temperature double")

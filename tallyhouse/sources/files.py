@@ -4,13 +4,14 @@ Every reader works on that shape, so it does not matter whether the deliveries w
 or still lie in a folder.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import local_table, lookup_side, spread
+from tallyhouse.frames import cached, local_table, lookup_side, spread
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.validation import report_faults
 from tallyhouse.storage import matching_paths
@@ -41,7 +42,7 @@ class Listing(NamedTuple):
 def landed_files(spark: SparkSession, source: Files) -> DataFrame:
     """The deliveries of ``source``: a table of them, or one or more folders, files or glob patterns."""
     if isinstance(source, DataFrame):
-        return spread(source, "file_id", SPLITS_PER_CORE)
+        return spread(source, "file_id", per_core=SPLITS_PER_CORE)
     return read_files(list_files(spark, source))
 
 
@@ -83,7 +84,7 @@ def refused_files(parsed: DataFrame) -> DataFrame:
 def report_refused(parsed: DataFrame, strict: bool = False, path: str | None = None) -> int:
     """Count and log the refused files, listing them as JSON at ``path`` if one is given.
 
-    If ``strict``, fail with the first of them. This reads ``parsed``, so cache it if it is used again.
+    If ``strict``, fail with the first of them.
     """
     return report_faults(refused_files(parsed), "refused file(s)", strict, path)
 
@@ -93,3 +94,25 @@ def finish_scan(parsed: DataFrame, rows_of: Callable[[DataFrame], DataFrame], st
     if strict:
         report_refused(parsed, strict=True)
     return FileScan(rows_of(parsed), refused_files(parsed))
+
+
+@contextmanager
+def loaded(
+    parsed: DataFrame, rows_of: Callable[..., DataFrame], keep: Sequence[str] = ("file_id",)
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the block, cache ``rows_of(parsed, keep=keep)`` and the files that gave no rows, refused or just empty.
+
+    Such a file passes through as one placeholder row. So a single pass over the files yields both tables, and
+    their raw text is never cached.
+    """
+    rowless = F.expr("fault IS NOT NULL OR size(records) = 0")
+    marked = parsed.withColumns(
+        {
+            "rowless": F.when(rowless, F.struct("file_path", "fault", "detail")),
+            "records": F.when(rowless, F.array(F.lit(None))).otherwise(F.col("records")),
+            "fault": F.lit(None).cast("string"),
+        }
+    )
+    with cached(rows_of(marked, keep=[*keep, "rowless"])) as both:
+        files = both.where("rowless IS NOT NULL").select("file_id", "rowless.*")
+        yield both.where("rowless IS NULL").drop("rowless"), files

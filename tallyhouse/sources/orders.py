@@ -47,11 +47,13 @@ def parse_order_files(files: DataFrame, required: Sequence[str] = ()) -> DataFra
     return parse_csv_files(files, CsvPolicy(required=required, refuse_long_rows=True))
 
 
-def order_rows(parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+def order_rows(
+    parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, keep: Sequence[str] = ("file_id",)
+) -> DataFrame:
     """The typed orders of the usable files. Null words and values that do not convert are null."""
     # No null word is a number or a date, so only the text columns have to look for them.
     converters = {name: _CONVERTERS.get(name, null_words_to_null) for name in columns}
-    return csv_rows(parsed, {name: name for name in columns}, converters).drop("surplus")
+    return csv_rows(parsed, {name: name for name in columns}, converters, keep).drop("surplus")
 
 
 def scan_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:

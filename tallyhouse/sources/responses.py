@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once
+from tallyhouse.frames import computed_once, spread
 from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.text import first_label
 from tallyhouse.operators.validation import fail_on_faults
@@ -13,7 +13,7 @@ RESPONSE_FAULTS = ("no_response", "http_error", "bad_json", "not_object")
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace each body by the few values that are read from it, so that no body is ever shuffled.
+    """Replace each body by the few values that are read from it, so that joins and aggregates never carry one.
 
     ``fault`` is one of ``RESPONSE_FAULTS``, or null for a successful call that returned a JSON object.
     Only those give ``has_temperature``, the current temperature as ``temperature`` (a JSON number) or
@@ -22,7 +22,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     status, body = F.col("status"), Json.document(F.col("body"))
     succeeded, reading = status.between(200, 299), body["current_weather"]["temperature"]
     failures = (F.isnull(status), ~succeeded, F.isnull("body"), ~body.is_object())
-    parsed = computed_once(responses, {"body": F.when(succeeded, parse_json(F.col("body")))})
+    parsed = computed_once(spread(responses), {"body": F.when(succeeded, parse_json(F.col("body")))})
     return parsed.withColumns(
         {
             "fault": first_label(zip(RESPONSE_FAULTS, failures, strict=True)),

@@ -1,10 +1,12 @@
 """Sales records as branches send them: JSON documents, checked strictly, and CSV files, read as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import computed_once
-from tallyhouse.functions.json_values import Json, parse_json
+from tallyhouse.functions.json_values import Json, array_elements, is_json
 from tallyhouse.functions.text import all_labels, first_label, is_blank, text_array
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
 from tallyhouse.sources.csv_pieces import landed_csv_files
@@ -24,10 +26,10 @@ def parse_sale_csv_files(files: DataFrame) -> DataFrame:
     return parse_csv_files(files, CsvPolicy())
 
 
-def sale_csv_rows(parsed: DataFrame) -> DataFrame:
+def sale_csv_rows(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """The raw rows of the usable files, with the header names of their file that are not sale columns."""
     unknown = F.array_except("header", text_array(SALE_COLUMNS)).alias("unknown_columns")
-    return csv_rows(parsed, {name: name for name in SALE_COLUMNS}, keep=["file_id", unknown])
+    return csv_rows(parsed, {name: name for name in SALE_COLUMNS}, keep=[*keep, unknown])
 
 
 def scan_sale_csv_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
@@ -41,29 +43,26 @@ def parse_sale_documents(files: DataFrame) -> DataFrame:
     ``fault`` is null if the file holds an array, bare or wrapped; else it is ``missing``, ``bad_json``,
     ``no_wrapper`` or ``not_array``.
     """
-    content, records, document = F.col("content"), F.col("records"), Json.document(F.col("document"))
-    preferred, fallback = (document[key] for key in WRAPPER_KEYS)
-    layout = f"struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>"
-    elements = F.coalesce(
-        document.array(layout), preferred.array(layout), F.when(~preferred.exists(), fallback.array(layout))
-    )
-    fault = first_label(
-        [
-            ("missing", F.col("absent")),
-            ("bad_json", F.isnull("document")),
-            ("no_wrapper", document.is_object() & F.isnull(document.first_of(*WRAPPER_KEYS))),
-        ],
-        otherwise="not_array",
-    )
+    text, keys, records = F.col("text"), F.col("keys"), F.col("records")
+    is_binary = dict(files.dtypes)["content"] == "binary"
+    decoded = F.try_validate_utf8(F.col("content").cast("string")) if is_binary else F.col("content")
+    elements = F.when(~F.col("is_json"), None).when(F.isnull(keys), array_elements(text))
+    for key in WRAPPER_KEYS:
+        elements = elements.when(F.array_contains(keys, key), array_elements(text, key))
+    layout = f"array<struct<{', '.join(f'{key}: variant' for key in RECORD_KEYS)}>>"
     parsed = computed_once(
-        files.withColumn("absent", F.isnull(content)),
+        files.withColumns({"absent": F.isnull("content"), "text": decoded}),
         {
-            "document": parse_json(F.try_validate_utf8(content.cast("string"))),
-            "records": F.transform(elements, _typed_record),
+            "is_json": is_json(text),
+            "keys": F.json_object_keys(text),
+            "records": F.transform(elements.try_cast(layout), _typed_record),
         },
     )
-    verdict = {"fault": F.when(F.isnull(records), fault), "detail": F.lit(None).cast("string")}
-    return parsed.withColumns(verdict).drop("content", "document", "absent")
+    unwrapped = ~F.arrays_overlap(keys, text_array(WRAPPER_KEYS))
+    faults = [("missing", F.col("absent")), ("bad_json", ~F.col("is_json")), ("no_wrapper", unwrapped)]
+    fault = F.when(F.isnull(records), first_label(faults, otherwise="not_array"))
+    judged = parsed.withColumns({"fault": fault, "detail": F.lit(None).cast("string")})
+    return judged.drop("content", "absent", "text", "is_json", "keys")
 
 
 def _typed_record(element: Column) -> Column:
@@ -118,12 +117,10 @@ def _record_fault(record: Column, index: Column) -> Column:
     )
 
 
-def sale_records(parsed: DataFrame) -> DataFrame:
+def sale_records(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per array element of each file without a fault; ``record_index`` counts from 0."""
-    elements = parsed.where(F.col("fault").isNull()).select(
-        "file_id", F.posexplode("records").alias("record_index", "record")
-    )
-    return elements.select("file_id", "record_index", "record.*").drop("missing_keys")
+    elements = parsed.where("fault IS NULL").selectExpr(*keep, "posexplode(records) AS (record_index, record)")
+    return elements.select(*keep, "record_index", "record.*").drop("missing_keys")
 
 
 def scan_sale_documents(spark: SparkSession, source: Files, validate: bool = False, strict: bool = False) -> FileScan:

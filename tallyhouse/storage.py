@@ -4,6 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def entries_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in ``folder`` from the last to the first. It is listed once; names are fetched as needed."""
+    file_system, location = _resolve(spark, f"{literal_pattern(folder)}/*")
+    for status in reversed(file_system.globStatus(location) or []):
+        yield status.getPath().getName()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

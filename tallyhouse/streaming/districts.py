@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, lookup_side
+from tallyhouse.frames import lookup_side
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.districts import MEASURES, TEXT_COLUMNS, district_rows, parse_district_files
-from tallyhouse.sources.files import refused_files
+from tallyhouse.sources.files import loaded, refused_files
 from tallyhouse.streaming.job import BatchwiseJob
 from tallyhouse.streaming.rolling_table import RollingTable
 
@@ -40,9 +40,10 @@ class DistrictLoader(BatchwiseJob):
         self.table = RollingTable(spark, f"{folder}/rows", _ROWS, rows_of_latest_deliveries, pending_batches)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_district_files(landed_csv_files(self.spark, batch))) as parsed:
-            write_json(refused_files(parsed), self.batch_path("refused", batch_id))
-            self.table.commit(district_rows(parsed, keep=[*_DELIVERY, "encoding"]), batch_id)
+        parsed = parse_district_files(landed_csv_files(self.spark, batch))
+        with loaded(parsed, district_rows, keep=[*_DELIVERY, "encoding"]) as (rows, rowless):
+            write_json(refused_files(rowless), self.batch_path("refused", batch_id))
+            self.table.commit(rows, batch_id)
 
     def result(self) -> DataFrame:
         """One row per stored path: its file, its number of rows and its monthly sales."""

@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import local_table
-from tallyhouse.storage import literal_pattern, matching_paths
+from tallyhouse.storage import entries_descending, exists, literal_pattern
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -64,21 +65,26 @@ class RollingTable:
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Expiring them is left to the storage's retention rules."""
-        live = set(self._live_commits())
-        return [commit.path for commit in self._commits() if commit not in live]
+        from_snapshot_back = dropwhile(lambda commit: not commit.is_snapshot, self._newest_first())
+        return [commit.path for commit in from_snapshot_back][1:]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(literal_pattern(commit.path) for commit in commits))
 
-    def _commits(self) -> list[_Commit]:
-        markers = matching_paths(self.spark, f"{literal_pattern(self.path)}/*/_SUCCESS")
-        names = (re.fullmatch(r"(.*/(\d+)-(snapshot|changes)-\w+)/_SUCCESS", marker) for marker in markers)
-        return sorted(_Commit(int(name[2]), name[3] == "snapshot", name[1]) for name in names if name)
+    def _newest_first(self) -> Iterator[_Commit]:
+        for name in entries_descending(self.spark, self.path):
+            parts, folder = re.fullmatch(r"(\d+)-(snapshot|changes)-\w+", name), f"{self.path}/{name}"
+            if parts and exists(self.spark, f"{folder}/_SUCCESS"):
+                yield _Commit(int(parts[1]), parts[2] == "snapshot", folder)
 
     def _live_commits(self) -> list[_Commit]:
         """The latest snapshot and the changes after it."""
-        commits = self._commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+        live = []
+        for commit in self._newest_first():
+            live.insert(0, commit)
+            if commit.is_snapshot:
+                break
+        return live
 
 
 def summing(*keys: str) -> Merge:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.frames import cached, stack
+from tallyhouse.frames import stack
 from tallyhouse.operators.sales_rules import HIGH_VALUE, accepted_entries, quarantined_entries
 from tallyhouse.sinks.json import JSON_OPTIONS, read_json, write_json
-from tallyhouse.sources.files import refused_files
+from tallyhouse.sources.files import landed_files, loaded, refused_files
 from tallyhouse.sources.sale_files import parse_sale_documents, sale_records, validate_sale_documents
 from tallyhouse.streaming.job import BatchwiseJob, StreamJob
 from tallyhouse.streaming.rolling_table import RollingTable, summing
@@ -53,12 +53,10 @@ class RunningSalesSummary(BatchwiseJob):
         super().__init__(spark, folder)
         self.summary = RollingTable(spark, f"{folder}/summary", _SUMMARY, summing("month", "category"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return validate_sale_documents(parse_sale_documents(stream))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as documents:
-            write_json(refused_files(documents), self.batch_path("refused", batch_id))
+        documents = validate_sale_documents(parse_sale_documents(landed_files(self.spark, batch)))
+        with loaded(documents, sale_records) as (records, rowless):
+            write_json(refused_files(rowless), self.batch_path("refused", batch_id))
             amount = F.col("amount")
             is_high = amount >= HIGH_VALUE
             counters = {
@@ -67,7 +65,7 @@ class RunningSalesSummary(BatchwiseJob):
                 "high_n": is_high.cast("int"),
                 "high_total": F.when(is_high, amount).otherwise(0.0),
             }
-            self.summary.commit(sale_records(documents).withColumns(counters), batch_id)
+            self.summary.commit(records.withColumns(counters), batch_id)
 
     def result(self) -> DataFrame:
         return self.summary.read()
