@@ -1,4 +1,4 @@
-"""Run one of the batch jobs. Exit status: 0 on success, 1 on an expected error, 130 if interrupted."""
+"""Run a batch job or a continuous job. Exit status: 0 on success, 1 on an expected error, 130 if interrupted."""
 
 import argparse
 import logging
@@ -8,32 +8,40 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import TallyhouseError
+from tallyhouse.operators.outliers import exact_fence
 from tallyhouse.operators.ranking import PREVIEW_ROWS
 from tallyhouse.operators.sales_rules import HIGH_VALUE
 from tallyhouse.operators.sampling import TEST_FRACTION
-from tallyhouse.plans import (
-    district_sales,
-    iqr_aggregate,
-    sales_model,
-    sales_summary,
-    validation_etl,
-    weather_etl,
-)
+from tallyhouse.plans import district_sales, iqr_aggregate, sales_model, sales_summary, validation_etl, weather_etl
 from tallyhouse.session import build_session
-from tallyhouse.sources.tables import read_feed
+from tallyhouse.sources.orders import read_orders
+from tallyhouse.sources.tables import read_feed, read_table, stream_table
+from tallyhouse.streaming.districts import DistrictLoader
+from tallyhouse.streaming.orders import CurrentOrders, FencedTotals, ModelScoring, pinned_fence
+from tallyhouse.streaming.sales import EntryValidation, RunningSalesSummary
+from tallyhouse.streaming.weather import CurrentWeather, ResponseMonitor
 
 log = logging.getLogger("tallyhouse")
 
 _SHOWN_ROWS = 20
 
 _OPTIONS = {
+    "output": {"required": True, "help": "folder for the results"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of reporting it"},
     "threshold": {"type": float, "default": HIGH_VALUE, "help": "smallest amount that is high-value"},
     "preview_rows": {"type": int, "default": PREVIEW_ROWS, "help": "groups in the preview"},
     "test_fraction": {"type": float, "default": TEST_FRACTION, "help": "share of rows held out, 0.05 to 0.5"},
+    "api_responses": {"required": True, "help": "Parquet table of logged responses"},
+    "cities": {"required": True, "help": "Parquet table of cities"},
+    "zone_countries": {"required": True, "help": "Parquet table of time zones and their countries"},
+    "load": {"required": True, "help": "Parquet table with one load of order rows"},
+    "data_dir": {"required": True, "help": "folder that holds the feeds as <name>.parquet"},
+    "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
+    "files_per_batch": {"type": int, "help": "most Parquet files to take in one batch"},
+    "model_path": {"required": True, "help": "the model folder that sales-model wrote"},
 }
 
-# The jobs that read one feed of files, with the options that each takes.
+# The batch jobs that read one feed of files, with the options that each takes.
 _FILE_JOBS = {
     "sales-summary": (sales_summary, ["threshold", "strict"]),
     "validation-etl": (validation_etl, []),
@@ -41,6 +49,18 @@ _FILE_JOBS = {
     "sales-model": (sales_model, ["test_fraction", "strict"]),
     "district-sales": (district_sales, ["test_fraction", "strict"]),
 }
+
+# The continuous jobs, with what each needs besides its folder.
+_STREAM_JOBS = {
+    "follow-entries": (EntryValidation, []),
+    "follow-sales": (RunningSalesSummary, []),
+    "follow-orders": (FencedTotals, ["fence"]),
+    "follow-scores": (ModelScoring, ["model_path", "fence"]),
+    "follow-weather": (CurrentWeather, ["cities"]),
+    "follow-responses": (ResponseMonitor, []),
+    "follow-districts": (DistrictLoader, []),
+}
+
 _WEATHER_FEEDS = ("api_responses", "cities", "zone_countries")
 
 
@@ -51,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or build_session(f"tallyhouse {arguments.job}")
-        _run(spark, arguments).show(_SHOWN_ROWS, truncate=False)
+        arguments.run(spark, arguments).show(_SHOWN_ROWS, truncate=False)
     except (TallyhouseError, AnalysisException) as error:
         log.error("%s", error)
         return 1
@@ -62,34 +82,52 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
 
-    def add_job(name: str, documentation: str, options: Sequence[str]) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, help=documentation.splitlines()[0], description=documentation)
-        job.add_argument("--output", required=True, help="folder for the results; a rerun replaces them")
-        for option in options:
-            job.add_argument(_flag(option), **_OPTIONS[option])
+    def add_job(name: str, documented, run, options: Sequence[str]) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=documented.__doc__.splitlines()[0], description=documented.__doc__)
+        job.set_defaults(run=run)
+        for option in ("output", *options):
+            job.add_argument("--" + option.replace("_", "-"), **_OPTIONS[option])
         return job
 
     for name, (module, options) in _FILE_JOBS.items():
-        source = add_job(name, module.__doc__, options).add_mutually_exclusive_group(required=True)
+        source = add_job(name, module, _run_on_files, options).add_mutually_exclusive_group(required=True)
         source.add_argument("--files", nargs="+", help="input folders, files or glob patterns")
         source.add_argument("--table", help="Parquet table that holds the input")
-    weather = add_job("weather-etl", weather_etl.__doc__, ["strict"])
-    for feed in _WEATHER_FEEDS:
-        weather.add_argument(_flag(feed), required=True, help="Parquet table")
+    add_job("weather-etl", weather_etl, _run_weather, [*_WEATHER_FEEDS, "strict"])
+    add_job("merge-orders", CurrentOrders, _merge_orders, ["load"])
+    for name, (job_class, needs) in _STREAM_JOBS.items():
+        given = ["model_path"] if "model_path" in needs else []
+        add_job(name, job_class, _follow, ["data_dir", "every", "files_per_batch", *given])
     return parser
 
 
-def _flag(name: str) -> str:
-    return "--" + name.replace("_", "-")
-
-
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    given = vars(arguments)
-    if arguments.job not in _FILE_JOBS:
-        feeds = (read_feed(spark, given[feed], feed) for feed in _WEATHER_FEEDS)
-        return weather_etl.run(spark, *feeds, arguments.output, arguments.strict)
+def _run_on_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     module, options = _FILE_JOBS[arguments.job]
     source = arguments.files or spark.read.parquet(arguments.table)
-    return module.run(spark, source, arguments.output, **{option: given[option] for option in options})
+    return module.run(spark, source, arguments.output, **{name: getattr(arguments, name) for name in options})
+
+
+def _run_weather(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    feeds = (read_feed(spark, getattr(arguments, name), name) for name in _WEATHER_FEEDS)
+    return weather_etl.run(spark, *feeds, arguments.output, arguments.strict)
+
+
+def _merge_orders(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    current = CurrentOrders(spark, arguments.output)
+    current.upsert(read_feed(spark, arguments.load, "sale_orders"))
+    return current.monthly_totals()
+
+
+def _follow(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    job_class, needs = _STREAM_JOBS[arguments.job]
+    data_dir, folder = arguments.data_dir, arguments.output
+    providers = {
+        "fence": lambda: pinned_fence(spark, folder) or exact_fence(read_orders(spark, data_dir), "amount"),
+        "cities": lambda: read_table(spark, data_dir, "cities"),
+        "model_path": lambda: arguments.model_path,
+    }
+    job = job_class(spark, folder, **{need: providers[need]() for need in needs})
+    stream = stream_table(spark, data_dir, job.feed, arguments.files_per_batch)
+    return job.follow(stream, arguments.every) if arguments.every else job.drain(stream)

@@ -16,19 +16,22 @@ def parse_json(text: Column) -> Column:
     first element of a pair, and counts only if the parser arrives at the second: its checksum.
     """
     seal = _checksum(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "bigint") == seal), 0)
+    pair = F.try_parse_json(_sealed(text))
+    return F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "string") == seal), 0)
 
 
 def is_json(text: Column) -> Column:
     """The test of ``parse_json`` without building the value, so for texts of any size; never null."""
-    seal = _checksum(text)
-    pair = F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    return F.coalesce(F.from_json(pair, "seal bigint", _STRICT)["seal"] == seal, F.lit(False))
+    pair = F.from_json(_sealed(text), "array<string>", _STRICT)
+    return F.coalesce(F.get(pair, 1) == _checksum(text), F.lit(False))
 
 
 def _checksum(text: Column) -> Column:
-    return F.crc32(text.cast("binary"))
+    return F.crc32(text.cast("binary")).cast("string")
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), _checksum(text), F.lit("]"))
 
 
 def array_elements(text: Column, key: str | None = None) -> Column:

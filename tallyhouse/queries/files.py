@@ -1,9 +1,11 @@
 """Reading and checking the archives of landed files. Resent paths and repeated rows all count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
+from tallyhouse.frames import cached, stack
 from tallyhouse.operators.profiling import quality_by_column, quality_report
 from tallyhouse.operators.reconcile import control_table
 from tallyhouse.plans.sales_summary import summarize
@@ -91,3 +93,17 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_by_column(report, per_file).select(
         "file_id", "column_name", "encoding", "row_count", "duplicate_rows", "missing", "negatives", "zeros"
     )
+
+
+def report_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of the four feeds of files that its reader refuses, with the reason: what to ask for again."""
+    scans = {
+        "sale_json_files": partial(sale_files.scan_sale_documents, validate=True),
+        "sale_csv_files": sale_files.scan_sale_csv_files,
+        "order_csv_files": orders.scan_order_files,
+        "district_csv_files": districts.scan_district_files,
+    }
+    return stack(
+        scan(spark, read_table(spark, data_dir, feed)).refused.select(F.lit(feed).alias("feed"), "*")
+        for feed, scan in scans.items()
+    )

@@ -23,13 +23,13 @@ FROM judged WHERE errors <> ''"""
 def stream_validation_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed-in sales row as it ends up in the accepted or the rejected output."""
     job = EntryValidation(spark, scratch_path(spark, "entry_validation"))
-    return job.drain(stream_table(spark, data_dir, "sale_entries"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running month and category totals of the valid JSON sales files, with their high-value part."""
     job = RunningSalesSummary(spark, scratch_path(spark, "running_summary"))
-    return job.drain(stream_table(spark, data_dir, "sale_json_files"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 STREAM_FENCED_AGGREGATE_SQL = f"""WITH {KEPT}
@@ -42,7 +42,7 @@ def stream_fenced_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running region and category totals of arriving orders, under the fence of the table at rest."""
     fence = exact_fence(read_orders(spark, data_dir), "amount")
     job = FencedTotals(spark, scratch_path(spark, "fenced_totals"), fence)
-    return job.drain(stream_table(spark, data_dir, "sale_orders"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,25 +51,25 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     fence = exact_fence(orders, "amount")
     fit_on_kept(orders.where(fence.contains("amount"))).save(model_path)
     job = ModelScoring(spark, scratch_path(spark, "model_scoring"), model_path, fence)
-    return job.drain(stream_table(spark, data_dir, "sale_orders"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's newest valid reading in the response log."""
     job = CurrentWeather(spark, scratch_path(spark, "current_weather"), read_table(spark, data_dir, "cities"))
-    return job.drain(stream_table(spark, data_dir, "api_responses"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 def stream_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per API and UTC hour, how many responses were usable and why the others were not."""
     job = ResponseMonitor(spark, scratch_path(spark, "response_monitor"))
-    return job.drain(stream_table(spark, data_dir, "api_responses"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 def incremental_district_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district file path, the delivery whose rows the cleaned table holds in the end."""
     job = DistrictLoader(spark, scratch_path(spark, "district_load"))
-    return job.drain(stream_table(spark, data_dir, "district_csv_files"))
+    return job.drain(stream_table(spark, data_dir, job.feed))
 
 
 MERGE_ORDER_CORRECTIONS_SQL = f"""WITH {ORDERS},

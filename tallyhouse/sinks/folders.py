@@ -12,6 +12,9 @@ from tallyhouse.storage import is_file, literal_pattern, matching_paths
 
 log = logging.getLogger(__name__)
 
+# Some clusters switch off the _SUCCESS file, by which finished output is told from a stopped write.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 # Matches every name except those that Spark's writers make: part-*, _SUCCESS and _temporary.
 _FOREIGN_NAMES = "{[!p_]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
@@ -24,7 +27,7 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     spark = df.sparkSession
     if is_file(spark, path) or matching_paths(spark, f"{literal_pattern(path)}/{_FOREIGN_NAMES}"):
         raise ParameterError(f"{path} holds something other than earlier output, so it is left alone")
-    return df.write.mode("overwrite")
+    return df.write.mode("overwrite").options(**MARK_SUCCESS)
 
 
 def reload_or_report(path: str, read: Callable[[str], DataFrame]) -> DataFrame | None:

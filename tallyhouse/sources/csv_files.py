@@ -89,7 +89,7 @@ def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
 
 
 def _judge_together(pieces: DataFrame) -> DataFrame:
-    """Give all pieces of a file its verdict and their place in it. A refused file keeps only one row."""
+    """Give all pieces of a file its verdict and their place in it. A file that gives no rows keeps one piece."""
     file = Window.partitionBy("file_id")
     rows, fault = F.col("row_count"), F.col("fault")
     is_mixed = F.min("encoding").over(file) != F.max("encoding").over(file)
@@ -99,13 +99,13 @@ def _judge_together(pieces: DataFrame) -> DataFrame:
         "fault": F.when(is_mixed, "undecodable").when((worst != "no_rows") | (F.sum(rows).over(file) == 0), worst),
         "row_count": F.sum(rows).over(file),
         "first_record_no": F.sum(rows).over(file.orderBy("piece")) - rows + FIRST_DATA_RECORD,
-        "is_first": F.col("piece") == F.min("piece").over(file),
     }
-    verdicts = pieces.withColumns(shared).select("file_id", "piece", *shared).where("fault IS NULL OR is_first")
+    own = {"has_rows": rows > 0, "is_first": F.col("piece") == F.min("piece").over(file)}
+    verdicts = pieces.withColumns(shared | own).where("if(fault IS NULL AND row_count > 0, has_rows, is_first)")
     decoded = ~F.equal_null(fault, F.lit("undecodable"))
     return (
         pieces.drop(*shared)
-        .join(lookup_side(verdicts.drop("is_first")), ["file_id", "piece"])
+        .join(lookup_side(verdicts.select("file_id", "piece", *shared)), ["file_id", "piece"])
         .withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
     )
 

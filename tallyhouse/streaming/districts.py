@@ -35,6 +35,8 @@ def rows_of_latest_deliveries(rows: DataFrame) -> DataFrame:
 class DistrictLoader(BatchwiseJob):
     """Keeps, per path, the cleaned rows of its latest usable file. Unusable files go to ``refused``."""
 
+    feed = "district_csv_files"
+
     def __init__(self, spark: SparkSession, folder: str, pending_batches: int = PENDING_BATCHES):
         super().__init__(spark, folder)
         self.table = RollingTable(spark, f"{folder}/rows", _ROWS, rows_of_latest_deliveries, pending_batches)

@@ -1,13 +1,16 @@
 """What the continuous jobs have in common: a folder, a checkpoint and a step that can be replayed."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 
 class StreamJob(ABC):
-    """A job that follows a stream and keeps its outputs and checkpoints under ``folder``."""
+    """A job that follows a stream of its ``feed`` and keeps its outputs and checkpoints under ``folder``."""
+
+    feed: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -21,23 +24,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Follow ``stream`` from where the last run stopped. ``trigger`` goes to ``DataStreamWriter.trigger``."""
-        queries = []
-        for name, writer in self.writers(stream).items():
-            timed = writer.trigger(**trigger) if trigger else writer
-            queries.append(timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())
-        return queries
-
     def drain(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, stop, and return the ``result``."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        """Process all that has arrived since the last run, stop, and return the ``result``."""
+        return self._run(stream, availableNow=True)
+
+    def follow(self, stream: DataFrame, every: str) -> DataFrame:
+        """Like ``drain``, but look for more at the interval ``every`` until the queries are stopped or one fails."""
+        return self._run(stream, processingTime=every)
+
+    def _run(self, stream: DataFrame, **trigger) -> DataFrame:
+        with ExitStack() as running:
+            queries = []
+            for name, writer in self.writers(stream).items():
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}"))
+                running.callback(queries[-1].stop)
+            # Waiting on each in turn lets the failure of any one surface while the others still run.
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
         return self.result()
 
 

@@ -25,43 +25,44 @@ _ERRORS = "load_day date, scored bigint, kept bigint, absolute_error double, squ
 PENDING_LOADS = 16
 
 
-def pin_fence(spark: SparkSession, folder: str, fence: Fence) -> Fence:
-    """Store ``fence`` on a job's first run, and on later runs return the stored one instead.
+def pinned_fence(spark: SparkSession, folder: str) -> Fence | None:
+    """The fence that the job in ``folder`` was first started with, if it ever was."""
+    if not exists(spark, f"{folder}/fence/_SUCCESS"):
+        return None
+    return Fence(*spark.read.parquet(f"{folder}/fence").first())
 
-    Totals that were gathered under different fences would mean nothing.
-    """
-    path = f"{folder}/fence"
-    if exists(spark, f"{path}/_SUCCESS"):
-        return Fence(*spark.read.parquet(path).first())
-    write_parquet(local_table(spark, [(fence.q1, fence.q3)], "q1 double, q3 double"), path)
-    return fence
+
+def _pin_fence(spark: SparkSession, folder: str, fence: Fence) -> Fence:
+    """Store ``fence`` unless the job has one already: totals gathered under different fences would mean nothing."""
+    earlier = pinned_fence(spark, folder)
+    if earlier is None:
+        write_parquet(local_table(spark, [(fence.q1, fence.q3)], "q1 double, q3 double"), f"{folder}/fence")
+    return earlier or fence
 
 
 class FencedTotals(BatchwiseJob):
     """Keeps, per region and category, the totals inside a fixed fence and the counts of what it excludes."""
 
+    feed = "sale_orders"
+
     def __init__(self, spark: SparkSession, folder: str, fence: Fence):
         super().__init__(spark, folder)
-        self.fence = pin_fence(spark, folder, fence)
+        self.fence = _pin_fence(spark, folder, fence)
         self.totals = RollingTable(spark, f"{folder}/totals", _TOTALS, summing(*GROUP_KEYS))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return coerce_numbers(stream.select(*GROUP_KEYS, "amount"), ["amount"])
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         inside = self.fence.contains("amount")
-        counters = (
-            coerce_numbers(batch, ["amount"])
-            .groupBy(*GROUP_KEYS)
-            .agg(
-                F.sum(F.when(inside, F.col("amount"))).alias("total"),
-                F.count_if(inside).alias("count"),
-                F.count_if(~inside).alias("outliers"),
-                F.count_if(F.isnull("amount")).alias("null_amounts"),
-            )
+        counters = batch.groupBy(*GROUP_KEYS).agg(
+            F.sum(F.when(inside, F.col("amount"))).alias("total"),
+            F.count_if(inside).alias("count"),
+            F.count_if(~inside).alias("outliers"),
+            F.count_if(F.isnull("amount")).alias("null_amounts"),
         )
         self.totals.commit(counters, batch_id)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*GROUP_KEYS, "amount")
-
     def result(self) -> DataFrame:
         mean = F.try_divide("total", "count").alias("mean")
         return self.totals.read().select(*GROUP_KEYS, "total", mean, "count", "outliers", "null_amounts")
@@ -73,10 +74,12 @@ class ModelScoring(BatchwiseJob):
     The error is measured inside ``fence`` only, because that is where the model was fitted.
     """
 
+    feed = "sale_orders"
+
     def __init__(self, spark: SparkSession, folder: str, model_path: str, fence: Fence):
         super().__init__(spark, folder)
         self.model = RidgeModel.load(spark, model_path)
-        self.fence = pin_fence(spark, folder, fence)
+        self.fence = _pin_fence(spark, folder, fence)
         self.errors = RollingTable(spark, f"{folder}/daily_errors", _ERRORS, summing("load_day"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:

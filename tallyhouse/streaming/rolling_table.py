@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import local_table
+from tallyhouse.sinks.folders import MARK_SUCCESS
 from tallyhouse.storage import entries_descending, exists, literal_pattern
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -53,7 +54,7 @@ class RollingTable:
         if is_snapshot and live:
             rows = self._scan(live).union(rows)
         kind = "snapshot" if is_snapshot else "changes"
-        writer = self.merge(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self.merge(rows).write.options(**MARK_SUCCESS)
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
     def read(self) -> DataFrame:

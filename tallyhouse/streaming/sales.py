@@ -26,6 +26,8 @@ class EntryValidation(StreamJob):
     Both are Spark file sinks, whose commit logs make every row appear exactly once.
     """
 
+    feed = "sale_entries"
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         sinks = {
             "accepted": accepted_entries(stream, ["row_id"]).writeStream.format("parquet"),
@@ -49,6 +51,8 @@ class EntryValidation(StreamJob):
 class RunningSalesSummary(BatchwiseJob):
     """Keeps month and category totals in ``summary`` as JSON files land, and lists invalid ones in ``refused``."""
 
+    feed = "sale_json_files"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.summary = RollingTable(spark, f"{folder}/summary", _SUMMARY, summing("month", "category"))

@@ -26,6 +26,8 @@ _SEEN = "response_id bigint, api string, hour_start timestamp, outcome string, h
 class CurrentWeather(BatchwiseJob):
     """Keeps the newest valid reading of each city that has a name and a valid zone."""
 
+    feed = "api_responses"
+
     def __init__(self, spark: SparkSession, folder: str, cities: DataFrame):
         super().__init__(spark, folder)
         self.cities = drop_nulls(checked_cities(cities), ["city", "zone"])
@@ -54,6 +56,8 @@ class ResponseMonitor(BatchwiseJob):
     with the part of the ledger that covers its own hours.
     """
 
+    feed = "api_responses"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.hours = RollingTable(spark, f"{folder}/hourly", _HOURS, summing("api", "hour_start"))

@@ -47,10 +47,13 @@ def documents(feeds):
     return sorted((file["file_id"], *read_document(file["content"])) for file in feeds.rows("sale_json_files"))
 
 
+def is_valid(fault, records):
+    return not fault and not any(next(record_faults(record), None) for record in records)
+
+
 @pytest.fixture(scope="module")
 def valid_sales(documents):
-    sound = [records for _, fault, records in documents if not fault and not any(map(any, map(record_faults, records)))]
-    return [record for records in sound for record in records]
+    return [record for _, fault, records in documents if is_valid(fault, records) for record in records]
 
 
 def test_scan_json_records(spark, data_dir, documents):
@@ -286,3 +289,19 @@ def test_job_district_sales(spark, data_dir, district_files):
     scores = {label: score for section, label, _, _, score in result if section == "model"}
     assert 0 < scores["mae"] <= scores["rmse"]
     assert scores["r2"] > 0.4 or len(rows) <= 1000
+
+
+def test_report_refused_files(spark, data_dir, feeds, documents, district_files):
+    usable = {
+        "sale_json_files": [file_id for file_id, fault, records in documents if is_valid(fault, records)],
+        "sale_csv_files": [file["file_id"] for file in feeds.rows("sale_csv_files") if utf8_records(file)],
+        "order_csv_files": [file_id for file_id, _ in sound_order_files(feeds)],
+        "district_csv_files": [file["file_id"] for file, _, _ in district_files],
+    }
+    expected = [
+        (feed, file["file_id"], file["file_path"])
+        for feed, file_ids in usable.items()
+        for file in feeds.rows(feed)
+        if file["file_id"] not in file_ids
+    ]
+    assert_same_rows(files.report_refused_files(spark, data_dir).drop("fault", "detail"), expected)

@@ -9,8 +9,10 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.functions.charsets import BOM
+from tallyhouse.operators.outliers import Fence
 from tallyhouse.sources.districts import DISTRICT_HEADERS
 from tallyhouse.sources.orders import MODEL_COLUMNS
+from tallyhouse.streaming.orders import CurrentOrders, FencedTotals
 from tests.support import feed, part_files, rows_of
 
 
@@ -153,3 +155,16 @@ def test_district_sales(run, out):
     (metrics,) = csv_output(out / "metrics")
     assert (metrics["train_rows"], metrics["test_rows"], metrics["reload_match"]) == ("192", "48", "true")
     assert run("district-sales", a="\n".join(lines[:30])) == 1
+
+
+def test_continuous_jobs_resume_from_the_command_line(spark, tmp_path, out):
+    orders = str(tmp_path / "sale_orders.parquet")
+    for amounts in (["10", "20", "30"], ["25", "900"]):
+        feed(spark, "sale_orders", [{"amount": amount} for amount in amounts]).write.parquet(orders, mode="append")
+        assert main(["follow-orders", "--data-dir", str(tmp_path), "--output", str(out)]) == 0
+    job = FencedTotals(spark, str(out), Fence(0.0, 1.0))
+    assert rows_of(job.result()) == [(None, None, 85, 21.25, 4, 1, 0)]
+
+    assert main(["merge-orders", "--load", orders, "--output", str(out / "current")]) == 0
+    assert CurrentOrders(spark, str(out / "current")).read().count() == 3
+    assert main(["follow-weather", "--data-dir", str(tmp_path), "--output", str(out)]) == 1

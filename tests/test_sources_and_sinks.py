@@ -13,6 +13,7 @@ from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
 from tallyhouse.sources import csv_files, districts, orders, sale_files
+from tallyhouse.sources.uniform_csv import read_uniform_csv
 from tests import plain
 from tests.support import assert_same_rows, landed, part_files, plan_of, rows_of
 
@@ -170,3 +171,19 @@ def test_unfinished_output_is_replaced(spark, tmp_path):
 def test_missing_output_is_reported_not_raised(spark, tmp_path, caplog):
     assert read_parquet_columns(spark, str(tmp_path / "absent"), ["id"]) is None
     assert "cannot reload" in caplog.text
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_any_csv_is_read_with_inferred_types(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text(f'{BOM}도시,기온,no.,empty\n"서울, ""중구""",25.0,1,\nNA,N/A, 2 ,\n')
+    table = read_uniform_csv(spark, str(tmp_path), multi_line)
+    assert table.dtypes == [("도시", "string"), ("기온", "double"), ("no.", "bigint"), ("empty", "string")]
+    assert rows_of(table) == [('서울, "중구"', 25, 1, None), (None, None, 2, None)]
+
+
+def test_missing_or_empty_csv(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    for name in ("empty.csv", "absent.csv"):
+        assert read_uniform_csv(spark, str(tmp_path / name), missing_ok=True) is None
+        with pytest.raises(DataError):
+            read_uniform_csv(spark, str(tmp_path / name))
