@@ -8,12 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.storage import scratch_path, shared_folder
 
-BROADCAST_BYTES = 32 << 20
-_BYTES_PER_FIELD = 16
 _STORED_ROW_GROUP_BYTES = 16 << 20
 
 
@@ -62,9 +60,14 @@ def spread(scan: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the block. Lost blocks are recomputed from their lineage."""
+    """Keep ``df`` on the executors for the block. Lost partitions are recomputed from their lineage.
+
+    The cache is filled before the block starts. Actions that race to fill it would wait on each other, and
+    adaptive execution could plan one of them from the row count of a half-filled cache.
+    """
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()
@@ -88,35 +91,3 @@ def stored(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "table")
     df.write.option("parquet.block.size", _STORED_ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def size_in_bytes(df: DataFrame) -> Column:
-    """An aggregate that measures the memory that the rows of a table of scalar columns take."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)).cast("bigint") + _BYTES_PER_FIELD * len(df.columns)
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
-
-
-def hinted_by_size(df: DataFrame, size: int) -> DataFrame:
-    """Broadcast a join side whose measured ``size`` is small; otherwise have it shuffled and merged."""
-    return F.broadcast(df) if size <= BROADCAST_BYTES else df.hint("merge")
-
-
-def lookup_side(df: DataFrame) -> DataFrame:
-    """Prepare per-key results for joining back onto the many rows that they came from.
-
-    The results are stored and measured. Small ones are broadcast. Large ones meet the rows in a shuffle
-    join of two plain scans, the shape in which adaptive execution can split a hot key across tasks.
-    """
-    stored, measured = checkpointed_with(df, size=size_in_bytes(df))
-    return hinted_by_size(stored, measured["size"])
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named ``keys``, a null matching a null. The keys appear once in the result."""
-    twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.equal_null(key, twin) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), condition, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())

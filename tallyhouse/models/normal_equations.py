@@ -11,11 +11,12 @@ from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError, DataError
-from tallyhouse.frames import checkpointed_with, hinted_by_size
+from tallyhouse.frames import checkpointed_with
+from tallyhouse.joins import Lookup
 from tallyhouse.models.preparation import Vocabulary
 from tallyhouse.session import concurrently
 
@@ -114,12 +115,12 @@ def _co_occurrence(encoded: DataFrame, slots: Sequence[str], indicators: int) ->
 
 def _multiply_in_spark(counts: DataFrame, vector: np.ndarray) -> np.ndarray:
     both_ways = counts.selectExpr("stack(2, a, b, b, a) AS (target, slot)", "count")
-    terms = both_ways.join(weight_table(counts.sparkSession, vector), "slot")
+    terms = with_weights(both_ways, vector)
     sums = terms.groupBy("target").agg(F.expr("sum(count * weight) AS total")).toArrow()
     return np.bincount(sums["target"].to_numpy(), sums["total"].to_numpy(), len(vector))
 
 
-def weight_table(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """A vector as a join side with the columns ``slot`` and ``weight``."""
+def with_weights(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add the ``weight`` that the vector has at each row's ``slot``."""
     table = pa.table({"slot": np.arange(len(weights), dtype=np.int32), "weight": weights})
-    return hinted_by_size(spark.createDataFrame(table), table.nbytes)
+    return Lookup(rows.sparkSession.createDataFrame(table), table.nbytes).join_onto(rows, ["slot"])

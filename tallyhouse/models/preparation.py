@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import DataError
-from tallyhouse.frames import checkpointed_with, hinted_by_size, local_table, size_in_bytes
+from tallyhouse.frames import checkpointed_with, local_table
+from tallyhouse.joins import Lookup, size_in_bytes
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.session import concurrently
@@ -103,8 +104,9 @@ class Vocabulary:
         """Add ``<feature>_<column>`` from each filled feature's level; null for a value not seen in training."""
         for feature, fill in self.fills.items():
             own = self.levels.where(F.col("feature") == feature).select("level", column)
-            entries = hinted_by_size(own.toDF("_level", f"{feature}_{column}"), self.size_bytes)
-            df = df.join(entries, F.coalesce(feature, F.lit(fill)) == F.col("_level"), "left").drop("_level")
+            entries = Lookup(own.toDF("_level", f"{feature}_{column}"), self.size_bytes)
+            filled = df.withColumn("_level", F.coalesce(feature, F.lit(fill)))
+            df = entries.join_onto(filled, ["_level"], "left").drop("_level")
         return df
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError, ParameterError
 from tallyhouse.frames import checkpointed, local_table
-from tallyhouse.models.normal_equations import sum_normal_equations, weight_table
+from tallyhouse.models.normal_equations import sum_normal_equations, with_weights
 from tallyhouse.models.preparation import Preparation, fit_preparation, load_model_folder, save_model_folder
 from tallyhouse.session import concurrently
 
@@ -100,7 +100,7 @@ def fit_ridge(
     log.info("ridge fit of %d weights: %d iterations, final loss %.9g", len(weights), iterations, loss)
 
     (offset,), slopes, by_slot = np.split(weights, [1, 1 + len(numeric)])
-    levels = checkpointed(vocabulary.levels.join(weight_table(spark, by_slot), "slot"))
+    levels = checkpointed(with_weights(vocabulary.levels, by_slot))
     return RidgeModel(
         preparation=replace(preparation, vocabulary=replace(vocabulary, levels=levels)),
         intercept=mean + float(offset),

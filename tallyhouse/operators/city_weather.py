@@ -1,15 +1,11 @@
-"""Joining logged weather calls with the cities that they were made for, and with their countries.
-
-Nothing is broadcast by force. Spark broadcasts the city list and the zone table while their files are small,
-and otherwise splits the partitions of much-polled cities.
-"""
+"""Joining logged weather calls with the cities that they were made for, and with their countries."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import lookup_side
 from tallyhouse.functions.dates import known_zone, local_time_text, utc_offset_minutes, wall_clock
 from tallyhouse.functions.text import blank_to_null, first_label
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.cleaning import drop_nulls
 from tallyhouse.operators.validation import fail_on_faults
 from tallyhouse.operators.weather_records import numeric_temperature
@@ -28,6 +24,11 @@ def checked_cities(cities: DataFrame) -> DataFrame:
     return cities.withColumns({"city": blank_to_null(F.col("name")), "zone": known_zone(F.col("tz"))})
 
 
+def at_cities(calls: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
+    """Each call with every city that has its coordinates. A few cities get most of the calls."""
+    return Lookup.of(cities).join_onto(calls, PLACE, how)
+
+
 def with_country_code(df: DataFrame, zone_countries: DataFrame) -> DataFrame:
     """Add the ``country_code`` of each row's ``tz``; null for a zone that is not listed."""
     return df.join(zone_countries.select("tz", F.col("code").alias("country_code")), "tz", "left")
@@ -37,7 +38,7 @@ def local_call_times(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Each weather call once per city at its coordinates, with the time and UTC offset in that city."""
     calls = weather_calls(responses).select("response_id", *PLACE, "fetched_at").distinct()
     instant, zone = F.col("fetched_at"), F.col("zone")
-    return calls.join(checked_cities(cities), PLACE).select(
+    return at_cities(calls, checked_cities(cities)).select(
         "response_id",
         "city_id",
         "tz",
@@ -55,7 +56,7 @@ def numeric_readings(responses: DataFrame) -> DataFrame:
 
 def daily_temperatures(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """The number, minimum, mean and maximum of the readings per city and day on the city's own clock."""
-    located = numeric_readings(responses).distinct().join(drop_nulls(checked_cities(cities), ["zone"]), PLACE)
+    located = at_cities(numeric_readings(responses).distinct(), drop_nulls(checked_cities(cities), ["zone"]))
     local_day = wall_clock(F.col("fetched_at"), F.col("zone")).cast("date").alias("local_day")
     return located.groupBy("city_id", local_day).agg(
         F.count("*").alias("n"),
@@ -85,7 +86,7 @@ def pair_with_countries(
     No call is lost: ``outcome`` is ``paired`` or names the first link that is missing. Retries are reduced
     before the join, so they cannot multiply rows.
     """
-    located = calls.join(with_country_code(checked_cities(cities), zone_countries), PLACE, "left")
+    located = at_cities(calls, with_country_code(checked_cities(cities), zone_countries), "left")
     outcome = first_label(
         [
             ("no_city", F.isnull("city_id")),
@@ -95,8 +96,8 @@ def pair_with_countries(
         ],
         otherwise="paired",
     )
-    answers = lookup_side(country_answers(responses))
-    return located.join(answers, ["poll_id", "country_code"], "left").withColumn("outcome", outcome)
+    answers = Lookup.of(country_answers(responses))
+    return answers.join_onto(located, ["poll_id", "country_code"], "left").withColumn("outcome", outcome)
 
 
 def pairing_report(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import lookup_side
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.cleaning import drop_nulls
 from tallyhouse.operators.outliers import Fence
 from tallyhouse.operators.quantiles import QUARTILES, estimated_quantiles, group_quantiles
@@ -104,8 +104,8 @@ def density_curve(
 def estimated_density_curves(df: DataFrame, key: str, value: str, points: int = CURVE_POINTS) -> DataFrame:
     """A density curve per non-null ``key`` with two distinct values, well within 1% of the curve's peak."""
     values = drop_nulls(df, [key, value]).select(key, F.col(value).alias("value"))
-    extents = lookup_side(values.groupBy(key).agg(*_extent_measures("value")).where("low < high"))
-    curves = _sum_kernels(values, [key], lambda rows: rows.join(extents, key), points, _ROUGH_TERMS)
+    extents = Lookup.of(values.groupBy(key).agg(*_extent_measures("value")).where("low < high"))
+    curves = _sum_kernels(values, [key], lambda rows: extents.join_onto(rows, [key]), points, _ROUGH_TERMS)
     return curves.select(key, "point_no", "n", "bandwidth", "x", "density")
 
 
@@ -156,7 +156,8 @@ def box_plots(df: DataFrame, key: str, value: str, exact: bool = True) -> DataFr
         quartiles = values.groupBy(key).agg(F.count("*").alias("n"), *estimated_quantiles(value))
     inside = Fence(F.col("q1"), F.col("q3")).contains(value)
     return (
-        values.join(lookup_side(quartiles), key)
+        Lookup.of(quartiles)
+        .join_onto(values, [key])
         .groupBy(key, "n", *QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, F.col(value))), "q1").alias("whisker_low"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
-from tallyhouse.frames import join_null_safe, local_table, lookup_side
+from tallyhouse.frames import local_table
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.quantiles import (
     Distribution,
     answer_exactly,
@@ -95,12 +96,12 @@ def audit_group_outliers(df: DataFrame, key: str, value: str) -> DataFrame:
     overall, hinges = concurrently(
         df.sparkSession,
         lambda: exact_quantiles(values, [value], list(_HINGES.values()))[value],
-        lambda: lookup_side(group_quantiles(values, [key], value, _HINGES)),
+        lambda: Lookup.of(group_quantiles(values, [key], value, _HINGES)),
     )
     own = Fence(F.col("q1"), F.col("q3"))
     shared = Fence(*(F.lit(quartile).cast("double") for quartile in overall))
     return (
-        join_null_safe(values, hinges, [key])
+        hinges.join_onto(values, [key], null_safe=True)
         .groupBy(key, "n", own.lower.alias("lower_bound"), own.upper.alias("upper_bound"))
         .agg(
             F.count_if(~own.contains(value)).alias("own_outliers"),

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import checkpointed_with, hinted_by_size, join_null_safe, size_in_bytes
+from tallyhouse.frames import checkpointed_with
+from tallyhouse.joins import Lookup, size_in_bytes
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -199,7 +200,7 @@ def group_quantiles(
             ranges, size=size_in_bytes(ranges), largest=F.expr("max(if(_low < _high, _rows, 0))")
         )
         largest = measured["largest"] or 0
-        finer = _cut_group_ranges(values, hinted_by_size(ranges.where("_low < _high"), measured["size"]), keys)
+        finer = _cut_group_ranges(values, Lookup(ranges.where("_low < _high"), measured["size"]), keys)
         ranges = ranges.where("_low = _high").unionByName(finer.where(wanted))
 
     def interpolated(position: str) -> Column:
@@ -219,12 +220,12 @@ def _rows_before(within: Sequence[str]) -> Column:
     return F.sum("_rows").over(running) - F.col("_rows")
 
 
-def _cut_group_ranges(values: DataFrame, ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _cut_group_ranges(values: DataFrame, ranges: Lookup, keys: Sequence[str]) -> DataFrame:
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     slot = F.floor(F.try_divide(value - low, high - low) * FAN_OUT)
     part = F.when(F.col("_rows") <= FAN_OUT, value).otherwise(slot)
     return (
-        join_null_safe(values, ranges, [*keys, "_band"])
+        ranges.join_onto(values, [*keys, "_band"], null_safe=True)
         .where(value.between(low, high))
         .groupBy(*keys, "_band", "n", "_before", part.alias("_part"))
         .agg(*_range_measures("_value"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tallyhouse.errors import DataError, ParameterError
-from tallyhouse.frames import checkpointed_with, join_null_safe, lookup_side
+from tallyhouse.frames import checkpointed_with
+from tallyhouse.joins import Lookup
 
 Order = Sequence[str | Column]
 
@@ -44,8 +45,8 @@ def with_group_index(df: DataFrame, keys: Sequence[str], order: Order, name: str
     The rows are range-partitioned on keys and order together, so a huge group spans many tasks.
     """
     numbered = with_position(df.orderBy(*keys, *order), name)
-    starts = lookup_side(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
-    indexed = join_null_safe(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start"))
+    starts = Lookup.of(numbered.groupBy(*keys).agg(F.min(name).alias("_start")))
+    indexed = starts.join_onto(numbered, keys, null_safe=True).withColumn(name, F.col(name) - F.col("_start"))
     return indexed.drop("_start")
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError, DataError
-from tallyhouse.frames import join_null_safe, local_table
+from tallyhouse.frames import local_table
 from tallyhouse.functions.numbers import is_close
 from tallyhouse.functions.text import first_label
+from tallyhouse.joins import join_null_safe
 from tallyhouse.operators.cleaning import select_required
 from tallyhouse.operators.validation import fail_on_faults
 

@@ -24,15 +24,12 @@ def latest_versions(df: DataFrame, identity: Sequence[str | Column], version: Se
     return latest.select("_row.*").select(*df.columns)
 
 
-def first_and_latest_versions(
-    df: DataFrame, identity: Sequence[str | Column], version: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Per ``identity``, its first row and its latest row. A plan that uses both shuffles ``df`` once."""
+def first_and_latest_versions(df: DataFrame, identity: Sequence[str | Column], version: Sequence[str]) -> DataFrame:
+    """Two rows per ``identity`` from one shuffle: its first version, and with ``is_latest`` its last."""
     row = _whole_row(df, version)
-    ends = df.groupBy(*identity).agg(F.array(F.min(row), F.max(row)).alias("_ends"))
-    sides = ends.select(F.posexplode("_ends").alias("_side", "_row"))
-    first, latest = (sides.where(F.col("_side") == side).select("_row.*") for side in (0, 1))
-    return first.select(*df.columns), latest.select(*df.columns)
+    ends = df.groupBy(*identity).agg(F.min(row).alias("_first"), F.max(row).alias("_latest"))
+    both = ends.selectExpr("stack(2, false, _first, true, _latest) AS (is_latest, _row)")
+    return both.select("_row.*", "is_latest").select(*df.columns, "is_latest")
 
 
 def _whole_row(df: DataFrame, version: Sequence[str]) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once, lookup_side, settled, spread
+from tallyhouse.frames import computed_once, settled, spread
 from tallyhouse.functions.json_values import Json, parse_json
 from tallyhouse.functions.numbers import shortest_decimal, to_number
 from tallyhouse.functions.text import all_labels, blank_to_null
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.cleaning import select_by_alias
 
 # The fields of a weather record and the Korean names under which they are delivered.
@@ -44,7 +45,7 @@ def textual_temperature() -> Column:
 def _flag_batches(rows: DataFrame, condition: Column, name: str) -> DataFrame:
     """Add ``name``: whether no row of the batch meets ``condition``. No task has to hold a whole batch."""
     spoiled = rows.where(condition).select("batch_id").distinct().withColumn(name, F.lit(False))
-    return rows.join(lookup_side(spoiled), "batch_id", "left").fillna({name: True})
+    return Lookup.of(spoiled).join_onto(rows, ["batch_id"], "left").fillna({name: True})
 
 
 def validate_records(records: DataFrame) -> DataFrame:

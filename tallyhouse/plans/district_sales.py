@@ -79,7 +79,10 @@ def age_totals(rows: DataFrame) -> DataFrame:
 
 
 def split_and_fit(
-    rows: DataFrame, keys: Sequence[str], test_fraction: float = TEST_FRACTION, settings: ForestSettings = ForestSettings()
+    rows: DataFrame,
+    keys: Sequence[str],
+    test_fraction: float = TEST_FRACTION,
+    settings: ForestSettings = ForestSettings(),
 ) -> tuple[Split, ForestModel]:
     """Hold out a share of the rows with sales and fit the trees on the rest."""
     split = split_train_test(rows, keys, TARGET, test_fraction, settings.seed, MIN_LABELLED_ROWS)

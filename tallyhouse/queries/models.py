@@ -114,7 +114,9 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.select("row_id", *(scale.apply(name).alias(f"{name}_z") for name, scale in scales.items()))
 
 
-_LEVELS = " UNION ".join(f"SELECT {no} AS feature, {name} AS level FROM training" for no, name in enumerate(TEXT_FEATURES))
+_LEVELS = " UNION ".join(
+    f"SELECT {no} AS feature, {name} AS level FROM training" for no, name in enumerate(TEXT_FEATURES)
+)
 _SLOTS = ", ".join(
     f"(SELECT slot FROM slots WHERE feature = {no} AND level = {name}) AS {_SLOT_NAMES[no]}"
     for no, name in enumerate(TEXT_FEATURES)

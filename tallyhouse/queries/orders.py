@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
-from tallyhouse.frames import checkpointed_with, local_table
+from tallyhouse.frames import checkpointed, checkpointed_with, local_table
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators import aggregates, outliers, profiling, ranking
 from tallyhouse.operators.cleaning import cohort, drop_nulls, select_required
@@ -296,7 +296,9 @@ _VERSION_TOTALS = f"""
     )
     WHERE amount IS NOT NULL GROUP BY ALL"""
 
-RECONCILE_TABLES_SQL = f"""WITH {ORDERS}, l AS ({_VERSION_TOTALS.format("ASC")}), r AS ({_VERSION_TOTALS.format("DESC")})
+RECONCILE_TABLES_SQL = f"""WITH {ORDERS},
+l AS ({_VERSION_TOTALS.format("ASC")}),
+r AS ({_VERSION_TOTALS.format("DESC")})
 SELECT coalesce(l.order_date, r.order_date) AS order_date, coalesce(l.region, r.region) AS region,
     coalesce(l.category, r.category) AS category, l.total AS left_total, l.mean AS left_mean,
     l.count AS left_count, r.total AS right_total, r.mean AS right_mean, r.count AS right_count,
@@ -312,8 +314,6 @@ def reconcile_tables(spark: SparkSession, data_dir: str, strict: bool = False) -
     """Daily sales per region and category as first delivered (left) against as last corrected (right)."""
     keys = ["order_date", *GROUP_KEYS]
     orders = read_orders(spark, data_dir).select("order_id", *ORDER_VERSION, *keys, "amount")
-    left, right = (
-        aggregates.total_mean_count(drop_nulls(side, ["amount"]), keys, "amount")
-        for side in first_and_latest_versions(orders, order_identity(), ORDER_VERSION)
-    )
-    return reconcile(left, right, keys, strict)
+    versions = drop_nulls(first_and_latest_versions(orders, order_identity(), ORDER_VERSION), ["amount"])
+    totals = checkpointed(aggregates.total_mean_count(versions, ["is_latest", *keys], "amount"))
+    return reconcile(totals.where("NOT is_latest"), totals.where("is_latest"), keys, strict)

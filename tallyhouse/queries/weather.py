@@ -36,7 +36,7 @@ def lookup_country_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country of each weather call by its city's time zone; null where the zone is not listed."""
     responses, cities, zones = _tables(spark, data_dir, "api_responses", "cities", "zone_countries")
     calls = city_weather.weather_calls(responses).select("response_id", *city_weather.PLACE).distinct()
-    located = calls.join(city_weather.with_country_code(cities, zones), city_weather.PLACE)
+    located = city_weather.at_cities(calls, city_weather.with_country_code(cities, zones))
     return located.select("response_id", "city_id", "tz", "country_code")
 
 

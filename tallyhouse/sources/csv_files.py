@@ -13,11 +13,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once, lookup_side
+from tallyhouse.frames import computed_once
 from tallyhouse.functions import charsets
 from tallyhouse.functions.csv_text import first_record, has_more_fields, split_fields, split_records, unquote
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import first_label, null_words_to_null, text_array
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.validation import fail_on_faults
 
 _DECODERS = {
@@ -102,12 +103,9 @@ def _judge_together(pieces: DataFrame) -> DataFrame:
     }
     own = {"has_rows": rows > 0, "is_first": F.col("piece") == F.min("piece").over(file)}
     verdicts = pieces.withColumns(shared | own).where("if(fault IS NULL AND row_count > 0, has_rows, is_first)")
-    decoded = ~F.equal_null(fault, F.lit("undecodable"))
-    return (
-        pieces.drop(*shared)
-        .join(lookup_side(verdicts.select("file_id", "piece", *shared)), ["file_id", "piece"])
-        .withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
-    )
+    keys, decoded = ["file_id", "piece"], ~F.equal_null(fault, F.lit("undecodable"))
+    judged = Lookup.of(verdicts.select(*keys, *shared)).join_onto(pieces.drop(*shared), keys)
+    return judged.withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
 
 
 def _encoding(policy: CsvPolicy, content: Column, decoded: Column) -> Column:

@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import has_few_splits, lookup_side, stack, stored
+from tallyhouse.frames import has_few_splits, stack, stored
 from tallyhouse.functions.charsets import bytes_as_text, text_as_bytes
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record, split_runs
+from tallyhouse.joins import Lookup
 from tallyhouse.sources.files import SPLITS_PER_CORE, Files, list_files, plain_path, read_files
 
 # A prime, so that cuts do not keep falling at the same line of records that all have several lines.
@@ -69,7 +70,8 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
     header = text_as_bytes(F.concat("header", F.lit("\n")))
     headed = F.concat(F.coalesce(F.when(F.col("piece") > F.col("first"), header), F.lit(b"")), "content")
     return (
-        pieces.join(lookup_side(heads), "file_id")
+        Lookup.of(heads)
+        .join_onto(pieces, ["file_id"])
         .where(F.col("piece") >= F.col("first"))
         .select(*_FILE, "piece", headed.alias("content"))
     )
@@ -101,13 +103,13 @@ def _cut_by_lines(listed: DataFrame, paths: Sequence[str], limit: int) -> DataFr
         )
         .drop("text")
     )
-    placed = chunks.join(lookup_side(_assign_pieces(chunks)), ["url", "block", "line_no"])
+    placed = Lookup.of(_assign_pieces(chunks)).join_onto(chunks, ["url", "block", "line_no"])
     parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "content")))
     joined = F.aggregate(parts["content"], F.lit(b""), lambda before, part: F.concat(before, part))
     rejoined = placed.where(~F.col("alone")).groupBy("url", "piece").agg(joined.alias("content"))
     rejoined = rejoined.withColumn("opening", first_record(bytes_as_text(F.col("content"))))
     pieces = placed.where("alone").select(*rejoined.columns).union(rejoined)
-    return pieces.withColumn("file_path", plain_path(F.col("url"))).join(lookup_side(listed), "file_path")
+    return Lookup.of(listed).join_onto(pieces.withColumn("file_path", plain_path(F.col("url"))), ["file_path"])
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, local_table, lookup_side, spread
+from tallyhouse.frames import cached, local_table, spread
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.validation import report_faults
 from tallyhouse.storage import matching_paths
@@ -70,9 +71,9 @@ def read_files(listing: Listing, max_bytes: int | None = None) -> DataFrame:
     """The listed files with their content, if given only those up to ``max_bytes``. A missing one has null."""
     size = F.col("size")
     wanted = size > 0 if max_bytes is None else size.between(1, max_bytes)
-    numbers = lookup_side(listing.files.select("file_path", "file_id"))
+    numbers = Lookup.of(listing.files.select("file_path", "file_id"))
     without_bytes = listing.files.where(size.isNull() | (size == 0)).withColumn("content", F.when(size == 0, b""))
-    files = listing.scan.where(wanted).join(numbers, "file_path").unionByName(without_bytes)
+    files = numbers.join_onto(listing.scan.where(wanted), ["file_path"]).unionByName(without_bytes)
     return files.select("file_id", "file_path", "landed_at", "content")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import lookup_side
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sources.csv_pieces import landed_csv_files
@@ -29,7 +29,7 @@ def rows_of_latest_deliveries(rows: DataFrame) -> DataFrame:
     """Per path, only the rows of the file that landed last; the greater id settles a tie."""
     deliveries = rows.select(*_DELIVERY).distinct()
     latest = latest_versions(deliveries, ["file_path"], ["landed_at", "file_id"]).select("file_id")
-    return rows.join(lookup_side(latest), "file_id", "left_semi").select(*rows.columns)
+    return Lookup.of(latest).join_onto(rows, ["file_id"], "left_semi").select(*rows.columns)
 
 
 class DistrictLoader(BatchwiseJob):

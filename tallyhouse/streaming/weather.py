@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached, lookup_side
+from tallyhouse.frames import cached
 from tallyhouse.functions.dates import local_time_text, utc_hour_start
+from tallyhouse.joins import Lookup
 from tallyhouse.operators.city_weather import PLACE, checked_cities, numeric_readings
 from tallyhouse.operators.cleaning import drop_nulls
 from tallyhouse.operators.versions import latest_versions
@@ -88,7 +89,7 @@ class ResponseMonitor(BatchwiseJob):
         first, last = batch.agg(F.min("hour"), F.max("hour")).first()
         earlier = ledger.where((F.col("batch") < batch_id) & F.col("hour").between(first, last))
         # The ledger is the larger side, so it is first cut down to the batch's ids, in place if these are few.
-        repeated = earlier.join(lookup_side(batch.select("response_id").distinct()), "response_id", "left_semi")
+        repeated = Lookup.of(batch.select("response_id").distinct()).join_onto(earlier, ["response_id"], "left_semi")
         return batch.distinct().join(repeated, "response_id", "left_anti")
 
     def result(self) -> DataFrame:

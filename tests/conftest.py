@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import frames
+from tallyhouse import joins
 from tallyhouse.session import build_session
 from tests.plain import Feeds
 
@@ -46,8 +46,9 @@ def feeds(data_dir) -> Feeds:
 
 @pytest.fixture
 def like_a_cluster(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    """Make small inputs take the paths of large ones: lookups are salted and no partitions are merged."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)

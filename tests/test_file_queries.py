@@ -145,7 +145,8 @@ def test_job_validation_etl(spark, data_dir, feeds):
             and set(records[0]) <= set(SALE_COLUMNS)
         ]
         status = "ok" if records else "no_header" if charset else "undecodable"
-        expected.append((file["file_id"], status, len(rows), len(amounts), len(rows) - len(amounts), math.fsum(amounts)))
+        counts = len(rows), len(amounts), len(rows) - len(amounts)
+        expected.append((file["file_id"], status, *counts, math.fsum(amounts)))
     assert_same_rows(jobs.job_validation_etl(spark, data_dir), expected)
 
 

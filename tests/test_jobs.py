@@ -63,7 +63,8 @@ def test_sales_summary_of_no_valid_file(run, out):
 
 def test_validation_etl_and_its_rerun(run, out):
     rows = ["2026-01, 서울 ,1,"] * 4 + [",서울,5,A", "2026-01,,5,A", "2026-01,부산,0,A"]
-    files = {"a": "\n".join([f"{BOM}month,region,amount,category", *rows]), "b": "month,region,amount,memo\n2026-01,r,1,x"}
+    content = "\n".join([f"{BOM}month,region,amount,category", *rows])
+    files = {"a": content, "b": "month,region,amount,memo\n2026-01,r,1,x"}
     assert run("validation-etl", **files, c=b"\xff") == run("validation-etl") == 0
     assert csv_output(out / "accepted") == [{"month": "2026-01", "region": "서울", "amount": "1.0", "category": ""}] * 4
     assert all(part.startswith(f"{BOM}month,".encode()) for part in part_files(out / "accepted"))
@@ -110,7 +111,8 @@ def test_weather_etl(spark, tmp_path, out):
     assert run_on(responses) == 0
     assert csv_output(out / "csv") == [{"도시": "서울", "기온": "25.0", "현지시각": "03/01/2025 09:01"}]
     assert rows_of(spark.read.parquet(str(out / "parquet"))) == [("서울", 25.0, "03/01/2025 09:01")]
-    assert {row["response_id"]: row["reason"] for row in json_output(out / "quarantine")} == {2: "http_error", 3: "no_city"}
+    reasons = {row["response_id"]: row["reason"] for row in json_output(out / "quarantine")}
+    assert reasons == {2: "http_error", 3: "no_city"}
 
     assert run_on([*responses, call | {"body": '{"current_weather": {"temperature": " mild "}}'}]) == 0
     assert sorted(rows_of(spark.read.parquet(str(out / "parquet")).select("기온"))) == [("25.0",), ("mild",)]
@@ -131,7 +133,7 @@ def test_sales_model_from_csv(run, out):
     (tests,) = json_output(out / "tests")
     assert (tests["t_test"]["n_a"], tests["chi_square"]["dof"], tests["chi_square"]["significant"]) == (100, 1, False)
     sizes = {chart.name: len(csv_output(chart)) for chart in (out / "charts").iterdir()}
-    assert sizes == {"histogram": 50, "density": 200, "box_plots": 2, "monthly_totals": 3, "correlations": 16, "group_totals": 4}
+    assert sizes == dict(histogram=50, density=200, box_plots=2, monthly_totals=3, correlations=16, group_totals=4)
 
 
 def test_sales_model_names_what_it_lacks(run, caplog):

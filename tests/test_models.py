@@ -74,7 +74,7 @@ def test_ridge_is_the_same_when_nothing_fits_in_one_place(table, examples, like_
     monkeypatch.setattr(normal_equations, "MAX_LOCAL_PAIRS", 0)
     model = fit_ridge(table, "amount", NUMERIC, TEXT)
     assert_same_rows(model.weights().drop("support"), closed_form(examples), near=1e-6)
-    assert "Broadcast" not in plan_of(model.predict(table))
+    assert plan_of(model.predict(table)).count("SortMergeJoin") == len(TEXT)
 
 
 def test_ridge_refuses_few_rows_and_an_unfinished_fit(table):
@@ -89,7 +89,8 @@ def test_a_saved_ridge_model_replaces_the_last_and_stands_alone(spark, table, tm
     replace(model, intercept=0.0).save(str(tmp_path))
     model.save(str(tmp_path))
     unseen = table.withColumn("twin", F.lit("never seen"))
-    assert_same_rows(RidgeModel.load(spark, str(tmp_path)).predict(unseen), rows_of(model.predict(unseen)), rel=0, near=0)
+    reloaded = RidgeModel.load(spark, str(tmp_path))
+    assert_same_rows(reloaded.predict(unseen), rows_of(model.predict(unseen)), rel=0, near=0)
 
 
 SMALL_FOREST = forest.ForestSettings(trees=6, max_depth=9, min_leaf=3)
@@ -119,7 +120,8 @@ def test_trees_keep_their_limits_and_average_all_their_rows(table, monkeypatch,
     actual, predicted = np.array(rows_of(model.predict(held_out).select("amount", "prediction"))).T
     assert abs(actual - predicted).mean() < 0.2 * abs(actual - y.mean()).mean()
     again = fit_trees(training.repartition(3))
-    assert again.nodes[["feature", "threshold", "left"]].tolist() == model.nodes[["feature", "threshold", "left"]].tolist()
+    shape = ["feature", "threshold", "left"]
+    assert again.nodes[shape].tolist() == model.nodes[shape].tolist()
 
 
 def test_saved_trees_predict_the_same(spark, table, tmp_path):

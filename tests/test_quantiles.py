@@ -46,7 +46,8 @@ def test_quantiles_of_columns(shapes):
 def test_quantiles_of_groups(shapes):
     groups = shapes.withColumn("shape", F.nullif("shape", F.lit("hot_value")))
     found = quantiles.group_quantiles(groups, ["shape"], "x", {f"p{i}": p for i, p in enumerate(PROBABILITIES)})
-    expected = [(None if name == "hot_value" else name, len(x), *np.quantile(x, PROBABILITIES)) for name, x in SHAPES.items()]
+    keyed = {None if name == "hot_value" else name: values for name, values in SHAPES.items()}
+    expected = [(key, len(values), *np.quantile(values, PROBABILITIES)) for key, values in keyed.items()]
     assert_same_rows(found, expected, rel=1e-15, near=0)
 
 

@@ -103,7 +103,9 @@ def test_narrowing_in_several_scans_draws_the_same_rows(spark, monkeypatch):
     assert rows_of(sampling.sample_exact(rows, rows.columns, 1234)) == at_once
 
 
-@pytest.mark.parametrize(("rows", "fraction", "held_out"), [(200, 0.2, 40), (21, 0.2, 5), (100, 0.07, 7), (973_806, 0.2, 194_762)])
+@pytest.mark.parametrize(
+    ("rows", "fraction", "held_out"), [(200, 0.2, 40), (21, 0.2, 5), (100, 0.07, 7), (973_806, 0.2, 194_762)]
+)
 def test_split_sizes(spark, rows, fraction, held_out):
     table = spark.range(rows + 3).withColumn("y", F.when(F.col("id") < rows, 1.0))
     split = sampling.split_train_test(table, ["id"], "y", fraction)

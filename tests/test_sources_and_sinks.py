@@ -48,7 +48,8 @@ def test_files_in_folders_are_numbered_by_path_and_missing_ones_reported(spark,
 def test_one_long_row_refuses_an_order_file(spark):
     files = landed(spark, 'amount,region,quantity\n 5 ,"x,y",1.0\nn/a,null\n', "amount\n1\n2,\n")
     scan = orders.scan_order_files(spark, files)
-    assert_same_rows(scan.rows.select("amount", "region", "quantity", "order_id"), [(5.0, "x,y", None, None), (None,) * 4])
+    found = scan.rows.select("amount", "region", "quantity", "order_id")
+    assert_same_rows(found, [(5.0, "x,y", None, None), (None,) * 4])
     assert refusals(scan) == [(2, "long_row", None)]
     with pytest.raises(DataError, match="file-2.*long_row"):
         orders.scan_order_files(spark, files, strict=True)
@@ -59,7 +60,8 @@ def test_reading_utf8_files_needs_no_python_worker(spark):
 
 
 def test_a_broken_byte_does_not_swallow_the_next_separator(spark):
-    scan = orders.scan_damaged_order_files(spark, landed(spark, b"region,category,amount\na\xea\xb0,NA,3\n", "amount\n"))
+    files = landed(spark, b"region,category,amount\na\xea\xb0,NA,3\n", "amount\n")
+    scan = orders.scan_damaged_order_files(spark, files)
     assert rows_of(scan.rows) == [(1, 2, "a\N{REPLACEMENT CHARACTER}", "NA", 3, True)]
     assert refusals(scan) == [(2, "missing_columns", "category, region")]
 
@@ -67,7 +69,8 @@ def test_a_broken_byte_does_not_swallow_the_next_separator(spark):
 def test_types_are_inferred_from_every_value(spark):
     parsed = orders.parse_order_files(landed(spark, "i,d,s,none\n1,1,1,NA\n2,1e3,x\n", "only\n"))
     found = sorted(rows_of(csv_files.infer_column_types(parsed)))
-    types = [("i", 2, 2, "bigint"), ("d", 2, 2, "double"), ("s", 2, 2, "string"), ("none", 2, 0, None), ("only", 0, 0, None)]
+    types = [("i", 2, 2, "bigint"), ("d", 2, 2, "double"), ("s", 2, 2, "string")]
+    types += [("none", 2, 0, None), ("only", 0, 0, None)]
     assert [row[2:] for row in found] == types
 
 
@@ -82,9 +85,11 @@ def test_header_check_ignores_later_damage(spark):
 def test_district_files_read_alike_in_both_charsets(spark):
     header = ",".join(districts.DISTRICT_HEADERS.values())
     content = f'{header}\n 똠길 ,NA, NA , ,-1,0,"1,000",1e2\n'
-    files = landed(spark, content, content.encode("cp949"), content.encode("cp949") + b"\x81", content.encode("utf-16"), header)
+    legacy = content.encode("cp949")
+    files = landed(spark, content, legacy, legacy + b"\x81", content.encode("utf-16"), header)
     scan = districts.scan_district_files(spark, files)
-    assert_same_rows(scan.rows, [(file_id, 2, "똠길", None, "NA", "", -1.0, 0.0, None, 100.0, None, None) for file_id in (1, 2)])
+    row = (2, "똠길", None, "NA", "", -1.0, 0.0, None, 100.0, None, None)
+    assert_same_rows(scan.rows, [(1, *row), (2, *row)])
     assert refusals(scan) == [(3, "undecodable", None), (4, "undecodable", None), (5, "no_rows", None)]
     with pytest.raises(DataError, match="2 file.*file_id=3"):
         csv_files.detect_encodings(files, strict=True)

@@ -32,7 +32,8 @@ def test_reports_on_an_empty_table(spark):
 
 
 def test_duplicates_treat_nulls_as_equal_and_empty_text_as_a_value(spark):
-    table = local_table(spark, [(1, None, 0), (2, "", 0), (3, None, -0.0), (4, None, 0)], "id int, name string, x double")
+    rows = [(1, None, 0), (2, "", 0), (3, None, -0.0), (4, None, 0)]
+    table = local_table(spark, rows, "id int, name string, x double")
     assert rows_of(profiling.duplicate_groups(table, ["name", "x"], "id")) == [(None, 0, 1, 4, 2)]
 
 
@@ -102,7 +103,8 @@ def observations(spark, counts):
 def test_chi_square_counts_empty_cells_and_corrects_only_two_by_two(spark, counts, statistic):
     result = hypothesis.chi_square_test(observations(spark, counts), "a", "b").first()
     assert result.chi2 == pytest.approx(statistic)
-    assert (result.chi2, result.dof, result.p_value, result.min_expected) == pytest.approx(tails.chi_square(np.array(counts)))
+    expected = tails.chi_square(np.array(counts))
+    assert (result.chi2, result.dof, result.p_value, result.min_expected) == pytest.approx(expected)
 
 
 def test_tables_below_two_by_two(spark):

@@ -101,7 +101,8 @@ def test_welch_t_test(spark, data_dir, feeds):
 
 
 def test_welch_region_pairs(spark, data_dir, feeds):
-    regions = {name: tails.summary(found) for name, found in amounts_per("region", feeds.kept).items() if len(found) > 1}
+    amounts = amounts_per("region", feeds.kept)
+    regions = {name: tails.summary(found) for name, found in amounts.items() if len(found) > 1}
     expected = [(a, b, *tails.welch(regions[a], regions[b])) for a, b in combinations(sorted(regions), 2)]
     assert_same_rows(statistics.welch_region_pairs(spark, data_dir), expected, rel=1e-7, near=0)
 
@@ -128,6 +129,7 @@ def test_chi_square_cell_tests(spark, data_dir, feeds):
     expected, n = [], table.sum()
     for (i, region), (j, category) in product(enumerate(regions), enumerate(categories)):
         cell, across, down = table[i, j], table[i].sum(), table[:, j].sum()
-        statistic, _, p, _ = tails.chi_square(np.array([[cell, across - cell], [down - cell, n - across - down + cell]]))
+        two_by_two = np.array([[cell, across - cell], [down - cell, n - across - down + cell]])
+        statistic, _, p, _ = tails.chi_square(two_by_two)
         expected.append((region, category, int(cell), across * down / n, statistic, p, p < 0.05))
     assert_same_rows(statistics.chi_square_cell_tests(spark, data_dir), expected, rel=1e-6, near=0)

@@ -31,15 +31,19 @@ def scoring(spark, folder, data_dir):
     return ModelScoring(spark, folder, str(model_path), FENCE)
 
 
-# Each job's feed, the output that it appends to besides its result, and how to make it.
+def current_weather(spark, folder, data_dir):
+    return CurrentWeather(spark, folder, read_table(spark, data_dir, "cities"))
+
+
+# How to make each job, and the output that it appends to besides its result.
 JOBS = {
-    "validation": ("sale_entries", None, lambda spark, folder, _: EntryValidation(spark, folder)),
-    "summary": ("sale_json_files", "refused", lambda spark, folder, _: RunningSalesSummary(spark, folder)),
-    "fenced": ("sale_orders", None, lambda spark, folder, _: FencedTotals(spark, folder, FENCE)),
-    "scoring": ("sale_orders", "predictions", scoring),
-    "latest": ("api_responses", None, lambda spark, folder, data: CurrentWeather(spark, folder, read_table(spark, data, "cities"))),
-    "monitor": ("api_responses", None, lambda spark, folder, _: ResponseMonitor(spark, folder)),
-    "districts": ("district_csv_files", "refused", lambda spark, folder, _: DistrictLoader(spark, folder, 1)),
+    "validation": (lambda spark, folder, _: EntryValidation(spark, folder), None),
+    "summary": (lambda spark, folder, _: RunningSalesSummary(spark, folder), "refused"),
+    "fenced": (lambda spark, folder, _: FencedTotals(spark, folder, FENCE), None),
+    "scoring": (scoring, "predictions"),
+    "latest": (current_weather, None),
+    "monitor": (lambda spark, folder, _: ResponseMonitor(spark, folder), None),
+    "districts": (lambda spark, folder, _: DistrictLoader(spark, folder, pending_batches=1), "refused"),
 }
 
 
@@ -57,8 +61,10 @@ def failing_after_its_writes(job):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_order_and_restarts_do_not_matter(spark, data_dir, tmp_path, name):
-    table, appended, make = JOBS[name]
-    at_once = make(spark, str(tmp_path / "at_once"), data_dir).drain(stream_table(spark, data_dir, table))
+    make, appended = JOBS[name]
+    single_run = make(spark, str(tmp_path / "at_once"), data_dir)
+    table = single_run.feed
+    at_once = single_run.drain(stream_table(spark, data_dir, table))
 
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     shuffled = random.Random(9).sample(range(len(rows)), len(rows))

@@ -25,7 +25,12 @@ def test_every_entry_is_accepted_or_quarantined_with_all_its_errors(spark):
     assert [row for _, row, _ in rejected] == [{"extra": None} | GOOD_ENTRY | fault for fault in faults[1:]]
     assert [[tuple(error.values()) for error in errors] for _, _, errors in rejected] == [
         [("month", "format", "2026-13"), ("amount", "not_positive", "0")],
-        [("month", "blank", None), ("region", "blank", " "), ("amount", "not_number", "NaN"), ("extra", "surplus", "[null]")],
+        [
+            ("month", "blank", None),
+            ("region", "blank", " "),
+            ("amount", "not_number", "NaN"),
+            ("extra", "surplus", "[null]"),
+        ],
     ]
 
 
@@ -61,9 +66,9 @@ def test_control_counts_must_be_exact_and_sums_close():
 def test_versions_follow_arrival_then_row_number(spark):
     rows = [{"order_id": 7}, {"order_id": 7, "loaded_at": START}, {"order_id": 7, "loaded_at": START}, {}, {}]
     orders = feed(spark, "sale_orders", rows)
-    first, latest = versions.first_and_latest_versions(orders, versions.order_identity(), versions.ORDER_VERSION)
-    assert_same_rows(first.select("row_id"), [(2,), (4,), (5,)])
-    assert_same_rows(latest.select("row_id"), [(1,), (4,), (5,)])
+    both = versions.first_and_latest_versions(orders, versions.order_identity(), versions.ORDER_VERSION)
+    assert_same_rows(both.where("NOT is_latest").select("row_id"), [(2,), (4,), (5,)])
+    assert_same_rows(both.where("is_latest").select("row_id"), [(1,), (4,), (5,)])
 
 
 def readings(spark, *batches):
@@ -98,7 +103,8 @@ def test_response_outcomes(spark):
         (299, '{"temperature": 3, "current_weather": [{"temperature": 3}]}', "no_temperature"),
         (200, reading, "ok"),
     ]
-    log = feed(spark, "api_responses", [{"api": "weather", "status": status, "body": body} for status, body, _ in cases])
+    rows = [{"api": "weather", "status": status, "body": body} for status, body, _ in cases]
+    log = feed(spark, "api_responses", rows)
     assert [row[2] for row in sorted(rows_of(classify_responses(log.union(log))))] == [case[2] for case in cases]
     with pytest.raises(DataError, match="5 unusable.*no_response"):
         classify_responses(log, strict=True)

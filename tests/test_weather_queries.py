@@ -127,9 +127,10 @@ def test_stream_weather_latest(spark, data_dir, calls):
 
 
 def test_stream_response_outcomes(spark, data_dir, responses):
-    hours = plain.grouped(
-        responses, lambda r: (r["api"], r["fetched_at"].replace(minute=0, second=0, microsecond=0)), lambda r: r["fault"]
-    )
+    def api_and_hour(response):
+        return response["api"], response["fetched_at"].replace(minute=0, second=0, microsecond=0)
+
+    hours = plain.grouped(responses, api_and_hour, lambda response: response["fault"])
     kinds = ("no_response", "http_error", "bad_json", "not_object", None)
     expected = [(*key, len(faults), *map(faults.count, kinds)) for key, faults in hours.items()]
     assert_same_rows(streams.stream_response_outcomes(spark, data_dir), expected)
