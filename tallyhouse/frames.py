@@ -15,6 +15,11 @@ from tallyhouse.storage import scratch_path, shared_folder
 _STORED_ROW_GROUP_BYTES = 16 << 20
 
 
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few already computed rows as a DataFrame that is read without any Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -38,9 +43,10 @@ def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` with all its columns ``computed_once``."""
-    return df.select(F.inline(F.array(F.struct("*"))))
+def settled(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with its existing ``columns`` treated as ``computed_once``, and moved to the end."""
+    others = (quoted(name) for name in df.columns if name not in columns)
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
 
 
 def has_few_splits(scan: DataFrame, per_core: int = 1) -> bool:

@@ -29,7 +29,7 @@ def blank_to_null(text: Column) -> Column:
 
 def null_words_to_null(text: Column) -> Column:
     """Null where ``text`` is exactly one of ``NULL_WORDS``; padded null words stay text."""
-    return F.when(text.isin(*NULL_WORDS), None).otherwise(text)
+    return F.when(F.find_in_set(text, F.lit(",".join(NULL_WORDS))) == 0, text)
 
 
 def text_array(values: Iterable[str]) -> Column:

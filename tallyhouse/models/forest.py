@@ -33,8 +33,9 @@ _TASK_VALUES = 8_000_000
 # The forest is broadcast, so the settings must bound it whatever the data: 32 bytes per node.
 MAX_NODES = 30_000_000
 
-# Splits that stand for many more rows are not taken from fewer sampled rows than this.
+# When a split stands for many more rows: the fewest sampled rows to take it from, and how many are plenty.
 _MIN_SAMPLED_SPLIT = 32
+_USEFUL_ROWS_PER_NODE = 512
 
 _NODES_PER_SAVED_ROW = 1 << 14
 _PARCEL_SCHEMA = "leaf bigint, rows bigint, total double, examples binary"
@@ -164,7 +165,7 @@ class _GrowthPass:
         nodes, leaves = self.state.value
         place = np.full(len(nodes), -1, np.int32)
         place[leaves] = np.arange(len(leaves))
-        share = self.task_rows / nodes["rows"][leaves]
+        share = self._share_to_send(nodes[leaves])
         counts, totals = np.zeros(len(leaves), np.int64), np.zeros(len(leaves))
         for batch in batches:
             x, examples = feature_matrix(batch["x"], self.width), np.zeros(len(batch), self.example)
@@ -180,6 +181,12 @@ class _GrowthPass:
         met = counts > 0
         yield _parcels(leaves[met], counts[met], totals[met], [b""] * int(met.sum()))
 
+    def _share_to_send(self, leaves: np.ndarray) -> np.ndarray:
+        """All rows of a leaf that fits a task; of another, no more than its remaining levels can make use of."""
+        levels = self.settings.max_depth - leaves["depth"]
+        useful = np.minimum(_USEFUL_ROWS_PER_NODE * 2.0**levels, self.task_rows)
+        return np.select([levels == 0, leaves["rows"] <= self.task_rows], [0.0, 1.0], useful / leaves["rows"])
+
     def grow(self, parcels: pa.Table) -> pa.Table:
         """The subtree of one leaf from its parcels. It is finished unless it came from a share of the rows."""
         leaf, rows = parcels["leaf"][0].as_py(), parcels["rows"].to_numpy().sum()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError, DataError
-from tallyhouse.frames import checkpointed_with
+from tallyhouse.frames import checkpointed_with, quoted
 from tallyhouse.joins import Lookup
 from tallyhouse.models.preparation import Vocabulary
 from tallyhouse.session import concurrently
@@ -82,7 +82,7 @@ def sum_normal_equations(
     if indicators > MAX_INDICATORS:
         raise DataError(f"the text features have {indicators} values; a model takes {MAX_INDICATORS} at most")
     encoded = vocabulary.look_up(training)
-    columns = ["1D", *(f"`{name}`" for name in (*numbers, target))]
+    columns = ["1D", *map(quoted, (*numbers, target))]
 
     def dense() -> np.ndarray:
         upper = np.zeros((len(columns), len(columns)))
@@ -103,7 +103,7 @@ def _co_occurrence(encoded: DataFrame, slots: Sequence[str], indicators: int) ->
     if len(slots) < 2:
         return np.zeros_like
     # Two slots packed into one number are the cheapest key that Spark can count.
-    pairs = ", ".join(f"`{a}` * {indicators}L + `{b}`" for a, b in combinations(slots, 2))
+    pairs = ", ".join(f"{a} * {indicators}L + {b}" for a, b in combinations(map(quoted, slots), 2))
     packed = encoded.selectExpr(f"explode(array({pairs})) AS pair").groupBy("pair").count()
     counts = packed.selectExpr(f"int(pair DIV {indicators}) AS a", f"int(pair % {indicators}) AS b", "count")
     counts, measured = checkpointed_with(counts, pairs=F.count("*"))

@@ -143,6 +143,10 @@ class Preparation:
     scales: dict[str, Scale]
     vocabulary: Vocabulary
 
+    @property
+    def inputs(self) -> list[str]:
+        return [*self.scales, *self.vocabulary.fills]
+
     @property
     def width(self) -> int:
         return len(self.scales) + self.vocabulary.width

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once, local_table
+from tallyhouse.frames import computed_once, local_table, quoted
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
 from tallyhouse.session import concurrently
@@ -23,13 +23,13 @@ def _one_row_per_column(
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's row count, and its non-null and missing counts."""
-    entries = [
-        F.struct(F.lit(name), F.lit(number), F.lit(data_type), F.count("*"), F.count(name))
-        for number, (name, data_type) in enumerate(df.dtypes, start=1)
+    row_count, *present = df.selectExpr("count(*)", *(f"count({quoted(name)})" for name in df.columns)).first()
+    rows = [
+        (name, number, data_type, row_count, non_null, row_count - non_null)
+        for number, ((name, data_type), non_null) in enumerate(zip(df.dtypes, present, strict=True), start=1)
     ]
-    layout = "struct<column_name: string, column_no: int, data_type: string, row_count: long, non_null: long>"
-    counted = df.agg(F.array(*(entry.cast(layout) for entry in entries)).alias("rows"))
-    return counted.select(F.inline("rows")).withColumn("missing", F.col("row_count") - F.col("non_null"))
+    schema = "column_name string, column_no int, data_type string, row_count bigint, non_null bigint, missing bigint"
+    return local_table(df.sparkSession, rows, schema)
 
 
 def _moments(name: str) -> list[Column]:
@@ -82,52 +82,39 @@ def quality_report(
     for each of ``measures``. Equal rows are counted first and then weigh in with their number of copies,
     so the input is read once. Duplicates are reported, not removed.
     """
-    copies = F.col("_copies")
 
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0))
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(_copies) FILTER (WHERE {condition}), 0)"
 
-    def per_column(names: Sequence[str], condition: Callable[[Column], Column]) -> Column:
-        return F.struct(*(rows_where(condition(F.col(name))).alias(name) for name in names))
+    def per_column(names: Sequence[str], test: str) -> str:
+        counts = (f"{rows_where(f'{name} {test}')} AS {name}" for name in map(quoted, names))
+        return f"struct({', '.join(counts)})"
 
-    rows = rows_where(F.lit(True))
-    return (
-        df.groupBy(*by, *columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*by)
-        .agg(
-            rows.alias("rows"),
-            F.lit(len(columns)).cast("bigint").alias("columns"),
-            (rows - F.count("*")).alias("selected_duplicate_rows"),
-            per_column(columns, F.isnull).alias("missing_values"),
-            per_column(measures, lambda value: value < 0).alias("negative_values"),
-            per_column(measures, lambda value: value == 0).alias("zero_values"),
-        )
-    )
+    figures = {
+        "rows": rows_where("true"),
+        "columns": f"{len(columns)}L",
+        "selected_duplicate_rows": f"{rows_where('true')} - count(*)",
+        "missing_values": per_column(columns, "IS NULL"),
+        "negative_values": per_column(measures, "< 0"),
+        "zero_values": per_column(measures, "= 0"),
+    }
+    distinct_rows = df.groupBy(*by, *columns).agg(F.count("*").alias("_copies"))
+    return distinct_rows.groupBy(*by).agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
 
 
 def quality_by_column(report: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A ``quality_report`` as one row per column; negatives and zeros are null for text columns."""
     measures = report.schema["zero_values"].dataType.names
 
-    def figure(section: str, name: str) -> Column:
-        return F.col(section)[name] if name in measures else F.lit(None).cast("bigint")
+    def entry(name: str) -> Column:
+        field = quoted(name)
+        below, zero = (f"negative_values.{field}", f"zero_values.{field}") if name in measures else ("NULL", "NULL")
+        counts = f"missing_values.{field} AS missing", f"bigint({below}) AS negatives", f"bigint({zero}) AS zeros"
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, counts))
 
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("missing_values")[name].alias("missing"),
-            figure("negative_values", name).alias("negatives"),
-            figure("zero_values", name).alias("zeros"),
-        )
-        for name in report.schema["missing_values"].dataType.names
-    ]
-    return report.select(
-        *keep,
-        F.col("rows").alias("row_count"),
-        F.col("selected_duplicate_rows").alias("duplicate_rows"),
-        F.inline(F.array(*entries)),
-    )
+    entries = map(entry, report.schema["missing_values"].dataType.names)
+    sizes = F.expr("rows AS row_count"), F.expr("selected_duplicate_rows AS duplicate_rows")
+    return report.select(*keep, *sizes, F.inline(F.array(*entries)))
 
 
 def audit_coercion(df: DataFrame, columns: Sequence[str]) -> DataFrame:

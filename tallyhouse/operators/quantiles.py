@@ -199,7 +199,9 @@ def group_quantiles(
         ranges, measured = checkpointed_with(
             ranges, size=size_in_bytes(ranges), largest=F.expr("max(if(_low < _high, _rows, 0))")
         )
-        largest = measured["largest"] or 0
+        largest = measured["largest"]
+        if not largest:
+            break
         finer = _cut_group_ranges(values, Lookup(ranges.where("_low < _high"), measured["size"]), keys)
         ranges = ranges.where("_low = _high").unionByName(finer.where(wanted))
 

@@ -66,7 +66,7 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 def promote_per_batch(records: DataFrame) -> DataFrame:
     """Give the temperatures of each batch one type: double if all are numbers, else string."""
-    values = settled(read_payloads(records).select("record_id", "batch_id", "temperature", "temperature_text"))
+    values = settled(read_payloads(records), ["temperature", "temperature_text"])
     readings = values.where("temperature IS NOT NULL OR temperature_text IS NOT NULL")
     numeric = F.col("numeric")
     return _flag_batches(readings, numeric_temperature().isNull(), "numeric").select(

@@ -1,4 +1,8 @@
-"""Reading and checking the archives of landed files. Resent paths and repeated rows all count."""
+"""Reading and checking the archives of landed files. Resent paths and repeated rows all count.
+
+The scans give the rows of the usable files, and ``report_refused_files`` names the others. The readers behind them
+also take folders, and have a strict mode.
+"""
 
 from functools import partial
 

@@ -75,7 +75,7 @@ def sink_parquet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """City and temperature of the complete numeric readings, read back from Parquet with Korean columns."""
     readings = weather_records.read_payloads(read_table(spark, data_dir, "weather_records"))
     names = weather_records.KOREAN_NAMES
-    numeric = settled(readings.withColumn("temperature", weather_records.numeric_temperature()).select(*names))
+    numeric = settled(readings.withColumn("temperature", weather_records.numeric_temperature()), list(names))
     stored, path = select_by_alias(drop_nulls(numeric, list(names)), names), scratch_path(spark, "readings")
     write_parquet(stored, path)
     return _read_or_empty(spark, path, stored.columns[:2], "city string, temperature double")

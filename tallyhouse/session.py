@@ -9,21 +9,30 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split the partition of a hot join key even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job runs more distinct stages than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling generated code looks up every class over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution merges small shuffle partitions but does not split evenly large ones, so start with many.
+CLUSTER_SHUFFLE_PARTITIONS = 8192
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Results never depend on the recommended settings, only speed does."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        is_local = context.master.startswith("local")
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism if is_local else CLUSTER_SHUFFLE_PARTITIONS)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

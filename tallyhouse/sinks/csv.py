@@ -28,7 +28,9 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, two_decimals: Sequenc
     columns ``two_decimals`` are written in plain notation. A sorted ``df`` stays sorted across the files
     in the order of their names.
     """
-    shown = df.withColumns({name: fixed_decimals(F.col(name)) for name in two_decimals})
+    # Spark would deal out a few local rows one per file.
+    shown = df.coalesce(1) if df.isLocal() else df
+    shown = shown.withColumns({name: fixed_decimals(F.col(name)) for name in two_decimals})
     if bom:
         shown = shown.withColumnRenamed(df.columns[0], BOM + df.columns[0])
     replacing_writer(shown, path).options(**_DIALECT, emptyValue="").csv(path)

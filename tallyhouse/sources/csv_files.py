@@ -5,7 +5,6 @@ columns found by name in each file, and files accepted or refused whole. Both ar
 still one row, so no record is shuffled.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -13,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once
+from tallyhouse.frames import computed_once, settled
 from tallyhouse.functions import charsets
 from tallyhouse.functions.csv_text import first_record, has_more_fields, split_fields, split_records, unquote
 from tallyhouse.functions.numbers import to_integer, to_number
@@ -58,7 +57,7 @@ def parse_csv_files(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     if "piece" not in files.columns:
         return _judge_each(files, policy)
     is_whole = F.isnull("piece")
-    pieces = _judge_together(_judge_each(files.where(~is_whole), policy))
+    pieces = _judge_together(files.where(~is_whole), policy)
     return _judge_each(files.where(is_whole), policy).unionByName(pieces).drop("piece")
 
 
@@ -89,7 +88,7 @@ def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     ).drop("content", "lines", "absent")
 
 
-def _judge_together(pieces: DataFrame) -> DataFrame:
+def _judge_together(pieces: DataFrame, policy: CsvPolicy) -> DataFrame:
     """Give all pieces of a file its verdict and their place in it. A file that gives no rows keeps one piece."""
     file = Window.partitionBy("file_id")
     rows, fault = F.col("row_count"), F.col("fault")
@@ -102,9 +101,11 @@ def _judge_together(pieces: DataFrame) -> DataFrame:
         "first_record_no": F.sum(rows).over(file.orderBy("piece")) - rows + FIRST_DATA_RECORD,
     }
     own = {"has_rows": rows > 0, "is_first": F.col("piece") == F.min("piece").over(file)}
-    verdicts = pieces.withColumns(shared | own).where("if(fault IS NULL AND row_count > 0, has_rows, is_first)")
+    is_needed = "if(fault IS NULL AND row_count > 0, has_rows, is_first)"
+    verdicts = _judge_each(pieces, policy).withColumns(shared | own).where(is_needed)
+    unchecked = _judge_each(pieces, CsvPolicy(policy.decoding, policy.required)).drop(*shared)
     keys, decoded = ["file_id", "piece"], ~F.equal_null(fault, F.lit("undecodable"))
-    judged = Lookup.of(verdicts.select(*keys, *shared)).join_onto(pieces.drop(*shared), keys)
+    judged = Lookup.of(verdicts.select(*keys, *shared)).join_onto(unchecked, keys)
     return judged.withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
 
 
@@ -133,32 +134,24 @@ def csv_rows(
     ``columns`` maps result names to header names; a value is null if the file lacks that name or the record
     ends before it. Rows also have their file's ``keep`` columns, their ``record_no``, and the fields beyond
     the header as ``surplus``.
-
-    Columns with the same converter are converted as one array. Spelled out column by column, the generated
-    code of a wide file grows past what the JVM compiles, and runs several times slower.
     """
-    header, fields = F.col("header"), F.col("fields")
-    groups = defaultdict(list)
-    for name in columns:
-        groups[(converters or {}).get(name)].append(name)
-    wanted = text_array(columns[name] for names in groups.values() for name in names)
-    places = F.transform(wanted, lambda name: F.array_position(header, name) - 1).cast("array<int>")
+    header = F.col("header")
+    places = F.transform(text_array(columns.values()), lambda name: F.array_position(header, name) - 1)
     usable = parsed.where("fault IS NULL").select(
-        *keep, "records", "first_record_no", F.size(header).alias("width"), places.alias("places")
+        *keep, "records", "first_record_no", F.size(header).alias("width"), places.cast("array<int>").alias("places")
     )
     records = usable.selectExpr("*", "posexplode(records) AS (position, record)")
-    texts = F.transform("places", lambda place: unquote(F.get(fields, place)))
-    rows = computed_once(records, {"fields": split_fields(F.col("record"))}).withColumn("texts", texts)
-
-    arrays, values = {}, {}
-    for number, (convert, names) in enumerate(groups.items()):
-        own = F.expr(f"slice(texts, {len(values) + 1}, {len(names)})")
-        arrays[f"group{number}"] = own if convert is None else F.transform(own, convert)
-        values |= {name: f"group{number}[{index}] AS `{name}`" for index, name in enumerate(names)}
-    surplus = F.transform(F.expr("slice(fields, width + 1, size(fields))"), unquote)
-    return rows.withColumns(arrays | {"surplus": surplus}).selectExpr(
-        *usable.columns[: len(keep)], "first_record_no + position AS record_no", *map(values.get, columns), "surplus"
+    texts = [unquote(F.expr(f"get(fields, places[{index}])")).alias(name) for index, name in enumerate(columns)]
+    rows = computed_once(records, {"fields": split_fields(F.col("record"))}).select(
+        *usable.columns[: len(keep)],
+        F.expr("first_record_no + position AS record_no"),
+        *texts,
+        F.transform(F.expr("slice(fields, width + 1, size(fields))"), unquote).alias("surplus"),
     )
+    # This also gives the conversions a generated method of their own. In one with the unquoting they would
+    # exceed the size that the JVM compiles, and run several times slower.
+    rows = settled(rows, list(columns))
+    return rows.withColumns({name: convert(F.col(name)) for name, convert in (converters or {}).items()})
 
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Orders: from the loaded table, where only the amount is still text, or from CSV files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.frames import settled
 from tallyhouse.functions.dates import to_date
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
@@ -53,12 +55,15 @@ def order_rows(
     """The typed orders of the usable files. Null words and values that do not convert are null."""
     # No null word is a number or a date, so only the text columns have to look for them.
     converters = {name: _CONVERTERS.get(name, null_words_to_null) for name in columns}
-    return csv_rows(parsed, {name: name for name in columns}, converters, keep).drop("surplus")
+    return settled(csv_rows(parsed, {name: name for name in columns}, converters, keep).drop("surplus"), columns)
 
 
-def scan_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
+def scan_order_files(
+    spark: SparkSession, source: Files, columns: Sequence[str] = ORDER_COLUMNS, strict: bool = False
+) -> FileScan:
     """Read order CSV files from a table or folder into ``order_rows``, refusing empty and malformed ones."""
-    return finish_scan(parse_order_files(landed_csv_files(spark, source)), order_rows, strict)
+    parsed = parse_order_files(landed_csv_files(spark, source))
+    return finish_scan(parsed, partial(order_rows, columns=columns), strict)
 
 
 def scan_damaged_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:

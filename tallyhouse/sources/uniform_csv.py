@@ -1,11 +1,13 @@
 """CSV files of no known feed that all share one header, read by Spark's own source with inferred types."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
+from tallyhouse.frames import quoted, settled
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
 from tallyhouse.sources.csv_files import TYPES, narrowest_type
@@ -17,13 +19,17 @@ _CONVERTERS = {"bigint": to_integer, "double": to_number, "string": null_words_t
 
 
 def read_uniform_csv(
-    spark: SparkSession, path: str, multi_line: bool = True, missing_ok: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multi_line: bool = True,
+    missing_ok: bool = False,
 ) -> DataFrame | None:
-    """Read headed UTF-8 CSV, giving each column the narrowest of ``TYPES`` that fits all its values.
+    """Read the columns named in ``types`` from headed UTF-8 CSV; by default all, with ``infer_types``.
 
-    Null words are null; with Spark's ``inferSchema`` a single ``NA`` would make a numeric column text. Without
-    ``multi_line`` no field may hold a line break, and in return large files are split among tasks. A missing or
-    empty input is an error, or with ``missing_ok`` is logged and gives None.
+    Null words and values that do not fit their type are null. Without ``multi_line`` no field may hold a line
+    break, and in return large files are split among tasks. A missing or empty input is an error, or with
+    ``missing_ok`` is logged and gives None.
     """
     options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
     raw = spark.read.options(**options).csv(path) if matching_paths(spark, path) else None
@@ -32,8 +38,16 @@ def read_uniform_csv(
             raise DataError(f"{path} is missing or has no header")
         log.warning("%s is missing or has no header", path)
         return None
-    texts = {name: F.col("`" + name.replace("`", "``") + "`") for name in raw.columns}
-    patterns = raw.select(F.transform(F.array(*texts.values()), narrowest_type).alias("types"))
-    widest = patterns.agg(*(F.expr(f"max(types[{number}])") for number in range(len(texts)))).first()
-    types = ("string" if found is None else TYPES[found] for found in widest)
-    return raw.select(*(_CONVERTERS[kind](texts[name]).alias(name) for name, kind in zip(texts, types, strict=True)))
+    types = types or infer_types(raw)
+    typed = (_CONVERTERS[kind](F.col(quoted(name))).alias(name) for name, kind in types.items())
+    return settled(raw.select(*typed), list(types))
+
+
+def infer_types(texts: DataFrame) -> dict[str, str]:
+    """Per text column, the narrowest of ``TYPES`` that fits all values but the null words.
+
+    With Spark's ``inferSchema`` a single ``NA`` would make a numeric column text.
+    """
+    patterns = texts.select(F.transform(F.array("*"), narrowest_type).alias("types"))
+    widest = patterns.selectExpr(*(f"max(types[{number}])" for number in range(len(texts.columns)))).first()
+    return {name: "string" if at is None else TYPES[at] for name, at in zip(texts.columns, widest, strict=True)}

@@ -83,15 +83,16 @@ class ModelScoring(BatchwiseJob):
         self.errors = RollingTable(spark, f"{folder}/daily_errors", _ERRORS, summing("load_day"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = self.model.predict(coerce_numbers(stream, ["amount"]))
-        return scored.select("row_id", utc_day(F.col("loaded_at")).alias("load_day"), "amount", "prediction")
+        day = utc_day(F.col("loaded_at")).alias("load_day")
+        return coerce_numbers(stream.select("row_id", day, "amount", *self.model.preparation.inputs), ["amount"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         path = self.batch_path("predictions", batch_id)
-        write_parquet(batch, path)
+        scored = self.model.predict(batch).drop(*self.model.preparation.inputs)
+        write_parquet(scored, path)
         error = F.when(self.fence.contains("amount"), F.col("amount") - F.col("prediction"))
         counters = (
-            self.spark.read.schema(batch.schema)
+            self.spark.read.schema(scored.schema)
             .parquet(path)
             .groupBy("load_day")
             .agg(

@@ -1,15 +1,20 @@
-"""Joins under skew, caching, and the shared folder."""
+"""Joins under skew, caching, the shared folder, generated code and retried tasks."""
 
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse import joins
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import cached, computed_once, spread
+from tallyhouse.frames import cached, checkpointed_with, computed_once, spread
 from tallyhouse.joins import Lookup
+from tallyhouse.operators.outliers import Fence, exact_fence
+from tallyhouse.operators.ranking import with_position
+from tallyhouse.operators.sampling import sample_exact
+from tallyhouse.queries import districts, files
 from tallyhouse.session import concurrently
 from tallyhouse.storage import scratch_path, shared_folder
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -70,3 +75,26 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ParameterError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("query", [files.scan_csv_typed, files.scan_csv_legacy_charset, districts.duplicate_row_groups])
+def test_wide_conversions_stay_small_enough_for_the_jvm_to_compile(spark, data_dir, query):
+    result = query(spark, data_dir)
+    result.collect()
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package")
+    stages = debug.codegenStringSeq(result._jdf.queryExecution().executedPlan())
+    assert max(stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size())) < 8000
+
+
+def test_tasks_that_fail_midway_and_run_again_count_once(spark):
+    def fail_after_the_last_row(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+
+    rows = spark.range(0, 100_001, 1, 4).mapInArrow(fail_after_the_last_row, "id bigint")
+    stored, measured = checkpointed_with(rows, n=F.count("*"))
+    assert measured["n"] == stored.count() == 100_001
+    assert exact_fence(rows, "id") == Fence(25_000, 75_000)
+    assert with_position(rows.orderBy("id"), start=0).where("id = place").count() == 100_001
+    assert sample_exact(rows, ["id"], 777).count() == 777

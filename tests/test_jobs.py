@@ -83,6 +83,7 @@ def test_iqr_aggregate(run, out):
     assert list(csv_output(out / "fence")[0].values())[-4:] == ["6", "1", "1", "4"]
     assert {row["column_name"]: row["missing"] for row in csv_output(out / "profile")}["region"] == "1"
     assert {row["column_name"]: row["median"] for row in csv_output(out / "numeric_summary")}["amount"] == "12.0"
+    assert len(part_files(out / "profile")) == 1
     assert [file["detail"] for file in json_output(out / "refused")] == ["category, region"]
     assert run("iqr-aggregate", "--strict") == 1
     assert run("iqr-aggregate", a="region,category,amount\na,x,5\n") == 1

@@ -181,7 +181,7 @@ def test_missing_output_is_reported_not_raised(spark, tmp_path, caplog):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_any_csv_is_read_with_inferred_types(spark, tmp_path, multi_line):
     (tmp_path / "a.csv").write_text(f'{BOM}도시,기온,no.,empty\n"서울, ""중구""",25.0,1,\nNA,N/A, 2 ,\n')
-    table = read_uniform_csv(spark, str(tmp_path), multi_line)
+    table = read_uniform_csv(spark, str(tmp_path), multi_line=multi_line)
     assert table.dtypes == [("도시", "string"), ("기온", "double"), ("no.", "bigint"), ("empty", "string")]
     assert rows_of(table) == [('서울, "중구"', 25, 1, None), (None, None, 2, None)]
 
