@@ -82,7 +82,7 @@ def contingency_table(df: DataFrame, a: str, b: str) -> DataFrame:
 
     A cell has ``observed``, the margins ``<a>_total`` and ``<b>_total``, the grand total ``n``, and the count
     ``expected`` under independence. The grid is laid out from the margins by position and equi-joins, so
-    neither the rows nor the list of values is ever broadcast unmeasured or multiplied.
+    its cost is that of the result, whatever the number of rows.
     """
     counts = drop_nulls(df, [a, b]).groupBy(a, b).agg(F.count("*").alias("observed"))
     cells, measured = checkpointed_with(counts, n=F.sum("observed"))
@@ -121,45 +121,23 @@ def chi_square_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Test each two of ``columns`` for independence, over the rows where both have a value.
 
     The continuity correction applies only at one degree of freedom. With under two levels on a side, the
-    test's figures are null. Empty cells are never built: each adds just its expected count, and together
-    those are the grand total minus the expected counts of the filled cells.
+    test's figures are null.
     """
     pairs = list(combinations(columns, 2))
     levels = [F.array(*(F.col(name).cast("string") for name in pair)) for pair in pairs]
     paired = df.select(F.posexplode(F.array(*levels)).alias("pair", "levels"))
     paired = drop_nulls(paired.selectExpr("pair", "levels[0] AS a", "levels[1] AS b"), ["a", "b"])
-    observed, n = F.col("observed"), F.col("n")
-    sizes = {f"n{number}": F.sum(F.when(F.col("pair") == number, observed)) for number in range(len(pairs))}
-    cells, sizes = checkpointed_with(paired.groupBy("pair", "a", "b").agg(F.count("*").alias("observed")), **sizes)
-
-    filled = cells
-    for side, other in ("ab", "ba"):
-        margin = F.sum(observed).alias(f"{side}_total"), F.min(other).alias(f"{side}_first")
-        filled = filled.join(cells.groupBy("pair", side).agg(*margin), ["pair", side])
-    tests = [(number, *pair, sizes[f"n{number}"] or 0) for number, pair in enumerate(pairs)]
-    tests = local_table(df.sparkSession, tests, "pair int, column_a string, column_b string, n bigint")
-
-    a_total, b_total = F.col("a_total"), F.col("b_total")
-    expected = a_total.cast("double") * b_total / n
-    exact = "decimal(19, 0)"
-    expected_in_empty = (n.cast(exact) * n - F.sum(a_total.cast(exact) * b_total)).cast("double") / n
-    sums = (
-        filled.join(F.broadcast(tests.select("pair", "n")), "pair")
-        .groupBy("pair", "n")
-        .agg(
-            F.count_if(F.col("b") == F.col("a_first")).alias("levels_a"),
-            F.count_if(F.col("a") == F.col("b_first")).alias("levels_b"),
-            (F.sum((observed - expected) ** 2 / expected) + expected_in_empty).alias("pearson"),
-            F.max(_corrected_two_by_two(observed, a_total, b_total, n)).alias("yates"),
-            (F.min(a_total).cast("double") * F.min(b_total) / n).alias("min_expected"),
-        )
-    )
+    sizes = F.array(*(F.expr(f"sum(if(pair = {number}, observed, 0))") for number in range(len(pairs))))
+    cells, measured = checkpointed_with(paired.groupBy("pair", "a", "b").agg(F.count("*").alias("observed")), n=sizes)
+    sums = _sum_over_cells(cells.withColumn("n", F.get(F.lit(measured["n"]), "pair").cast("bigint")))
+
+    names = [(number, *pair) for number, pair in enumerate(pairs)]
+    tests = local_table(df.sparkSession, names, "pair int, column_a string, column_b string")
     dof = F.nullif((F.col("levels_a") - 1) * (F.col("levels_b") - 1), F.lit(0))
-    tested = tests.join(sums.drop("n"), "pair", "left").select(
+    tested = tests.join(sums, "pair", "left").select(
         "column_a",
         "column_b",
-        "n",
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("levels_a", "levels_b")),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n", "levels_a", "levels_b")),
         F.when(dof == 1, F.col("yates")).when(dof > 1, F.col("pearson")).alias("chi2"),
         dof.alias("dof"),
         "min_expected",
@@ -167,6 +145,30 @@ def chi_square_tests(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _with_p_value(tested, chi_square_p_value(F.col("chi2"), F.col("dof")))
 
 
+def _sum_over_cells(cells: DataFrame) -> DataFrame:
+    """Per ``pair``, its table's shape and statistics, from the filled cells alone.
+
+    An empty cell adds just its expected count to Pearson's statistic, and together these counts are the grand
+    total ``n`` minus those of the filled cells. That difference is taken in whole numbers, so nothing cancels.
+    """
+    with_margins = cells
+    for side, other in (("a", "b"), ("b", "a")):
+        margin = F.sum("observed").alias(f"{side}_total"), F.min(other).alias(f"{side}_first")
+        with_margins = with_margins.join(cells.groupBy("pair", side).agg(*margin), ["pair", side])
+    observed, a_total, b_total, n = map(F.col, ("observed", "a_total", "b_total", "n"))
+    expected = a_total.cast("double") * b_total / n
+    whole = "decimal(19, 0)"
+    expected_in_empty = (n.cast(whole) * n - F.sum(a_total.cast(whole) * b_total)).cast("double") / n
+    return with_margins.groupBy("pair", "n").agg(
+        # Each level is counted at the first of its cells.
+        F.count_if(F.col("b") == F.col("a_first")).alias("levels_a"),
+        F.count_if(F.col("a") == F.col("b_first")).alias("levels_b"),
+        (F.sum((observed - expected) ** 2 / expected) + expected_in_empty).alias("pearson"),
+        F.max(_corrected_two_by_two(observed, a_total, b_total, n)).alias("yates"),
+        (F.min(a_total).cast("double") * F.min(b_total) / n).alias("min_expected"),
+    )
+
+
 def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     """One row: ``chi_square_tests`` of two columns, with a sentence. A table below 2 by 2 is an error."""
     tested = chi_square_tests(df, [a, b])

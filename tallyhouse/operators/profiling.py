@@ -23,13 +23,17 @@ def _one_row_per_column(
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: its position and type, the table's row count, and its non-null and missing counts."""
-    row_count, *present = df.selectExpr("count(*)", *(f"count({quoted(name)})" for name in df.columns)).first()
-    rows = [
-        (name, number, data_type, row_count, non_null, row_count - non_null)
-        for number, ((name, data_type), non_null) in enumerate(zip(df.dtypes, present, strict=True), start=1)
-    ]
-    schema = "column_name string, column_no int, data_type string, row_count bigint, non_null bigint, missing bigint"
-    return local_table(df.sparkSession, rows, schema)
+    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
+    counted = df.selectExpr("count(*) AS row_count", f"array({counts}) AS present")
+    names, types = (F.lit(list(values)) for values in zip(*df.dtypes, strict=True))
+    return counted.selectExpr("row_count", "posexplode(present) AS (position, non_null)").select(
+        F.get(names, "position").alias("column_name"),
+        F.expr("position + 1 AS column_no"),
+        F.get(types, "position").alias("data_type"),
+        "row_count",
+        "non_null",
+        F.expr("row_count - non_null AS missing"),
+    )
 
 
 def _moments(name: str) -> list[Column]:

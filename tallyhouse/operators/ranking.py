@@ -73,7 +73,7 @@ def first_rows(df: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order`` with their ``place``. Each task passes on only ``k`` rows."""
     if k < 0:
         raise ParameterError(f"the number of rows cannot be negative, got {k}")
-    return df.orderBy(*order).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    return with_position(df.orderBy(*order).limit(k)).withColumn("place", F.col("place").cast("int"))
 
 
 def top_rows(df: DataFrame, value: str, input_order: Order, k: int = 3) -> DataFrame:
@@ -84,8 +84,8 @@ def top_rows(df: DataFrame, value: str, input_order: Order, k: int = 3) -> DataF
 def top_groups(df: DataFrame, key: str, value: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the largest ``total`` of ``value``, ties by key. Nulls in either are skipped."""
     totals = df.dropna(subset=[key, value]).groupBy(key).agg(F.sum(value).alias("total"))
-    top, measured = checkpointed_with(first_rows(totals, report_order("total", [key]), k), rows=F.count("*"))
-    if k and not measured["rows"]:
+    top = first_rows(totals, report_order("total", [key]), k)
+    if k and top.isEmpty():
         raise DataError(f"no row has both a {key} and a {value}")
     return top
 

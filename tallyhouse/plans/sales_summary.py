@@ -1,11 +1,12 @@
 """Summarize JSON sales files by region, month and category, after validating every record."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpointed, checkpointed_with, stack
+from tallyhouse.frames import checkpointed_with, stack
 from tallyhouse.operators.aggregates import totals_by
 from tallyhouse.operators.cleaning import at_least
 from tallyhouse.operators.ranking import rank_by_frequency, top_rows, with_group_index
@@ -64,23 +65,29 @@ def run(
 def summarize(records: DataFrame, threshold: float = HIGH_VALUE) -> SalesSummary:
     """Compute the sections from valid records, and the same figures directly as controls."""
     high_value = at_least(records, "amount", threshold)
-    by_frequency = F.struct(*INPUT_ORDER), F.sum("amount").alias("total")
-    largest = top_rows(records, "amount", INPUT_ORDER).withColumns({"n": F.lit(1), "total": F.col("amount")})
-    direct = records.agg(F.count("*"), F.sum(F.when(F.col("amount") >= threshold, F.col("amount"))))
-    (totals, added), counts, cells, (top, listed), (record_count, high_sum) = concurrently(
+    region_counts, largest = concurrently(
         records.sparkSession,
-        lambda: checkpointed_with(totals_by(high_value, ["region"], "amount"), total=F.sum("total")),
-        lambda: rank_by_frequency(records, "region", *by_frequency),
-        lambda: checkpointed(totals_by(records, ["month", "category"], "amount")),
-        lambda: checkpointed_with(largest, amounts=F.sort_array(F.collect_list(F.array("place", "total")))),
-        direct.first,
+        lambda: rank_by_frequency(records, "region", F.struct(*INPUT_ORDER), F.sum("amount").alias("total")),
+        lambda: top_rows(records, "amount", INPUT_ORDER),
     )
-    amounts = [amount for _, amount in listed["amounts"]]
+    parts = {
+        "region_total": totals_by(high_value, ["region"], "amount"),
+        "region_count": region_counts,
+        "month_category": totals_by(records, ["month", "category"], "amount"),
+        "top3": largest.withColumns({"n": F.lit(1), "total": F.col("amount")}),
+    }
+    stacked = stack(rows.withColumn("section", F.lit(name)) for name, rows in parts.items())
+    sections, reported = checkpointed_with(
+        stacked.select("section", "region", "month", "category", "place", "n", "total"),
+        high_total=F.expr("sum(if(section = 'region_total', total, 0))"),
+        records=F.expr("sum(if(section = 'region_count', n, 0))"),
+        top=F.expr("sort_array(collect_list(if(section = 'top3', struct(place, total), NULL))).total"),
+    )
+    high_amount = F.when(F.col("amount") >= threshold, F.col("amount"))
+    record_count, high_total = records.agg(F.count("*"), F.sum(high_amount)).first()
     controls = [
-        Control("region_totals_add_up", high_sum or 0.0, added["total"] or 0.0),
-        Control("region_counts_add_up", record_count, counts.agg(F.sum("n")).first()[0] or 0),
-        Control("top_amounts_never_rise", 0, sum(later > earlier for earlier, later in zip(amounts, amounts[1:]))),
+        Control("region_totals_add_up", high_total or 0.0, reported["high_total"] or 0.0),
+        Control("region_counts_add_up", record_count, reported["records"] or 0),
+        Control("top_amounts_never_rise", 0, sum(later > earlier for earlier, later in pairwise(reported["top"]))),
     ]
-    sections = {"region_total": totals, "region_count": counts, "month_category": cells, "top3": top}
-    table = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return SalesSummary(table.select("section", "region", "month", "category", "place", "n", "total"), controls)
+    return SalesSummary(sections, controls)

@@ -5,7 +5,7 @@ made in the raw bytes: in UTF-8 and in CP949 alike, a quote, comma or line-feed
 character.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,14 +16,13 @@ from tallyhouse.frames import has_few_splits, stack, stored
 from tallyhouse.functions.charsets import bytes_as_text, text_as_bytes
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record, split_runs
 from tallyhouse.joins import Lookup
-from tallyhouse.sources.files import SPLITS_PER_CORE, Files, list_files, plain_path, read_files
+from tallyhouse.sources.files import SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
 
 # A prime, so that cuts do not keep falling at the same line of records that all have several lines.
 LINES_PER_PIECE = 4999
 
-# A file is cut if it exceeds one core's share of the input, taken within these sizes.
-SMALLEST_CUT_BYTES = 4 << 20
-LARGEST_WHOLE_BYTES = 64 << 20
+# Cutting takes a few extra jobs and a second parse, which pays off from about this size.
+LARGEST_WHOLE_BYTES = 32 << 20
 
 _FILE = ["file_id", "file_path", "landed_at"]
 
@@ -33,34 +32,27 @@ def landed_csv_files(spark: SparkSession, source: Files) -> DataFrame:
     if isinstance(source, DataFrame):
         return _cut_table(source)
     listing = list_files(spark, source)
-    limit = _size_limit(listing.files, F.col("size"))
-    whole = read_files(listing, limit)
-    if limit is None:
-        return whole
-    return stack([whole, _with_headers(_cut_by_lines(listing.files, listing.paths, limit))])
+    if not _has_large_file(listing.files, F.col("size")):
+        return read_files(listing)
+    return stack([read_files(listing, LARGEST_WHOLE_BYTES), _with_headers(_cut_by_lines(listing))])
 
 
-def _size_limit(files: DataFrame, size: Column) -> int | None:
-    """The size above which files are cut, or None if none is that large."""
-    total, largest = files.agg(F.sum(size), F.max(size)).first()
-    share = (total or 0) // files.sparkSession.sparkContext.defaultParallelism
-    limit = min(max(share, SMALLEST_CUT_BYTES), LARGEST_WHOLE_BYTES)
-    return limit if total and largest > limit else None
+def _has_large_file(files: DataFrame, size: Column) -> bool:
+    return bool(files.agg(F.max(size) > LARGEST_WHOLE_BYTES).first()[0])
 
 
 def _cut_table(files: DataFrame) -> DataFrame:
     """A table's cell is bounded, so one file can hold up a scan only if that has few tasks."""
-    spark, size = files.sparkSession, F.octet_length("content")
     if not has_few_splits(files, SPLITS_PER_CORE):
         return files
-    cores, limit = spark.sparkContext.defaultParallelism, _size_limit(files, size)
-    if limit is None:
+    cores, size = files.sparkSession.sparkContext.defaultParallelism, F.octet_length("content")
+    if not _has_large_file(files, size):
         return files.repartition(cores, "file_id")
+    is_large = F.coalesce(size > LARGEST_WHOLE_BYTES, F.lit(False))
     runs = F.posexplode(split_runs(bytes_as_text(F.col("content")), LINES_PER_PIECE)).alias("piece", "run")
-    pieces = files.where(size > limit).select(*_FILE, runs).repartition(cores, "file_id", "piece")
+    pieces = files.where(is_large).select(*_FILE, runs).repartition(cores, "file_id", "piece")
     pieces = pieces.withColumns({"content": text_as_bytes(F.col("run")), "opening": first_record(F.col("run"))})
-    whole = files.where(F.coalesce(size <= limit, F.lit(True))).repartition(cores, "file_id")
-    return stack([whole, _with_headers(stored(pieces.drop("run")))])
+    return stack([files.where(~is_large).repartition(cores, "file_id"), _with_headers(stored(pieces.drop("run")))])
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:
@@ -77,11 +69,11 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cut_by_lines(listed: DataFrame, paths: Sequence[str], limit: int) -> DataFrame:
+def _cut_by_lines(listing: Listing) -> DataFrame:
     """Read the large files by byte ranges into chunks of lines, and rejoin chunks that split a record."""
     lines = (
-        listed.sparkSession.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > limit)
+        listing.files.sparkSession.read.text(listing.paths, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") > LARGEST_WHOLE_BYTES)
         .select(
             F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -109,7 +101,7 @@ def _cut_by_lines(listed: DataFrame, paths: Sequence[str], limit: int) -> DataFr
     rejoined = placed.where(~F.col("alone")).groupBy("url", "piece").agg(joined.alias("content"))
     rejoined = rejoined.withColumn("opening", first_record(bytes_as_text(F.col("content"))))
     pieces = placed.where("alone").select(*rejoined.columns).union(rejoined)
-    return Lookup.of(listed).join_onto(pieces.withColumn("file_path", plain_path(F.col("url"))), ["file_path"])
+    return Lookup.of(listing.files).join_onto(pieces.withColumn("file_path", plain_path(F.col("url"))), ["file_path"])
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -147,5 +147,6 @@ class CurrentOrders:
 
     def monthly_totals(self) -> DataFrame:
         """The current orders with a valid date and amount, counted and summed per month and region."""
-        totals = monthly_totals(coerce_numbers(self.read(), ["amount"]), "order_date", "amount", ["region"])
+        current = self.table.read(["order_id", *ORDER_VERSION, "order_date", "region", "amount"])
+        totals = monthly_totals(coerce_numbers(current, ["amount"]), "order_date", "amount", ["region"])
         return totals.select("month", "region", "n", "total")

@@ -57,12 +57,14 @@ class RollingTable:
         writer = self.merge(rows).write.options(**MARK_SUCCESS)
         writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished commit; empty before the first."""
+    def read(self, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The table as of the last finished commit; empty before the first.
+
+        Naming ``columns``, among them those that ``merge`` goes by, keeps the others out of its shuffle.
+        """
         live = self._live_commits()
-        if not live:
-            return local_table(self.spark, [], self.schema)
-        return self._scan(live) if len(live) == 1 else self.merge(self._scan(live))
+        rows = (self._scan(live) if live else local_table(self.spark, [], self.schema)).select(*columns)
+        return self.merge(rows) if len(live) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Expiring them is left to the storage's retention rules."""
