@@ -37,6 +37,7 @@ MAX_NODES = 30_000_000
 _MIN_SAMPLED_SPLIT = 32
 _USEFUL_ROWS_PER_NODE = 512
 
+_MIN_ROUTING_TASKS = 1024
 _NODES_PER_SAVED_ROW = 1 << 14
 _PARCEL_SCHEMA = "leaf bigint, rows bigint, total double, examples binary"
 _SUBTREE_SCHEMA = "leaf bigint, finished boolean, subtree binary"
@@ -126,7 +127,7 @@ def fit_forest(
     )
     context = training.sparkSession.sparkContext
     # Every task reports on every leaf that it meets, so a few long tasks shuffle less than many short ones.
-    tasks = 4 * context.defaultParallelism
+    tasks = max(4 * context.defaultParallelism, _MIN_ROUTING_TASKS)
     task_rows = min(TASK_ROWS, max(_TASK_VALUES // preparation.width, 4 * _MIN_SAMPLED_SPLIT))
     with cached(examples):
         rows, lowest, highest = examples.agg(F.count("*"), F.min("y"), F.max("y")).first()
@@ -188,26 +189,33 @@ class _GrowthPass:
         return np.select([levels == 0, leaves["rows"] <= self.task_rows], [0.0, 1.0], useful / leaves["rows"])
 
     def grow(self, parcels: pa.Table) -> pa.Table:
-        """The subtree of one leaf from its parcels. It is finished unless it came from a share of the rows."""
+        """The subtree of one leaf from its parcels. It is finished unless it was split on a share of the rows."""
         leaf, rows = parcels["leaf"][0].as_py(), parcels["rows"].to_numpy().sum()
-        nodes, _ = self.state.value
         examples = np.frombuffer(b"".join(parcels["examples"].to_pylist()), self.example)
-        examples = examples[np.argsort(examples["lot"])]
-        subtree, finished = nodes[[leaf]], len(examples) == rows
-        if len(examples):
-            rows_per_example = rows / len(examples)
-            min_split = 0 if finished else max(_MIN_SAMPLED_SPLIT, self.task_rows / 2 / rows_per_example)
-            depths = range(subtree["depth"][0], self.settings.max_depth + 1)
-            rng = np.random.default_rng([self.settings.seed, leaf])
-            subtree = grow_tree(examples["x"], examples["y"], depths, self.settings.min_leaf, min_split, rng)
-            if not finished:
-                # A generous estimate, so that a leaf which is thought to fit one task does.
-                subtree["rows"] = (np.sqrt(subtree["rows"]) + 2) ** 2 * rows_per_example
-        if len(subtree) == 1 and not finished:
-            subtree["left"], subtree["rows"], finished = 0, rows, True
-            subtree["value"] = parcels["total"].to_numpy().sum() / rows
+        nodes, _ = self.state.value
+        subtree = self._subtree(leaf, nodes["depth"][leaf], examples, rows) if len(examples) else nodes[[leaf]]
+        stays_a_leaf = len(subtree) == 1
+        if stays_a_leaf:
+            subtree["left"], subtree["rows"], subtree["value"] = 0, rows, parcels["total"].to_numpy().sum() / rows
+        finished = stays_a_leaf or len(examples) == rows
         return pa.table({"leaf": [leaf], "finished": [finished], "subtree": [subtree.tobytes()]})
 
+    def _subtree(self, leaf: int, depth: int, examples: np.ndarray, rows: int) -> np.ndarray:
+        """Grow from all of a leaf's ``rows`` to the bottom, or from a share of them to nodes that fit a task."""
+        # Parcels arrive in any order, and the random draws must not depend on that.
+        examples = examples[np.argsort(examples["lot"])]
+        x, y, depths = examples["x"], examples["y"], range(depth, self.settings.max_depth + 1)
+        rng = np.random.default_rng([self.settings.seed, leaf])
+        if len(examples) == rows:
+            return grow_tree(x, y, depths, self.settings.min_leaf, 0, rng)
+        rows_per_example = rows / len(examples)
+        worth_splitting = max(_MIN_SAMPLED_SPLIT, self.task_rows / 2 / rows_per_example)
+        # The root is tried in any case, because a leaf that is not split now never will be.
+        subtree = grow_tree(x, y, depths, self.settings.min_leaf, min(worth_splitting, len(examples)), rng)
+        # A generous estimate, so that a leaf which is thought to fit one task does.
+        subtree["rows"] = (np.sqrt(subtree["rows"]) + 2) ** 2 * rows_per_example
+        return subtree
+
 
 def _example_parcels(leaves: np.ndarray, examples: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(leaves)

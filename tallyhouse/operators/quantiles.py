@@ -20,8 +20,9 @@ from tallyhouse.joins import Lookup, size_in_bytes
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Estimated quantiles lie within 1 / SKETCH_ACCURACY of the wanted rank.
-SKETCH_ACCURACY = 10_000
+# Estimated quantiles lie within 1 / SKETCH_ACCURACY of the wanted rank. One task merges a group's sketches,
+# so they are kept as small as an error of a thousandth safely allows.
+SKETCH_ACCURACY = 2_500
 
 # Bands are 0.4% wide. The whole range of doubles has fewer than 750,000, and money a few thousand.
 BANDS_PER_E_FOLD = 256

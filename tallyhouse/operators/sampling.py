@@ -97,7 +97,7 @@ def _draw(df: DataFrame, keys: Sequence[str], seed: int, size_for: Callable[[int
         index = int(np.searchsorted(np.cumsum(counts), rank))
         rank -= int(counts[:index].sum())
         candidates = df.where(F.shiftright(lot, shift) == int(prefixes[index]))
-        if rank <= MAX_CANDIDATES:
+        if counts[index] <= MAX_CANDIDATES:
             break
         if shift == 0:
             raise DataError(f"{', '.join(keys)} must identify a row, but {counts[index]} rows share one value")

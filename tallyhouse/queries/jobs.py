@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import district_sales, iqr_aggregate, sales_model, sales_summary, validation_etl, weather_etl
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import scratch_path
 
 
@@ -33,7 +33,8 @@ def job_weather_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the tests on the cleaned orders and the held-out scores of their ridge model."""
-    return sales_model.run(spark, read_table(spark, data_dir, "sale_orders"), scratch_path(spark, "sales_model"))
+    orders = spark.read.parquet(table_path(data_dir, "sale_orders"))
+    return sales_model.run(spark, orders, scratch_path(spark, "sales_model"))
 
 
 def job_district_sales(spark: SparkSession, data_dir: str) -> DataFrame:

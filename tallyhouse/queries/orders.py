@@ -10,7 +10,7 @@ from tallyhouse.errors import DataError
 from tallyhouse.frames import checkpointed, checkpointed_with, local_table
 from tallyhouse.functions.dates import month_of
 from tallyhouse.operators import aggregates, outliers, profiling, ranking
-from tallyhouse.operators.cleaning import cohort, drop_nulls, select_required
+from tallyhouse.operators.cleaning import coerce_numbers, cohort, drop_nulls, select_required
 from tallyhouse.operators.reconcile import normalize_totals, reconcile
 from tallyhouse.operators.versions import ORDER_VERSION, first_and_latest_versions, order_identity
 from tallyhouse.plans.iqr_aggregate import MONEY, totals_inside
@@ -25,7 +25,7 @@ from tallyhouse.sources.orders import (
     ORDER_COLUMNS,
     read_orders,
 )
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import scratch_path
 
 
@@ -39,7 +39,8 @@ SELECT_REQUIRED_COLUMNS_SQL = f"WITH {ORDERS} SELECT row_id, {', '.join(MODEL_CO
 
 def select_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the model job needs, in its order; an error names all that are absent."""
-    return select_required(read_orders(spark, data_dir), ["row_id", *MODEL_COLUMNS])
+    orders = spark.read.parquet(table_path(data_dir, "sale_orders"))
+    return coerce_numbers(select_required(orders, ["row_id", *MODEL_COLUMNS]), ["amount"])
 
 
 DROP_NULL_ROWS_SQL = f"""WITH {ORDERS}

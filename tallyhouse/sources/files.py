@@ -15,7 +15,7 @@ from tallyhouse.frames import cached, local_table, spread
 from tallyhouse.joins import Lookup
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.validation import report_faults
-from tallyhouse.storage import matching_paths
+from tallyhouse.storage import input_files, matching_paths
 
 Files = DataFrame | str | Sequence[str]
 
@@ -55,7 +55,7 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
     if present:
         scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True).toDF(*scan.columns)
     # Spark lists empty files, but gives no row for them.
-    named = local_table(spark, [(url, None, 0) for url in scan.inputFiles()], _LISTED)
+    named = local_table(spark, [(url, None, 0) for url in input_files(scan)], _LISTED)
     missing = local_table(spark, [(path, None, None) for path in paths if path not in present], _LISTED)
     found = scan.drop("content").union(named.withColumn("file_path", plain_path(F.col("file_path")))).union(missing)
     files = found.groupBy("file_path").agg(*(F.max(name).alias(name) for name in ("landed_at", "size")))

@@ -1,7 +1,9 @@
 """The feeds as Parquet tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.cleaning import select_required
 from tallyhouse.storage import is_file, literal_pattern
 
 _LANDED_FILES = "file_id bigint, file_path string, landed_at timestamp, content {}"
@@ -37,21 +39,24 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the feed ``name``."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The feed ``name`` of a data folder."""
-    return read_feed(spark, f"{data_dir}/{name}.parquet", name)
+    """The feed ``name`` of a data folder, which is trusted to have the declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet table at ``path``, which has the schema of feed ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Any Parquet table as feed ``name``. Absent columns are an error rather than being read as nulls."""
+    return select_required(spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed ``name`` as a stream of its Parquet files, ``files_per_batch`` at a time if given."""
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     if is_file(spark, path):
         # The file source watches a folder or a pattern, never a plain file name.
         path = f"{literal_pattern(data_dir)}/{{{name}.parquet}}"

@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import ParameterError
 
@@ -65,6 +65,12 @@ def entries_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()`` fetched from the JVM as one text instead of name by name."""
+    urls = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    return urls.split("\n") if urls else []
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

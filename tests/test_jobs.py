@@ -171,3 +171,10 @@ def test_continuous_jobs_resume_from_the_command_line(spark, tmp_path, out):
     assert main(["merge-orders", "--load", orders, "--output", str(out / "current")]) == 0
     assert CurrentOrders(spark, str(out / "current")).read().count() == 3
     assert main(["follow-weather", "--data-dir", str(tmp_path), "--output", str(out)]) == 1
+
+
+@pytest.mark.parametrize(("job", "option"), [("sales-model", "--table"), ("merge-orders", "--load")])
+def test_a_table_without_required_columns_is_refused(spark, tmp_path, out, caplog, job, option):
+    feed(spark, "sale_orders", [{}]).drop("order_date", "quantity").write.parquet(str(tmp_path / "orders"))
+    assert main([job, option, str(tmp_path / "orders"), "--output", str(out)]) == 1
+    assert "order_date, quantity" in caplog.text and not out.exists()

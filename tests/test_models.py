@@ -140,3 +140,14 @@ def test_trees_on_a_constant_target_predict_it(table):
 def test_a_forest_too_large_to_broadcast_is_refused():
     with pytest.raises(ParameterError):
         forest.ForestSettings(trees=50, max_depth=30)
+
+
+def test_growing_in_passes_does_not_stop_trees_early(table, monkeypatch):
+    def leaves_that_stopped_large():
+        nodes = forest.fit_forest(table.dropna(), "amount", ["size"], ["twin"], ["id"]).nodes
+        is_early_leaf = np.isinf(nodes["threshold"]) & (nodes["depth"] < forest.ForestSettings().max_depth)
+        return (is_early_leaf & (nodes["rows"] >= 15)).sum()
+
+    in_one_pass = leaves_that_stopped_large()
+    monkeypatch.setattr(forest, "TASK_ROWS", 100)
+    assert leaves_that_stopped_large() <= 1.5 * in_one_pass

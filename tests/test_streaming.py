@@ -92,6 +92,24 @@ def test_batches_order_and_restarts_do_not_matter(spark, data_dir, tmp_path, nam
         assert_same_rows(pieces, rows_of(whole))
 
 
+def test_following_takes_in_new_files_until_a_batch_fails(spark, tmp_path):
+    def land(amount):
+        feed(spark, "sale_orders", [{"amount": amount}]).write.parquet(f"{tmp_path}/sale_orders.parquet", mode="append")
+
+    class LandsOneMore(FencedTotals):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            if batch_id:
+                raise RuntimeError("stopped by the test")
+            land("20")
+
+    land("10")
+    job = LandsOneMore(spark, str(tmp_path / "job"), FENCE)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        job.follow(stream_table(spark, str(tmp_path), job.feed), every="200 milliseconds")
+    assert rows_of(job.result().select("total", "count")) == [(30, 2)] and not spark.streams.active
+
+
 def test_a_restart_keeps_the_first_fence(spark, tmp_path):
     FencedTotals(spark, str(tmp_path), FENCE)
     assert FencedTotals(spark, str(tmp_path), Fence(0.0, 1.0)).fence == FENCE
