@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import TallyhouseError
+from tallyhouse.errors import DataError, TallyhouseError
 from tallyhouse.operators.outliers import exact_fence
 from tallyhouse.operators.ranking import PREVIEW_ROWS
 from tallyhouse.operators.sales_rules import HIGH_VALUE
@@ -16,6 +16,7 @@ from tallyhouse.plans import district_sales, iqr_aggregate, sales_model, sales_s
 from tallyhouse.session import build_session
 from tallyhouse.sources.orders import read_orders
 from tallyhouse.sources.tables import read_feed, read_table, stream_table
+from tallyhouse.storage import matching_paths
 from tallyhouse.streaming.districts import DistrictLoader
 from tallyhouse.streaming.orders import CurrentOrders, FencedTotals, ModelScoring, pinned_fence
 from tallyhouse.streaming.sales import EntryValidation, RunningSalesSummary
@@ -105,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_on_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     module, options = _FILE_JOBS[arguments.job]
+    if arguments.files and not any(matching_paths(spark, path) for path in arguments.files):
+        raise DataError(f"no input found at {', '.join(arguments.files)}")
     source = arguments.files or spark.read.parquet(arguments.table)
     return module.run(spark, source, arguments.output, **{name: getattr(arguments, name) for name in options})
 

@@ -193,7 +193,7 @@ def check_headers(
 ) -> DataFrame:
     """Per file and named requirement, which of the required columns the file's header lacks.
 
-    Only the header is judged: a bad byte spoils just the name that it stands in.
+    Only the header is judged: a bad byte spoils just the name that it stands in. ``files`` may be in pieces.
     """
     names = _names(first_record(charsets.decode_utf8_lossy(F.col("content"))))
     headed = computed_once(files, {"header": F.coalesce(names, text_array([]))})
@@ -207,13 +207,18 @@ def check_headers(
         for name, required in requirements.items()
     ]
     checks = headed.select("file_id", F.inline(F.array(*verdicts)))
+    if "piece" in files.columns:
+        checks = checks.distinct()
     if strict:
         fail_on_faults(checks.where(F.col("missing_columns") != ""), "header(s) without required columns")
     return checks.withColumn("ok", F.col("missing_columns") == "")
 
 
 def detect_encodings(files: DataFrame, strict: bool = False) -> DataFrame:
-    """Per file, whether all of it is UTF-8 or else CP949, with its size in bytes and in characters."""
+    """Per file, whether all of it is UTF-8 or else CP949, with its size in bytes and in characters.
+
+    ``files`` are the ``landed_files`` of a table or folder. If ``strict``, a file that fits neither is an error.
+    """
     content, text = F.col("content"), F.col("text")
     report = computed_once(files, {"text": charsets.decode_korean(content)}).select(
         "file_id",

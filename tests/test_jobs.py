@@ -61,6 +61,11 @@ def test_sales_summary_of_no_valid_file(run, out):
     assert csv_output(out / "summary") == []
 
 
+def test_a_mistyped_input_path_fails_before_any_output_is_replaced(spark, tmp_path, out):
+    assert main(["sales-summary", "--files", str(tmp_path / "absent"), "--output", str(out)]) == 1
+    assert not out.exists()
+
+
 def test_validation_etl_and_its_rerun(run, out):
     rows = ["2026-01, 서울 ,1,"] * 4 + [",서울,5,A", "2026-01,,5,A", "2026-01,부산,0,A"]
     content = "\n".join([f"{BOM}month,region,amount,category", *rows])

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.functions.charsets import BOM
 from tallyhouse.sources import csv_pieces
-from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, infer_column_types, parse_csv_files
+from tallyhouse.sources.csv_files import CsvPolicy, check_headers, csv_rows, infer_column_types, parse_csv_files
 from tallyhouse.sources.files import refused_files
 from tests.support import assert_same_rows, landed, rows_of
 
@@ -56,6 +56,8 @@ def test_pieces_read_like_whole_files(spark, tmp_path, tiny_pieces, origin):
         source = str(tmp_path)
     pieces = csv_pieces.landed_csv_files(spark, source)
     assert pieces.count() > 10 * len(CONTENTS)
+    needs = {"both": ["가", "b"]}
+    assert_same_rows(check_headers(pieces, needs), rows_of(check_headers(table, needs)))
 
     whole, cut = parse_csv_files(table, POLICY), parse_csv_files(pieces, POLICY).coalesce(4).checkpoint()
     faults = ["long_row", "undecodable", "missing_columns", "no_rows", "no_header"]

@@ -13,6 +13,7 @@ from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
 from tallyhouse.sources import csv_files, districts, orders, sale_files
+from tallyhouse.sources.files import landed_files
 from tallyhouse.sources.uniform_csv import read_uniform_csv
 from tests import plain
 from tests.support import assert_same_rows, landed, part_files, plan_of, rows_of
@@ -95,6 +96,23 @@ def test_district_files_read_alike_in_both_charsets(spark):
         csv_files.detect_encodings(files, strict=True)
 
 
+def test_charsets_of_the_files_in_a_folder(spark, tmp_path):
+    for name, content in {"a": "똠".encode("cp949"), "b": f"{BOM}똠".encode(), "c": b"", "d": b"ok\xff"}.items():
+        (tmp_path / name).write_bytes(content)
+    assert sorted(rows_of(csv_files.detect_encodings(landed_files(spark, str(tmp_path))))) == [
+        (1, "cp949", False, 2, 1),
+        (2, "utf-8-sig", True, 6, 1),
+        (3, "utf-8-sig", False, 0, 0),
+        (4, None, False, 3, None),
+    ]
+
+
+def test_an_empty_folder_and_a_missing_one(spark, tmp_path):
+    empty, missing = (orders.scan_order_files(spark, str(path)) for path in (tmp_path, tmp_path / "absent"))
+    assert empty.rows.isEmpty() and missing.rows.isEmpty()
+    assert (refusals(empty), refusals(missing)) == ([], [(1, "missing", None)])
+
+
 def test_json_files_report_their_first_fault(spark):
     documents = [
         {"Sales": [SALE], "sales": 1},
