@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tallyhouse.frames import checkpointed, checkpointed_with
+from tallyhouse.frames import checkpointed, checkpointed_with, quoted
 
 BROADCAST_BYTES = 32 << 20
 
@@ -18,12 +18,23 @@ _BYTES_PER_FIELD = 16
 
 
 def size_in_bytes(df: DataFrame) -> Column:
-    """An aggregate that measures the memory that the rows of a table of scalar columns take."""
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)).cast("bigint") + _BYTES_PER_FIELD * len(df.columns)
+    """An aggregate that measures the memory that the rows of a table take."""
+    row_bytes = sum(_value_bytes(F.col(quoted(field.name)), field.dataType) for field in df.schema)
     return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(data_type, StringType | BinaryType):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        items = F.aggregate(value, fixed, lambda total, item: total + _value_bytes(item, data_type.elementType))
+        return F.coalesce(items, fixed)
+    return fixed
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A ``table`` whose size has been measured, so that a join can choose its method safely."""
