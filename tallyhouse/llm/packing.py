@@ -20,9 +20,8 @@ from tallyhouse.llm.corpus import unpacked, whole_row
 
 CAPACITY = 2048
 
-# Pieces at least this share of the size of the largest unmatched one never wait for another round. So the number of
-# rounds has a bound that depends on the capacity alone; text needs five or six.
-_NEARLY_AS_LARGE = 0.9
+# Pieces of which a sequence holds more than this many are small enough to be packed in larger strides.
+_FEW_SEATS = 4
 
 
 def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY, separator: int = 0) -> DataFrame:
@@ -138,7 +137,7 @@ def _sweep(ordered: DataFrame, capacity: int, next_id: int) -> tuple[DataFrame,
     # A level holds at most two rows per size. Pieces without a gap are first on the levels 0, -1, -2 and so on.
     opened, seats = _sequences_to_open(runs, depths, capacity)
     successor = F.lag("id").over(Window.partitionBy("level").orderBy("serial"))
-    new_sequence = F.when(-F.col("level") < opened * seats, next_id + -F.col("level") % max(opened, 1))
+    new_sequence = F.when(-F.col("level") < opened * seats, next_id + F.expr(f"-level DIV {seats}"))
     matched = levelled.withColumn("sequence_id", F.coalesce(successor, new_sequence))
     return matched.where("NOT is_gap").select("id", "size", "sequence_id"), opened
 
@@ -146,14 +145,15 @@ def _sweep(ordered: DataFrame, capacity: int, next_id: int) -> tuple[DataFrame,
 def _sequences_to_open(runs: list[_Run], depths: list[int], capacity: int) -> tuple[int, int]:
     """How many sequences to open for the unmatched pieces, and how many of those pieces each one takes now.
 
-    The pieces down to any size need new room for whatever they exceed the gaps down to that size by.
+    As in sequential best fit, the pieces that fit a sequence as often as the largest one all get a seat. So every
+    round settles a size class, and the number of rounds is bounded whatever the number of pieces; text needs six to
+    eight. Small pieces also get, at once, the room by which they are sure to exceed the gaps that fit them.
     """
     lows = list(accumulate(depths, min))
     unmatched = [(run.size, before - after) for run, before, after in zip(runs, lows, lows[1:]) if after < before]
     if not unmatched:
         return 0, 0
-    largest = unmatched[0][0]
-    seats = capacity // largest
+    seats = capacity // unmatched[0][0]
+    in_class = sum(rows for size, rows in unmatched if capacity // size == seats)
     excess = max(accumulate(run.size * (-run.rows if run.is_gap else run.rows) for run in runs))
-    urgent = sum(rows for size, rows in unmatched if size >= _NEARLY_AS_LARGE * largest and capacity // size == seats)
-    return max(-(-excess // capacity), -(-urgent // seats)), seats
+    return max(-(-in_class // seats), -(-excess // capacity) if seats > _FEW_SEATS else 0), seats
