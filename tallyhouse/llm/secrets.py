@@ -67,8 +67,9 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     """``doc_id, spans`` for every row, the spans ordered by start and then as in ``KINDS``.
 
     A span is a whole match: ``start`` and ``end`` in code points with the end excluded, its ``kind``, the ``digest`` of
-    its value, how many distinct ``owners`` and ``repositories`` hold that value anywhere in ``docs``, and a ``verdict``:
-    ``example`` if widely held, else ``weak`` if monotonous, else ``live`` with one owner and ``shared`` with several.
+    its value, and how many distinct ``owners`` and ``repositories`` hold that value anywhere in ``docs``. Its
+    ``verdict`` is ``example`` if the value is widely held, else ``weak`` if it is monotonous, else ``live`` with one
+    owner and ``shared`` with several.
 
     A null or empty text has no spans. Equal rows get equal spans and count as one holder. Null ids pass through, other
     columns are left out, and an empty table stays empty.
