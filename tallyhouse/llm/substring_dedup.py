@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.llm.corpus import shuffle_partitions
 from tallyhouse.llm.hashing import window_hashes, word_hashes
 from tallyhouse.llm.key_exchange import PACKETS, answers, questions, repeated_places
 from tallyhouse.llm.texts import Words, ranges, run_starts, split_words
@@ -47,8 +46,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         raise ParameterError(f"a window has at least one word, got {window}")
     block = (window + 1) // 2
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    tasks = shuffle_partitions(docs.sparkSession)
-    n_buckets, shards = (max(size // share + 1, 2 * tasks) for share in (BUCKET_BYTES, SHARD_BYTES))
+    # Every bucket sends a packet to every shard, so neither is made smaller than the data asks for.
+    n_buckets, shards = size // BUCKET_BYTES + 1, size // SHARD_BYTES + 1
 
     def probe(rows: pa.Table) -> pa.Table:
         words = _in_fixed_order(rows)[1]

@@ -7,6 +7,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import substring_dedup
 from tallyhouse.llm.hashing import word_hashes
 from tallyhouse.llm.substring_dedup import remove_repeats
 from tallyhouse.llm.texts import split_words
@@ -27,7 +28,9 @@ def plain_removal(rows: list[tuple], window: int):
         yield doc_id, len(words), len(gone), repeats, " ".join(w for place, w in enumerate(words) if place not in gone)
 
 
-def test_passages_around_the_window_size_at_every_alignment(spark):
+def test_passages_around_the_window_size_at_every_alignment(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 30_000)
     rows = awkward_rows()
     for shift in range(19):
         for length in (34, 35, 36):
@@ -40,7 +43,9 @@ def test_passages_around_the_window_size_at_every_alignment(spark):
 
 
 @pytest.mark.parametrize("window", [1, 10, 11])
-def test_texts_of_two_words_in_which_every_anchor_is_hit(spark, window):
+def test_texts_of_two_words_in_which_every_anchor_is_hit(spark, monkeypatch, window):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 150)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 200)
     draw = random.Random(window)
     rows = [(number, " ".join(draw.choices("ab", k=draw.randint(0, 40)))) for number in range(60)]
     assert_same_rows(remove_repeats(documents(spark, rows), window), plain_removal(rows, window))
