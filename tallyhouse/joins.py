@@ -48,14 +48,19 @@ class Lookup:
         table, measured = checkpointed_with(df, size=size_in_bytes(df))
         return cls(table, measured["size"])
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every task."""
+        return self.size_bytes <= BROADCAST_BYTES
+
     def join_onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left or semi join; if ``null_safe``, nulls match.
+        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join; if ``null_safe``, nulls match.
 
         A small table is broadcast and the rows stay where they are. A large one meets them in a shuffle in which
         each hot key is salted: its rows are dealt out among several tasks, and its entry is copied to all of them.
         """
         join = join_null_safe if null_safe else type(rows).join
-        if self.size_bytes <= BROADCAST_BYTES:
+        if self.is_broadcast:
             return join(rows, F.broadcast(self.table), list(keys), how)
 
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_hash")

@@ -1,46 +1,31 @@
-"""An ensemble of deep, extremely randomized regression trees.
-
-Spark ML has no random-threshold trees, and its forest needs a pass over the data for every few thousand
-nodes, which at depth 18 makes it impractical. Here each pass shuffles rows to the unfinished leaves of all
-trees. A leaf whose rows fit one task is grown to the bottom there. A larger leaf sends a random share, from
-which the task takes only its next splits; the leaves below those wait for the next pass. So no task holds
-more than about ``TASK_ROWS`` rows, a few passes suffice at any size, and every leaf's value is the mean of all
-training rows that reach it. (The scheme follows Gieseke and Igel, 2018.)
+"""An ensemble of extremely randomized regression trees (Geurts, Ernst and Wehenkel, 2006), as joins and aggregates.
+
+All trees grow together, one level per pass. Every node draws one random threshold per feature, an aggregate over all
+its training rows scores them, and a join sends the rows on to the children of the best. No row is sampled, and the
+nodes stay in a table, so neither the data nor the model has to fit in one place.
+
+Nodes are numbered like a heap: the children of node n are 2n and 2n + 1.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import cached
+from tallyhouse.frames import cached, checkpointed_with, stack, stored
+from tallyhouse.joins import Lookup
 from tallyhouse.models.preparation import Preparation, fit_preparation, load_model_folder, save_model_folder
-from tallyhouse.models.tree_nodes import NODE, feature_matrix, find_leaves, grow_tree
 from tallyhouse.operators.sampling import DEFAULT_SEED
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.parquet import write_parquet
 
-# What one task grows a subtree from: this many rows, or fewer if they have very many features.
-TASK_ROWS = 50_000
-_TASK_VALUES = 8_000_000
-
-# The forest is broadcast, so the settings must bound it whatever the data: 32 bytes per node.
-MAX_NODES = 30_000_000
-
-# When a split stands for many more rows: the fewest sampled rows to take it from, and how many are plenty.
-_MIN_SAMPLED_SPLIT = 32
-_USEFUL_ROWS_PER_NODE = 512
+_NODES = "depth int, node bigint, value double, feature int, threshold float"
+_NODE_BYTES = 64
 
-_MIN_ROUTING_TASKS = 1024
-_NODES_PER_SAVED_ROW = 1 << 14
-_PARCEL_SCHEMA = "leaf bigint, rows bigint, total double, examples binary"
-_SUBTREE_SCHEMA = "leaf bigint, finished boolean, subtree binary"
+# Rows are stored with their nodes after so many levels, so that a pass does not repeat all joins before it.
+_LEVELS_PER_STORE = 3
 
 
 @dataclass(frozen=True)
@@ -55,54 +40,63 @@ class ForestSettings:
     def __post_init__(self):
         if min(self.trees, self.max_depth, self.min_leaf) < 1 or self.seed < 0:
             raise ParameterError(f"sizes must be positive and the seed not negative, got {self}")
-        if self.trees << (self.max_depth + 1) > MAX_NODES:
-            raise ParameterError(f"{self.trees} trees of depth {self.max_depth} could exceed {MAX_NODES} nodes")
+        if self.trees << (self.max_depth + 1) >= 2**63:
+            raise ParameterError(f"the nodes of {self.trees} trees of depth {self.max_depth} cannot be numbered")
+
+    def roots(self) -> Column:
+        """One row per tree, with its first ``node``."""
+        return F.explode(F.sequence(F.lit(self.trees).cast("bigint"), F.lit(2 * self.trees - 1))).alias("node")
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Fitted trees; the first ``settings.trees`` nodes are their roots."""
+    """Fitted trees: ``nodes`` with the mean ``value`` of their rows, and their split unless they are leaves."""
 
     preparation: Preparation
     settings: ForestSettings
     target_range: tuple[float, float]
-    nodes: np.ndarray
+    level_sizes: list[int]
+    nodes: DataFrame
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the average of the trees as column ``name``."""
-        shared = df.sparkSession.sparkContext.broadcast(self.nodes)
-        trees, width, target_range = self.settings.trees, self.preparation.width, self.target_range
-
-        @F.arrow_udf(DoubleType())
-        def average(features: pa.Array) -> pa.Array:
-            nodes, x = shared.value, feature_matrix(features, width)
-            total = sum(nodes["value"][find_leaves(nodes, root, x)] for root in range(trees))
-            # Rounding alone can carry a mean past the values that it was taken from.
-            return pa.array(np.clip(total / trees, *target_range))
-
-        return self.preparation.with_features(df).withColumn(name, average("features")).drop("features")
+        """Add the average of the trees as column ``name``. Equal features descend the trees only once."""
+        featured = self.preparation.with_features(df)
+        # Rounding alone can carry a mean past the values that it was taken from.
+        lowest, highest = map(F.lit, self.target_range)
+        average = F.least(F.greatest(F.avg("value"), lowest), highest).alias(name)
+        averages = self.leaves_of(featured).groupBy("features").agg(average)
+        return Lookup.of(averages).join_onto(featured, ["features"]).drop("features")
+
+    def leaves_of(self, featured: DataFrame) -> DataFrame:
+        """Per distinct ``features`` and tree, the ``leaf`` that they reach and its ``value``."""
+        tasks = int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        distinct = featured.select("features").repartition(tasks, "features").distinct()
+        rows = distinct.select("features", self.settings.roots()).selectExpr("*", "0L AS leaf", "0D AS reached")
+        for depth, size in enumerate(self.level_sizes):
+            level = Lookup(self.nodes.where(F.col("depth") == depth), size * _NODE_BYTES)
+            rows = level.join_onto(rows if level.is_broadcast else stored(rows), ["node"], "left").selectExpr(
+                "features",
+                "2 * node + int(coalesce(float(features[feature]) > threshold, false)) AS node",
+                "nvl2(value, node, leaf) AS leaf",
+                "coalesce(value, reached) AS reached",
+            )
+        return rows.selectExpr("features", "leaf", "reached AS value")
 
     def save(self, path: str) -> None:
         """Write the trees with their preparation, in place of an earlier model."""
-        spark = self.preparation.vocabulary.levels.sparkSession
-        bounds = np.r_[0 : len(self.nodes) : _NODES_PER_SAVED_ROW, len(self.nodes)].astype(np.int32)
-        runs = {field: pa.ListArray.from_arrays(bounds, self.nodes[field].copy()) for field in NODE.names}
-        table = spark.createDataFrame(pa.table({"first_node": bounds[:-1], **runs}))
-        parameters = {"settings": asdict(self.settings), "target_range": self.target_range}
+        parameters = {"settings": asdict(self.settings), "target_range": self.target_range, "sizes": self.level_sizes}
         concurrently(
-            spark,
-            lambda: write_parquet(table, f"{path}/nodes"),
+            self.nodes.sparkSession,
+            lambda: write_parquet(self.nodes, f"{path}/nodes"),
             lambda: save_model_folder(path, self.preparation, parameters),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ForestModel":
         """Read a saved model. It needs nothing but its folder."""
-        preparation, parameters = load_model_folder(spark, path)
-        runs = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("first_node")
-        fields = [runs[field].combine_chunks().flatten().to_numpy() for field in NODE.names]
-        nodes = np.asarray(np.rec.fromarrays(fields, dtype=NODE))
-        return cls(preparation, ForestSettings(**parameters["settings"]), tuple(parameters["target_range"]), nodes)
+        preparation, saved = load_model_folder(spark, path)
+        nodes = spark.read.schema(_NODES).parquet(f"{path}/nodes")
+        return cls(preparation, ForestSettings(**saved["settings"]), (*saved["target_range"],), saved["sizes"], nodes)
 
 
 def fit_forest(
@@ -110,134 +104,78 @@ def fit_forest(
     target: str,
     numeric: Sequence[str],
     text: Sequence[str],
-    keys: Sequence[str],
     text_fill: str | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> ForestModel:
-    """Fit preparation and trees on the rows that have a ``target``. ``keys`` identify a row.
+    """Fit preparation and trees on all rows that have a ``target``.
 
     The model depends on the rows and the seed alone, not on partitioning or on tasks being run again.
     """
     training = training.where(F.isnotnull(target))
     preparation = fit_preparation(training, numeric, text, text_fill)
+    xs = [f"x{feature}" for feature in range(preparation.width)]
     examples = preparation.with_features(training).select(
-        F.xxhash64(F.lit("forest"), F.lit(settings.seed), *keys).alias("lot"),
-        F.col(target).cast("double").alias("y"),
-        F.col("features").cast("array<float>").alias("x"),
+        F.col(target).cast("double").alias("y"), *(F.expr(f"float(features[{n}]) AS {x}") for n, x in enumerate(xs))
     )
-    context = training.sparkSession.sparkContext
-    # Every task reports on every leaf that it meets, so a few long tasks shuffle less than many short ones.
-    tasks = max(4 * context.defaultParallelism, _MIN_ROUTING_TASKS)
-    task_rows = min(TASK_ROWS, max(_TASK_VALUES // preparation.width, 4 * _MIN_SAMPLED_SPLIT))
+    levels, sizes = [], []
     with cached(examples):
-        rows, lowest, highest = examples.agg(F.count("*"), F.min("y"), F.max("y")).first()
-        nodes = np.zeros(settings.trees, NODE)
-        unfinished = np.arange(settings.trees)
-        nodes["threshold"], nodes["left"], nodes["rows"] = np.inf, unfinished, rows
-        while len(unfinished):
-            state = context.broadcast((nodes, unfinished))
-            growth = _GrowthPass(state, settings, preparation.width, task_rows)
-            nodes, unfinished = _graft(nodes, growth.run(examples.coalesce(tasks)))
-            state.destroy()
-    return ForestModel(preparation, settings, (lowest, highest), nodes)
-
-
-@dataclass(frozen=True)
-class _GrowthPass:
-    """One pass over the examples. ``state`` holds the nodes so far and the leaves to grow a subtree below."""
+        extent = examples.selectExpr(*(f"{end}({x}) {x}_{end}" for x in ["y", *xs] for end in ("min", "max"))).first()
+        rows = examples.select(settings.roots(), "*", *(F.lit(at).alias(name) for name, at in extent.asDict().items()))
+        for depth in range(settings.max_depth + 1):
+            judged = _judge_nodes(rows, xs, settings)
+            if depth == settings.max_depth:
+                judged = judged.withColumn("feature", F.lit(None).cast("int"))
+            level, measured = checkpointed_with(judged, nodes=F.count("*"), open=F.count("feature"))
+            levels.append(level.select(F.lit(depth).alias("depth"), "node", "value", "feature", "threshold"))
+            sizes.append(measured["nodes"])
+            if not measured["open"]:
+                break
+            parents = rows.select("node", "y", *xs)
+            splits = Lookup(level.where("feature IS NOT NULL"), measured["open"] * (_NODE_BYTES + 16 * len(xs)))
+            rows = _descend(stored(parents) if depth and depth % _LEVELS_PER_STORE == 0 else parents, splits, xs)
+    return ForestModel(preparation, settings, (extent.y_min, extent.y_max), sizes, stack(levels))
+
+
+def _judge_nodes(rows: DataFrame, xs: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """Per node: its ``value``, the true range of each feature, and the best of its random splits.
+
+    Thresholds are drawn from ``<x>_min`` to ``<x>_max`` of the rows, which are ranges inherited from the parent. If
+    none leaves enough rows on both sides, all rows go left, where they get new draws from the true ranges.
+    """
 
-    state: Broadcast
-    settings: ForestSettings
-    width: int
-    task_rows: int
-
-    @property
-    def example(self) -> np.dtype:
-        return np.dtype([("lot", "<u8"), ("y", "<f8"), ("x", "<f4", (self.width,))])
-
-    def run(self, examples: DataFrame) -> pa.Table:
-        """A row of ``leaf``, ``finished`` and the packed ``subtree`` per leaf, in the order of the leaves."""
-        parcels = examples.mapInArrow(lambda batches: self.route(batches), _PARCEL_SCHEMA)
-        subtrees = parcels.groupBy("leaf").applyInArrow(lambda received: self.grow(received), _SUBTREE_SCHEMA)
-        return subtrees.toArrow().sort_by("leaf")
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Parcels for the unfinished leaves: each one's share of the examples, then its count and total."""
-        nodes, leaves = self.state.value
-        place = np.full(len(nodes), -1, np.int32)
-        place[leaves] = np.arange(len(leaves))
-        share = self._share_to_send(nodes[leaves])
-        counts, totals = np.zeros(len(leaves), np.int64), np.zeros(len(leaves))
-        for batch in batches:
-            x, examples = feature_matrix(batch["x"], self.width), np.zeros(len(batch), self.example)
-            examples["lot"], examples["y"], examples["x"] = batch["lot"].to_numpy(), batch["y"].to_numpy(), x
-            for root in range(self.settings.trees):
-                places = place[find_leaves(nodes, root, x)]
-                waiting, places = examples[places >= 0], places[places >= 0]
-                np.add.at(counts, places, 1)
-                np.add.at(totals, places, waiting["y"])
-                # Each tree takes its share from another stretch of the lots.
-                sent = (waiting["lot"] / 2**64 + root / self.settings.trees) % 1 < share[places]
-                yield _example_parcels(leaves[places[sent]], waiting[sent])
-        met = counts > 0
-        yield _parcels(leaves[met], counts[met], totals[met], [b""] * int(met.sum()))
-
-    def _share_to_send(self, leaves: np.ndarray) -> np.ndarray:
-        """All rows of a leaf that fits a task; of another, no more than its remaining levels can make use of."""
-        levels = self.settings.max_depth - leaves["depth"]
-        useful = np.minimum(_USEFUL_ROWS_PER_NODE * 2.0**levels, self.task_rows)
-        return np.select([levels == 0, leaves["rows"] <= self.task_rows], [0.0, 1.0], useful / leaves["rows"])
-
-    def grow(self, parcels: pa.Table) -> pa.Table:
-        """The subtree of one leaf from its parcels. It is finished unless it was split on a share of the rows."""
-        leaf, rows = parcels["leaf"][0].as_py(), parcels["rows"].to_numpy().sum()
-        examples = np.frombuffer(b"".join(parcels["examples"].to_pylist()), self.example)
-        nodes, _ = self.state.value
-        subtree = self._subtree(leaf, nodes["depth"][leaf], examples, rows) if len(examples) else nodes[[leaf]]
-        stays_a_leaf = len(subtree) == 1
-        if stays_a_leaf:
-            subtree["left"], subtree["rows"], subtree["value"] = 0, rows, parcels["total"].to_numpy().sum() / rows
-        finished = stays_a_leaf or len(examples) == rows
-        return pa.table({"leaf": [leaf], "finished": [finished], "subtree": [subtree.tobytes()]})
-
-    def _subtree(self, leaf: int, depth: int, examples: np.ndarray, rows: int) -> np.ndarray:
-        """Grow from all of a leaf's ``rows`` to the bottom, or from a share of them to nodes that fit a task."""
-        # Parcels arrive in any order, and the random draws must not depend on that.
-        examples = examples[np.argsort(examples["lot"])]
-        x, y, depths = examples["x"], examples["y"], range(depth, self.settings.max_depth + 1)
-        rng = np.random.default_rng([self.settings.seed, leaf])
-        if len(examples) == rows:
-            return grow_tree(x, y, depths, self.settings.min_leaf, 0, rng)
-        rows_per_example = rows / len(examples)
-        worth_splitting = max(_MIN_SAMPLED_SPLIT, self.task_rows / 2 / rows_per_example)
-        # The root is tried in any case, because a leaf that is not split now never will be.
-        subtree = grow_tree(x, y, depths, self.settings.min_leaf, min(worth_splitting, len(examples)), rng)
-        # A generous estimate, so that a leaf which is thought to fit one task does.
-        subtree["rows"] = (np.sqrt(subtree["rows"]) + 2) ** 2 * rows_per_example
-        return subtree
-
-
-def _example_parcels(leaves: np.ndarray, examples: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(leaves)
-    addressed, starts = np.unique(leaves[order], return_index=True)
-    packed = [part.tobytes() for part in np.split(examples[order], starts)[1:]]
-    return _parcels(addressed, np.zeros(len(packed), np.int64), np.zeros(len(packed)), packed)
-
-
-def _parcels(leaves: np.ndarray, rows: np.ndarray, totals: np.ndarray, examples: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"leaf": leaves, "rows": rows, "total": totals, "examples": pa.array(examples, pa.binary())})
-
-
-def _graft(nodes: np.ndarray, grown: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Put each subtree's root in place of its leaf and append the rest; also name the leaves still to grow."""
-    packed = grown["subtree"].to_pylist()
-    sizes = np.array([len(subtree) // NODE.itemsize for subtree in packed])
-    roots = np.cumsum(sizes) - sizes
-    added = np.frombuffer(b"".join(packed), NODE).copy()
-    numbers = len(nodes) + np.arange(len(added)) - np.arange(1, len(sizes) + 1).repeat(sizes)
-    numbers[roots] = grown["leaf"].to_numpy()
-    added["left"] = numbers[added["left"] + roots.repeat(sizes)]
-    grafted = np.concatenate([nodes, np.zeros(len(added) - len(roots), NODE)])
-    grafted[numbers] = added
-    to_grow = (added["left"] == numbers) & ~grown["finished"].to_numpy().repeat(sizes)
-    return grafted, numbers[to_grow]
+    def threshold(number: int, x: str) -> str:
+        uniform = f"shiftrightunsigned(xxhash64({settings.seed}L, node, {number}), 11) / {2.0**53}D"
+        return f"float({x}_min + {uniform} * ({x}_max - {x}_min)) AS {x}_cut"
+
+    def sums(x: str) -> list[str]:
+        ends = [f"min({x}) AS {x}_min", f"max({x}) AS {x}_max", f"max({x}_cut) AS {x}_cut"]
+        return [*ends, f"sum(int({x} <= {x}_cut)) AS {x}_n", f"sum(if({x} <= {x}_cut, y, 0D)) AS {x}_sum"]
+
+    def candidate(number: int, x: str) -> str:
+        # The root of the drop in squared error, as a float so that the order of summation does not break ties.
+        gain = f"float(abs({x}_sum - {x}_n * value) * sqrt(n / {x}_n / (n - {x}_n)))"
+        split = f"struct({gain} AS gain, {number} AS feature, {x}_cut AS threshold)"
+        return f"if(least({x}_n, n - {x}_n) >= {settings.min_leaf}, {split}, NULL)"
+
+    overall = ["count(*) AS n", "avg(y) AS value", "min(y) < max(y) AS varies"]
+    drawn = rows.selectExpr("node", "y", *xs, *(threshold(*feature) for feature in enumerate(xs)))
+    nodes = drawn.groupBy("node").agg(*map(F.expr, [*overall, *(one for x in xs for one in sums(x))]))
+    all_left = "struct(-1F AS gain, 0 AS feature, float('inf') AS threshold)"
+    best = f"greatest({all_left}, {', '.join(candidate(*feature) for feature in enumerate(xs))})"
+    is_open = f"varies AND n >= {2 * settings.min_leaf} AND ({' OR '.join(f'{x}_min < {x}_max' for x in xs)})"
+    ranges = [f"{x}_{end}" for x in xs for end in ("min", "max")]
+    chosen = nodes.selectExpr("node", "value", *ranges, f"if({is_open}, {best}, NULL) AS best")
+    return chosen.select("node", "value", "best.feature", "best.threshold", *ranges)
+
+
+def _descend(rows: DataFrame, splits: Lookup, xs: Sequence[str]) -> DataFrame:
+    """Move the rows of the open nodes to their children, each with its parent's ranges cut at the threshold."""
+    chosen = " ".join(f"WHEN {number} THEN {x}" for number, x in enumerate(xs))
+    sided = splits.join_onto(rows, ["node"]).selectExpr("*", f"CASE feature {chosen} END > threshold AS is_right")
+    return sided.selectExpr(
+        "2 * node + int(is_right) AS node",
+        "y",
+        *xs,
+        *(f"if(feature = {n} AND is_right, threshold, {x}_min) AS {x}_min" for n, x in enumerate(xs)),
+        *(f"least({x}_max, if(feature = {n} AND NOT is_right, threshold, NULL)) AS {x}_max" for n, x in enumerate(xs)),
+    )

@@ -20,6 +20,7 @@ from tallyhouse.operators.sampling import TEST_FRACTION, Split, check_test_fract
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import read_json, write_json
+from tallyhouse.sinks.runs import recorded_run
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.districts import AGE_BANDS, DISTRICT_COLUMNS, MEASURES, district_rows, parse_district_files
 from tallyhouse.sources.files import Files, loaded, report_refused
@@ -44,7 +45,7 @@ def run(
     """
     check_test_fraction(test_fraction)
     parsed = parse_district_files(landed_csv_files(spark, source))
-    with loaded(parsed, district_rows, keep=["file_id", "encoding"]) as (rows, rowless):
+    with recorded_run(spark, output), loaded(parsed, district_rows, keep=["file_id", "encoding"]) as (rows, rowless):
         report_refused(rowless, strict, f"{output}/refused")
         top, ages, counts, model = concurrently(
             spark,
@@ -86,7 +87,7 @@ def split_and_fit(
 ) -> tuple[Split, ForestModel]:
     """Hold out a share of the rows with sales and fit the trees on the rest."""
     split = split_train_test(rows, keys, TARGET, test_fraction, settings.seed, MIN_LABELLED_ROWS)
-    return split, fit_forest(split.train, TARGET, NUMERIC_FEATURES, TEXT_FEATURES, keys, MISSING_TYPE, settings)
+    return split, fit_forest(split.train, TARGET, NUMERIC_FEATURES, TEXT_FEATURES, MISSING_TYPE, settings)
 
 
 def _published(table: DataFrame, path: str) -> DataFrame:

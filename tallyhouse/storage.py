@@ -5,6 +5,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tallyhouse.errors import ParameterError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WRITERS_MARK = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)$")
+
 _folder_lock = threading.Lock()
 
 
@@ -35,6 +38,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def transient_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    path = scratch_path(spark, "transient")
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches ``path`` and nothing else."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -58,6 +70,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
+    """What Spark's readers pass over at or under ``pattern`` because of its name, apart from writers' own marks."""
+    found = [path for path in matching_paths(spark, pattern) if path.rpartition("/")[2].startswith(("_", "."))]
+    while True:
+        file_system, level = _resolve(spark, f"{pattern}/*")
+        if not file_system.globStatus(level):
+            return [path for path in found if not _WRITERS_MARK.search(path)]
+        found += matching_paths(spark, f"{pattern}/[_.]*")
+        pattern += "/[!_.]*"
+
+
 def entries_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in ``folder`` from the last to the first. It is listed once; names are fetched as needed."""
     file_system, location = _resolve(spark, f"{literal_pattern(folder)}/*")
@@ -65,6 +88,24 @@ def entries_descending(spark: SparkSession, folder: str) -> Iterator[str]:
         yield status.getPath().getName()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short ``text`` the content of the file ``path``."""
+    spark._jvm.org.apache.hadoop.fs.FileUtil.write(*_resolve(spark, path), text)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def input_files(scan: DataFrame) -> list[str]:
     """``scan.inputFiles()`` fetched from the JVM as one text instead of name by name."""
     urls = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())

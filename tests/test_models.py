@@ -10,7 +10,6 @@ from tallyhouse.errors import CheckError, DataError, ParameterError
 from tallyhouse.frames import local_table
 from tallyhouse.models import forest, normal_equations, preparation
 from tallyhouse.models.ridge import RidgeModel, fit_ridge
-from tallyhouse.models.tree_nodes import find_leaves
 from tests.plain_ridge import PlainRidge
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -97,12 +96,10 @@ SMALL_FOREST = forest.ForestSettings(trees=6, max_depth=9, min_leaf=3)
 
 
 def fit_trees(rows):
-    return forest.fit_forest(rows, "amount", ["size"], ["twin"], ["id"], settings=SMALL_FOREST)
+    return forest.fit_forest(rows, "amount", ["size"], ["twin"], settings=SMALL_FOREST)
 
 
-@pytest.mark.parametrize("task_rows", [forest.TASK_ROWS, 100], ids=["one_pass", "many_passes"])
-def test_trees_keep_their_limits_and_average_all_their_rows(table, monkeypatch, task_rows):
-    monkeypatch.setattr(forest, "TASK_ROWS", task_rows)
+def test_trees_keep_their_limits_and_average_all_their_rows(table):
     # A third of the rows have equal features, so one leaf can never be made small.
     hot = F.col("id") % 3 == 0
     copies = {"size": F.lit(5.0), "twin": F.lit("t0"), "amount": F.col("id") % 7 + 47.0}
@@ -110,18 +107,17 @@ def test_trees_keep_their_limits_and_average_all_their_rows(table, monkeypatch,
     training, held_out = skewed.where("id % 5 > 0"), skewed.where("id % 5 = 0 AND size IS NOT NULL")
     model = fit_trees(training)
 
-    x, y = map(np.array, zip(*rows_of(model.preparation.with_features(training).select("features", "amount"))))
-    assert model.nodes["depth"].max() == SMALL_FOREST.max_depth
-    for root in range(SMALL_FOREST.trees):
-        leaves, members = np.unique(find_leaves(model.nodes, root, x.astype(np.float32)), return_inverse=True)
-        assert np.bincount(members).min() >= SMALL_FOREST.min_leaf
-        assert model.nodes["value"][leaves] == pytest.approx(np.bincount(members, y) / np.bincount(members))
+    featured = model.preparation.with_features(training)
+    reached = featured.join(model.leaves_of(featured), "features").groupBy("leaf", "value")
+    leaves, values, sizes, means = np.array(rows_of(reached.agg(F.count("*"), F.avg("amount")))).T
+    assert model.nodes.agg(F.max("depth")).first()[0] == SMALL_FOREST.max_depth
+    assert len(leaves) == model.nodes.where("feature IS NULL").count()
+    assert sizes.min() >= SMALL_FOREST.min_leaf and sizes.sum() == SMALL_FOREST.trees * training.count()
+    assert values == pytest.approx(means)
 
     actual, predicted = np.array(rows_of(model.predict(held_out).select("amount", "prediction"))).T
-    assert abs(actual - predicted).mean() < 0.2 * abs(actual - y.mean()).mean()
-    again = fit_trees(training.repartition(3))
-    shape = ["feature", "threshold", "left"]
-    assert again.nodes[shape].tolist() == model.nodes[shape].tolist()
+    assert abs(actual - predicted).mean() < 0.2 * abs(actual - training.agg(F.avg("amount")).first()[0]).mean()
+    assert_same_rows(fit_trees(training.repartition(3)).nodes, rows_of(model.nodes))
 
 
 def test_saved_trees_predict_the_same(spark, table, tmp_path):
@@ -137,17 +133,22 @@ def test_trees_on_a_constant_target_predict_it(table):
     assert rows_of(fit_trees(flat).predict(flat).select("prediction").distinct()) == [(0.1,)]
 
 
-def test_a_forest_too_large_to_broadcast_is_refused():
+def test_trees_too_deep_to_number_are_refused():
     with pytest.raises(ParameterError):
-        forest.ForestSettings(trees=50, max_depth=30)
+        forest.ForestSettings(trees=50, max_depth=60)
 
 
-def test_growing_in_passes_does_not_stop_trees_early(table, monkeypatch):
-    def leaves_that_stopped_large():
-        nodes = forest.fit_forest(table.dropna(), "amount", ["size"], ["twin"], ["id"]).nodes
-        is_early_leaf = np.isinf(nodes["threshold"]) & (nodes["depth"] < forest.ForestSettings().max_depth)
-        return (is_early_leaf & (nodes["rows"] >= 15)).sum()
+def test_trees_are_the_same_when_no_level_can_be_broadcast(table, request):
+    def predictions():
+        model = forest.fit_forest(table, "amount", ["size"], [], settings=forest.ForestSettings(trees=2, max_depth=2))
+        return rows_of(model.predict(table).select("id", "prediction"))
 
-    in_one_pass = leaves_that_stopped_large()
-    monkeypatch.setattr(forest, "TASK_ROWS", 100)
-    assert leaves_that_stopped_large() <= 1.5 * in_one_pass
+    broadcast = predictions()
+    request.getfixturevalue("like_a_cluster")
+    assert_same_rows(predictions(), broadcast)
+
+
+def test_four_informative_rows_among_very_many_are_found(spark):
+    rows = spark.range(400_000).selectExpr("double(id % 100000 = 7) AS rare").selectExpr("rare", "rare * 1e6 AS amount")
+    model = forest.fit_forest(rows, "amount", ["rare"], [], settings=forest.ForestSettings(trees=16))
+    assert_same_rows(model.predict(rows.distinct()), [(0.0, 0.0, 0.0), (1.0, 1e6, 1e6)])
