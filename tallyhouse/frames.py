@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.storage import scratch_path, shared_folder
+from tallyhouse.storage import shared_folder, transient_folder
 
 _STORED_ROW_GROUP_BYTES = 16 << 20
 
@@ -94,6 +94,6 @@ def checkpointed_with(df: DataFrame, **measures: Column) -> tuple[DataFrame, dic
 
 def stored(df: DataFrame) -> DataFrame:
     """Like ``checkpointed`` for bulky rows: as Parquet, so that later scans read only their own columns."""
-    path = scratch_path(df.sparkSession, "table")
+    path = f"{transient_folder(df.sparkSession)}/table"
     df.write.option("parquet.block.size", _STORED_ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
