@@ -174,7 +174,10 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cells = []
     for a, b in combinations_with_replacement(columns, 2):
-        spreads = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
+        # Merging partial sums leaves rounding noise, so a constant is recognized by its extremes.
+        paired_a, paired_b = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
+        both_vary = (F.min(paired_a) < F.max(paired_a)) & (F.min(paired_b) < F.max(paired_b))
+        spreads = F.when(both_vary, F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b)))
         figures = F.regr_count(a, b).alias("n"), F.try_divide(F.regr_sxy(a, b), spreads).alias("correlation")
         for first, second in dict.fromkeys([(a, b), (b, a)]):
             cells.append(F.struct(F.lit(first).alias("column_a"), F.lit(second).alias("column_b"), *figures))

@@ -47,6 +47,33 @@ def welch_tests_between_groups(df: DataFrame, key: str, value: str) -> DataFrame
     return _welch(pairs, [f"{key}_a", f"{key}_b"])
 
 
+def welch_tests_against_rest(df: DataFrame, key: str, value: str) -> DataFrame:
+    """``welch_test`` of each non-null key (a) against all other non-null keys together (b), if both have two values.
+
+    The rest's moments are those of all groups less the group's own. That would cancel out for a group that holds
+    nearly all of the rows or of the spread, so the one that holds most is added to the others instead.
+    """
+    n, mean = F.col("n_a"), F.col("mean_a")
+    summaries = drop_nulls(df, [key, value]).groupBy(key).agg(*_moments(F.col(value), "_a"))
+    groups, overall = checkpointed_with(summaries, n=F.sum(n), mean=F.sum(n * mean) / F.sum(n))
+    within = (n - 1) * F.col("var_a")
+    all_n, all_mean = F.lit(overall["n"]), F.lit(overall["mean"])
+    own_spread = within + (mean - all_mean) ** 2 * n * F.try_divide(all_n, all_n - n)
+    is_dominant = F.col(key) == F.lit(groups.agg(F.max_by(key, own_spread)).first()[0])
+    others = groups.where(~is_dominant)
+    origin = F.lit(others.agg(F.max_by(mean, n)).first()[0])
+    terms = [n * (mean - origin), within + n * (mean - origin) ** 2]
+    sums = groups.agg(*(F.sum(F.when(side, term)) for side in (~is_dominant, is_dominant) for term in terms)).first()
+    first, second = (
+        F.lit(of_others) + F.when(is_dominant, 0.0).otherwise(F.lit(of_dominant) - term)
+        for term, of_others, of_dominant in zip(terms, sums[:2], sums[2:])
+    )
+    rest = all_n - n
+    variance = F.greatest((second - first**2 / rest) / (rest - 1), F.lit(0.0))
+    testable = groups.where((n > 1) & (rest > 1))
+    return _welch(testable.withColumns({"n_b": rest, "mean_b": origin + first / rest, "var_b": variance}), [key])
+
+
 def _moments(value: Column, suffix: str) -> list[Column]:
     # A constant group has no variance, whatever the arithmetic of merging partial results leaves behind.
     variance = F.when(F.min(value) < F.max(value), F.var_samp(value)).otherwise(0.0)

@@ -126,6 +126,11 @@ def welch_region_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hypothesis.welch_tests_between_groups(kept_orders(spark, data_dir), "region", "amount")
 
 
+def welch_region_against_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's test of each region's mean kept amount (a) against that of all other regions together (b)."""
+    return hypothesis.welch_tests_against_rest(kept_orders(spark, data_dir), "region", "amount")
+
+
 def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether region and category are independent among the kept orders."""
     tested = hypothesis.chi_square_test(kept_orders(spark, data_dir), *GROUP_KEYS)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
-from tallyhouse.frames import local_table
+from tallyhouse.frames import local_table, stack
 from tallyhouse.models.evaluation import score_by_group
 from tallyhouse.operators import distributions, hypothesis, profiling
 from tests import tails
@@ -80,6 +80,24 @@ def test_correlation_is_pairwise_and_null_for_constants(spark):
     assert (found["a", "a"], found["a", "c"], found["c", "c"]) == ((28, 1), (28, None), (28, None))
 
 
+@pytest.mark.parametrize("rows_per_part", [7540, 4999, 1237])
+def test_a_constant_has_no_correlation_however_it_is_partitioned(spark, rows_per_part):
+    parts = (spark.range(start, min(start + rows_per_part, 28_000), 1, 1) for start in range(0, 28_000, rows_per_part))
+    table = stack(parts).selectExpr("29 AS age", "0.1D AS rate", "nullif(id * id % 1009, 4) AS amount")
+    found = rows_of(distributions.correlations(table, table.columns))
+    assert [row[:2] for row in found if row[3] is not None] == [("amount", "amount")]
+
+
+def test_each_group_against_the_rest(spark, like_a_cluster):
+    groups = {"a": [0.1] * 7, "b": [1e9 + 1, 1e9 + 2, 1e9 + 4], "c": [1, 2], "lone": [1]}
+    rests = {name: [x for other in groups if other != name for x in groups[other]] for name in "abc"}
+    expected = [(name, *tails.welch(tails.summary(groups[name]), tails.summary(rest))) for name, rest in rests.items()]
+    assert_same_rows(hypothesis.welch_tests_against_rest(values(spark, **groups), "key", "x"), expected, rel=1e-6)
+    constants = hypothesis.welch_tests_against_rest(values(spark, a=[0.1] * 7, b=[0.3] * 3), "key", "x")
+    assert [row[5:] for row in rows_of(constants)] == [(None, None, None, False)] * 2
+    assert hypothesis.welch_tests_against_rest(values(spark, a=[1, 2], b=[3]), "key", "x").isEmpty()
+
+
 def test_welch_test_of_degenerate_groups(spark, like_a_cluster):
     table = values(spark, a=[0.1] * 7, b=[0.3] * 3, c=[1, 2, 4], lone=[1, None])
     assert rows_of(hypothesis.welch_test(table, "key", "x", "a", "b"))[0][4:8] == (None, None, None, False)

@@ -107,6 +107,15 @@ def test_welch_region_pairs(spark, data_dir, feeds):
     assert_same_rows(statistics.welch_region_pairs(spark, data_dir), expected, rel=1e-7, near=0)
 
 
+def test_welch_region_against_rest(spark, data_dir, feeds):
+    amounts, expected = amounts_per("region", feeds.kept), []
+    for name, own in amounts.items():
+        if len(own) > 1:
+            rest = [amount for other, found in amounts.items() if other != name for amount in found]
+            expected.append((name, *tails.welch(tails.summary(own), tails.summary(rest))))
+    assert_same_rows(statistics.welch_region_against_rest(spark, data_dir), expected, rel=1e-6, near=0)
+
+
 def test_chi_square_independence(spark, data_dir, feeds):
     _, _, table = tails.cross_table(feeds.kept, "region", "category")
     statistic, dof, p, smallest = tails.chi_square(table)
