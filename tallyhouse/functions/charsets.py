@@ -48,14 +48,14 @@ def text_as_bytes(text: Column) -> Column:
     return F.encode(text, "ISO-8859-1")
 
 
-def decode_korean(content: Column) -> Column:
-    """The text as UTF-8, else as CP949, else null.
+def decode_korean(content: Column, in_utf8: Column) -> Column:
+    """The text as UTF-8 if its file is ``in_utf8``, else as CP949, else null.
 
     Spark decodes CP949 only under a session-wide legacy switch, and then cannot tell a bad byte without
     failing the job. So the files that are not UTF-8, and only those, pass through Python's codec.
     """
     decode_cp949 = F.arrow_udf(_decode_cp949, StringType())
-    return F.coalesce(decode_utf8(content), decode_cp949(F.when(~is_utf8(content), content)))
+    return F.coalesce(F.when(in_utf8, decode_utf8(content)), decode_cp949(F.when(~in_utf8, content)))
 
 
 def _decode_cp949(contents: pa.Array) -> pa.Array:
@@ -68,6 +68,6 @@ def _decode_cp949(contents: pa.Array) -> pa.Array:
     return pa.array((decode(content.as_py()) for content in contents), pa.string())
 
 
-def korean_charset(content: Column, text: Column) -> Column:
-    """Which charset ``decode_korean`` used to get ``text`` from ``content``; null if neither fits."""
-    return first_label([(UTF8, is_utf8(content)), (CP949, text.isNotNull())])
+def korean_charset(in_utf8: Column, text: Column) -> Column:
+    """Which charset ``decode_korean`` used to get ``text``; null if neither fits."""
+    return first_label([(UTF8, in_utf8), (CP949, text.isNotNull())])

@@ -14,17 +14,13 @@ from tallyhouse.operators.profiling import quality_by_column, quality_report
 from tallyhouse.operators.reconcile import control_table
 from tallyhouse.plans.sales_summary import summarize
 from tallyhouse.sources import csv_files, districts, orders, sale_files
-from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.csv_pieces import landed_csv_files, landed_parts
 from tallyhouse.sources.files import landed_files
 from tallyhouse.sources.tables import read_table
 
 
-def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return landed_files(spark, read_table(spark, data_dir, name))
-
-
 def _judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    documents = sale_files.parse_sale_documents(_files(spark, data_dir, "sale_json_files"))
+    documents = sale_files.parse_sale_documents(landed_files(spark, read_table(spark, data_dir, "sale_json_files")))
     return sale_files.validate_sale_documents(documents)
 
 
@@ -72,15 +68,16 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.infer_column_types(orders.parse_order_files(files))
 
 
-def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order file, the columns that it lacks for the aggregate job and for the model job."""
+def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Per order file, the columns that it lacks for the aggregate and the model job. If ``strict``, fail with all."""
     requirements = {"aggregate": orders.AGGREGATE_COLUMNS, "model": orders.MODEL_COLUMNS}
-    return csv_files.check_headers(_files(spark, data_dir, "order_csv_files"), requirements)
+    files = landed_csv_files(spark, read_table(spark, data_dir, "order_csv_files"))
+    return csv_files.check_headers(files, requirements, strict)
 
 
 def detect_file_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charset of every district file, judged on all its bytes."""
-    return csv_files.detect_encodings(_files(spark, data_dir, "district_csv_files"))
+    return csv_files.detect_encodings(landed_parts(spark, read_table(spark, data_dir, "district_csv_files")))
 
 
 def scan_csv_legacy_charset(spark: SparkSession, data_dir: str) -> DataFrame:

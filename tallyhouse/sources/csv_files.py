@@ -23,7 +23,7 @@ from tallyhouse.operators.validation import fail_on_faults
 _DECODERS = {
     "utf8": charsets.decode_utf8,
     "utf8_lossy": charsets.decode_utf8_lossy,
-    "korean": charsets.decode_korean,
+    "korean": lambda content: charsets.decode_korean(content, F.col("in_utf8")),
 }
 
 # The header is record 1.
@@ -54,6 +54,8 @@ def parse_csv_files(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     The rest describes the whole file: ``encoding``, ``header`` names, ``row_count``, and ``fault``, which is null
     if it is usable and else one of ``FAULTS``. ``detail`` names the required columns that it lacks.
     """
+    if policy.decoding == "korean":
+        files = _with_charset(files)
     if "piece" not in files.columns:
         return _judge_each(files, policy)
     is_whole = F.isnull("piece")
@@ -61,6 +63,16 @@ def parse_csv_files(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     return _judge_each(files.where(is_whole), policy).unionByName(pieces).drop("piece")
 
 
+def _with_charset(files: DataFrame) -> DataFrame:
+    """Add ``in_utf8``: whether the whole file is valid UTF-8. A piece of plain ASCII cannot tell by itself."""
+    own = charsets.is_utf8(F.col("content"))
+    if "piece" not in files.columns:
+        return computed_once(files, {"in_utf8": own})
+    of_pieces = files.where("piece IS NOT NULL").groupBy("file_id").agg(F.bool_and(own).alias("in_utf8"))
+    joined = Lookup.of(of_pieces).join_onto(files, ["file_id"], "left")
+    return computed_once(joined, {"in_utf8": F.coalesce("in_utf8", own)})
+
+
 def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     content, lines, header, records = map(F.col, ("content", "lines", "header", "records"))
     missing = _missing_names(header, policy.required)
@@ -73,7 +85,7 @@ def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
         conditions["no_rows"] = F.size(records) == 0
     split = computed_once(files, {"lines": split_records(_DECODERS[policy.decoding](content))}).withColumns(
         {
-            "encoding": _encoding(policy, content, lines),
+            "encoding": _encoding(policy, lines),
             "absent": F.isnull(content),
             "records": F.slice(lines, 2, F.array_size(lines)),
         }
@@ -85,18 +97,17 @@ def _judge_each(files: DataFrame, policy: CsvPolicy) -> DataFrame:
             "row_count": F.array_size(records).cast("bigint"),
             "first_record_no": F.lit(FIRST_DATA_RECORD).cast("bigint"),
         }
-    ).drop("content", "lines", "absent")
+    ).drop("content", "lines", "absent", "in_utf8")
 
 
 def _judge_together(pieces: DataFrame, policy: CsvPolicy) -> DataFrame:
     """Give all pieces of a file its verdict and their place in it. A file that gives no rows keeps one piece."""
     file = Window.partitionBy("file_id")
     rows, fault = F.col("row_count"), F.col("fault")
-    is_mixed = F.min("encoding").over(file) != F.max("encoding").over(file)
     severity = F.when(fault.isNull(), len(FAULTS)).otherwise(F.array_position(text_array(FAULTS), fault) - 1)
     worst = F.get(text_array(FAULTS), F.min(severity).over(file).cast("int"))
     shared = {
-        "fault": F.when(is_mixed, "undecodable").when((worst != "no_rows") | (F.sum(rows).over(file) == 0), worst),
+        "fault": F.when((worst != "no_rows") | (F.sum(rows).over(file) == 0), worst),
         "row_count": F.sum(rows).over(file),
         "first_record_no": F.sum(rows).over(file.orderBy("piece")) - rows + FIRST_DATA_RECORD,
     }
@@ -109,9 +120,9 @@ def _judge_together(pieces: DataFrame, policy: CsvPolicy) -> DataFrame:
     return judged.withColumns({name: F.when(decoded, F.col(name)) for name in ("encoding", "detail", "row_count")})
 
 
-def _encoding(policy: CsvPolicy, content: Column, decoded: Column) -> Column:
+def _encoding(policy: CsvPolicy, decoded: Column) -> Column:
     if policy.decoding == "korean":
-        return charsets.korean_charset(content, decoded)
+        return charsets.korean_charset(F.col("in_utf8"), decoded)
     return F.when(F.isnotnull(decoded), charsets.UTF8)
 
 
@@ -182,6 +193,16 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
     )
 
 
+def profile_own_columns(parsed: DataFrame) -> DataFrame:
+    """Per header name found in the usable files: the ``files`` and rows that have it, its type and its gaps."""
+    widest = F.max_by("inferred_type", F.array_position(text_array(TYPES), F.col("inferred_type")))
+    return infer_column_types(parsed).groupBy("column_name").agg(
+        F.count("*").alias("files"),
+        widest.alias("data_type"),
+        *map(F.expr, ["sum(row_count) row_count", "sum(non_null) non_null", "sum(row_count - non_null) missing"]),
+    )
+
+
 def narrowest_type(text: Column) -> Column:
     """The position in ``TYPES`` of the first type that can hold ``text``; null for a null word."""
     numeric = F.when(F.isnotnull(to_integer(text)), 0).when(F.isnotnull(to_number(text)), 1)
@@ -210,23 +231,38 @@ def check_headers(
     if "piece" in files.columns:
         checks = checks.distinct()
     if strict:
-        fail_on_faults(checks.where(F.col("missing_columns") != ""), "header(s) without required columns")
+        failed = checks.where(F.col("missing_columns") != "")
+        lacking = failed.select(F.explode(F.split("missing_columns", ", ")).alias("name")).distinct().collect()
+        fail_on_faults(failed, f"header(s) without some of {', '.join(sorted(row.name for row in lacking))}")
     return checks.withColumn("ok", F.col("missing_columns") == "")
 
 
 def detect_encodings(files: DataFrame, strict: bool = False) -> DataFrame:
     """Per file, whether all of it is UTF-8 or else CP949, with its size in bytes and in characters.
 
-    ``files`` are the ``landed_files`` of a table or folder. If ``strict``, a file that fits neither is an error.
+    ``files`` are the ``landed_parts`` of a table or folder, or whole files. If ``strict``, a file that fits neither is
+    an error.
     """
-    content, text = F.col("content"), F.col("text")
-    report = computed_once(files, {"text": charsets.decode_korean(content)}).select(
-        "file_id",
-        charsets.korean_charset(content, text).alias("encoding"),
-        charsets.has_bom(content).alias("has_bom"),
-        F.octet_length(content).cast("bigint").alias("size_bytes"),
-        F.length(text).cast("bigint").alias("characters"),
+    content, text, in_utf8 = F.col("content"), F.col("text"), F.col("in_utf8")
+    measured = computed_once(_with_charset(files), {"text": charsets.decode_korean(content, in_utf8)}).withColumns(
+        {
+            "encoding": charsets.korean_charset(in_utf8, text),
+            "has_bom": charsets.has_bom(content),
+            "size_bytes": F.octet_length(content).cast("bigint"),
+            "characters": F.length(text).cast("bigint"),
+        }
     )
+    if "piece" in files.columns:
+        decoded, has_bom = F.bool_and(F.isnotnull("encoding")), F.min_by("has_bom", F.coalesce("piece", F.lit(0)))
+        # A mark at the start of a later part is a character of the file.
+        later_marks = F.count_if(in_utf8 & F.col("has_bom")) - (F.max(in_utf8) & has_bom).cast("int")
+        measured = measured.groupBy("file_id").agg(
+            F.when(decoded, F.max("encoding")).alias("encoding"),
+            has_bom.alias("has_bom"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.when(decoded, F.sum("characters") + later_marks).alias("characters"),
+        )
+    report = measured.select("file_id", "encoding", "has_bom", "size_bytes", "characters")
     if strict:
         fail_on_faults(report.where(F.col("encoding").isNull()), "file(s) that fit no charset")
     return report

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import has_few_splits, stack, stored
-from tallyhouse.functions.charsets import bytes_as_text, text_as_bytes
+from tallyhouse.functions.charsets import BOM, bytes_as_text, text_as_bytes
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record, split_runs
 from tallyhouse.joins import Lookup
-from tallyhouse.sources.files import SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
+from tallyhouse.sources.files import COMPRESSED, SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
 
 # A prime, so that cuts do not keep falling at the same line of records that all have several lines.
 LINES_PER_PIECE = 4999
@@ -29,30 +29,50 @@ _FILE = ["file_id", "file_path", "landed_at"]
 
 def landed_csv_files(spark: SparkSession, source: Files) -> DataFrame:
     """``landed_files`` in which a large file is several rows, ordered by a further column ``piece``."""
+    whole, parts = _whole_files_and_parts(spark, source)
+    return whole if parts is None else stack([whole, _with_headers(parts)])
+
+
+def landed_parts(spark: SparkSession, source: Files) -> DataFrame:
+    """Like ``landed_csv_files`` without repeating the header: a file's rows add up to exactly its bytes."""
+    whole, parts = _whole_files_and_parts(spark, source)
+    return whole if parts is None else stack([whole, _with_true_ends(parts).select(*_FILE, "piece", "content")])
+
+
+def _whole_files_and_parts(spark: SparkSession, source: Files) -> tuple[DataFrame, DataFrame | None]:
     if isinstance(source, DataFrame):
         return _cut_table(source)
     listing = list_files(spark, source)
     if not _has_large_file(listing.files, F.col("size")):
-        return read_files(listing)
-    return stack([read_files(listing, LARGEST_WHOLE_BYTES), _with_headers(_cut_by_lines(listing))])
+        return read_files(listing), None
+    return read_files(listing, LARGEST_WHOLE_BYTES), _cut_by_lines(listing)
+
+
+def _with_true_ends(parts: DataFrame) -> DataFrame:
+    """Cutting drops a byte order mark and may end the last line. The file's size tells whether it did."""
+    surplus = (F.sum(F.octet_length("content")) - F.max("size")).alias("surplus")
+    ends = parts.groupBy("file_id").agg(surplus, F.min("piece").alias("first"), F.max("piece").alias("last"))
+    mark = F.when(F.expr("piece = first AND surplus < 0"), BOM.encode()).otherwise(b"")
+    rest = F.expr("substr(content, 1, octet_length(content) - if(piece = last, pmod(surplus, 3), 0))")
+    return Lookup.of(ends).join_onto(parts, ["file_id"]).withColumn("content", F.concat(mark, rest))
 
 
 def _has_large_file(files: DataFrame, size: Column) -> bool:
     return bool(files.agg(F.max(size) > LARGEST_WHOLE_BYTES).first()[0])
 
 
-def _cut_table(files: DataFrame) -> DataFrame:
+def _cut_table(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """A table's cell is bounded, so one file can hold up a scan only if that has few tasks."""
     if not has_few_splits(files, SPLITS_PER_CORE):
-        return files
+        return files, None
     cores, size = files.sparkSession.sparkContext.defaultParallelism, F.octet_length("content")
     if not _has_large_file(files, size):
-        return files.repartition(cores, "file_id")
+        return files.repartition(cores, "file_id"), None
     is_large = F.coalesce(size > LARGEST_WHOLE_BYTES, F.lit(False))
     runs = F.posexplode(split_runs(bytes_as_text(F.col("content")), LINES_PER_PIECE)).alias("piece", "run")
-    pieces = files.where(is_large).select(*_FILE, runs).repartition(cores, "file_id", "piece")
+    pieces = files.where(is_large).select(*_FILE, size.alias("size"), runs).repartition(cores, "file_id", "piece")
     pieces = pieces.withColumns({"content": text_as_bytes(F.col("run")), "opening": first_record(F.col("run"))})
-    return stack([files.where(~is_large).repartition(cores, "file_id"), _with_headers(stored(pieces.drop("run")))])
+    return files.where(~is_large).repartition(cores, "file_id"), stored(pieces.drop("run"))
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:
@@ -73,7 +93,7 @@ def _cut_by_lines(listing: Listing) -> DataFrame:
     """Read the large files by byte ranges into chunks of lines, and rejoin chunks that split a record."""
     lines = (
         listing.files.sparkSession.read.text(listing.paths, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_size") > LARGEST_WHOLE_BYTES)
+        .where((F.col("_metadata.file_size") > LARGEST_WHOLE_BYTES) & ~F.col("_metadata.file_name").rlike(COMPRESSED))
         .select(
             F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -97,7 +117,7 @@ def _cut_by_lines(listing: Listing) -> DataFrame:
     )
     placed = Lookup.of(_assign_pieces(chunks)).join_onto(chunks, ["url", "block", "line_no"])
     parts = F.sort_array(F.collect_list(F.struct("block", "line_no", "content")))
-    joined = F.aggregate(parts["content"], F.lit(b""), lambda before, part: F.concat(before, part))
+    joined = F.concat_ws("", parts["content"].cast("array<string>")).cast("binary")
     rejoined = placed.where(~F.col("alone")).groupBy("url", "piece").agg(joined.alias("content"))
     rejoined = rejoined.withColumn("opening", first_record(bytes_as_text(F.col("content"))))
     pieces = placed.where("alone").select(*rejoined.columns).union(rejoined)

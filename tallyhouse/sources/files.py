@@ -12,16 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import cached, local_table, spread
+from tallyhouse.functions.text import first_label
 from tallyhouse.joins import Lookup
 from tallyhouse.operators.ranking import with_position
 from tallyhouse.operators.validation import report_faults
-from tallyhouse.storage import input_files, matching_paths
+from tallyhouse.storage import hidden_entries, input_files, matching_paths
 
 Files = DataFrame | str | Sequence[str]
 
 # Tables of files have few rows, often in one row group, so many of their splits turn out empty.
 SPLITS_PER_CORE = 2
 
+# Names of files that are listed and refused without being read: archives, and what Spark's readers pass over.
+COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|zip|xz)\z"
+_HIDDEN = r"/[_.][^/]*\z"
+
 _LISTED = "file_path string, landed_at timestamp, size bigint"
 
 
@@ -48,7 +53,7 @@ def landed_files(spark: SparkSession, source: Files) -> DataFrame:
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
-    """All files under ``paths`` with their ``size``, numbered from 1 in path order. A missing path has none."""
+    """All files under ``paths``, numbered from 1 in path order. Missing, hidden and compressed ones lack a ``size``."""
     paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
     present = [path for path in paths if matching_paths(spark, path)]
     scan = local_table(spark, [], f"{_LISTED}, content binary")
@@ -56,9 +61,11 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
         scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True).toDF(*scan.columns)
     # Spark lists empty files, but gives no row for them.
     named = local_table(spark, [(url, None, 0) for url in input_files(scan)], _LISTED)
-    missing = local_table(spark, [(path, None, None) for path in paths if path not in present], _LISTED)
+    hidden = [entry for path in present for entry in hidden_entries(spark, path)]
+    missing = local_table(spark, [(path, None, None) for path in {*paths} - {*present} | {*hidden}], _LISTED)
     found = scan.drop("content").union(named.withColumn("file_path", plain_path(F.col("file_path")))).union(missing)
-    files = found.groupBy("file_path").agg(*(F.max(name).alias(name) for name in ("landed_at", "size")))
+    size = F.when(~F.col("file_path").rlike(COMPRESSED), F.max("size"))
+    files = found.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"), size.alias("size"))
     return Listing(present, with_position(files.orderBy("file_path"), "file_id"), scan)
 
 
@@ -71,7 +78,7 @@ def read_files(listing: Listing, max_bytes: int | None = None) -> DataFrame:
     """The listed files with their content, if given only those up to ``max_bytes``. A missing one has null."""
     size = F.col("size")
     wanted = size > 0 if max_bytes is None else size.between(1, max_bytes)
-    numbers = Lookup.of(listing.files.select("file_path", "file_id"))
+    numbers = Lookup.of(listing.files.where(wanted).select("file_path", "file_id"))
     without_bytes = listing.files.where(size.isNull() | (size == 0)).withColumn("content", F.when(size == 0, b""))
     files = numbers.join_onto(listing.scan.where(wanted), ["file_path"]).unionByName(without_bytes)
     return files.select("file_id", "file_path", "landed_at", "content")
@@ -79,7 +86,10 @@ def read_files(listing: Listing, max_bytes: int | None = None) -> DataFrame:
 
 def refused_files(parsed: DataFrame) -> DataFrame:
     """The files that a reader refused, each with its ``fault`` and the ``detail`` that explains it."""
-    return parsed.where(F.col("fault").isNotNull()).select("file_id", "file_path", "fault", "detail")
+    fault, path = F.col("fault"), F.col("file_path")
+    unread = first_label([("compressed", path.rlike(COMPRESSED)), ("hidden_name", path.rlike(_HIDDEN))])
+    named = F.coalesce(F.when(fault == "missing", unread), fault).alias("fault")
+    return parsed.where(fault.isNotNull()).select("file_id", "file_path", named, "detail")
 
 
 def report_refused(parsed: DataFrame, strict: bool = False, path: str | None = None) -> int:

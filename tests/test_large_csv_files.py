@@ -1,13 +1,14 @@
 """Files that are cut into pieces read exactly like whole ones. All files and their damage are made up."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
 from tallyhouse.functions.charsets import BOM
-from tallyhouse.sources import csv_pieces
+from tallyhouse.sources import csv_files, csv_pieces
 from tallyhouse.sources.csv_files import CsvPolicy, check_headers, csv_rows, infer_column_types, parse_csv_files
 from tallyhouse.sources.files import refused_files
 from tests.support import assert_same_rows, landed, rows_of
@@ -35,6 +36,9 @@ CONTENTS = [
     HEADER + "\n" * 300,
     "\n" * 300,
     HEADER + "small,file\n",
+    ("ascii,header\n" + "1,2\n" * 60 + "똠,3\n").encode("cp949"),
+    HEADER + PLAIN + '1,2,"never closed\n' + PLAIN,
+    BOM + HEADER + f"{BOM}1,2,3\n" * 40 + "no,line,end",
 ]
 
 
@@ -58,9 +62,11 @@ def test_pieces_read_like_whole_files(spark, tmp_path, tiny_pieces, origin):
     assert pieces.count() > 10 * len(CONTENTS)
     needs = {"both": ["가", "b"]}
     assert_same_rows(check_headers(pieces, needs), rows_of(check_headers(table, needs)))
+    charsets = csv_files.detect_encodings(csv_pieces.landed_parts(spark, source))
+    assert_same_rows(charsets, rows_of(csv_files.detect_encodings(table)))
 
     whole, cut = parse_csv_files(table, POLICY), parse_csv_files(pieces, POLICY).coalesce(4).checkpoint()
-    faults = ["long_row", "undecodable", "missing_columns", "no_rows", "no_header"]
+    faults = ["long_row", "undecodable", "missing_columns", "no_rows", "no_header", "missing_columns"]
     assert [row[2] for row in sorted(rows_of(refused_files(cut)))] == faults
     for view in (
         lambda parsed: csv_rows(parsed, {"a": "가", "b": "b", "c": "c\nd"}),
@@ -68,3 +74,17 @@ def test_pieces_read_like_whole_files(spark, tmp_path, tiny_pieces, origin):
         infer_column_types,
     ):
         assert_same_rows(view(cut), rows_of(view(whole)))
+
+
+def test_small_and_large_files_meet_the_same_fate(spark, tmp_path, tiny_pieces):
+    (tmp_path / "deeper").mkdir()
+    (tmp_path / "_SUCCESS").touch()
+    for records in (1, 500):
+        content = "".join(["a,b\n", *(f"{number},x\n" for number in range(records)), "똠,y\n"]).encode("cp949")
+        (tmp_path / f"{records}.csv").write_bytes(content)
+        (tmp_path / f"{records}.csv.gz").write_bytes(gzip.compress(content))
+        (tmp_path / "deeper" / f"_{records}.csv").write_bytes(content)
+    parsed = parse_csv_files(csv_pieces.landed_csv_files(spark, str(tmp_path)), CsvPolicy("korean")).checkpoint()
+    assert [row[2] for row in sorted(rows_of(refused_files(parsed)))] == ["compressed"] * 2 + ["hidden_name"] * 2
+    read = csv_rows(parsed, {"a": "a"}, keep=["file_id", "encoding"]).groupBy("file_id", "encoding").count()
+    assert_same_rows(read, [(1, "cp949", 2), (3, "cp949", 501)])
