@@ -5,9 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import first_label
+
 # By default from_json accepts single quotes and NaN, which are not JSON.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser refuses a whole text for one longer string, so such a string is replaced by a stand-in first.
+MAX_STRING = 10_000_000
+_STAND_IN = f"a JSON string that is read has over {MAX_STRING} characters"
+
+# Its other limits. A text that it refuses and that exceeds one of them may be sound, so it fails the job by name.
+MAX_DEPTH = 999
+MAX_DIGITS = 1000
+MAX_KEY = 50_000
+MAX_VALUE_BYTES = 128 << 20
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+
 
 def parse_json(text: Column) -> Column:
     """The parsed text, to be read with ``Json.document``; null unless the whole text is JSON.
@@ -15,15 +29,49 @@ def parse_json(text: Column) -> Column:
     Spark's parser stops after the first value and ignores whatever follows. So the text is parsed as the
     first element of a pair, and counts only if the parser arrives at the second: its checksum.
     """
+    text = _without_long_strings(text)
     seal = _checksum(text)
     pair = F.try_parse_json(_sealed(text))
-    return F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "string") == seal), 0)
+    parsed = F.get(F.filter(F.array(pair), lambda found: F.try_variant_get(found, "$[1]", "string") == seal), 0)
+    too_large = F.raise_error(F.lit(f"a JSON value has over {MAX_VALUE_BYTES} bytes"))
+    return F.coalesce(parsed, _fail_beyond_limits(text), F.when(F.octet_length(text) > MAX_VALUE_BYTES, too_large))
 
 
 def is_json(text: Column) -> Column:
-    """The test of ``parse_json`` without building the value, so for texts of any size; never null."""
+    """The test of ``parse_json`` without building the value, so also beyond ``MAX_VALUE_BYTES``; never null."""
+    text = _without_long_strings(text)
     pair = F.from_json(_sealed(text), "array<string>", _STRICT)
-    return F.coalesce(F.get(pair, 1) == _checksum(text), F.lit(False))
+    return F.coalesce(F.when(F.get(pair, 1) == _checksum(text), True), _fail_beyond_limits(text), F.lit(False))
+
+
+def _without_long_strings(text: Column) -> Column:
+    return F.when(F.octet_length(text) > MAX_STRING, _replace_strings_over(text, MAX_STRING)).otherwise(text)
+
+
+def _replace_strings_over(text: Column, characters: int) -> Column:
+    shorter = rf'"(?:[^"\\]|\\.){{0,{characters}}}+"'
+    return F.regexp_replace(text, rf'\G((?:[^"]++|{shorter})*+){_STRING}', f'$1"{_STAND_IN}"')
+
+
+def _fail_beyond_limits(text: Column) -> Column:
+    """Null, unless the brackets of ``text`` are balanced and it exceeds a limit of the parser."""
+
+    def step(so_far: Column, bracket: Column) -> Column:
+        depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).when(bracket != "", -1).otherwise(0)
+        return F.array(depth, F.greatest(depth, so_far[1]))
+
+    def exceeded(depths: Column) -> Column:
+        limits = {
+            f"{MAX_DEPTH} levels of nesting": depths[1] > MAX_DEPTH,
+            f"{MAX_DIGITS} digits in a number": bare.rlike(rf"(?<![0-9.eE+-])[0-9.eE+-]{{{MAX_DIGITS + 1}}}"),
+            f"{MAX_KEY} characters in a key": _replace_strings_over(text, MAX_KEY).rlike(rf'"{_STAND_IN}"\s*:'),
+        }
+        limit = first_label(limits.items())
+        return F.when((depths[0] == 0) & limit.isNotNull(), F.raise_error(F.concat(F.lit("JSON with over "), limit)))
+
+    bare = F.regexp_replace(text, _STRING, "")
+    brackets = F.split(F.regexp_replace(bare, r"[^\[\]{}]++", ""), "")
+    return F.when(F.octet_length(text) > MAX_DIGITS, F.aggregate(brackets, F.lit([0, 0]), step, exceeded))
 
 
 def _checksum(text: Column) -> Column:
@@ -39,6 +87,7 @@ def array_elements(text: Column, key: str | None = None) -> Column:
 
     A variant has a size limit, which in this way applies to each element instead of to the document.
     """
+    text = _without_long_strings(text)
     if key is None:
         key, text = "value", F.concat(F.lit('{"value":'), text, F.lit("}"))
     return F.from_json(text, f"`{key}` array<variant>", _STRICT)[key]
@@ -77,7 +126,8 @@ class Json:
 
     def string(self) -> Column:
         """The text of a JSON string; null for other values, none of which casts to binary."""
-        return self._as("binary").cast("string")
+        text = self._as("binary").cast("string")
+        return F.when(text == _STAND_IN, F.raise_error(F.lit(_STAND_IN))).otherwise(text)
 
     def number(self) -> Column:
         """A JSON number as a double. Text and booleans are not converted and give null."""

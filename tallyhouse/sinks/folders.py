@@ -35,5 +35,8 @@ def reload_or_report(path: str, read: Callable[[str], DataFrame]) -> DataFrame |
     try:
         return read(path)
     except (PySparkException, Py4JJavaError) as error:
-        log.warning("cannot reload %s: %s", path, str(error).splitlines()[0])
+        # The damaged file is often named by a cause rather than by the error itself.
+        first, *further = str(error).splitlines()
+        causes = dict.fromkeys(line for line in further if line.startswith("Caused by"))
+        log.warning("cannot reload %s: %s", path, " ".join([first, *causes]))
         return None

@@ -13,5 +13,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def read_parquet_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
-    """Scan only ``columns``. A missing or unreadable table is logged and gives None."""
-    return reload_or_report(path, lambda table: spark.read.parquet(table).select(*columns))
+    """Scan only ``columns``. A table that is missing or has any unreadable part is logged and gives None.
+
+    The executors first read those columns of every part, so that damage is reported here and not by a later action.
+    """
+
+    def checked(table: str) -> DataFrame:
+        scan = spark.read.parquet(table).select(*columns)
+        scan.write.format("noop").mode("append").save()
+        return scan
+
+    return reload_or_report(path, checked)

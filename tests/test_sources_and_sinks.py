@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.errors import DataError, ParameterError
 from tallyhouse.frames import local_table
+from tallyhouse.functions import json_values
 from tallyhouse.functions.charsets import BOM
 from tallyhouse.operators.ranking import rank_by_total
 from tallyhouse.sinks.csv import read_csv, write_csv
@@ -14,9 +15,10 @@ from tallyhouse.sinks.json import write_json
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
 from tallyhouse.sources import csv_files, districts, orders, sale_files
 from tallyhouse.sources.files import landed_files
+from tallyhouse.sources.responses import classify_responses
 from tallyhouse.sources.uniform_csv import read_uniform_csv
 from tests import plain
-from tests.support import assert_same_rows, landed, part_files, plan_of, rows_of
+from tests.support import assert_same_rows, evaluate, feed, landed, part_files, plan_of, rows_of
 
 SALE = {"region": "서울", "amount": 0, "month": "any", "category": "A"}
 
@@ -81,6 +83,8 @@ def test_header_check_ignores_later_damage(spark):
     assert_same_rows(found, [(1, "needs", 3, "a", False), (2, "needs", 0, "a, b, c", False)])
     with pytest.raises(DataError, match="missing_columns=a, d"):
         csv_files.check_headers(files, {"needs": ["d", "a"]}, strict=True)
+    with pytest.raises(DataError, match="amount, quantity"):
+        csv_files.check_headers(files, {"aggregate": ["amount"], "model": ["quantity"]}, strict=True)
 
 
 def test_district_files_read_alike_in_both_charsets(spark):
@@ -144,6 +148,32 @@ def test_json_files_report_their_first_fault(spark):
         sale_files.scan_sale_documents(spark, files, validate=True, strict=True)
 
 
+def test_a_huge_ignored_string_costs_no_rows(spark):
+    huge = {"note": 'a"b' + "x" * 21_000_000}
+    scan = sale_files.scan_sale_documents(spark, landed(spark, json.dumps({"Sales": [huge | SALE]})), validate=True)
+    assert rows_of(scan.rows) == [(1, 0, True, "서울", "any", "A", 0)]
+    call = {"api": "weather", "status": 200, "body": json.dumps(huge | {"current_weather": {"temperature": 3}})}
+    assert rows_of(classify_responses(feed(spark, "api_responses", [call]))) == [(1, "weather", "ok", 3, None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "limit"),
+    [("[" * 1100 + "]" * 1100, "nesting"), (f"[0.{'1' * 1100}]", "digits"), (json.dumps({"k" * 60_000: 1}), "key")],
+    ids=["nesting", "digits", "key"],
+)
+def test_json_beyond_a_limit_fails_by_its_name(spark, text, limit):
+    for parses in (json_values.is_json, lambda value: json_values.parse_json(value).isNotNull()):
+        with pytest.raises(Exception, match=f"JSON with over .*{limit}"):
+            evaluate(spark, parses, [text])
+        assert evaluate(spark, parses, [text[:-1], json.dumps([text]) + "x"]) == [False, False]
+
+
+def test_reading_a_huge_string_fails_by_name(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "MAX_STRING", 100)
+    with pytest.raises(Exception, match="string that is read has over"):
+        rows_of(sale_files.scan_sale_documents(spark, landed(spark, json.dumps([SALE | {"region": "x" * 101}]))).rows)
+
+
 def test_awkward_text_survives_csv_for_spark_and_for_other_readers(spark, tmp_path):
     rng = random.Random(4)
     pieces = [",", '"', "\\", "\n", "\r\n", "\r", " ", "\t", "#", "NA", "null", "\0", "똠", "\N{GRINNING FACE}", BOM]
@@ -191,6 +221,15 @@ def test_unfinished_output_is_replaced(spark, tmp_path):
     assert sorted(rows_of(reloaded)) == [(0,), (1,)] and "ReadSchema: struct<id:bigint>" in plan_of(reloaded)
 
 
+@pytest.mark.parametrize("damaged", [0, 1])
+def test_a_damaged_part_is_named_whichever_it_is(spark, tmp_path, caplog, damaged):
+    write_parquet(spark.range(0, 10, 1, 2), str(tmp_path))
+    part = sorted(tmp_path.glob("part-*"))[damaged]
+    part.write_bytes(part.read_bytes()[:-20])
+    assert read_parquet_columns(spark, str(tmp_path), ["id"]) is None
+    assert part.name in caplog.text
+
+
 def test_missing_output_is_reported_not_raised(spark, tmp_path, caplog):
     assert read_parquet_columns(spark, str(tmp_path / "absent"), ["id"]) is None
     assert "cannot reload" in caplog.text
