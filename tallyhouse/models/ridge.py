@@ -56,6 +56,12 @@ class RidgeModel:
         schema = "feature string, level string, support bigint, weight double"
         return local_table(indicators.sparkSession, rows, schema).union(indicators)
 
+    def fit_report(self) -> DataFrame:
+        """One row: how many rows the fit had, how many iterations it took and its final loss."""
+        spark = self.preparation.vocabulary.levels.sparkSession
+        figures = self.training_rows, self.iterations, self.loss
+        return local_table(spark, [figures], "training_rows bigint, iterations int, loss double")
+
     def save(self, path: str) -> None:
         """Write the model with its preparation, in place of an earlier one."""
         parameters = {name: value for name, value in vars(self).items() if name != "preparation"}

@@ -18,8 +18,10 @@ from tallyhouse.plans.sales_model import fit_amount_model, fit_on_split
 from tallyhouse.queries.orders import kept_orders
 from tallyhouse.queries.sql_fragments import DISTRICTS, KEPT, ORDERS
 from tallyhouse.session import concurrently
+from tallyhouse.sinks.json import write_json
 from tallyhouse.sources.districts import AGE_BANDS, read_districts
 from tallyhouse.sources.orders import NUMERIC_COLUMNS, NUMERIC_FEATURES, TEXT_FEATURES, read_orders
+from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import scratch_path
 
 _SLOT_NAMES = ("region_slot", "category_slot", "payment_slot", "gender_slot")
@@ -35,8 +37,8 @@ _MODE_FILLED = ", ".join(f"{_WITH_MODE.format(name)} AS {name}" for name in TEXT
 
 
 def _orders_and_labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    orders = read_orders(spark, data_dir)
-    return orders, drop_nulls(orders, ["amount"])
+    """All orders, whose amount is neither read nor converted, and those that have one."""
+    return read_table(spark, data_dir, "sale_orders"), drop_nulls(read_orders(spark, data_dir), ["amount"])
 
 
 def fit_on_kept(kept: DataFrame, text: Sequence[str] = TEXT_FEATURES) -> RidgeModel:
@@ -163,9 +165,14 @@ def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_on_kept(kept_orders(spark, data_dir)).weights().drop("support")
 
 
-def ridge_sparse_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights, with their support, when every product has an indicator too. Iterations and loss are logged."""
-    return fit_on_kept(kept_orders(spark, data_dir), ("product_name", *TEXT_FEATURES)).weights()
+def ridge_sparse_iterative(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The weights, with their support, when every product has an indicator too.
+
+    The iterations and the final loss are written as JSON to ``report_path``, by default in the shared folder.
+    """
+    model = fit_on_kept(kept_orders(spark, data_dir), ("product_name", *TEXT_FEATURES))
+    write_json(model.fit_report(), report_path or scratch_path(spark, "ridge_fit_report"))
+    return model.weights()
 
 
 def predict_rows(spark: SparkSession, data_dir: str) -> DataFrame:

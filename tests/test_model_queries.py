@@ -36,15 +36,18 @@ def test_ridge_regression(spark, data_dir, ridge):
     assert_same_rows(models.ridge_regression(spark, data_dir), expected, near=1e-3)
 
 
-def test_ridge_sparse_iterative_has_no_gradient_left(spark, data_dir, feeds):
+def test_ridge_sparse_iterative_has_no_gradient_left(spark, data_dir, feeds, tmp_path):
     model = PlainRidge(feeds.kept, text=("product_name", *TEXT_FEATURES))
-    result = rows_of(models.ridge_sparse_iterative(spark, data_dir))
+    result = rows_of(models.ridge_sparse_iterative(spark, data_dir, str(tmp_path)))
     assert len(result) == len(model.terms)
     by_term = {row[:2]: row[2:] for row in result}
     support, weights = np.array([by_term[term] for term in model.terms]).T
     assert support.tolist() == np.bincount(model.design(feeds.kept)[0].ravel()).tolist()
     pull = model.correlate(model.target - model.predict(feeds.kept, weights))
     assert pull == pytest.approx(np.r_[0, weights[1:]], abs=1e-5 * model.target.std())
+    (report,) = spark.read.json(str(tmp_path)).collect()
+    loss = np.sum((model.target - model.predict(feeds.kept, weights)) ** 2) + np.sum(weights[1:] ** 2)
+    assert (report.training_rows, report.loss) == (len(feeds.kept), pytest.approx(loss)) and report.iterations > 1
 
 
 def test_predict_rows_and_job_sales_model(spark, data_dir, feeds):
