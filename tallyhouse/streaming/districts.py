@@ -21,7 +21,7 @@ _ROWS = ", ".join(
     ]
 )
 
-# Batches that are stored as changes before the table is rewritten without its replaced rows.
+# Batches that are stored as changes before they are folded together.
 PENDING_BATCHES = 16
 
 
@@ -39,7 +39,9 @@ class DistrictLoader(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, pending_batches: int = PENDING_BATCHES):
         super().__init__(spark, folder)
-        self.table = RollingTable(spark, f"{folder}/rows", _ROWS, rows_of_latest_deliveries, pending_batches)
+        self.table = RollingTable(
+            spark, f"{folder}/rows", _ROWS, rows_of_latest_deliveries, pending_batches, key=["file_path"]
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_district_files(landed_csv_files(self.spark, batch))

@@ -21,7 +21,7 @@ from tallyhouse.streaming.rolling_table import RollingTable, summing
 _TOTALS = "region string, category string, total double, count bigint, outliers bigint, null_amounts bigint"
 _ERRORS = "load_day date, scored bigint, kept bigint, absolute_error double, squared_error double"
 
-# Loads that are stored as changes before the table of current orders is rewritten.
+# Loads that are stored as changes before they are folded together.
 PENDING_LOADS = 16
 
 
@@ -40,6 +40,13 @@ def _pin_fence(spark: SparkSession, folder: str, fence: Fence) -> Fence:
     return earlier or fence
 
 
+def _pin_model(spark: SparkSession, folder: str, model_path: str) -> RidgeModel:
+    """The job's own copy of the model that it was first started with, which retraining does not touch."""
+    if not all(exists(spark, f"{folder}/pinned_model/{part}/_SUCCESS") for part in ("levels", "settings")):
+        RidgeModel.load(spark, model_path).save(f"{folder}/pinned_model")
+    return RidgeModel.load(spark, f"{folder}/pinned_model")
+
+
 class FencedTotals(BatchwiseJob):
     """Keeps, per region and category, the totals inside a fixed fence and the counts of what it excludes."""
 
@@ -78,7 +85,7 @@ class ModelScoring(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str, fence: Fence):
         super().__init__(spark, folder)
-        self.model = RidgeModel.load(spark, model_path)
+        self.model = _pin_model(spark, folder, model_path)
         self.fence = _pin_fence(spark, folder, fence)
         self.errors = RollingTable(spark, f"{folder}/daily_errors", _ERRORS, summing("load_day"))
 
@@ -118,7 +125,7 @@ class CurrentOrders:
     """
 
     def __init__(self, spark: SparkSession, path: str, pending_loads: int = PENDING_LOADS):
-        self.table = RollingTable(spark, path, SCHEMAS["sale_orders"], self._newest, pending_loads)
+        self.table = RollingTable(spark, path, SCHEMAS["sale_orders"], self._newest, pending_loads, order_identity())
 
     @staticmethod
     def _newest(orders: DataFrame) -> DataFrame:

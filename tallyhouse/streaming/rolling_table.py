@@ -4,23 +4,26 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import local_table
+from tallyhouse.joins import Lookup
 from tallyhouse.sinks.folders import MARK_SUCCESS
-from tallyhouse.storage import entries_descending, exists, literal_pattern
+from tallyhouse.storage import entries_descending, exists, literal_pattern, size_of
 
 Merge = Callable[[DataFrame], DataFrame]
 
+# A snapshot is rewritten once its pending changes have this share of its size.
+COMPACTION_SHARE = 0.25
+
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
@@ -31,9 +34,10 @@ class RollingTable:
     Every version is a new folder that counts once Spark has marked it with ``_SUCCESS``. So a write that was
     stopped is invisible, readers always see a whole version, and a replayed version is recognized.
 
-    A small table is rewritten as a snapshot by every batch. A large one sets ``max_pending``: batches are then
-    stored alone, at a cost that does not depend on the table's size, and merged on reading until that many
-    have gathered. There must be one writer at a time.
+    A small table is rewritten as a snapshot by every batch. A large one sets ``max_pending``, and a ``key`` that
+    rows must share to affect each other. Batches are then stored alone, and reading merges only the keys that they
+    touch. When that many have gathered they are folded into one, or into the snapshot if they are large enough.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -41,6 +45,7 @@ class RollingTable:
     schema: str
     merge: Merge
     max_pending: int = 0
+    key: Sequence[str | Column] = ()
 
     def commit(self, batch: DataFrame, version: int | None = None) -> None:
         """Merge ``batch`` into the table as ``version``, by default the next. A known version is ignored."""
@@ -50,12 +55,16 @@ class RollingTable:
         if version <= latest:
             return
         rows = batch.select(*StructType.fromDDL(self.schema).names)
-        is_snapshot = not live or len(live) > self.max_pending
-        if is_snapshot and live:
-            rows = self._scan(live).union(rows)
-        kind = "snapshot" if is_snapshot else "changes"
-        writer = self.merge(rows).write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        if len(live) <= self.max_pending:
+            kind, merged = "changes" if live else "snapshot", self.merge(rows)
+        else:
+            changes = self._scan(live[1:]).union(rows)
+            snapshot_bytes, *pending = (size_of(self.spark, commit.path) for commit in live)
+            if pending and sum(pending) < COMPACTION_SHARE * snapshot_bytes:
+                kind, merged = "folded", self.merge(changes)
+            else:
+                kind, merged = "snapshot", self._updated(self._scan(live[:1]), changes)
+        merged.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
 
     def read(self, columns: Sequence[str] = ("*",)) -> DataFrame:
         """The table as of the last finished commit; empty before the first.
@@ -63,30 +72,43 @@ class RollingTable:
         Naming ``columns``, among them those that ``merge`` goes by, keeps the others out of its shuffle.
         """
         live = self._live_commits()
-        rows = (self._scan(live) if live else local_table(self.spark, [], self.schema)).select(*columns)
-        return self.merge(rows) if len(live) > 1 else rows
+        snapshot = self._scan(live[:1]).select(*columns)
+        return self._updated(snapshot, self._scan(live[1:]).select(*columns)) if live[1:] else snapshot
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Expiring them is left to the storage's retention rules."""
-        from_snapshot_back = dropwhile(lambda commit: not commit.is_snapshot, self._newest_first())
-        return [commit.path for commit in from_snapshot_back][1:]
+        commits, live = list(self._newest_first()), self._live_commits()
+        return [commit.path for commit in commits if commit not in live]
+
+    def _updated(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        if not self.key:
+            return self.merge(snapshot.union(changes))
+        key_hash = F.xxhash64(*self.key).alias("_key")
+        changed = Lookup.of(changes.select(key_hash).distinct())
+        untouched, touched = (
+            changed.join_onto(snapshot.select(key_hash, "*"), ["_key"], how).drop("_key") for how in ("anti", "semi")
+        )
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(literal_pattern(commit.path) for commit in commits))
 
     def _newest_first(self) -> Iterator[_Commit]:
         for name in entries_descending(self.spark, self.path):
-            parts, folder = re.fullmatch(r"(\d+)-(snapshot|changes)-\w+", name), f"{self.path}/{name}"
+            parts, folder = re.fullmatch(r"(\d+)-(snapshot|folded|changes)-\w+", name), f"{self.path}/{name}"
             if parts and exists(self.spark, f"{folder}/_SUCCESS"):
-                yield _Commit(int(parts[1]), parts[2] == "snapshot", folder)
+                yield _Commit(int(parts[1]), parts[2], folder)
 
     def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes after it."""
+        """The latest snapshot and the changes after it that have not been folded into later ones."""
         live = []
         for commit in self._newest_first():
-            live.insert(0, commit)
-            if commit.is_snapshot:
-                break
+            if commit.kind == "snapshot":
+                return [commit, *live]
+            if not live or live[0].kind == "changes":
+                live.insert(0, commit)
         return live
 
 

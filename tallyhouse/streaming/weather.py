@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import cached
-from tallyhouse.functions.dates import local_time_text, utc_hour_start
+from tallyhouse.frames import cached, checkpointed
+from tallyhouse.functions.dates import local_time_text, utc_day, utc_hour_start
 from tallyhouse.joins import Lookup
 from tallyhouse.operators.city_weather import PLACE, checked_cities, numeric_readings
 from tallyhouse.operators.cleaning import drop_nulls
 from tallyhouse.operators.versions import latest_versions
-from tallyhouse.sinks.parquet import write_parquet
 from tallyhouse.sources.responses import RESPONSE_FAULTS, parse_responses
-from tallyhouse.storage import exists
+from tallyhouse.storage import exists, literal_pattern
 from tallyhouse.streaming.job import BatchwiseJob
 from tallyhouse.streaming.rolling_table import RollingTable, summing
 
@@ -21,7 +20,7 @@ _CURRENT = (
 )
 _OUTCOMES = (*RESPONSE_FAULTS, "usable")
 _HOURS = "api string, hour_start timestamp, " + ", ".join(f"{name} bigint" for name in ("responses", *_OUTCOMES))
-_SEEN = "response_id bigint, api string, hour_start timestamp, outcome string, hour bigint"
+_SEEN = "response_id bigint, batch bigint"
 
 
 class CurrentWeather(BatchwiseJob):
@@ -53,8 +52,8 @@ class ResponseMonitor(BatchwiseJob):
     """Counts each response once, under its API, its UTC hour and its outcome.
 
     A repeat may come arbitrarily late, so ids can never be forgotten. They go to the Parquet ledger ``seen``
-    rather than into streaming state. A repeat has the same hour as its original, so a batch is compared only
-    with the part of the ledger that covers its own hours.
+    rather than into streaming state. A repeat has the same time as its original, so the ledger is partitioned by
+    day and a batch opens only its own days.
     """
 
     feed = "api_responses"
@@ -64,33 +63,31 @@ class ResponseMonitor(BatchwiseJob):
         self.hours = RollingTable(spark, f"{folder}/hourly", _HOURS, summing("api", "hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hour_start = utc_hour_start(F.col("fetched_at"))
         return parse_responses(stream).select(
             "response_id",
             "api",
-            hour_start.alias("hour_start"),
+            utc_hour_start(F.col("fetched_at")).alias("hour_start"),
             F.coalesce("fault", F.lit("usable")).alias("outcome"),
-            # As a number too, because Parquet keeps no statistics for Spark's default timestamps.
-            F.unix_seconds(hour_start).alias("hour"),
+            F.coalesce(utc_day(F.col("fetched_at")).cast("string"), F.lit("unknown")).alias("day"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        path = self.batch_path("seen", batch_id)
         with cached(batch):
-            write_parquet(self._unseen(batch, batch_id).sortWithinPartitions("hour"), path)
+            # The ledger is the larger side, so it is first cut down to the batch's ids, in place if these are few.
+            ids = Lookup.of(batch.select("response_id").distinct())
+            repeated = ids.join_onto(self.seen_before(batch, batch_id), ["response_id"], "left_semi")
+            fresh = checkpointed(batch.distinct().join(repeated, "response_id", "left_anti"))
+        # A replay appends its ids once more, which changes nothing.
+        entries = fresh.select("response_id", F.lit(batch_id).cast("bigint").alias("batch"), "day")
+        entries.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.folder}/seen", mode="append")
         counters = (F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES)
-        fresh = self.spark.read.schema(_SEEN).parquet(path)
         self.hours.commit(fresh.groupBy("api", "hour_start").agg(F.count("*").alias("responses"), *counters), batch_id)
 
-    def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if not exists(self.spark, f"{self.folder}/seen"):
-            return batch.distinct()
-        ledger = self.spark.read.schema(f"{_SEEN}, batch bigint").parquet(f"{self.folder}/seen")
-        first, last = batch.agg(F.min("hour"), F.max("hour")).first()
-        earlier = ledger.where((F.col("batch") < batch_id) & F.col("hour").between(first, last))
-        # The ledger is the larger side, so it is first cut down to the batch's ids, in place if these are few.
-        repeated = Lookup.of(batch.select("response_id").distinct()).join_onto(earlier, ["response_id"], "left_semi")
-        return batch.distinct().join(repeated, "response_id", "left_anti")
+    def seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ids that earlier batches recorded on the days of ``batch``. No other day's folder is listed."""
+        days = (f"{self.folder}/seen/day={day}" for (day,) in batch.select("day").distinct().collect())
+        paths = [literal_pattern(path) for path in days if exists(self.spark, path)]
+        return self.spark.read.schema(_SEEN).parquet(*paths).where(F.col("batch") < batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read()

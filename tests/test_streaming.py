@@ -1,6 +1,8 @@
 """The continuous jobs give the same result whatever the batches, their order and the restarts."""
 
 import random
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import local_table
+from tallyhouse.models.ridge import fit_ridge
 from tallyhouse.operators.outliers import Fence
 from tallyhouse.queries.models import fit_on_kept
 from tallyhouse.queries.orders import kept_orders
@@ -19,7 +22,7 @@ from tallyhouse.streaming.orders import CurrentOrders, FencedTotals, ModelScorin
 from tallyhouse.streaming.rolling_table import RollingTable, summing
 from tallyhouse.streaming.sales import EntryValidation, RunningSalesSummary
 from tallyhouse.streaming.weather import CurrentWeather, ResponseMonitor
-from tests.support import assert_same_rows, feed, rows_of
+from tests.support import START, assert_same_rows, feed, rows_of
 
 FENCE = Fence(90_000.0, 400_000.0)
 
@@ -115,6 +118,35 @@ def test_a_restart_keeps_the_first_fence(spark, tmp_path):
     assert FencedTotals(spark, str(tmp_path), Fence(0.0, 1.0)).fence == FENCE
 
 
+def test_a_restart_keeps_the_first_model(spark, tmp_path):
+    model, model_path = fit_ridge(spark.range(30).selectExpr("id AS x", "id AS y"), "y", ["x"], []), f"{tmp_path}/model"
+    for intercept in (1.0, 2.0):
+        replace(model, intercept=intercept).save(model_path)
+        assert ModelScoring(spark, str(tmp_path), model_path, FENCE).model.intercept == 1.0
+
+
+def test_a_batch_opens_only_its_own_days_of_the_ledger(spark, tmp_path):
+    job = ResponseMonitor(spark, str(tmp_path))
+    log = job.prepare(feed(spark, "api_responses", [{"fetched_at": START + timedelta(days=n)} for n in range(5)]))
+    job.apply(log, 0)
+    earlier = job.seen_before(log.where("response_id IN (1, 5)"), 1)
+    assert {Path(file).parent.name for file in earlier.inputFiles()} == {"day=2025-03-01", "day=2025-03-05"}
+
+
+def test_small_loads_neither_shuffle_nor_rewrite_the_order_table(spark, tmp_path):
+    history = feed(spark, "sale_orders", [{"order_id": number, "amount": "1"} for number in range(5000)])
+    current = CurrentOrders(spark, str(tmp_path), pending_loads=1)
+    current.upsert(history)
+    for order_id in range(3):
+        current.upsert(history.where(F.col("order_id") == order_id).withColumn("row_id", F.col("row_id") + 9000))
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 1 and len(current.table.superseded()) == 2
+    assert rows_of(current.read().agg(F.count("*"), F.count_if(F.col("row_id") >= 9000))) == [(5000, 3)]
+
+    merged_rows = []
+    replace(current.table, merge=lambda rows: merged_rows.append(rows.count()) or rows).read()
+    assert merged_rows == [6]
+
+
 def test_a_failed_commit_leaves_the_table_readable(spark, tmp_path):
     table = RollingTable(spark, str(tmp_path / "odd [name]"), "key string, n bigint", summing("key"))
     batch = local_table(spark, [("a", 1), (None, 2)], table.schema).repartition(2)
