@@ -32,6 +32,8 @@ _OPTIONS = {
     "threshold": {"type": float, "default": HIGH_VALUE, "help": "smallest amount that is high-value"},
     "preview_rows": {"type": int, "default": PREVIEW_ROWS, "help": "groups in the preview"},
     "test_fraction": {"type": float, "default": TEST_FRACTION, "help": "share of rows held out, 0.05 to 0.5"},
+    "own_columns": {"action": "store_true", "help": "profile the columns that the files have, with inferred types"},
+    "date_format": {"help": "Spark datetime pattern of the order dates, such as 'yyyy/MM/dd HH:mm'"},
     "api_responses": {"required": True, "help": "Parquet table of logged responses"},
     "cities": {"required": True, "help": "Parquet table of cities"},
     "zone_countries": {"required": True, "help": "Parquet table of time zones and their countries"},
@@ -46,8 +48,8 @@ _OPTIONS = {
 _FILE_JOBS = {
     "sales-summary": (sales_summary, ["threshold", "strict"]),
     "validation-etl": (validation_etl, []),
-    "iqr-aggregate": (iqr_aggregate, ["preview_rows", "strict"]),
-    "sales-model": (sales_model, ["test_fraction", "strict"]),
+    "iqr-aggregate": (iqr_aggregate, ["preview_rows", "strict", "own_columns"]),
+    "sales-model": (sales_model, ["test_fraction", "strict", "date_format"]),
     "district-sales": (district_sales, ["test_fraction", "strict"]),
 }
 

@@ -28,9 +28,12 @@ def is_year_month(text: Column) -> Column:
     return F.coalesce(text.rlike(_YEAR_MONTH), F.lit(False))
 
 
-def to_date(text: Column) -> Column:
-    """The day that ``text`` names exactly as ``YYYY-MM-DD``; null for other forms and impossible days."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+def to_date(text: Column, pattern: str | None = None) -> Column:
+    """The day that ``text`` names exactly as ``YYYY-MM-DD``, or else in a Spark datetime ``pattern`` if one is given.
+
+    Other forms and impossible days give null.
+    """
+    return F.try_to_date(text, pattern) if pattern else F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def month_of(text: Column) -> Column:

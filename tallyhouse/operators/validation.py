@@ -19,13 +19,14 @@ log = logging.getLogger(__name__)
 class FieldRule:
     """The checks of one field: error codes with the condition under which each applies.
 
-    The first true condition is the field's error. ``shown`` is the input to quote with it; by default
-    that is the column named ``field``.
+    The first true condition is the field's error, and its message says what the field ``must`` do. ``shown`` is
+    the input to quote with it; by default that is the column named ``field``.
     """
 
     field: str
     failures: Mapping[str, Column]
     shown: Column | None = None
+    must: str = "be valid"
 
     @property
     def code(self) -> Column:
@@ -39,12 +40,13 @@ def passes(rules: Sequence[FieldRule]) -> Column:
 
 
 def rejected_rows(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
-    """The rows that break a rule, unchanged, with ``errors``: a ``(field, code, input)`` per bad field."""
+    """The rows that break a rule, unchanged, with ``errors``: ``(field, code, input, message)`` per bad field."""
     candidates = [
         F.struct(
             F.lit(rule.field).alias("field"),
             rule.code.alias("code"),
             (F.col(rule.field) if rule.shown is None else rule.shown).cast("string").alias("input"),
+            F.lit(f"{rule.field} must {rule.must}").alias("message"),
         )
         for rule in rules
     ]

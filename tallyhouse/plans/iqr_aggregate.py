@@ -9,6 +9,8 @@ from tallyhouse.operators.ranking import PREVIEW_ROWS, preview, rank_by_total
 from tallyhouse.operators.reconcile import reconcile
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
+from tallyhouse.sinks.runs import recorded_run
+from tallyhouse.sources.csv_files import profile_own_columns
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.orders import (
@@ -24,21 +26,28 @@ MONEY = ("total", "mean")
 
 
 def run(
-    spark: SparkSession, source: Files, output: str, preview_rows: int = PREVIEW_ROWS, strict: bool = False
+    spark: SparkSession,
+    source: Files,
+    output: str,
+    preview_rows: int = PREVIEW_ROWS,
+    strict: bool = False,
+    own_columns: bool = False,
 ) -> DataFrame:
     """Return the ranked totals of all usable files; if ``strict``, an unusable file fails the run.
 
     Writes under ``output``: ``refused``, ``profile`` and ``numeric_summary`` of the orders, ``fence`` with what
     it removed, ``totals``, and a ``preview`` of their first rows. The totals are published only after they
-    have agreed with the same question asked in SQL.
+    have agreed with the same question asked in SQL. The profile describes the order columns, or with ``own_columns``
+    whichever columns the files have, at the cost of reading them again.
     """
     parsed = parse_order_files(landed_csv_files(spark, source), AGGREGATE_COLUMNS)
-    with loaded(parsed, order_rows) as (orders, rowless):
+    with recorded_run(spark, output), loaded(parsed, order_rows) as (orders, rowless):
         report_refused(rowless, strict, f"{output}/refused")
+        profile = profile_own_columns(parsed) if own_columns else profile_columns(orders.select(*ORDER_COLUMNS))
         ranked, *_ = concurrently(
             spark,
             lambda: _publish_totals(orders, output, preview_rows),
-            lambda: write_csv(profile_columns(orders.select(*ORDER_COLUMNS)), f"{output}/profile"),
+            lambda: write_csv(profile, f"{output}/profile"),
             lambda: write_csv(describe(orders, NUMERIC_COLUMNS), f"{output}/numeric_summary"),
         )
     return ranked

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import CheckError
 from tallyhouse.frames import cached, local_table, spread
+from tallyhouse.functions.dates import to_date
+from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.p_values import SIGNIFICANCE_LEVEL
 from tallyhouse.models.evaluation import MODEL_REPORT_SCHEMA, ModelReport, evaluate_and_save
 from tallyhouse.models.ridge import MIN_ROWS, RidgeModel, fit_ridge
@@ -24,6 +26,7 @@ from tallyhouse.operators.sampling import TEST_FRACTION, Split, check_test_fract
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import write_json
+from tallyhouse.sinks.runs import recorded_run
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.orders import (
@@ -52,15 +55,20 @@ def run(
     test_fraction: float = TEST_FRACTION,
     regions: Sequence[str] = COMPARED_REGIONS,
     strict: bool = False,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Return one row with the row counts, both tests and the model's held-out scores.
 
     ``source`` is a table of orders with a unique ``row_id``, or order CSV files; if ``strict``, an unusable
-    file fails the run. Writes under ``output``: ``charts``, ``tests`` (one JSON object), ``model`` and ``metrics``.
+    file fails the run. Features may have decimals. Dates are ``YYYY-MM-DD`` unless ``date_format`` gives a Spark
+    datetime pattern. Writes under ``output``: ``charts``, ``tests`` (one JSON object), ``model`` and ``metrics``.
     """
     check_test_fraction(test_fraction)
+    if _is_order_table(source):
+        source = select_required(source, ["row_id", *MODEL_COLUMNS])
     with (
-        _orders(spark, source, output, strict) as (orders, keys),
+        recorded_run(spark, output),
+        _orders(spark, source, output, strict, date_format) as (orders, keys),
         cached(spread(remove_outliers(orders, "amount"), keys[-1])) as kept,
     ):
         split = split_train_test(kept, keys, "amount", test_fraction, min_rows=MIN_ROWS)
@@ -87,15 +95,22 @@ def fit_on_split(split: Split) -> RidgeModel:
     return fit_amount_model(split.train, min_rows=MIN_ROWS - split.test_rows)
 
 
+def _is_order_table(source: Files) -> bool:
+    return isinstance(source, DataFrame) and "content" not in source.columns
+
+
 @contextmanager
-def _orders(spark: SparkSession, source: Files, output: str, strict: bool) -> Iterator[tuple[DataFrame, list[str]]]:
+def _orders(
+    spark: SparkSession, source: Files, output: str, strict: bool, date_format: str | None
+) -> Iterator[tuple[DataFrame, list[str]]]:
     """The orders of either kind of source, and the columns that identify one."""
-    if isinstance(source, DataFrame) and "content" not in source.columns:
-        orders = coerce_numbers(select_required(source, ["row_id", *MODEL_COLUMNS]), NUMERIC_COLUMNS)
-        yield orders, ["row_id"]
+    day_of = partial(to_date, pattern=date_format)
+    if _is_order_table(source):
+        yield coerce_numbers(source.withColumn("order_date", day_of(source["order_date"])), NUMERIC_COLUMNS), ["row_id"]
         return
     parsed = parse_order_files(landed_csv_files(spark, source), MODEL_COLUMNS)
-    with loaded(parsed, partial(order_rows, columns=MODEL_COLUMNS)) as (orders, rowless):
+    converters = {"order_date": day_of, **dict.fromkeys(NUMERIC_FEATURES, to_number)}
+    with loaded(parsed, partial(order_rows, columns=MODEL_COLUMNS, **converters)) as (orders, rowless):
         # With no usable file, the reason for refusing one says more than that there are no amounts.
         report_refused(rowless, strict or orders.isEmpty(), f"{output}/refused")
         yield orders, ["file_id", "record_no"]

@@ -15,6 +15,7 @@ from tallyhouse.operators.sales_rules import HIGH_VALUE
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.parquet import write_parquet
+from tallyhouse.sinks.runs import recorded_run
 from tallyhouse.sources.files import Files, landed_files, loaded, report_refused
 from tallyhouse.sources.sale_files import parse_sale_documents, sale_records, validate_sale_documents
 
@@ -38,7 +39,7 @@ def run(
     (each category's amounts numbered in input order), ``summary`` and ``controls``.
     """
     documents = validate_sale_documents(parse_sale_documents(landed_files(spark, source)))
-    with loaded(documents, sale_records) as (records, rowless):
+    with recorded_run(spark, output), loaded(documents, sale_records) as (records, rowless):
         report_refused(rowless, strict, f"{output}/refused")
         high_value = at_least(records, "amount", threshold).drop("is_object")
 
@@ -53,12 +54,12 @@ def run(
             lambda: write_parquet(high_value, f"{output}/high_value"),
             write_category_amounts,
         )
-    require_controls(summary.controls)
-    concurrently(
-        spark,
-        lambda: write_csv(summary.sections, f"{output}/summary"),
-        lambda: write_csv(control_table(spark, summary.controls), f"{output}/controls"),
-    )
+        require_controls(summary.controls)
+        concurrently(
+            spark,
+            lambda: write_csv(summary.sections, f"{output}/summary"),
+            lambda: write_csv(control_table(spark, summary.controls), f"{output}/controls"),
+        )
     return summary.sections
 
 

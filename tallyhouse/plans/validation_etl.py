@@ -11,6 +11,7 @@ from tallyhouse.operators.validation import FieldRule, passes
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.json import read_json, write_json
+from tallyhouse.sinks.runs import recorded_run
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import Files, loaded, report_refused
 from tallyhouse.sources.sale_files import SALE_COLUMNS, parse_sale_csv_files, sale_csv_rows
@@ -24,8 +25,10 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
     read back, do not hold the counted rows.
     """
     unknown = F.col("unknown_columns")
-    rules = [*entry_rules(), FieldRule("header", {"unknown_column": F.size(unknown) > 0}, F.to_json(unknown))]
-    with loaded(parse_sale_csv_files(landed_csv_files(spark, source)), sale_csv_rows) as (rows, rowless):
+    header = FieldRule("header", {"unknown_column": F.size(unknown) > 0}, F.to_json(unknown), "name only sale columns")
+    rules = [*entry_rules(), header]
+    parsed = parse_sale_csv_files(landed_csv_files(spark, source))
+    with recorded_run(spark, output), loaded(parsed, sale_csv_rows) as (rows, rowless):
         report_refused(rowless, path=f"{output}/refused")
         entries = rows.withColumnRenamed("surplus", "extra")
         accepted = accepted_entries(entries, ["file_id"], rules)
@@ -45,12 +48,12 @@ def run(spark: SparkSession, source: Files, output: str) -> DataFrame:
         (per_file, counted), stored_accepted, stored_rejected = concurrently(
             spark, lambda: checkpointed_with(tally, **totals), store_accepted, store_rejected
         )
-    require_controls(
-        [
-            Control("accepted rows reloaded", counted["accepted"] or 0, stored_accepted),
-            Control("rejected rows reloaded", counted["rejected"] or 0, stored_rejected),
-        ]
-    )
+        require_controls(
+            [
+                Control("accepted rows reloaded", counted["accepted"] or 0, stored_accepted),
+                Control("rejected rows reloaded", counted["rejected"] or 0, stored_rejected),
+            ]
+        )
     return per_file
 
 

@@ -15,6 +15,7 @@ from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import read_csv, write_csv
 from tallyhouse.sinks.folders import reload_or_report
 from tallyhouse.sinks.parquet import read_parquet_columns, write_parquet
+from tallyhouse.sinks.runs import recorded_run
 from tallyhouse.sources.responses import parse_responses
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,6 @@ def run(
     """
     candidates = checkpointed(judge_calls(responses, cities, zone_countries))
     records = candidates.where(F.isnull("reason")).drop("reason")
-    report_faults(_fruitless_responses(candidates), "response(s) without a record", strict, f"{output}/quarantine")
     delivered = korean_table(records)
 
     def store_csv(path: str) -> None:
@@ -46,7 +46,9 @@ def run(
         write_parquet(delivered, path)
         _log_reload(path, read_parquet_columns(spark, path, delivered.columns[:2]))
 
-    concurrently(spark, lambda: store_csv(f"{output}/csv"), lambda: store_parquet(f"{output}/parquet"))
+    with recorded_run(spark, output):
+        report_faults(_fruitless_responses(candidates), "response(s) without a record", strict, f"{output}/quarantine")
+        concurrently(spark, lambda: store_csv(f"{output}/csv"), lambda: store_parquet(f"{output}/parquet"))
     return records
 
 

@@ -68,7 +68,7 @@ FROM listed"""
 
 def sink_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine as a work list: one row per error with its field, code and offending input."""
-    return _stored_quarantine(spark, data_dir).select("row_id", F.inline("errors"))
+    return _stored_quarantine(spark, data_dir).select("row_id", F.inline("errors")).drop("message")
 
 
 DAILY_REJECTION_SUMMARY_SQL = f"""WITH {JUDGED_ENTRIES}

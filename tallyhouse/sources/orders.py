@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import to_date
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
 from tallyhouse.operators.cleaning import coerce_numbers
-from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
+from tallyhouse.sources.csv_files import Converter, CsvPolicy, csv_rows, parse_csv_files
 from tallyhouse.sources.csv_pieces import landed_csv_files
 from tallyhouse.sources.files import Files, FileScan, finish_scan
 from tallyhouse.sources.tables import read_table
@@ -50,11 +50,14 @@ def parse_order_files(files: DataFrame, required: Sequence[str] = ()) -> DataFra
 
 
 def order_rows(
-    parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, keep: Sequence[str] = ("file_id",)
+    parsed: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, keep: Sequence[str] = ("file_id",), **own: Converter
 ) -> DataFrame:
-    """The typed orders of the usable files. Null words and values that do not convert are null."""
+    """The typed orders of the usable files. Null words and values that do not convert are null.
+
+    A column can be given its ``own`` conversion, by its name.
+    """
     # No null word is a number or a date, so only the text columns have to look for them.
-    converters = {name: _CONVERTERS.get(name, null_words_to_null) for name in columns}
+    converters = {name: (_CONVERTERS | own).get(name, null_words_to_null) for name in columns}
     return settled(csv_rows(parsed, {name: name for name in columns}, converters, keep).drop("surplus"), columns)
 
 

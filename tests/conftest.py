@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
     """By default the copy of the feeds with extra nulls and repeats, where there is one."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     name = request.config.getoption("--data", None) or ("odd" if (root / "odd").is_dir() else "sf0.01")
     return str(root / name)

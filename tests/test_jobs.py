@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.functions.charsets import BOM
 from tallyhouse.operators.outliers import Fence
+from tallyhouse.sinks.runs import is_finished
 from tallyhouse.sources.districts import DISTRICT_HEADERS
 from tallyhouse.sources.orders import MODEL_COLUMNS
 from tallyhouse.streaming.orders import CurrentOrders, FencedTotals
@@ -75,11 +76,12 @@ def test_validation_etl_and_its_rerun(run, out):
     assert all(part.startswith(f"{BOM}month,".encode()) for part in part_files(out / "accepted"))
     fields = sorted(error["field"] for row in json_output(out / "rejected") for error in row["errors"])
     assert fields == ["amount", "header", "month", "region"]
+    assert b'"message":"amount must be a number above 0"' in b"".join(part_files(out / "rejected"))
     assert "부산".encode() in b"".join(part_files(out / "rejected"))
     assert [file["fault"] for file in json_output(out / "refused")] == ["undecodable"]
 
 
-def test_iqr_aggregate(run, out):
+def test_iqr_aggregate(spark, run, out):
     orders = "region,category,amount\na,x,10\na,x,11\na,x,13\nNA,x,12\nb,x,9000\nb,x,n/a\n"
     assert run("iqr-aggregate", "--preview-rows", "1", a=orders, b="amount\n1\n") == 0
     totals = [list(row.values()) for row in csv_output(out / "totals")]
@@ -90,8 +92,17 @@ def test_iqr_aggregate(run, out):
     assert {row["column_name"]: row["median"] for row in csv_output(out / "numeric_summary")}["amount"] == "12.0"
     assert len(part_files(out / "profile")) == 1
     assert [file["detail"] for file in json_output(out / "refused")] == ["category, region"]
-    assert run("iqr-aggregate", "--strict") == 1
+    assert is_finished(spark, str(out))
     assert run("iqr-aggregate", a="region,category,amount\na,x,5\n") == 1
+    assert not is_finished(spark, str(out))
+    assert run("iqr-aggregate", "--strict", a=orders) == 1
+
+
+def test_the_profile_of_the_files_own_columns(run, out):
+    first, second = "region,category,amount,weight\na,x,1,2\na,x,3,NA\n", "weight,amount,category,region\n0.5,9,x,\n"
+    assert run("iqr-aggregate", "--own-columns", a=first, b=second) == 0
+    profile = {row.pop("column_name"): " ".join(row.values()) for row in csv_output(out / "profile")}
+    assert (profile["weight"], profile["amount"], len(profile)) == ("2 double 3 2 1", "2 bigint 3 3 0", 4)
 
 
 def test_weather_etl(spark, tmp_path, out):
@@ -125,14 +136,19 @@ def test_weather_etl(spark, tmp_path, out):
     assert run_on(responses, "--strict") == 1
 
 
-def test_sales_model_from_csv(run, out):
+@pytest.mark.parametrize(
+    ("day", "decimals", "options"),
+    [("2025-0{}-01", 0, []), ("2025/0{}/01 09:30", 0.25, ["--date-format", "yyyy/MM/dd HH:mm"])],
+    ids=["plain", "decimals_and_times"],
+)
+def test_sales_model_from_csv(run, out, day, decimals, options):
     rng, lines = random.Random(7), [",".join(MODEL_COLUMNS)]
     for number in range(200):
-        quantity, price = rng.randint(10, 19), rng.randint(1000, 2000)
+        quantity, price = rng.randint(10, 19) + decimals, rng.randint(1000, 2000) + decimals
         texts = ["서울", "부산"][number % 2], "AB"[number % 3 > 0], ["card", "cash"][number % 2], "MF"[number % 2]
         figures = quantity, price, rng.randint(18, 69), 1000 * quantity + price
-        lines.append(",".join([f"2025-0{number % 3 + 1}-01", *texts, *map(str, figures)]))
-    assert run("sales-model", a="\n".join(lines)) == 0
+        lines.append(",".join([day.format(number % 3 + 1), *texts, *map(str, figures)]))
+    assert run("sales-model", *options, a="\n".join(lines)) == 0
     (metrics,) = csv_output(out / "metrics")
     assert (metrics["train_rows"], metrics["test_rows"], metrics["reload_match"]) == ("160", "40", "true")
     assert float(metrics["r2"]) > 0.99
