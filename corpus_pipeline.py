@@ -11,7 +11,8 @@ from tallyhouse.frames import stored
 from tallyhouse.llm.corpus import read_documents, unpacked, whole_row
 from tallyhouse.llm.language_id import LanguageIdentifier
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.queries import is_held_out, packing_plan
+from tallyhouse.llm.packing import pack
+from tallyhouse.llm.queries import is_held_out, token_pieces
 from tallyhouse.llm.secrets import redact_secrets
 from tallyhouse.llm.simhash import drop_near_duplicates
 
@@ -41,8 +42,8 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2048 tokens. A null text is empty."""
-    return packing_plan(docs)
+    """One row per piece of a document: its place in a sequence of 2048 tokens, and its ``ids``. Null text is empty."""
+    return pack(token_pieces(docs)).selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [

@@ -6,14 +6,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import quoted, spread
+from tallyhouse.frames import quoted
 from tallyhouse.joins import Lookup
 from tallyhouse.llm.texts import chunks
 from tallyhouse.sources.tables import table_path
+from tallyhouse.storage import size_of
 
 # What findings about a document are filed under. The hash tells texts apart where ids are null or repeated.
 KEY = ("doc_id", "text_hash")
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
@@ -21,8 +24,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents``, dealt out to all cores if it is stored in too few pieces for them."""
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    """The table ``documents``. One that is too small to give every core a split of its own is dealt out first."""
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = size_of(spark, table_path(data_dir, "documents")) < cores * _SMALLEST_SPLIT_BYTES
+    return docs.repartition(cores, "doc_id") if is_small else docs
 
 
 def key_columns() -> list[Column]:

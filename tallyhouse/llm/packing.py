@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError, ParameterError
-from tallyhouse.frames import checkpointed, checkpointed_with, local_table, stack
+from tallyhouse.frames import checkpointed, checkpointed_with, local_table, stack, stored
+from tallyhouse.joins import Lookup
 from tallyhouse.llm.bpe import ID_TYPE, token_count
 from tallyhouse.llm.corpus import unpacked, whole_row
 
@@ -52,16 +53,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ``capacity`` is an error.
     """
     size = F.col("size")
-    numbered, measured = checkpointed_with(
-        pieces.select(
-            F.monotonically_increasing_id().alias("id"),
-            F.col("length").cast("bigint").alias("size"),
-            whole_row(pieces),
-        ),
-        last_id=F.coalesce(F.max("id"), F.lit(0)),
-        unfit=F.count("*") - F.count_if(size.between(1, capacity)),
-        smallest=F.min(F.when(2 * size <= capacity, size)),
-    )
+    serial, length = F.monotonically_increasing_id().alias("id"), F.col("length").cast("bigint").alias("size")
+    # Stored by columns, so that the rounds never read the pieces' tokens.
+    numbered = stored(pieces.select(serial, length, whole_row(pieces)))
+    measured = numbered.agg(
+        F.coalesce(F.max("id"), F.lit(0)).alias("last_id"),
+        (F.count("*") - F.count_if(size.between(1, capacity))).alias("unfit"),
+        F.min(F.when(2 * size <= capacity, size)).alias("smallest"),
+    ).first()
     if measured["unfit"]:
         raise DataError(f"{measured['unfit']} pieces have no length from 1 to {capacity}")
 
@@ -79,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     filled = F.sum(size).over(Window.partitionBy("sequence_id").orderBy(size.desc(), "id"))
     placed = stack(rounds).where("sequence_id IS NOT NULL").select("id", "sequence_id", (filled - size).alias("offset"))
-    joined = numbered.join(placed, "id")
+    joined = Lookup.of(placed).join_onto(numbered, ["id"])
     return unpacked(joined, pieces.columns, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

@@ -21,15 +21,15 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes among sequences of 2048 tokens, with the CRC-32 of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The tokenized documents in pieces of up to 2048 ``ids``, each with the CRC-32 of those."""
     pieces = cut_pieces(bpe.encode(docs, bpe.broadcast_vocabulary(docs.sparkSession)))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_documents(spark, data_dir))
+    """Where each piece of each document goes among sequences of 2048 tokens."""
+    return pack(token_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

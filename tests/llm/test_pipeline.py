@@ -1,7 +1,5 @@
 """Every stage of the pipeline takes effect on what the stage before it kept."""
 
-import zlib
-
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -31,10 +29,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tokenizer):
     assert len(set(texts["simhash_dedup"])) == len(texts["simhash_dedup"])
     assert set(texts["secret_scan"]) - set(texts["simhash_dedup"]) == {(22, f"{prose(22, 50)} token=[SECRET]")}
 
-    pieces = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, "").select("doc_id", "length", "ids_crc32"))
+    pieces = rows_of(corpus_pipeline.STAGES[-1][1](spark, docs, "").select("doc_id", "length", "ids"))
     ids = {row: [*tokenizer.encode(row[1]).ids, 0] for row in texts["secret_scan"]}
     assert sum(length for _, length, _ in pieces) == sum(map(len, ids.values()))
-    assert (0, len(ids[0, clean[0]]), zlib.crc32(np.array(ids[0, clean[0]], "<u4"))) in pieces
+    assert (0, len(ids[0, clean[0]]), np.array(ids[0, clean[0]], "<u4").tobytes()) in pieces
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
