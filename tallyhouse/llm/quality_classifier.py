@@ -8,9 +8,10 @@ alike. The path's rate then takes the place of the corpus's as the prior of the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpointed_with, stored
+from tallyhouse.frames import checkpointed, checkpointed_with, stored
 from tallyhouse.joins import Lookup
 from tallyhouse.llm.text_features import FEATURES, AdditiveModel, text_features
+from tallyhouse.operators.sampling import sample_exact
 
 TRAINING_ROWS = 50_000
 THRESHOLD = 0.5
@@ -47,8 +48,9 @@ def classify_quality(
     described = docs.select("doc_id", host.alias("host"), path.alias("path"), text_features(F.col("text")).alias("all"))
     features = stored(described.select("doc_id", "host", "path", "all.*"))
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    sample = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).limit(training_rows)
-    model = AdditiveModel.fit(sample.select("label", *FEATURES).toArrow())
+    examples = features.join(known, "doc_id").groupBy("doc_id").agg(F.min(F.struct(*FEATURES, "label")).alias("one"))
+    sample = sample_exact(checkpointed(examples.select("doc_id", "one.*")), ["doc_id"], training_rows)
+    model = AdditiveModel.fit(sample.toArrow().sort_by("doc_id"))
     pooled = pool_by_site(features.select("doc_id", "host", "path", model.log_odds().alias("log_odds")))
     return pooled.withColumn("kept", F.col("score") >= threshold)
 

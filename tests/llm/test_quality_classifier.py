@@ -35,14 +35,14 @@ def test_sites_that_differ_only_by_chance_have_no_say(spark):
 
 
 def test_awkward_rows_and_labels(spark):
-    good = [(n, prose(n, 80)) for n in range(40)]
-    junk = [(n, prose(n, 80).upper().replace(" ", "$$$ ")) for n in range(40, 80)]
-    labels = [(n, int(n < 40)) for n in range(0, 80, 2)] + [(0, 0), (0, 1), (1, None), (3, 7), (None, 0), (999, 1)]
-    docs = documents(spark, good + junk + awkward_rows())
-    scored = classify_quality(docs, local_table(spark, labels, LABELS), F.col("source"), F.col("lang"), training_rows=30)
+    good = [(n, prose(n, 80)) for n in range(150)]
+    junk = [(n, prose(n, 80).upper().replace(" ", "$$$ ")) for n in range(150, 300)]
+    labels = [(n, int(n < 150)) for n in range(0, 300, 2)] + [(0, 0), (0, 1), (1, None), (3, 7), (None, 0), (999, 1)]
+    docs, site = documents(spark, good + junk + awkward_rows()), (F.col("source"), F.col("lang"))
+    scored = classify_quality(docs, local_table(spark, labels, LABELS), *site, training_rows=100)
     found = rows_of(scored.select("doc_id", "kept", "score"))
-    assert len(found) == 80 + len(awkward_rows()) and all(0 < score < 1 for *_, score in found)
-    assert all(kept == (doc_id < 40) for doc_id, kept, _ in found if doc_id in range(80))
+    assert len(found) == 300 + len(awkward_rows()) and all(0 < score < 1 for *_, score in found)
+    assert all(kept == (doc_id < 150) for doc_id, kept, _ in found if doc_id in range(300))
 
 
 def test_without_labels_or_documents(spark):
