@@ -96,7 +96,9 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a short ``text`` the content of the file ``path``."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.write(*_resolve(spark, path), text)
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

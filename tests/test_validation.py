@@ -23,6 +23,8 @@ def test_every_entry_is_accepted_or_quarantined_with_all_its_errors(spark):
     assert rows_of(sales_rules.accepted_entries(entries, ["row_id"])) == [(1, "2026-02", "NA", 1000, None)]
     rejected = rows_of(sales_rules.quarantined_entries(entries, ["row_id"]))
     assert [row for _, row, _ in rejected] == [{"extra": None} | GOOD_ENTRY | fault for fault in faults[1:]]
+    messages = [[error.pop("message") for error in errors] for _, _, errors in rejected]
+    assert messages[0] == ["month must be YYYY-MM", "amount must be a number above 0"]
     assert [[tuple(error.values()) for error in errors] for _, _, errors in rejected] == [
         [("month", "format", "2026-13"), ("amount", "not_positive", "0")],
         [
