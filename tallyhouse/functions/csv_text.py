@@ -45,8 +45,16 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def field_count(record: Column) -> Column:
+    """The number of ``split_fields``; a record without quotes is not cut for it."""
+    return F.when(record.contains('"'), F.size(split_fields(record))).otherwise(_commas(record) + 1)
+
+
+def _commas(record: Column) -> Column:
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+
+
 def has_more_fields(record: Column, width: Column) -> Column:
     """Whether ``record`` has more than ``width`` fields."""
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     that_many_separators = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), width.cast("string"), F.lit("}+"))
-    return (commas >= width) & F.regexp_like(record, that_many_separators)
+    return (_commas(record) >= width) & F.regexp_like(record, that_many_separators)

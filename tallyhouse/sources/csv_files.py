@@ -12,13 +12,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import computed_once, settled
+from tallyhouse.frames import computed_once, settled, stack
 from tallyhouse.functions import charsets
 from tallyhouse.functions.csv_text import first_record, has_more_fields, split_fields, split_records, unquote
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import first_label, null_words_to_null, text_array
 from tallyhouse.joins import Lookup
 from tallyhouse.operators.validation import fail_on_faults
+from tallyhouse.sources.csv_lines import LineScan, numbered_lines
+from tallyhouse.sources.csv_pieces import CsvFiles
 
 _DECODERS = {
     "utf8": charsets.decode_utf8,
@@ -48,12 +50,44 @@ class CsvPolicy:
     refuse_no_rows: bool = False
 
 
-def parse_csv_files(files: DataFrame, policy: CsvPolicy) -> DataFrame:
-    """Replace the content of each file, or of each piece of a large one, by its data ``records``.
+def parse_csv_files(files: CsvFiles | DataFrame, policy: CsvPolicy) -> DataFrame:
+    """Replace the content of each file by its data ``records``. Those of a large file are divided among rows.
 
     The rest describes the whole file: ``encoding``, ``header`` names, ``row_count``, and ``fault``, which is null
     if it is usable and else one of ``FAULTS``. ``detail`` names the required columns that it lacks.
     """
+    contents, plain = _as_csv_files(files)
+    parsed = [] if contents is None else [_judge_contents(contents, policy)]
+    return stack(parsed if plain is None else [*parsed, _judge_lines(plain, policy)])
+
+
+def _as_csv_files(files: CsvFiles | DataFrame) -> CsvFiles:
+    return CsvFiles(files) if isinstance(files, DataFrame) else files
+
+
+def _judge_lines(plain: LineScan, policy: CsvPolicy) -> DataFrame:
+    """One row per data line of a usable file. A file that gives no rows keeps the row of its header."""
+    header, rows, index = F.col("header"), F.col("lines") - 1, F.col("line_index")
+    conditions = {
+        "missing_columns": F.isnotnull("detail"),
+        "long_row": (F.col("widest") > F.size(header)) & policy.refuse_long_rows,
+        "no_rows": (rows == 0) & policy.refuse_no_rows,
+    }
+    blocks = (
+        plain.blocks.withColumns({"header": _names(F.col("opening")), "row_count": rows})
+        .withColumn("detail", F.nullif(_missing_names(header, policy.required), F.lit("")))
+        .withColumn("fault", first_label(conditions.items()))
+    )
+    needed = numbered_lines(plain.lines, blocks).where("(fault IS NULL AND row_count > 0) = (line_index > 0)")
+    return needed.select(
+        *["file_id", "file_path", "landed_at", "header", "fault", "detail", "row_count"],
+        F.lit(charsets.UTF8).alias("encoding"),
+        F.when(index > 0, F.array("line")).otherwise(F.array()).alias("records"),
+        (index + 1).alias("first_record_no"),
+    )
+
+
+def _judge_contents(files: DataFrame, policy: CsvPolicy) -> DataFrame:
     if policy.decoding == "korean":
         files = _with_charset(files)
     if "piece" not in files.columns:
@@ -147,7 +181,7 @@ def csv_rows(
     the header as ``surplus``.
     """
     header = F.col("header")
-    places = F.transform(text_array(columns.values()), lambda name: F.array_position(header, name) - 1)
+    places = F.array(*(F.array_position(header, name) - 1 for name in columns.values()))
     usable = parsed.where("fault IS NULL").select(
         *keep, "records", "first_record_no", F.size(header).alias("width"), places.cast("array<int>").alias("places")
     )
@@ -210,12 +244,16 @@ def narrowest_type(text: Column) -> Column:
 
 
 def check_headers(
-    files: DataFrame, requirements: Mapping[str, Sequence[str]], strict: bool = False
+    files: CsvFiles | DataFrame, requirements: Mapping[str, Sequence[str]], strict: bool = False
 ) -> DataFrame:
     """Per file and named requirement, which of the required columns the file's header lacks.
 
-    Only the header is judged: a bad byte spoils just the name that it stands in. ``files`` may be in pieces.
+    Only the header is judged: a bad byte spoils just the name that it stands in.
     """
+    files, plain = _as_csv_files(files)
+    if plain is not None:
+        openings = plain.blocks.where("is_plain AND lines_before = 0").selectExpr("file_id", "binary(opening) content")
+        files = openings if files is None else stack([files, openings])
     names = _names(first_record(charsets.decode_utf8_lossy(F.col("content"))))
     headed = computed_once(files, {"header": F.coalesce(names, text_array([]))})
     header = F.col("header")

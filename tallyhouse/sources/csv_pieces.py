@@ -1,4 +1,4 @@
-"""Cutting large CSV files into pieces, so that no task has to read or parse one of them whole.
+"""Cutting large CSV files that cannot be read line by line into pieces, so that no task has to parse one whole.
 
 A piece is the file's header followed by a run of whole records, so it parses like a small file. Cuts are
 made in the raw bytes: in UTF-8 and in CP949 alike, a quote, comma or line-feed byte is never part of another
@@ -6,17 +6,19 @@ character.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import has_few_splits, stack, stored
+from tallyhouse.frames import checkpointed_with, has_few_splits, stack, stored
 from tallyhouse.functions.charsets import BOM, bytes_as_text, text_as_bytes
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record, split_runs
 from tallyhouse.joins import Lookup
-from tallyhouse.sources.files import COMPRESSED, SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
+from tallyhouse.sources.csv_lines import LineScan, lines_of_large_files, scan_lines
+from tallyhouse.sources.files import SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
 
 # A prime, so that cuts do not keep falling at the same line of records that all have several lines.
 LINES_PER_PIECE = 4999
@@ -27,25 +29,45 @@ LARGEST_WHOLE_BYTES = 32 << 20
 _FILE = ["file_id", "file_path", "landed_at"]
 
 
-def landed_csv_files(spark: SparkSession, source: Files) -> DataFrame:
-    """``landed_files`` in which a large file is several rows, ordered by a further column ``piece``."""
-    whole, parts = _whole_files_and_parts(spark, source)
-    return whole if parts is None else stack([whole, _with_headers(parts)])
+class CsvFiles(NamedTuple):
+    """Deliveries as ``contents``, except for the large ``plain`` ones of folders. Either may be absent.
 
+    In ``contents`` a large file is several rows, ordered by a further column ``piece``.
+    """
 
-def landed_parts(spark: SparkSession, source: Files) -> DataFrame:
-    """Like ``landed_csv_files`` without repeating the header: a file's rows add up to exactly its bytes."""
-    whole, parts = _whole_files_and_parts(spark, source)
-    return whole if parts is None else stack([whole, _with_true_ends(parts).select(*_FILE, "piece", "content")])
+    contents: DataFrame | None
+    plain: LineScan | None = None
 
 
-def _whole_files_and_parts(spark: SparkSession, source: Files) -> tuple[DataFrame, DataFrame | None]:
+def landed_csv_files(spark: SparkSession, source: Files) -> CsvFiles:
+    """``landed_files`` in such a form that a large file is read by many tasks."""
     if isinstance(source, DataFrame):
-        return _cut_table(source)
+        whole, parts = _cut_table(source)
+        return CsvFiles(whole if parts is None else stack([whole, _with_headers(parts)]))
     listing = list_files(spark, source)
     if not _has_large_file(listing.files, F.col("size")):
-        return read_files(listing), None
-    return read_files(listing, LARGEST_WHOLE_BYTES), _cut_by_lines(listing)
+        return CsvFiles(read_files(listing))
+    scan = scan_lines(listing, LARGEST_WHOLE_BYTES)
+    others, found = checkpointed_with(
+        listing.files.join(scan.blocks.where("is_plain"), "file_id", "anti"),
+        all=F.count("*"),
+        large=F.count_if(F.col("size") > LARGEST_WHOLE_BYTES),
+    )
+    contents = [read_files(listing, LARGEST_WHOLE_BYTES)] if found["all"] > found["large"] else []
+    if found["large"]:
+        contents.append(_with_headers(_cut_by_lines(listing._replace(files=others))))
+    return CsvFiles(stack(contents) if contents else None, scan)
+
+
+def landed_parts(spark: SparkSession, source: Files) -> DataFrame:
+    """``landed_files`` in which the bytes of a large file are divided among rows, ordered by ``piece``."""
+    if isinstance(source, DataFrame):
+        whole, parts = _cut_table(source)
+    else:
+        listing = list_files(spark, source)
+        whole = read_files(listing, LARGEST_WHOLE_BYTES)
+        parts = _cut_by_lines(listing) if _has_large_file(listing.files, F.col("size")) else None
+    return whole if parts is None else stack([whole, _with_true_ends(parts).select(*_FILE, "piece", "content")])
 
 
 def _with_true_ends(parts: DataFrame) -> DataFrame:
@@ -91,20 +113,17 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
 
 def _cut_by_lines(listing: Listing) -> DataFrame:
     """Read the large files by byte ranges into chunks of lines, and rejoin chunks that split a record."""
+    line = F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line")
     lines = (
-        listing.files.sparkSession.read.text(listing.paths, lineSep="\n", recursiveFileLookup=True)
-        .where((F.col("_metadata.file_size") > LARGEST_WHOLE_BYTES) & ~F.col("_metadata.file_name").rlike(COMPRESSED))
-        .select(
-            F.col("_metadata.file_path").alias("url"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
-        )
+        lines_of_large_files(listing, LARGEST_WHOLE_BYTES)
+        .select("url", "block", F.monotonically_increasing_id().alias("line_no"), line)
         .withColumn("run", F.expr(f"line_no DIV {LINES_PER_PIECE}"))
     )
+    files, file_path = Lookup.of(listing.files), plain_path(F.col("url"))
+    packed = lines.mapInArrow(_pack_lines, "url string, block bigint, line_no bigint, content binary")
     text = F.col("text")
     chunks = stored(
-        lines.mapInArrow(_pack_lines, "url string, block bigint, line_no bigint, content binary")
+        files.join_onto(packed.withColumn("file_path", file_path), ["file_path"], "semi")
         .withColumn("text", bytes_as_text(F.col("content")))
         .withColumns(
             {
@@ -121,7 +140,7 @@ def _cut_by_lines(listing: Listing) -> DataFrame:
     rejoined = placed.where(~F.col("alone")).groupBy("url", "piece").agg(joined.alias("content"))
     rejoined = rejoined.withColumn("opening", first_record(bytes_as_text(F.col("content"))))
     pieces = placed.where("alone").select(*rejoined.columns).union(rejoined)
-    return Lookup.of(listing.files).join_onto(pieces.withColumn("file_path", plain_path(F.col("url"))), ["file_path"])
+    return files.join_onto(pieces.withColumn("file_path", file_path), ["file_path"])
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.text import null_words_to_null, strip
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
-from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.csv_pieces import CsvFiles, landed_csv_files
 from tallyhouse.sources.files import Files, FileScan, finish_scan
 from tallyhouse.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def read_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_districts(read_table(spark, data_dir, "district_sales"))
 
 
-def parse_district_files(files: DataFrame) -> DataFrame:
+def parse_district_files(files: CsvFiles | DataFrame) -> DataFrame:
     """Judge district files: usable ones are UTF-8 or CP949, with all ten columns and a data row."""
     policy = CsvPolicy("korean", required=tuple(DISTRICT_HEADERS.values()), refuse_no_rows=True)
     return parse_csv_files(files, policy)

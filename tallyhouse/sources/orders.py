@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
 from tallyhouse.operators.cleaning import coerce_numbers
 from tallyhouse.sources.csv_files import Converter, CsvPolicy, csv_rows, parse_csv_files
-from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.csv_pieces import CsvFiles, landed_csv_files
 from tallyhouse.sources.files import Files, FileScan, finish_scan
 from tallyhouse.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numbers(read_table(spark, data_dir, "sale_orders"), ["amount"])
 
 
-def parse_order_files(files: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def parse_order_files(files: CsvFiles | DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Judge UTF-8 order files. A row longer than the header refuses its file: its fields have shifted."""
     return parse_csv_files(files, CsvPolicy(required=required, refuse_long_rows=True))
 

@@ -9,7 +9,7 @@ from tallyhouse.frames import computed_once
 from tallyhouse.functions.json_values import Json, array_elements, is_json
 from tallyhouse.functions.text import all_labels, first_label, is_blank, text_array
 from tallyhouse.sources.csv_files import CsvPolicy, csv_rows, parse_csv_files
-from tallyhouse.sources.csv_pieces import landed_csv_files
+from tallyhouse.sources.csv_pieces import CsvFiles, landed_csv_files
 from tallyhouse.sources.files import Files, FileScan, finish_scan, landed_files
 
 # The columns of a sales CSV file, and the keys of a JSON record in the order in which they are checked.
@@ -21,7 +21,7 @@ TEXT_KEYS = ("region", "month", "category")
 WRAPPER_KEYS = ("Sales", "sales")
 
 
-def parse_sale_csv_files(files: DataFrame) -> DataFrame:
+def parse_sale_csv_files(files: CsvFiles | DataFrame) -> DataFrame:
     """Judge sales CSV files. Any headed UTF-8 file is usable; its rows are validated one by one later."""
     return parse_csv_files(files, CsvPolicy())
 

@@ -11,10 +11,12 @@ from tallyhouse.functions.charsets import BOM
 from tallyhouse.sources import csv_files, csv_pieces
 from tallyhouse.sources.csv_files import CsvPolicy, check_headers, csv_rows, infer_column_types, parse_csv_files
 from tallyhouse.sources.files import refused_files
-from tests.support import assert_same_rows, landed, rows_of
+from tallyhouse.sources.orders import scan_order_files
+from tests.support import assert_same_rows, landed, plan_of, rows_of
 
 POLICY = CsvPolicy("korean", required=["가"], refuse_long_rows=True, refuse_no_rows=True)
 HEADER = '"가",b,"c\nd"\n'
+ONE_LINE_HEADER = '"가",b,c\r\n'
 
 
 def awkward_records(seed, pieces):
@@ -39,6 +41,10 @@ CONTENTS = [
     ("ascii,header\n" + "1,2\n" * 60 + "똠,3\n").encode("cp949"),
     HEADER + PLAIN + '1,2,"never closed\n' + PLAIN,
     BOM + HEADER + f"{BOM}1,2,3\n" * 40 + "no,line,end",
+    "\r\n" * 900 + ONE_LINE_HEADER + awkward_records(3, ["x", ",", '"']) + '\n\n27" screen,stray\n',
+    ONE_LINE_HEADER + PLAIN + "lone\rreturn\r\r\n",
+    *(ONE_LINE_HEADER + rest for rest in (PLAIN.rstrip(), PLAIN + '1,"2,",3,4\n' + PLAIN, "\n" * 300)),
+    BOM + ONE_LINE_HEADER + PLAIN,
 ]
 
 
@@ -59,14 +65,18 @@ def test_pieces_read_like_whole_files(spark, tmp_path, tiny_pieces, origin):
             (tmp_path / f"{file_id:02d} a+b%.csv").write_bytes(content)
         source = str(tmp_path)
     pieces = csv_pieces.landed_csv_files(spark, source)
-    assert pieces.count() > 10 * len(CONTENTS)
+    assert pieces.contents.count() > 10 * len(CONTENTS)
+    if origin == "folder":
+        read_by_lines = pieces.plain.blocks.where("is_plain").select("file_id").distinct()
+        assert_same_rows(read_by_lines, zip([7, 14, 16, 17, 18, 19]))
     needs = {"both": ["가", "b"]}
     assert_same_rows(check_headers(pieces, needs), rows_of(check_headers(table, needs)))
     charsets = csv_files.detect_encodings(csv_pieces.landed_parts(spark, source))
     assert_same_rows(charsets, rows_of(csv_files.detect_encodings(table)))
 
     whole, cut = parse_csv_files(table, POLICY), parse_csv_files(pieces, POLICY).coalesce(4).checkpoint()
-    faults = ["long_row", "undecodable", "missing_columns", "no_rows", "no_header", "missing_columns"]
+    faults = ["long_row", "undecodable", "missing_columns", "no_rows", "no_header"]
+    faults += ["missing_columns", "long_row", "no_rows"]
     assert [row[2] for row in sorted(rows_of(refused_files(cut)))] == faults
     for view in (
         lambda parsed: csv_rows(parsed, {"a": "가", "b": "b", "c": "c\nd"}),
@@ -88,3 +98,10 @@ def test_small_and_large_files_meet_the_same_fate(spark, tmp_path, tiny_pieces):
     assert [row[2] for row in sorted(rows_of(refused_files(parsed)))] == ["compressed"] * 2 + ["hidden_name"] * 2
     read = csv_rows(parsed, {"a": "a"}, keep=["file_id", "encoding"]).groupBy("file_id", "encoding").count()
     assert_same_rows(read, [(1, "cp949", 2), (3, "cp949", 501)])
+
+
+def test_a_plain_file_is_read_in_place_without_a_shuffle(spark, tmp_path, tiny_pieces):
+    (tmp_path / "orders.csv").write_text("amount\n" + "".join(f"{number}\n" for number in range(2, 1000)))
+    rows = scan_order_files(spark, str(tmp_path), ["amount"]).rows
+    assert sorted(rows_of(rows)) == [(1, number, number) for number in range(2, 1000)]
+    assert not any(step in plan_of(rows) for step in ("parquet", "Arrow", "hashpartitioning"))
