@@ -57,15 +57,16 @@ class Fence:
 
 def exact_fence(df: DataFrame, value: str) -> Fence:
     """The fence from the exact quartiles of ``value``. No values, or no spread, is an error."""
-    return _usable_fence(value, *exact_quantiles(df, [value], list(_HINGES.values()))[value])
+    return usable_fence(value, *exact_quantiles(df, [value], list(_HINGES.values()))[value])
 
 
 def estimated_fence(df: DataFrame, value: str) -> Fence:
     """Like ``exact_fence`` in a single scan, from quartiles with a small error in rank."""
-    return _usable_fence(value, *df.agg(*estimated_quantiles(value, _HINGES)).first())
+    return usable_fence(value, *df.agg(*estimated_quantiles(value, _HINGES)).first())
 
 
-def _usable_fence(value: str, q1: float | None, q3: float | None) -> Fence:
+def usable_fence(value: str, q1: float | None, q3: float | None) -> Fence:
+    """The fence from known quartiles of ``value``. No values, or no spread, is an error."""
     if q1 is None:
         raise DataError(f"{value} holds no numbers, so it has no quartiles")
     if q1 == q3:

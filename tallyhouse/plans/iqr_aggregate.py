@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.aggregates import bounded_totals_by_sql, total_mean_count
-from tallyhouse.operators.outliers import Fence, audit_outliers, exact_fence
+from tallyhouse.operators.outliers import Fence, audit_outliers, usable_fence
 from tallyhouse.operators.profiling import describe, profile_columns
 from tallyhouse.operators.ranking import PREVIEW_ROWS, preview, rank_by_total
 from tallyhouse.operators.reconcile import reconcile
@@ -44,11 +44,10 @@ def run(
     with recorded_run(spark, output), loaded(parsed, order_rows) as (orders, rowless):
         report_refused(rowless, strict, f"{output}/refused")
         profile = profile_own_columns(parsed) if own_columns else profile_columns(orders.select(*ORDER_COLUMNS))
-        ranked, *_ = concurrently(
+        ranked, _ = concurrently(
             spark,
             lambda: _publish_totals(orders, output, preview_rows),
             lambda: write_csv(profile, f"{output}/profile"),
-            lambda: write_csv(describe(orders, NUMERIC_COLUMNS), f"{output}/numeric_summary"),
         )
     return ranked
 
@@ -59,11 +58,13 @@ def totals_inside(orders: DataFrame, fence: Fence) -> DataFrame:
 
 
 def _publish_totals(orders: DataFrame, output: str, preview_rows: int) -> DataFrame:
-    spark, fence = orders.sparkSession, exact_fence(orders, "amount")
-    ranked, _ = concurrently(
+    spark, summary = orders.sparkSession, describe(orders, NUMERIC_COLUMNS)
+    fence = usable_fence("amount", *summary.where("column_name = 'amount'").select("q1", "q3").first())
+    ranked, *_ = concurrently(
         spark,
         lambda: rank_by_total(totals_inside(orders, fence), GROUP_KEYS),
         lambda: write_csv(audit_outliers(orders, "amount", fence), f"{output}/fence"),
+        lambda: write_csv(summary, f"{output}/numeric_summary"),
     )
     reconcile(ranked, bounded_totals_by_sql(orders, fence.lower, fence.upper), GROUP_KEYS, strict=True)
     concurrently(
