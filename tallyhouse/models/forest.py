@@ -9,6 +9,7 @@ Nodes are numbered like a heap: the children of node n are 2n and 2n + 1.
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,68 +115,78 @@ def fit_forest(
     training = training.where(F.isnotnull(target))
     preparation = fit_preparation(training, numeric, text, text_fill)
     xs = [f"x{feature}" for feature in range(preparation.width)]
+    numbers = xs[: len(numeric)]
     examples = preparation.with_features(training).select(
         F.col(target).cast("double").alias("y"), *(F.expr(f"float(features[{n}]) AS {x}") for n, x in enumerate(xs))
     )
     levels, sizes = [], []
     with cached(examples):
-        extent = examples.selectExpr(*(f"{end}({x}) {x}_{end}" for x in ["y", *xs] for end in ("min", "max"))).first()
+        extent = examples.selectExpr(*_extents(["y", *numbers])).first()
         rows = examples.select(settings.roots(), "*", *(F.lit(at).alias(name) for name, at in extent.asDict().items()))
         for depth in range(settings.max_depth + 1):
-            judged = _judge_nodes(rows, xs, settings)
+            judged = _judge_nodes(rows, xs, numbers, settings)
             if depth == settings.max_depth:
                 judged = judged.withColumn("feature", F.lit(None).cast("int"))
             level, measured = checkpointed_with(judged, nodes=F.count("*"), open=F.count("feature"))
-            levels.append(level.select(F.lit(depth).alias("depth"), "node", "value", "feature", "threshold"))
+            levels.append(level.selectExpr(f"{depth} AS depth", "node", "value", "feature", "threshold"))
             sizes.append(measured["nodes"])
             if not measured["open"]:
                 break
-            parents = rows.select("node", "y", *xs)
-            splits = Lookup(level.where("feature IS NOT NULL"), measured["open"] * (_NODE_BYTES + 16 * len(xs)))
-            rows = _descend(stored(parents) if depth and depth % _LEVELS_PER_STORE == 0 else parents, splits, xs)
-    return ForestModel(preparation, settings, (extent.y_min, extent.y_max), sizes, stack(levels))
+            parents = rows.selectExpr("node", "y", *xs)
+            if depth and depth % _LEVELS_PER_STORE == 0:
+                parents = stored(parents)
+            splits = Lookup(level.where("feature IS NOT NULL"), measured["open"] * (_NODE_BYTES + 16 * len(numbers)))
+            rows = _descend(parents, splits, xs, numbers)
+    return ForestModel(preparation, settings, (extent.y_min, extent.y_max), sizes, stored(stack(levels)))
 
 
-def _judge_nodes(rows: DataFrame, xs: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """Per node: its ``value``, the true range of each feature, and the best of its random splits.
+def _extents(columns: Sequence[str]) -> list[str]:
+    return [f"{end}({name}) AS {name}_{end}" for name in columns for end in ("min", "max")]
 
-    Thresholds are drawn from ``<x>_min`` to ``<x>_max`` of the rows, which are ranges inherited from the parent. If
-    none leaves enough rows on both sides, all rows go left, where they get new draws from the true ranges.
+
+def _judge_nodes(rows: DataFrame, xs: Sequence[str], numbers: Sequence[str], settings: ForestSettings) -> DataFrame:
+    """Per node: its ``value``, the true range of each of the ``numbers`` among ``xs``, and the best of its splits.
+
+    A number's threshold is drawn from the range that the node inherits from its parent; an indicator's is one half.
+    If none leaves enough rows on both sides, all rows go left, where they get new draws from the true ranges.
     """
 
-    def threshold(number: int, x: str) -> str:
-        uniform = f"shiftrightunsigned(xxhash64({settings.seed}L, node, {number}), 11) / {2.0**53}D"
+    def threshold(feature: int, x: str) -> str:
+        uniform = f"shiftrightunsigned(xxhash64(node, {settings.seed}L, {feature}), 11) * {2.0**-53}D"
         return f"float({x}_min + {uniform} * ({x}_max - {x}_min)) AS {x}_cut"
 
-    def sums(x: str) -> list[str]:
-        ends = [f"min({x}) AS {x}_min", f"max({x}) AS {x}_max", f"max({x}_cut) AS {x}_cut"]
-        return [*ends, f"sum(int({x} <= {x}_cut)) AS {x}_n", f"sum(if({x} <= {x}_cut, y, 0D)) AS {x}_sum"]
-
-    def candidate(number: int, x: str) -> str:
+    def candidate(feature: int, x: str) -> str:
         # The root of the drop in squared error, as a float so that the order of summation does not break ties.
         gain = f"float(abs({x}_sum - {x}_n * value) * sqrt(n / {x}_n / (n - {x}_n)))"
-        split = f"struct({gain} AS gain, {number} AS feature, {x}_cut AS threshold)"
+        split = f"struct({gain} AS gain, {feature} AS feature, {cuts[x]} AS threshold)"
         return f"if(least({x}_n, n - {x}_n) >= {settings.min_leaf}, {split}, NULL)"
 
-    overall = ["count(*) AS n", "avg(y) AS value", "min(y) < max(y) AS varies"]
-    drawn = rows.selectExpr("node", "y", *xs, *(threshold(*feature) for feature in enumerate(xs)))
-    nodes = drawn.groupBy("node").agg(*map(F.expr, [*overall, *(one for x in xs for one in sums(x))]))
-    all_left = "struct(-1F AS gain, 0 AS feature, float('inf') AS threshold)"
-    best = f"greatest({all_left}, {', '.join(candidate(*feature) for feature in enumerate(xs))})"
-    is_open = f"varies AND n >= {2 * settings.min_leaf} AND ({' OR '.join(f'{x}_min < {x}_max' for x in xs)})"
-    ranges = [f"{x}_{end}" for x in xs for end in ("min", "max")]
-    chosen = nodes.selectExpr("node", "value", *ranges, f"if({is_open}, {best}, NULL) AS best")
-    return chosen.select("node", "value", "best.feature", "best.threshold", *ranges)
+    cuts = {x: f"{x}_cut" if x in numbers else "0.5F" for x in xs}
+    sums = [
+        *["count(*) AS n", "avg(y) AS value", "min(y) < max(y) AS varies", *_extents(numbers)],
+        *(f"first({x}_cut) AS {x}_cut" for x in numbers),
+        *(f"sum(int({x} <= {cut})) AS {x}_n" for x, cut in cuts.items()),
+        *(f"sum(if({x} <= {cut}, y, 0D)) AS {x}_sum" for x, cut in cuts.items()),
+    ]
+    drawn = rows.selectExpr("node", "y", *xs, *starmap(threshold, enumerate(numbers)))
+    nodes = drawn.groupBy("node").agg(*map(F.expr, sums))
+
+    can_redraw = " OR ".join(["false", *(f"{x}_min < {x}_max" for x in numbers)])
+    all_left = f"if({can_redraw}, struct(-1F AS gain, 0 AS feature, float('inf') AS threshold), NULL)"
+    best = f"greatest({all_left}, {', '.join(starmap(candidate, enumerate(xs)))})"
+    ranges = [f"{x}_{end}" for x in numbers for end in ("min", "max")]
+    chosen = nodes.withColumn("best", F.expr(f"if(varies AND n >= {2 * settings.min_leaf}, {best}, NULL)"))
+    return chosen.selectExpr("node", "value", "best.feature", "best.threshold", *ranges)
+
+
+def _descend(rows: DataFrame, splits: Lookup, xs: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """Move the rows of the open nodes to their children, each with its parent's ranges cut at the threshold."""
 
+    def narrowed(feature: int, x: str) -> list[str]:
+        low = f"if(feature = {feature} AND is_right, threshold, {x}_min) AS {x}_min"
+        return [low, f"least({x}_max, if(feature = {feature} AND NOT is_right, threshold, NULL)) AS {x}_max"]
 
-def _descend(rows: DataFrame, splits: Lookup, xs: Sequence[str]) -> DataFrame:
-    """Move the rows of the open nodes to their children, each with its parent's ranges cut at the threshold."""
-    chosen = " ".join(f"WHEN {number} THEN {x}" for number, x in enumerate(xs))
+    chosen = " ".join(f"WHEN {feature} THEN {x}" for feature, x in enumerate(xs))
     sided = splits.join_onto(rows, ["node"]).selectExpr("*", f"CASE feature {chosen} END > threshold AS is_right")
-    return sided.selectExpr(
-        "2 * node + int(is_right) AS node",
-        "y",
-        *xs,
-        *(f"if(feature = {n} AND is_right, threshold, {x}_min) AS {x}_min" for n, x in enumerate(xs)),
-        *(f"least({x}_max, if(feature = {n} AND NOT is_right, threshold, NULL)) AS {x}_max" for n, x in enumerate(xs)),
-    )
+    ranges = chain.from_iterable(starmap(narrowed, enumerate(numbers)))
+    return sided.selectExpr("2 * node + int(is_right) AS node", "y", *xs, *ranges)
