@@ -23,8 +23,9 @@ from tallyhouse.llm.corpus import KEY, key_columns, per_text
 ID_TYPE = np.dtype("<u4")
 LEAF_BYTES = 1 << 15
 
-# How a ByteLevel pre-tokenizer cuts text before any merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a ByteLevel pre-tokenizer cuts text before any merge. White space is taken in strides, because the matcher keeps
+# one backtracking state per step and has room for only a million.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64})*\s{1,65}(?!\S)|\s+"""
 
 # Whether the pattern cuts at a place depends on at most four characters to either side, and so many tokens
 # span at least eight. A re-encoded window that repeats them at its edge has therefore fallen into step.

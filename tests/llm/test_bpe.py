@@ -32,10 +32,17 @@ def test_joins_at_any_place_give_the_ids_of_the_whole_text(tokenizer):
         assert encoder.concatenate(leaves).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_a_change_at_the_join_that_runs_to_the_end_is_followed(tokenizer):
+@pytest.mark.parametrize(("character", "length"), [("a", 5001), ("\n", 1_100_001)], ids=["word", "white_space"])
+def test_a_change_at_the_join_that_runs_to_the_end_is_followed(tokenizer, character, length):
     encoder = bpe.Vocabulary.from_file(bpe.default_vocabulary_path())
-    joined = encoder.join(encoder.encode("a" * 5001), encoder.encode("a" * 5002))
-    assert joined.tolist() == tokenizer.encode("a" * 10_003).ids
+    left, right = character * 101, character * length + "!"
+    assert encoder.join(encoder.encode(left), encoder.encode(right)).tolist() == tokenizer.encode(left + right).ids
+
+
+def test_white_space_of_every_length_is_cut_as_in_the_tokenizers_library(tokenizer):
+    encoder = bpe.Vocabulary.from_file(bpe.default_vocabulary_path())
+    for text in ("\n" * length + ending for length in range(200) for ending in ("", "a", " a")):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text).ids
 
 
 def test_awkward_rows_round_trip_through_small_leaves(spark, tokenizer, vocabulary):
