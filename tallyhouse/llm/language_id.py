@@ -28,6 +28,7 @@ MAX_GRAMS = 4_000_000
 
 # Digits, punctuation and layout tell more about a page's origin than about its language, so they only separate words.
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_LETTER = r"\p{L}"
 _SPACES = np.frombuffer(b" " * 8, np.uint64)[0]
 
 _REMEMBERED_LENGTHS = 1 << 23
@@ -86,13 +87,18 @@ class LanguageIdentifier:
         return unpacked(predicted, docs.columns, **{name: F.col("prediction")[name] for name in _PREDICTION})
 
     def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows, unchanged, whose text has a language with a score of at least ``min_score``."""
+        """The rows, unchanged, whose text has a language with a score of at least ``min_score``.
+
+        If nothing was learned, that is no evidence against a text, and only those without a letter are rejected.
+        """
+        if not self.trees:
+            return docs.where(F.col("text").rlike(_LETTER))
         predicted = self.predict(docs.select("text", whole_row(docs)))
         return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
 
 
 def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:
-    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", "text", (F.shiftrightunsigned(F.xxhash64("text"), 1) / 2.0**63).alias("draw"))
     sizes = Lookup.of(drawn.groupBy("lang").agg(F.expr("sum(octet_length(text)) size"), F.expr("min(draw) least")))
     share = training_bytes / max(sizes.table.count(), 1)
@@ -131,7 +137,7 @@ def _predictions(chunked: Iterator[pa.Array], trees: dict[str, list[Level]], ord
             lengths = np.hstack([lengths, [code_lengths(tree, new) for tree in trees.values()]])
             filled = np.flatnonzero(np.diff(bounds))
             bits = np.stack([np.add.reduceat(own.take(slots), bounds[filled]) for own in lengths])
-            has_letter = pc.match_substring_regex(texts.take(filled), r"\pL").to_numpy(zero_copy_only=False)
+            has_letter = pc.match_substring_regex(texts.take(filled), _LETTER).to_numpy(zero_copy_only=False)
             judged, bits = filled[has_letter], bits[:, has_letter]
             best[judged] = bits.argmin(axis=0)
             score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)

@@ -151,7 +151,7 @@ def _sequences_to_open(runs: list[_Run], depths: list[int], capacity: int) -> tu
     lows = list(accumulate(depths, min))
     unmatched = [(run.size, before - after) for run, before, after in zip(runs, lows, lows[1:]) if after < before]
     if not unmatched:
-        return 0, 0
+        return 0, 1
     seats = capacity // unmatched[0][0]
     in_class = sum(rows for size, rows in unmatched if capacity // size == seats)
     excess = max(accumulate(run.size * (-run.rows if run.is_gap else run.rows) for run in runs))

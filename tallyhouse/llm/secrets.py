@@ -94,10 +94,14 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), keep_exa
         F.sort_array(F.collect_list(F.when(F.expr("resume IS NULL OR resume < start"), stretch))).alias("stretches"),
         F.max("end").alias("rest"),
     )
-    # Cutting by code points would walk the text from its start for every span.
-    joined = computed_once(with_findings(docs, cuts), {"bytes": F.col("doc.text").cast("binary")})
-    kept = F.transform("stretches", lambda part: F.substring("bytes", part["start"] + 1, part["end"] - part["start"]))
-    parts = F.array_append(kept, F.substr("bytes", F.col("rest") + 1)).cast("array<string>")
+
+    def around_values(data: Column) -> Column:
+        kept = F.transform("stretches", lambda part: F.substring(data, part["start"] + 1, part["end"] - part["start"]))
+        return F.array_append(kept, F.substr(data, F.col("rest") + 1)).cast("array<string>")
+
+    # Cutting by code points would walk the text anew for every span, and a binary column would be copied as often.
+    parts = F.transform(F.array(F.col("doc.text").cast("binary")), around_values)[0]
+    joined = with_findings(docs, cuts)
     return unpacked(joined, docs.columns, text=F.coalesce(F.array_join(parts, PLACEHOLDER), "doc.text"))
 
 

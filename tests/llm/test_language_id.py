@@ -91,6 +91,7 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     ignorant = LanguageIdentifier.fit(documents(spark, []))
     assert rows_of(ignorant.predict(documents(spark, [(1, "words")])).select("lang_pred")) == [("und",)]
     assert ignorant.predict(documents(spark, [])).isEmpty()
+    assert rows_of(ignorant.keep_identified(documents(spark, [(1, "words"), (2, "123")])).select("doc_id")) == [(1,)]
 
 
 def test_held_out_accuracy_on_the_stored_documents(spark, data_dir, stored_documents):
