@@ -20,7 +20,7 @@ from tallyhouse.llm.simhash import drop_near_duplicates
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labels in ``docs``, and drop the documents that are clearly in none of them.
 
-    Texts that are null or have no letter go, and so does everything if there is no label to learn from.
+    Texts that are null or have no letter always go. If there is no label to learn from, only they do.
     """
     return LanguageIdentifier.fit(docs.where(~is_held_out())).keep_identified(docs)
 
