@@ -25,7 +25,8 @@ from tallyhouse.sinks.parquet import write_parquet
 _NODES = "depth int, node bigint, value double, feature int, threshold float"
 _NODE_BYTES = 64
 
-# Rows are stored with their nodes after so many levels, so that a pass does not repeat all joins before it.
+# Rows are stored with their nodes after so many levels, so that a pass does not repeat all joins before it. They are
+# stored node by node, large nodes being split, so that the next aggregates combine well on the map side.
 _LEVELS_PER_STORE = 3
 
 
@@ -134,7 +135,7 @@ def fit_forest(
                 break
             parents = rows.selectExpr("node", "y", *xs)
             if depth and depth % _LEVELS_PER_STORE == 0:
-                parents = stored(parents)
+                parents = stored(parents.hint("rebalance", "node"))
             splits = Lookup(level.where("feature IS NOT NULL"), measured["open"] * (_NODE_BYTES + 16 * len(numbers)))
             rows = _descend(parents, splits, xs, numbers)
     return ForestModel(preparation, settings, (extent.y_min, extent.y_max), sizes, stored(stack(levels)))
