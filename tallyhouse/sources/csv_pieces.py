@@ -13,12 +13,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import checkpointed_with, has_few_splits, stack, stored
+from tallyhouse.frames import checkpointed_with, stack, stored
 from tallyhouse.functions.charsets import BOM, bytes_as_text, text_as_bytes
 from tallyhouse.functions.csv_text import ends_inside_quotes, first_record, split_runs
 from tallyhouse.joins import Lookup
 from tallyhouse.sources.csv_lines import LineScan, lines_of_large_files, scan_lines
-from tallyhouse.sources.files import SPLITS_PER_CORE, Files, Listing, list_files, plain_path, read_files
+from tallyhouse.sources.files import Files, Listing, landed_files, list_files, plain_path, read_files
 
 # A prime, so that cuts do not keep falling at the same line of records that all have several lines.
 LINES_PER_PIECE = 4999
@@ -84,17 +84,15 @@ def _has_large_file(files: DataFrame, size: Column) -> bool:
 
 
 def _cut_table(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """A table's cell is bounded, so one file can hold up a scan only if that has few tasks."""
-    if not has_few_splits(files, SPLITS_PER_CORE):
-        return files, None
+    """The small files of a table, and the pieces of its large ones if it has any."""
     cores, size = files.sparkSession.sparkContext.defaultParallelism, F.octet_length("content")
     if not _has_large_file(files, size):
-        return files.repartition(cores, "file_id"), None
+        return landed_files(files.sparkSession, files), None
     is_large = F.coalesce(size > LARGEST_WHOLE_BYTES, F.lit(False))
     runs = F.posexplode(split_runs(bytes_as_text(F.col("content")), LINES_PER_PIECE)).alias("piece", "run")
     pieces = files.where(is_large).select(*_FILE, size.alias("size"), runs).repartition(cores, "file_id", "piece")
     pieces = pieces.withColumns({"content": text_as_bytes(F.col("run")), "opening": first_record(F.col("run"))})
-    return files.where(~is_large).repartition(cores, "file_id"), stored(pieces.drop("run"))
+    return landed_files(files.sparkSession, files.where(~is_large)), stored(pieces.drop("run"))
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from tallyhouse.errors import ParameterError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_WRITERS_MARK = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)$")
+# What writers leave beside their data, and partition folders, which are read whatever their names.
+_WRITERS_MARK = re.compile(r"/(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc|_[^/]*=[^/]*)$")
 
 _folder_lock = threading.Lock()
 
