@@ -16,9 +16,9 @@ _FARTHEST_SLOT = 2.0**62
 class Layout(NamedTuple):
     """``tables`` whose keys join ``projections`` slots each; a query visits ``probes`` buckets over all tables."""
 
-    tables: int = 24
-    projections: int = 12
-    probes: int = 1024
+    tables: int = 48
+    projections: int = 14
+    probes: int = 2048
     seed: int = 42
 
 

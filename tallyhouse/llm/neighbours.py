@@ -16,7 +16,7 @@ from tallyhouse.frames import stored
 from tallyhouse.llm.multiprobe import Hasher, Layout, Tables, width_for
 
 NEIGHBOURS = 10
-SUCCESS = 0.97
+SUCCESS = 0.95
 SAMPLE_QUERIES = 32
 
 SHARD_ROWS = 8192
