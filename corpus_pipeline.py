@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 stored as Parquet in the shared folder before the next stage reads it.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +14,12 @@ from tallyhouse.frames import stored
 from tallyhouse.llm.corpus import read_documents, unpacked, whole_row
 from tallyhouse.llm.language_id import LanguageIdentifier
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.packing import pack
+from tallyhouse.llm.packing import assemble_sequences, pack
 from tallyhouse.llm.queries import is_held_out, token_pieces
 from tallyhouse.llm.secrets import redact_secrets
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.session import build_session
+from tallyhouse.sinks.parquet import write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the sequences, as Parquet")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("tallyhouse corpus")
+    write_parquet(assemble_sequences(run(spark, arguments.data_dir)), arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
