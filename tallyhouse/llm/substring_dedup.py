@@ -40,7 +40,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Runs count as equal if over 96 bits of their hashes are.
 
     A null text has no words. Equal rows repeat each other, and null ids pass through. Other columns are left out, and
-    an empty table stays empty. A task's memory follows the bucket size, or the longest text if that is more.
+    an empty table stays empty. Copies are spread over the buckets by their ids, so a task's memory follows the bucket
+    size, or the longest text if that is more.
     """
     if window < 1:
         raise ParameterError(f"a window has at least one word, got {window}")

@@ -39,3 +39,13 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "sequence_id" in result.columns
+
+
+def test_the_command_line_writes_sequences_that_decode_to_the_documents(spark, tmp_path, tokenizer):
+    texts = [prose(1, 30), prose(2, 20)]
+    rows = [(number, text, "en") for number, text in enumerate(texts * 2)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.main(["--data-dir", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    ((ids, doc_ids),) = rows_of(spark.read.parquet(str(tmp_path / "sequences")).select("ids", "doc_ids"))
+    separator = tokenizer.decode([0])
+    assert tokenizer.decode(np.frombuffer(ids, "<u4").tolist()) == separator.join([*texts, ""]) and doc_ids == [0, 1]
