@@ -23,6 +23,7 @@ from tallyhouse.sources.orders import (
     MODEL_COLUMNS,
     NUMERIC_COLUMNS,
     ORDER_COLUMNS,
+    cached_amounts,
     read_orders,
 )
 from tallyhouse.sources.tables import read_table, table_path
@@ -229,9 +230,9 @@ SELECT region, category, {TOTAL_MEAN_COUNT}, {REPORT_PLACE} FROM kept GROUP BY r
 
 def sql_bounded_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked totals of the kept orders, from one SQL statement that takes the fence as parameters."""
-    orders = read_orders(spark, data_dir)
-    fence = outliers.exact_fence(orders, "amount")
-    return ranking.with_position(aggregates.bounded_totals_by_sql(orders, fence.lower, fence.upper))
+    with cached_amounts(spark, data_dir, GROUP_KEYS) as orders:
+        fence = outliers.exact_fence(orders, "amount")
+        return ranking.with_position(aggregates.bounded_totals_by_sql(orders, fence.lower, fence.upper))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,20 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.frames import checkpointed
 from tallyhouse.operators import distributions, hypothesis, sampling
+from tallyhouse.operators.outliers import remove_outliers
 from tallyhouse.plans.sales_model import COMPARED_REGIONS
 from tallyhouse.queries.orders import kept_orders
 from tallyhouse.queries.sql_fragments import KEPT
-from tallyhouse.sources.orders import AGGREGATE_COLUMNS, GROUP_KEYS, NUMERIC_COLUMNS, TEXT_FEATURES, read_orders
+from tallyhouse.sources.orders import (
+    AGGREGATE_COLUMNS,
+    GROUP_KEYS,
+    NUMERIC_COLUMNS,
+    TEXT_FEATURES,
+    cached_amounts,
+    read_orders,
+)
 
 _EXTENT = """extent AS (
     SELECT count(*) AS n, min(amount) AS low, max(amount) AS high, stddev_samp(amount) * pow(n, -0.2) AS h FROM kept
@@ -78,7 +87,8 @@ FROM judged GROUP BY region, n, q1, median, q3"""
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact box plots of the kept amounts per region."""
-    return distributions.box_plots(kept_orders(spark, data_dir), "region", "amount")
+    with cached_amounts(spark, data_dir, ["region"]) as orders:
+        return checkpointed(distributions.box_plots(remove_outliers(orders, "amount"), "region", "amount"))
 
 
 def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:

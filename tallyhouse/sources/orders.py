@@ -1,12 +1,13 @@
 """Orders: from the loaded table, where only the amount is still text, or from CSV files."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import settled
+from tallyhouse.frames import cached, settled
 from tallyhouse.functions.dates import to_date
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
@@ -44,6 +45,11 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numbers(read_table(spark, data_dir, "sale_orders"), ["amount"])
 
 
+def cached_amounts(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """``keys`` and the amount of ``read_orders``, converted once for a block that scans them several times."""
+    return cached(read_orders(spark, data_dir).select(*keys, "amount"))
+
+
 def parse_order_files(files: CsvFiles | DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """Judge UTF-8 order files. A row longer than the header refuses its file: its fields have shifted."""
     return parse_csv_files(files, CsvPolicy(required=required, refuse_long_rows=True))

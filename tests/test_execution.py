@@ -36,7 +36,7 @@ def test_a_small_lookup_is_broadcast(skewed, entries):
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(skewed, entries, like_a_cluster, how, null_safe):
     plain = joins.join_null_safe(skewed, entries, ["key"], how) if null_safe else skewed.join(entries, "key", how)
     assert_same_rows(Lookup.of(entries).join_onto(skewed, ["key"], how, null_safe), rows_of(plain))
