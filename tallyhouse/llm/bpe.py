@@ -6,7 +6,7 @@ Token ids are stored as ``binary``: little-endian unsigned 32-bit numbers, the l
 import json
 import os
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import pairwise, repeat
 from pathlib import Path
 from typing import NamedTuple
 
@@ -110,7 +110,8 @@ def encode(docs: DataFrame, vocabulary: Broadcast, leaf_bytes: int = LEAF_BYTES)
     A text of up to ``leaf_bytes`` is encoded where it is read. A longer one is halved again and again, wherever
     the middle falls; its leaves are encoded by different tasks, and one more task mends the joins.
 
-    A null text is empty and has no ids. Null and repeated ids pass through, and other columns are left out.
+    A null text is empty and has no ids. Null and repeated ids pass through, other columns are left out, and an empty
+    table stays empty. Equal rows are mended together only if one task read them, and only one copy is held in memory.
     """
     if leaf_bytes < 8:
         raise ParameterError(f"a leaf must have room for two characters, got {leaf_bytes} bytes")
@@ -124,31 +125,33 @@ def encode(docs: DataFrame, vocabulary: Broadcast, leaf_bytes: int = LEAF_BYTES)
         for batch in batches:
             for row, text in enumerate(batch["text"].cast(pa.large_binary())):
                 leaves = _halves(text.as_py(), leaf_bytes)
-                keys = batch.select(KEY).take([row] * len(leaves))
+                keys = batch.drop_columns("text").take([row] * len(leaves))
                 numbered = keys.append_column("leaf", pa.array(range(len(leaves)), pa.int32()))
                 yield numbered.append_column("text", pa.array(leaves, pa.string()))
 
-    def mend(leaves: pa.Table) -> pa.Table:
-        by_number = dict(zip(leaves["leaf"].to_pylist(), leaves["ids"].to_pylist()))
+    def mend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_number, n_leaves = {}, 0
+        for leaves in batches:
+            by_number.update(zip(leaves["leaf"].to_pylist(), leaves["ids"].to_pylist()))
+            n_leaves += len(leaves)
         parts = [np.frombuffer(by_number[number], ID_TYPE) for number in range(len(by_number))]
         ids = Vocabulary(*vocabulary.value).concatenate(parts).tobytes()
-        equal_rows = len(leaves) // len(parts)
-        return leaves.select(KEY)[:equal_rows].append_column("ids", pa.array([ids] * equal_rows, pa.binary()))
+        row = pa.record_batch({"doc_id": leaves["doc_id"][:1], "ids": pa.array([ids], pa.binary())})
+        yield from repeat(row, n_leaves // len(parts))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     is_short = F.octet_length("text") <= leaf_bytes
     ids = per_text(encode_chunks, "binary", F.col("text")).alias("ids")
-    key_schema = "doc_id bigint, text_hash bigint"
     mended = (
         texts.where(~is_short)
-        .select(*key_columns(), "text")
-        .mapInArrow(cut, f"{key_schema}, leaf int, text string")
-        .repartition(*KEY, "leaf")
-        .select(*KEY, "leaf", ids)
-        .groupBy(*KEY)
-        .applyInArrow(mend, f"{key_schema}, ids binary")
+        .select(*key_columns(), F.spark_partition_id().alias("part"), "text")
+        .mapInArrow(cut, "doc_id bigint, text_hash bigint, part int, leaf int, text string")
+        .repartition(*KEY, "part", "leaf")
+        .select(*KEY, "part", "leaf", ids)
+        .groupBy(*KEY, "part")
+        .applyInArrow(mend, "doc_id bigint, ids binary")
     )
-    return texts.where(is_short).select("doc_id", ids).unionByName(mended.drop("text_hash"))
+    return texts.where(is_short).select("doc_id", ids).unionByName(mended)
 
 
 def token_count(ids: Column) -> Column:

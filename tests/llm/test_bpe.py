@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
 from tallyhouse.llm import bpe, queries
-from tests.llm.samples import awkward_rows, documents, sha256
-from tests.support import assert_same_rows, evaluate
+from tests.llm.samples import awkward_rows, documents, prose, sha256
+from tests.support import assert_same_rows, evaluate, rows_of
 
 FRAGMENTS = ["'", "s", "'re", "'ll", " ", "  ", "\n", "　", "a", "ab", "0", "!", "=", "é", "한", "😀", "<|endoftext|>"]
 
@@ -54,6 +54,14 @@ def test_awkward_rows_round_trip_through_small_leaves(spark, tokenizer, vocabula
     assert bpe.encode(documents(spark, []), vocabulary).isEmpty()
 
 
+def test_equal_long_rows_are_mended_by_several_tasks(spark, like_a_cluster, tokenizer, vocabulary):
+    text = prose(1, 200)
+    encoded = bpe.encode(documents(spark, [(1, text)] * 60), vocabulary, leaf_bytes=200)
+    doc_ids, ids, tasks = zip(*rows_of(encoded.withColumn("task", F.spark_partition_id())))
+    assert doc_ids == (1,) * 60 and set(ids) == {packed(tokenizer.encode(text).ids)}
+    assert len(set(tasks)) > 1
+
+
 def test_any_ids_decode_as_in_the_tokenizers_library(spark, tokenizer, vocabulary):
     draw = random.Random(3)
     lists = [[], [50256], [70_000], *(draw.choices(range(300), k=20) for _ in range(30))]
