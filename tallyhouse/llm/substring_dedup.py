@@ -13,13 +13,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
+from tallyhouse.frames import computed_once
+from tallyhouse.llm.corpus import key_columns, with_findings
 from tallyhouse.llm.hashing import window_hashes, word_hashes
 from tallyhouse.llm.key_exchange import PACKETS, answers, questions, repeated_places
-from tallyhouse.llm.texts import Words, ranges, run_starts, split_words
+from tallyhouse.llm.texts import WORD_PATTERN, Words, ranges, run_starts, split_words
 
 WINDOW_WORDS = 35
 
@@ -27,6 +30,9 @@ WINDOW_WORDS = 35
 BUCKET_BYTES = 2 << 20
 SHARD_BYTES = 8 << 20
 
+# What a row counts for besides its text, so that a bucket of empty texts is bounded too.
+_ROW_BYTES = 16
+
 _ANCHOR_SEED = 1
 _EXTENSION_SEEDS = (2, 3)
 _RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, text string"
@@ -40,13 +46,42 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Runs count as equal if over 96 bits of their hashes are.
 
     A null text has no words. Equal rows repeat each other, and null ids pass through. Other columns are left out, and
-    an empty table stays empty. Copies are spread over the buckets by their ids, so a task's memory follows the bucket
-    size, or the longest text if that is more.
+    an empty table stays empty. Copies are spread over the buckets by their ids. A pile of rows that are equal in id
+    too, and would overfill a bucket, sends only one stand-in. So a task's memory follows the bucket size, or the
+    longest text if that is more.
     """
     if window < 1:
         raise ParameterError(f"a window has at least one word, got {window}")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", "false AS is_stand_in")
+    row_bytes = F.octet_length("text") + _ROW_BYTES
+    equals = rows.groupBy(*key_columns()).agg(F.count("*").alias("copies"), F.sum(row_bytes).alias("bytes"))
+    is_pile = (F.col("copies") > 1) & (F.col("bytes") > BUCKET_BYTES)
+    size, n_piles = equals.agg(F.sum("bytes"), F.count_if(is_pile)).first()
+    if not n_piles:
+        return _cut_by_anchors(rows, window, size or 0)
+
+    marked = with_findings(rows, equals.where(is_pile))
+    piled, others = (marked.where(test("copies")).select("doc.*") for test in (F.isnotnull, F.isnull))
+    stand_ins = piled.distinct().withColumn("is_stand_in", F.lit(True))
+    return _cut_by_anchors(others.union(stand_ins), window, size).unionByName(_cut_as_copies(piled, window))
+
+
+def _cut_as_copies(rows: DataFrame, window: int) -> DataFrame:
+    """The result for rows that are known to have a copy: a text that holds a window loses every word."""
+    n_words, none = F.size("words").cast("bigint"), F.lit(0).cast("bigint")
+    has_window, whole = n_words >= window, F.struct(none.alias("start"), n_words.alias("end"))
+    return computed_once(rows, {"words": F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)}).select(
+        "doc_id",
+        n_words.alias("n_words"),
+        F.when(has_window, n_words).otherwise(none).alias("n_removed"),
+        F.when(has_window, F.array(whole)).otherwise(F.array()).alias("repeats"),
+        F.when(has_window, "").otherwise(F.concat_ws(" ", "words")).alias("text"),
+    )
+
+
+def _cut_by_anchors(docs: DataFrame, window: int, size: int) -> DataFrame:
+    """The result for ``docs`` of ``size`` bytes in all. One that ``is_stand_in`` is matched but not returned."""
     block = (window + 1) // 2
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Every bucket sends a packet to every shard, so neither is made smaller than the data asks for.
     n_buckets, shards = size // BUCKET_BYTES + 1, size // SHARD_BYTES + 1
 
@@ -67,19 +102,21 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return questions(rows["bucket"][0].as_py(), shards, hashes, places, np.ones(len(places), bool))
 
     def cut(rows: pa.Table, confirmed: pa.Table) -> pa.Table:
-        return _without_windows(*_in_fixed_order(rows), repeated_places(confirmed), window)
+        ordered, words = _in_fixed_order(rows)
+        result = _without_windows(ordered["doc_id"], words, repeated_places(confirmed), window)
+        return result.filter(pc.invert(ordered["is_stand_in"]))
 
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets)).cast("int").alias("bucket")
-    buckets = docs.select(bucket, F.col("doc_id").cast("bigint"), "text").groupBy("bucket")
+    buckets = docs.select(bucket, "*").groupBy("bucket")
     hits = answers(buckets.applyInArrow(probe, PACKETS), 1)
     confirmed = answers(buckets.cogroup(hits.groupBy("receiver")).applyInArrow(extend, PACKETS), len(_EXTENSION_SEEDS))
     return buckets.cogroup(confirmed.groupBy("receiver")).applyInArrow(cut, _RESULT)
 
 
-def _in_fixed_order(rows: pa.Table) -> tuple[pa.ChunkedArray, Words]:
-    """The ids and words of a bucket, numbered alike in every pass and attempt, however its rows arrive."""
+def _in_fixed_order(rows: pa.Table) -> tuple[pa.Table, Words]:
+    """The rows and words of a bucket, numbered alike in every pass and attempt, however its rows arrive."""
     ordered = rows.sort_by("text")
-    return ordered["doc_id"], split_words(ordered["text"])
+    return ordered, split_words(ordered["text"])
 
 
 def _without_windows(doc_ids: pa.ChunkedArray, words: Words, places: np.ndarray, window: int) -> pa.Table:

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import substring_dedup
 from tallyhouse.llm.hashing import word_hashes
@@ -51,6 +52,15 @@ def test_texts_of_two_words_in_which_every_anchor_is_hit(spark, monkeypatch, win
     assert_same_rows(remove_repeats(documents(spark, rows), window), plain_removal(rows, window))
 
 
+def test_piles_of_equal_rows_stay_spread_and_still_repeat_other_texts(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 1000)
+    piles = [(1, prose(1, 50))] * 300 + [(None, f" {prose(2, 34)}\n")] * 30 + [(None, None)] * 90
+    rows = [*piles, (1, f"{prose(3, 5)} {prose(1, 40)}"), (2, prose(2, 40)), (3, prose(4, 400)), (4, "")]
+    result = remove_repeats(documents(spark, rows)).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert_same_rows(result.drop("task"), plain_removal(rows, 35))
+    assert result.where("n_words = 50").select("task").distinct().count() > 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
