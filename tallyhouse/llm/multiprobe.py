@@ -10,6 +10,7 @@ from tallyhouse.llm.texts import ranges
 # A probe steps across at most so many of the nearest slot borders.
 _MOST_STEPS = 3
 _TRIALS = 1000
+_HASHED_AT_ONCE = 1024
 _FARTHEST_SLOT = 2.0**62
 
 
@@ -61,7 +62,8 @@ class Tables:
     """The hash tables over one shard of vectors."""
 
     def __init__(self, hasher: Hasher, vectors: np.ndarray):
-        keys = hasher.keys(vectors).ravel()
+        portions = np.array_split(vectors, len(vectors) // _HASHED_AT_ONCE + 1)
+        keys = np.concatenate([hasher.keys(portion) for portion in portions]).ravel()
         order = np.argsort(keys)
         self.hasher, self.keys, self.rows = hasher, keys[order], order // hasher.layout.tables
 

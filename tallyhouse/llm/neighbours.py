@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import stored
+from tallyhouse.frames import checkpointed_with, stored
 from tallyhouse.llm.multiprobe import Hasher, Layout, Tables, width_for
 
 NEIGHBOURS = 10
 SUCCESS = 0.95
 SAMPLE_QUERIES = 32
 
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 8192
+# How much of the vectors and of the queries a task holds, whatever their dimension.
+SHARD_BYTES = 32 << 20
+BLOCK_BYTES = 128 << 20
+
+# What a row takes besides its components: a vector's entries in the hash tables, or a query's results.
+_ROW_BYTES = 1024
+
+# Shards are made smaller to give every core one, but not below this size.
+_SMALLEST_SHARD_BYTES = 1 << 20
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -40,7 +47,7 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``, and every row is indexed. The slot width is fitted on
     ``sample_queries`` queries that are searched exactly: for nine in ten of them, even the k-th neighbour would be
-    found with probability ``success``. Where the probes of a shard yield fewer than ``k``, all its rows are candidates.
+    found with probability ``success``. A query whose probes yield fewer than ``k`` rows in all is searched exactly.
 
     A query never finds its own id, and ties go to the smaller id. A row takes no part if its id is null, or its vector
     is null, zero or has a null or non-finite component. Of rows with one id, the least vector counts. Vectors of
@@ -53,7 +60,16 @@ def nearest_neighbours(
     reaches = _search(vectors, sample, k, _every_row).groupBy("query_id").agg(F.max("score").alias("reach"))
     reach = reaches.where("reach > 0").agg(F.percentile("reach", 0.9)).first()[0] or 1.0
     width = width_for(layout, sample.agg(F.max("dimension")).first()[0] or 1, reach, success)
-    return _search(vectors, queries, k, lambda shard: Tables(Hasher(layout, shard.shape[1], width), shard).candidates)
+
+    def hashed(shard: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        return Tables(Hasher(layout, shard.shape[1], width), shard).candidates
+
+    found = stored(_search(vectors, queries, k, hashed))
+    answered = found.where(F.col("rank") == k).select("query_id")
+    lonely, measured = checkpointed_with(queries.join(answered.toDF("vec_id"), "vec_id", "anti"), n=F.count("*"))
+    if not measured["n"]:
+        return found
+    return found.join(answered, "query_id", "semi").union(_search(vectors, lonely, k, _every_row))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -83,20 +99,20 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, index: Index) -> Dat
         raise ParameterError(f"ask for at least one neighbour, got {k}")
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = {name: [] for name in _FOUND.names}
-        if len(shard) and len(block):
-            ids, points = _arrays(shard)
-            candidates_of = index(points)
-            for query_id, query in zip(*_arrays(block)):
-                rows = candidates_of(query)
-                rows = rows if len(rows) > k else np.arange(len(ids))
-                rows, scores = _reranked(points, rows[ids[rows] != query_id], query, k)
-                found["query_id"] += [query_id] * len(rows)
-                found["vec_id"] += ids[rows].tolist()
-                found["score"] += scores.tolist()
-        return pa.table(found, _FOUND)
-
-    counts = {"shard": vectors.count() // SHARD_ROWS + 1, "block": queries.count() // BLOCK_QUERIES + 1}
+        if not len(shard) or not len(block):
+            return _FOUND.empty_table()
+        (ids, points), (query_ids, query_points) = _arrays(shard), _arrays(block)
+        candidates_of, nearest = index(points), []
+        for query_id, query in zip(query_ids, query_points):
+            candidates = candidates_of(query)
+            nearest.append(_reranked(points, candidates[ids[candidates] != query_id], query, k))
+        rows, scores = zip(*nearest)
+        askers = np.repeat(query_ids, [len(own) for own in rows])
+        return pa.table([askers, ids[np.concatenate(rows)], np.concatenate(scores)], schema=_FOUND)
+
+    size, cores = _bytes_in_memory(vectors), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(size // SHARD_BYTES + 1, min(size // _SMALLEST_SHARD_BYTES, cores))
+    counts = {"shard": shards, "block": _bytes_in_memory(queries) // BLOCK_BYTES + 1}
 
     def dealt(rows: DataFrame, own: str, visited: str):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(counts[own])).cast("int"))
@@ -109,6 +125,10 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, index: Index) -> Dat
     return best_of_shards.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _bytes_in_memory(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.col("dimension") * np.float64().itemsize + _ROW_BYTES)).first()[0] or 0
+
+
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ordered = rows.sort_by("vec_id")
     values = ordered["embedding"].combine_chunks().flatten().to_numpy()

@@ -25,8 +25,8 @@ def checked_recall(found: list[tuple], vectors: dict[int, np.ndarray], query_ids
 
 
 def test_recall_over_many_shards_when_a_third_are_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 500)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 16)
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 500_000)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 18_000)
     points = np.random.default_rng(1).normal(500, 30, (1500, 16))
     points[::3] = points[0]
     table = local_table(spark, enumerate(points.tolist()), VECTORS)
@@ -46,6 +46,24 @@ def test_probes_of_clustered_vectors_touch_few_rows():
     assert np.mean([len(rows) for rows in candidates]) < 40
 
 
+def test_only_a_query_without_enough_candidates_in_any_shard_is_searched_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 100_000)
+    searched, search = [], neighbours._search
+
+    def recorded(vectors, asked, *settings):
+        searched.append(asked)
+        return search(vectors, asked, *settings)
+
+    monkeypatch.setattr(neighbours, "_search", recorded)
+    draw = np.random.default_rng(3)
+    clusters = np.repeat(draw.normal(size=(40, 16)), 20, axis=0) + draw.normal(0, 0.05, (800, 16))
+    points = np.vstack([clusters, np.full(16, 50.0)])
+    table = local_table(spark, enumerate(points.tolist()), VECTORS)
+    found = rows_of(neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")))
+    assert checked_recall(found, dict(enumerate(points)), list(range(0, 801, 20))) >= 0.9
+    assert rows_of(searched[-1].select("vec_id")) == [(800,)]
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (1, [1.0, 0.0]), (4, [1e6, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
