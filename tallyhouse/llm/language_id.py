@@ -23,6 +23,9 @@ ORDER = 3
 TRAINING_BYTES = 16 << 20
 MIN_SCORE = 0.65
 
+# A code half again as long as the text itself means that even the best model escapes at most bytes.
+MAX_BITS_PER_BYTE = 12.0
+
 # The model is collected and broadcast, so a fit that counts more distinct grams than this is refused.
 MAX_GRAMS = 4_000_000
 
@@ -86,15 +89,21 @@ class LanguageIdentifier:
         predicted = docs.select(whole_row(docs), prediction.alias("prediction"))
         return unpacked(predicted, docs.columns, **{name: F.col("prediction")[name] for name in _PREDICTION})
 
-    def keep_identified(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    def keep_identified(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, max_bits_per_byte: float = MAX_BITS_PER_BYTE
+    ) -> DataFrame:
         """The rows, unchanged, whose text has a language with a score of at least ``min_score``.
 
+        The score only compares the learned languages, so a text in another script can score high. Such a text is
+        rejected because its code takes more than ``max_bits_per_byte``.
+
         If nothing was learned, that is no evidence against a text, and only those without a letter are rejected.
         """
         if not self.trees:
             return docs.where(F.col("text").rlike(_LETTER))
         predicted = self.predict(docs.select("text", whole_row(docs)))
-        return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+        fits = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)
+        return predicted.where((F.col("lang_pred") != UNDETERMINED) & fits).select("doc.*")
 
 
 def _training_sample(labelled: DataFrame, training_bytes: int) -> DataFrame:

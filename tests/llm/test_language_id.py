@@ -77,7 +77,13 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, identifier)
     for text, lang, score in predicted:
         assert (lang in LETTERS and score >= 0.5) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
     lettered = [(*row, None, None, *CLASHING) for row in rows if any(map(str.isalpha, row[1] or ""))]
-    assert_same_rows(identifier.keep_identified(docs, min_score=0), lettered)
+    assert_same_rows(identifier.keep_identified(docs, min_score=0, max_bits_per_byte=math.inf), lettered)
+
+
+def test_a_script_that_was_not_learned_is_rejected_but_a_quotation_in_it_is_not(spark, identifier):
+    foreign, known = prose(1, 10, "абвгде"), prose(99, 60, LETTERS["aa"])
+    docs = documents(spark, [(1, foreign), (2, known), (3, f"{known} {foreign}")])
+    assert_same_rows(identifier.keep_identified(docs, min_score=0).select("doc_id"), [(2,), (3,)])
 
 
 def test_a_tie_goes_to_the_first_name_and_is_rejected(spark):
