@@ -24,9 +24,17 @@ def entry_rules() -> list[FieldRule]:
     """A month as ``YYYY-MM``, a region, an amount above 0 and no surplus field. Category is optional."""
     month, amount, extra = F.col("month"), to_number(F.col("amount")), F.to_json("extra")
     return [
-        FieldRule("month", {"blank": is_blank(month), "format": ~is_year_month(strip(month))}, must="be YYYY-MM"),
-        FieldRule("region", {"blank": is_blank(F.col("region"))}, must="not be blank"),
-        FieldRule("amount", {"not_number": amount.isNull(), "not_positive": amount <= 0}, must="be a number above 0"),
+        FieldRule(
+            "month",
+            {"blank": is_blank(month), "format": ~is_year_month(strip(month))},
+            must={"blank": "be filled in, as YYYY-MM", "format": "be YYYY-MM"},
+        ),
+        FieldRule("region", {"blank": is_blank(F.col("region"))}, must={"blank": "not be blank"}),
+        FieldRule(
+            "amount",
+            {"not_number": amount.isNull(), "not_positive": amount <= 0},
+            must={"not_number": "be a plain number, such as 1250.5", "not_positive": "be a number above 0"},
+        ),
         FieldRule("extra", {"surplus": F.array_size("extra") > 0}, shown=extra, must="be absent"),
     ]
 

@@ -19,20 +19,38 @@ log = logging.getLogger(__name__)
 class FieldRule:
     """The checks of one field: error codes with the condition under which each applies.
 
-    The first true condition is the field's error, and its message says what the field ``must`` do. ``shown`` is
-    the input to quote with it; by default that is the column named ``field``.
+    The first true condition is the field's error, and its message says what the field ``must`` do, in one text or in
+    one per code. ``shown`` is the input to quote with it; by default that is the column named ``field``.
     """
 
     field: str
     failures: Mapping[str, Column]
     shown: Column | None = None
-    must: str = "be valid"
+    must: str | Mapping[str, str] = "be valid"
 
     @property
     def code(self) -> Column:
         """The field's error code, or null if it passes."""
         return first_label(self.failures.items())
 
+    @property
+    def error(self) -> Column:
+        """The field's ``field_error``, whose code is null if it passes."""
+        musts = dict.fromkeys(self.failures, self.must) if isinstance(self.must, str) else self.must
+        message = first_label((f"{self.field} must {musts[code]}", fails) for code, fails in self.failures.items())
+        shown = F.col(self.field) if self.shown is None else self.shown
+        return field_error(F.lit(self.field), self.code, shown.cast("string"), message)
+
+
+def field_error(field: Column, code: Column, shown: Column, message: Column) -> Column:
+    """One entry of a row's errors: ``(field, code, input, message)``."""
+    return F.struct(field.alias("field"), code.alias("code"), shown.alias("input"), message.alias("message"))
+
+
+def field_errors(rules: Sequence[FieldRule]) -> Column:
+    """The errors of the rules that a row breaks, in the order of the rules."""
+    return F.filter(F.array(*(rule.error for rule in rules)), lambda error: error["code"].isNotNull())
+
 
 def passes(rules: Sequence[FieldRule]) -> Column:
     """Whether a row breaks none of the rules."""
@@ -41,17 +59,7 @@ def passes(rules: Sequence[FieldRule]) -> Column:
 
 def rejected_rows(df: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """The rows that break a rule, unchanged, with ``errors``: ``(field, code, input, message)`` per bad field."""
-    candidates = [
-        F.struct(
-            F.lit(rule.field).alias("field"),
-            rule.code.alias("code"),
-            (F.col(rule.field) if rule.shown is None else rule.shown).cast("string").alias("input"),
-            F.lit(f"{rule.field} must {rule.must}").alias("message"),
-        )
-        for rule in rules
-    ]
-    errors = F.filter(F.array(*candidates), lambda error: error["code"].isNotNull())
-    return computed_once(df.where(~passes(rules)), {"errors": errors})
+    return computed_once(df.where(~passes(rules)), {"errors": field_errors(rules)})
 
 
 def rejection_counts(df: DataFrame, rules: Sequence[FieldRule], by: Column) -> DataFrame:

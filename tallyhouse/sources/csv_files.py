@@ -199,6 +199,30 @@ def csv_rows(
     return rows.withColumns({name: convert(F.col(name)) for name, convert in (converters or {}).items()})
 
 
+def csv_fields(parsed: DataFrame, keep: Sequence[str] = ("file_id",)) -> DataFrame:
+    """Like ``csv_rows`` where the columns are not known beforehand: each record's ``fields`` beside its ``header``."""
+    records = parsed.where("fault IS NULL").select(*keep, "header", "first_record_no", F.posexplode("records"))
+    split = computed_once(records, {"fields": F.transform(split_fields(F.col("col")), unquote)})
+    return split.select(*keep, F.expr("first_record_no + pos AS record_no"), "header", "fields")
+
+
+def csv_cells(parsed: DataFrame) -> DataFrame:
+    """One row per record of the usable files and name in its header: ``column_name``, ``text`` and ``is_header``.
+
+    ``text`` is null where the record ends early. The header counts as one more record, without texts, so that a file
+    without data shows its columns too. Of columns with the same name, the first is read.
+    """
+    header, records, record = map(F.col, ("header", "records", "record"))
+    names = F.transform(header, lambda name, place: F.when(F.array_position(header, name) == place + 1, name))
+    opens_file = F.col("first_record_no") <= FIRST_DATA_RECORD
+    headed = F.when(opens_file, F.array_prepend(records, F.lit(None))).otherwise(records)
+    files = computed_once(parsed.where("fault IS NULL"), {"column_name": names})
+    pairs = F.arrays_zip("column_name", F.coalesce(split_fields(record), F.array()).alias("text"))
+    each_record = files.select("column_name", F.explode(headed).alias("record"))
+    cells = each_record.select(F.isnull(record).alias("is_header"), F.inline(pairs)).where("column_name IS NOT NULL")
+    return computed_once(cells, {"text": unquote(F.col("text"))})
+
+
 def infer_column_types(parsed: DataFrame) -> DataFrame:
     """Per usable file and header column, the narrowest of ``TYPES`` that fits every value.
 
