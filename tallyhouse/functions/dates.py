@@ -1,16 +1,25 @@
 """Calendar text and zoned time. Nothing here depends on the session's or the machine's time zone."""
 
+import re
 import zoneinfo
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ParameterError
 from tallyhouse.functions.text import first_label, text_array
 
 _YEAR_MONTH = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The ways in which order files usually write a day.
+DAY_FORMATS = ("YYYY-MM-DD", "YYYY/MM/DD", "YYYYMMDD")
+
+_DAY_PARTS = {"YYYY": "(?!0000)(?<year>[0-9]{4})", "MM": "(?<month>[0-9]{2})", "DD": "(?<day>[0-9]{2})"}
+_TIME_OF_DAY = "[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
+
 # How weather records show a city's clock.
 LOCAL_TIME_FORMAT = "MM/dd/yyyy HH:mm"
 
@@ -36,6 +45,29 @@ def to_date(text: Column, pattern: str | None = None) -> Column:
     return F.try_to_date(text, pattern) if pattern else F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
+def day_in_formats(text: Column, formats: Sequence[str] = DAY_FORMATS) -> Column:
+    """The day that the trimmed text names in the first of ``formats`` under which it is a real one, else null.
+
+    A format is ``YYYY``, ``MM`` and ``DD`` in any order, with any separators. The day may be followed by a space or
+    ``T`` and a 24-hour time, with or without seconds, which is checked and left out.
+    """
+    if not formats:
+        raise ParameterError("at least one date format is needed")
+    reordered = (
+        F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${year}-${month}-${day}"))
+        for pattern in map(_day_pattern, formats)
+    )
+    return F.coalesce(*(day.try_cast("date") for day in reordered))
+
+
+def _day_pattern(day_format: str) -> str:
+    pieces = re.split("(YYYY|MM|DD)", day_format.upper())
+    if sorted(pieces[1::2]) != sorted(_DAY_PARTS) or re.search("[A-Z]", "".join(pieces[::2])):
+        raise ParameterError(f"a date format is YYYY, MM and DD, once each, and separators; got {day_format!r}")
+    day = "".join(_DAY_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+    return rf"(?U)\A\s*+{day}(?:{_TIME_OF_DAY})?\s*+\z"
+
+
 def month_of(text: Column) -> Column:
     """The ``YYYY-MM`` of a valid ``YYYY-MM-DD`` text, else null."""
     return F.when(to_date(text).isNotNull(), F.substring_index(text, "-", 2))

@@ -19,15 +19,21 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _FOREIGN_NAMES = "{[!p_]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 
-def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the earlier, possibly unfinished, output at ``path``.
+def replacing_writer(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces the earlier, possibly unfinished, output at ``path``, if wanted in a folder per value.
 
     A path that holds anything else is refused, so a mistyped argument cannot cost anybody their files.
     """
-    spark = df.sparkSession
-    if is_file(spark, path) or matching_paths(spark, f"{literal_pattern(path)}/{_FOREIGN_NAMES}"):
+    spark, folder = df.sparkSession, literal_pattern(path)
+    foreign = {*matching_paths(spark, f"{folder}/{_FOREIGN_NAMES}")}
+    if partition_by:
+        foreign -= {*matching_paths(spark, f"{folder}/{partition_by}=*")}
+        foreign |= {*matching_paths(spark, f"{folder}/{partition_by}=*/{_FOREIGN_NAMES}")}
+    if is_file(spark, path) or foreign:
         raise ParameterError(f"{path} holds something other than earlier output, so it is left alone")
-    return df.write.mode("overwrite").options(**MARK_SUCCESS)
+    writer = df.write.mode("overwrite").options(**MARK_SUCCESS)
+    # Under a session's dynamic mode, partitions that only the earlier output had would stay.
+    return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static") if partition_by else writer
 
 
 def reload_or_report(path: str, read: Callable[[str], DataFrame]) -> DataFrame | None:

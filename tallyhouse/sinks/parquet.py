@@ -12,6 +12,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
     replacing_writer(df, path).parquet(path)
 
 
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Like ``write_parquet``, in one folder per value of ``column``.
+
+    Rebalancing gathers a rare value into one file and divides a common one among as many tasks as it needs.
+    """
+    replacing_writer(df.hint("rebalance", column), path, column).parquet(path)
+
+
 def read_parquet_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
     """Scan only ``columns``. A table that is missing or has any unreadable part is logged and gives None.
 
