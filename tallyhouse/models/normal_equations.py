@@ -121,6 +121,9 @@ def _multiply_in_spark(counts: DataFrame, vector: np.ndarray) -> np.ndarray:
 
 
 def with_weights(rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add the ``weight`` that the vector has at each row's ``slot``."""
-    table = pa.table({"slot": np.arange(len(weights), dtype=np.int32), "weight": weights})
+    """Add the ``weight`` that a vector has at each row's ``slot``. Of a matrix, that is its row, as an array."""
+    values = pa.array(weights.ravel())
+    if weights.ndim == 2:
+        values = pa.ListArray.from_arrays(np.arange(0, weights.size + 1, weights.shape[1]), values)
+    table = pa.table({"slot": np.arange(len(weights), dtype=np.int32), "weight": values})
     return Lookup(rows.sparkSession.createDataFrame(table), table.nbytes).join_onto(rows, ["slot"])

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError, ParameterError
-from tallyhouse.frames import checkpointed, local_table
-from tallyhouse.models.normal_equations import sum_normal_equations, with_weights
-from tallyhouse.models.preparation import Preparation, fit_preparation, load_model_folder, save_model_folder
+from tallyhouse.frames import local_table
+from tallyhouse.joins import Lookup
+from tallyhouse.models.normal_equations import NormalEquations, sum_normal_equations, with_weights
+from tallyhouse.models.preparation import Preparation, Vocabulary, fit_preparation, load_model_folder, save_model_folder
 from tallyhouse.session import concurrently
 
 log = logging.getLogger(__name__)
@@ -39,14 +40,19 @@ class RidgeModel:
     iterations: int
     loss: float
 
-    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction as column ``name``. A value not seen in training sets no indicator."""
+    def predict(self, df: DataFrame, name: str = "prediction", audit: bool = False) -> DataFrame:
+        """Add the prediction as column ``name``. A value not seen in training sets no indicator.
+
+        With ``audit``, also add how many of the row's features were ``filled`` in, and how many were ``unseen``.
+        """
         scales, vocabulary = self.preparation.scales, self.preparation.vocabulary
         looked_up = [f"{feature}_weight" for feature in vocabulary.fills]
         terms = [scales[feature].apply(feature) * slope for feature, slope in self.slopes.items()]
         terms += [F.coalesce(weight, F.lit(0.0)) for weight in looked_up]
-        prediction = sum(terms, F.lit(self.intercept))
-        return vocabulary.look_up(df, "weight").withColumn(name, prediction).drop(*looked_up)
+        added = {name: sum(terms, F.lit(self.intercept))}
+        if audit:
+            added |= {"filled": _count_nulls(self.preparation.inputs), "unseen": _count_nulls(looked_up)}
+        return vocabulary.look_up(df, "weight").withColumns(added).drop(*looked_up)
 
     def weights(self) -> DataFrame:
         """One row of ``feature, level, support, weight`` per weight; the intercept is a feature too."""
@@ -74,6 +80,82 @@ class RidgeModel:
         return cls(preparation, **parameters)
 
 
+@dataclass(frozen=True)
+class RidgeProblem:
+    """All that a fit needs from its training rows. Trying another penalty does not read them again."""
+
+    preparation: Preparation
+    equations: NormalEquations
+    rows: int
+    target_mean: float
+    target_deviation: float
+
+    @classmethod
+    def of(
+        cls, training: DataFrame, target: str, numeric: Sequence[str], text: Sequence[str], min_rows: int = MIN_ROWS
+    ) -> "RidgeProblem":
+        """Fit the preparation on the rows that have a ``target``, and sum them up. They are read several times."""
+        training = training.where(F.isnotnull(target))
+
+        def measure_target() -> tuple[int, float, float]:
+            rows, mean, deviation = training.agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
+            if rows < min_rows:
+                raise DataError(f"a ridge model needs at least {min_rows} rows, found {rows}")
+            return rows, mean, deviation
+
+        (rows, mean, deviation), preparation = concurrently(
+            training.sparkSession, measure_target, lambda: fit_preparation(training, numeric, text)
+        )
+        centred = {name: scale.apply(name) for name, scale in preparation.scales.items()}
+        centred[target] = F.col(target) - mean
+        equations = sum_normal_equations(training.withColumns(centred), numeric, target, preparation.vocabulary)
+        return cls(preparation, equations, rows, mean, deviation)
+
+    def fit(self, alpha: float = ALPHA, max_iterations: int = MAX_ITERATIONS) -> RidgeModel:
+        """The model with the penalty ``alpha``."""
+        weights, iterations, loss = self._solve(alpha, max_iterations)
+        (offset,), slopes, by_slot = self._parts(weights)
+        return RidgeModel(
+            preparation=replace(self.preparation, vocabulary=self._weighted_levels(by_slot)),
+            intercept=self.target_mean + float(offset),
+            slopes=dict(zip(self.preparation.scales, slopes.tolist(), strict=True)),
+            training_rows=self.rows,
+            iterations=iterations,
+            loss=loss,
+        )
+
+    def predict_each(self, df: DataFrame, alphas: Sequence[float]) -> DataFrame:
+        """Every row once per ``alpha``, with that model's ``prediction``. The models share one join per feature."""
+        weights = np.column_stack([self._solve(alpha, MAX_ITERATIONS)[0] for alpha in alphas])
+        (offsets,), slopes, by_slot = self._parts(weights)
+        vocabulary = self._weighted_levels(by_slot)
+        numbers = [scale.apply(name) for name, scale in self.preparation.scales.items()]
+        looked_up = [f"{feature}_weight" for feature in vocabulary.fills]
+
+        def outcome(model: int) -> Column:
+            terms = [number * slope for number, slope in zip(numbers, slopes[:, model].tolist(), strict=True)]
+            terms += [F.coalesce(F.get(weight, model), F.lit(0.0)) for weight in looked_up]
+            prediction = sum(terms, F.lit(self.target_mean + float(offsets[model])))
+            return F.struct(F.lit(float(alphas[model])).alias("alpha"), prediction.alias("prediction"))
+
+        outcomes = F.inline(F.array(*map(outcome, range(len(alphas)))))
+        return vocabulary.look_up(df, "weight").select("*", outcomes).drop(*looked_up)
+
+    def _solve(self, alpha: float, max_iterations: int) -> tuple[np.ndarray, int, float]:
+        check_penalty(alpha)
+        tolerance = WEIGHT_TOLERANCE * (self.target_deviation or 1.0)
+        weights, iterations, loss = self.equations.solve(alpha, tolerance, max_iterations)
+        log.info("ridge fit of %d weights: %d iterations, final loss %.9g", len(weights), iterations, loss)
+        return weights, iterations, loss
+
+    def _parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        return np.split(weights, [1, 1 + len(self.preparation.scales)])
+
+    def _weighted_levels(self, by_slot: np.ndarray) -> Vocabulary:
+        levels = Lookup.of(with_weights(self.preparation.vocabulary.levels, by_slot))
+        return replace(self.preparation.vocabulary, levels=levels.table, size_bytes=levels.size_bytes)
+
+
 def fit_ridge(
     training: DataFrame,
     target: str,
@@ -84,34 +166,15 @@ def fit_ridge(
     max_iterations: int = MAX_ITERATIONS,
 ) -> RidgeModel:
     """Fit preparation and model on the rows that have a ``target``. They are read several times."""
-    if alpha <= 0:
-        raise ParameterError(f"alpha must be above 0, got {alpha}")
-    spark = training.sparkSession
-    training = training.where(F.isnotnull(target))
-
-    def measure_target() -> tuple[int, float, float]:
-        rows, mean, deviation = training.agg(F.count("*"), F.avg(target), F.stddev_pop(target)).first()
-        if rows < min_rows:
-            raise DataError(f"a ridge model needs at least {min_rows} rows, found {rows}")
-        return rows, mean, deviation
-
-    (rows, mean, deviation), preparation = concurrently(
-        spark, measure_target, lambda: fit_preparation(training, numeric, text)
-    )
-    vocabulary = preparation.vocabulary
-    centred = {name: scale.apply(name) for name, scale in preparation.scales.items()}
-    centred[target] = F.col(target) - mean
-    equations = sum_normal_equations(training.withColumns(centred), numeric, target, vocabulary)
-    weights, iterations, loss = equations.solve(alpha, WEIGHT_TOLERANCE * (deviation or 1.0), max_iterations)
-    log.info("ridge fit of %d weights: %d iterations, final loss %.9g", len(weights), iterations, loss)
-
-    (offset,), slopes, by_slot = np.split(weights, [1, 1 + len(numeric)])
-    levels = checkpointed(with_weights(vocabulary.levels, by_slot))
-    return RidgeModel(
-        preparation=replace(preparation, vocabulary=replace(vocabulary, levels=levels)),
-        intercept=mean + float(offset),
-        slopes=dict(zip(numeric, slopes.tolist(), strict=True)),
-        training_rows=rows,
-        iterations=iterations,
-        loss=loss,
-    )
+    check_penalty(alpha)
+    return RidgeProblem.of(training, target, numeric, text, min_rows).fit(alpha, max_iterations)
+
+
+def check_penalty(alpha: float) -> None:
+    """Refuse a penalty under which the weights would not be unique, or not be numbers."""
+    if not 0 < alpha < np.inf:
+        raise ParameterError(f"alpha must be above 0 and finite, got {alpha}")
+
+
+def _count_nulls(columns: Sequence[str]) -> Column:
+    return sum((F.isnull(name).cast("int") for name in columns), F.lit(0))

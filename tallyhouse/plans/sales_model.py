@@ -3,23 +3,19 @@
 The fence is taken before the split, so the model's scores describe outlier-free orders.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import CheckError
 from tallyhouse.frames import cached, local_table, spread
-from tallyhouse.functions.dates import to_date
-from tallyhouse.functions.numbers import to_number
 from tallyhouse.functions.p_values import SIGNIFICANCE_LEVEL
 from tallyhouse.models.evaluation import MODEL_REPORT_SCHEMA, ModelReport, evaluate_and_save
 from tallyhouse.models.ridge import MIN_ROWS, RidgeModel, fit_ridge
 from tallyhouse.operators import distributions
 from tallyhouse.operators.aggregates import monthly_totals, total_mean_count
-from tallyhouse.operators.cleaning import coerce_numbers, drop_nulls, select_required
+from tallyhouse.operators.cleaning import drop_nulls
 from tallyhouse.operators.hypothesis import chi_square_test, welch_test
 from tallyhouse.operators.outliers import remove_outliers
 from tallyhouse.operators.sampling import TEST_FRACTION, Split, check_test_fraction, split_train_test
@@ -27,16 +23,14 @@ from tallyhouse.session import concurrently
 from tallyhouse.sinks.csv import write_csv
 from tallyhouse.sinks.json import write_json
 from tallyhouse.sinks.runs import recorded_run
-from tallyhouse.sources.csv_pieces import landed_csv_files
-from tallyhouse.sources.files import Files, loaded, report_refused
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.orders import (
     GROUP_KEYS,
     MODEL_COLUMNS,
     NUMERIC_COLUMNS,
     NUMERIC_FEATURES,
     TEXT_FEATURES,
-    order_rows,
-    parse_order_files,
+    model_orders,
 )
 
 # Seoul and Busan, the regions whose mean amounts are compared.
@@ -64,11 +58,9 @@ def run(
     datetime pattern. Writes under ``output``: ``charts``, ``tests`` (one JSON object), ``model`` and ``metrics``.
     """
     check_test_fraction(test_fraction)
-    if _is_order_table(source):
-        source = select_required(source, ["row_id", *MODEL_COLUMNS])
     with (
         recorded_run(spark, output),
-        _orders(spark, source, output, strict, date_format) as (orders, keys),
+        model_orders(spark, source, MODEL_COLUMNS, f"{output}/refused", strict, date_format) as (orders, keys),
         cached(spread(remove_outliers(orders, "amount"), keys[-1])) as kept,
     ):
         split = split_train_test(kept, keys, "amount", test_fraction, min_rows=MIN_ROWS)
@@ -95,27 +87,6 @@ def fit_on_split(split: Split) -> RidgeModel:
     return fit_amount_model(split.train, min_rows=MIN_ROWS - split.test_rows)
 
 
-def _is_order_table(source: Files) -> bool:
-    return isinstance(source, DataFrame) and "content" not in source.columns
-
-
-@contextmanager
-def _orders(
-    spark: SparkSession, source: Files, output: str, strict: bool, date_format: str | None
-) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The orders of either kind of source, and the columns that identify one."""
-    day_of = partial(to_date, pattern=date_format)
-    if _is_order_table(source):
-        yield coerce_numbers(source.withColumn("order_date", day_of(source["order_date"])), NUMERIC_COLUMNS), ["row_id"]
-        return
-    parsed = parse_order_files(landed_csv_files(spark, source), MODEL_COLUMNS)
-    converters = {"order_date": day_of, **dict.fromkeys(NUMERIC_FEATURES, to_number)}
-    with loaded(parsed, partial(order_rows, columns=MODEL_COLUMNS, **converters)) as (orders, rowless):
-        # With no usable file, the reason for refusing one says more than that there are no amounts.
-        report_refused(rowless, strict or orders.isEmpty(), f"{output}/refused")
-        yield orders, ["file_id", "record_no"]
-
-
 def _run_tests(kept: DataFrame, regions: Sequence[str], path: str) -> list[Row]:
     spark = kept.sparkSession
     t_test, chi_square = concurrently(

@@ -1,7 +1,7 @@
 """Orders: from the loaded table, where only the amount is still text, or from CSV files."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,10 @@ from tallyhouse.frames import cached, settled
 from tallyhouse.functions.dates import to_date
 from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import null_words_to_null
-from tallyhouse.operators.cleaning import coerce_numbers
+from tallyhouse.operators.cleaning import coerce_numbers, select_required
 from tallyhouse.sources.csv_files import Converter, CsvPolicy, csv_rows, parse_csv_files
 from tallyhouse.sources.csv_pieces import CsvFiles, landed_csv_files
-from tallyhouse.sources.files import Files, FileScan, finish_scan
+from tallyhouse.sources.files import Files, FileScan, finish_scan, loaded, report_refused
 from tallyhouse.sources.tables import read_table
 
 ORDER_COLUMNS = (
@@ -24,6 +24,7 @@ ORDER_COLUMNS = (
 GROUP_KEYS = ("region", "category")
 NUMERIC_FEATURES = ("quantity", "unit_price", "customer_age")
 TEXT_FEATURES = ("region", "category", "payment_method", "customer_gender")
+FEATURES = (*TEXT_FEATURES, *NUMERIC_FEATURES)
 NUMERIC_COLUMNS = (*NUMERIC_FEATURES, "amount")
 
 # What the aggregate job and the model job cannot do without.
@@ -39,6 +40,9 @@ _CONVERTERS = {
     "amount": to_number,
 }
 
+# The conversions of ``order_rows`` under which a price of 19.99 or an age of 34.0 keeps its value.
+DECIMAL_FEATURES = dict.fromkeys(NUMERIC_FEATURES, to_number)
+
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table with ``amount`` as a double, null where the text is not a number."""
@@ -75,6 +79,35 @@ def scan_order_files(
     return finish_scan(parsed, partial(order_rows, columns=columns), strict)
 
 
+@contextmanager
+def model_orders(
+    spark: SparkSession,
+    source: Files,
+    columns: Sequence[str],
+    refused_path: str,
+    strict: bool = False,
+    date_format: str | None = None,
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """For the block, the typed ``columns`` of orders to learn from, and the names of those that give their input order.
+
+    ``source`` is a table of orders with a unique ``row_id``, or order CSV files. Unusable files are listed at
+    ``refused_path``, and are an error if ``strict``. Features keep their decimals.
+    """
+    day_of = partial(to_date, pattern=date_format)
+    if isinstance(source, DataFrame) and "content" not in source.columns:
+        orders = select_required(source, ["row_id", *columns])
+        if "order_date" in columns:
+            orders = orders.withColumn("order_date", day_of(F.col("order_date")))
+        yield coerce_numbers(orders, NUMERIC_COLUMNS), ["row_id"]
+        return
+    parsed = parse_order_files(landed_csv_files(spark, source), columns)
+    rows_of = partial(order_rows, columns=columns, order_date=day_of, **DECIMAL_FEATURES)
+    with loaded(parsed, rows_of) as (orders, rowless):
+        # With no usable file, the reason for refusing one says more than that there are no amounts.
+        report_refused(rowless, strict or orders.isEmpty(), refused_path)
+        yield orders, ["file_id", "record_no"]
+
+
 def scan_damaged_order_files(spark: SparkSession, source: Files, strict: bool = False) -> FileScan:
     """Region, category and amount even from files with invalid UTF-8, marking rows with damaged keys."""
     policy = CsvPolicy("utf8_lossy", required=AGGREGATE_COLUMNS, refuse_long_rows=True)
