@@ -8,11 +8,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import DataError, TallyhouseError
+from tallyhouse.functions.dates import DAY_FORMATS
+from tallyhouse.models.selection import FOLDS, PENALTIES
 from tallyhouse.operators.outliers import exact_fence
 from tallyhouse.operators.ranking import PREVIEW_ROWS
 from tallyhouse.operators.sales_rules import HIGH_VALUE
 from tallyhouse.operators.sampling import TEST_FRACTION
-from tallyhouse.plans import district_sales, iqr_aggregate, sales_model, sales_summary, validation_etl, weather_etl
+from tallyhouse.plans import (
+    csv_profile,
+    district_sales,
+    iqr_aggregate,
+    model_selection,
+    order_ingest,
+    order_scoring,
+    rejection_report,
+    sales_model,
+    sales_summary,
+    validation_etl,
+    weather_etl,
+)
 from tallyhouse.session import build_session
 from tallyhouse.sources.orders import read_orders
 from tallyhouse.sources.tables import read_feed, read_table, stream_table
@@ -34,6 +48,11 @@ _OPTIONS = {
     "test_fraction": {"type": float, "default": TEST_FRACTION, "help": "share of rows held out, 0.05 to 0.5"},
     "own_columns": {"action": "store_true", "help": "profile the columns that the files have, with inferred types"},
     "date_format": {"help": "Spark datetime pattern of the order dates, such as 'yyyy/MM/dd HH:mm'"},
+    "date_formats": {"nargs": "+", "default": DAY_FORMATS, "help": "ways to write a day, such as DD.MM.YYYY"},
+    "penalties": {"nargs": "+", "type": float, "default": PENALTIES, "help": "ridge penalties to compare"},
+    "folds": {"type": int, "default": FOLDS, "help": "parts that are held out in turn"},
+    "training": {"nargs": "+", "help": "order CSV files or folders to fit a model on"},
+    "saved_model": {"help": "a model folder to use instead of fitting one"},
     "api_responses": {"required": True, "help": "Parquet table of logged responses"},
     "cities": {"required": True, "help": "Parquet table of cities"},
     "zone_countries": {"required": True, "help": "Parquet table of time zones and their countries"},
@@ -51,6 +70,11 @@ _FILE_JOBS = {
     "iqr-aggregate": (iqr_aggregate, ["preview_rows", "strict", "own_columns"]),
     "sales-model": (sales_model, ["test_fraction", "strict", "date_format"]),
     "district-sales": (district_sales, ["test_fraction", "strict"]),
+    "explain-rejections": (rejection_report, ["strict"]),
+    "profile-csv": (csv_profile, ["strict"]),
+    "ingest-orders": (order_ingest, ["date_formats", "strict"]),
+    "select-model": (model_selection, ["penalties", "folds", "strict"]),
+    "score-orders": (order_scoring, ["training", "saved_model", "strict"]),
 }
 
 # The continuous jobs, with what each needs besides its folder.

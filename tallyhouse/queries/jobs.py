@@ -2,7 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import district_sales, iqr_aggregate, sales_model, sales_summary, validation_etl, weather_etl
+from tallyhouse.plans import (
+    csv_profile,
+    district_sales,
+    iqr_aggregate,
+    model_selection,
+    order_ingest,
+    order_scoring,
+    rejection_report,
+    sales_model,
+    sales_summary,
+    validation_etl,
+    weather_etl,
+)
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.storage import scratch_path
 
@@ -41,3 +53,33 @@ def job_district_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top services, age totals, row counts and tree scores of the district CSV files."""
     files = read_table(spark, data_dir, "district_csv_files")
     return district_sales.run(spark, files, scratch_path(spark, "district_sales"))
+
+
+def job_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly control totals of the order CSV files, once they are stored as a typed table."""
+    files = read_table(spark, data_dir, "order_csv_files")
+    return order_ingest.run(spark, files, scratch_path(spark, "order_ingest"))
+
+
+def job_score_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount that the order table's ridge model predicts for each record of the order CSV files."""
+    files, orders = (read_table(spark, data_dir, name) for name in ("order_csv_files", "sale_orders"))
+    return order_scoring.run(spark, files, scratch_path(spark, "order_scoring"), training=orders)
+
+
+def job_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of six ridge penalties on five folds of the cleaned orders, with the best one marked."""
+    orders = read_table(spark, data_dir, "sale_orders")
+    return model_selection.run(spark, orders, scratch_path(spark, "model_selection"))
+
+
+def profile_csv_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the order and district CSV files have, with its type, gaps and numeric summary."""
+    feeds = {name: read_table(spark, data_dir, name) for name in ("order_csv_files", "district_csv_files")}
+    return csv_profile.run(spark, feeds, scratch_path(spark, "csv_profile"))
+
+
+def explain_rejected_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failing field of the sales CSV files, with its place, its raw value and what is expected."""
+    files = read_table(spark, data_dir, "sale_csv_files")
+    return rejection_report.run(spark, files, scratch_path(spark, "rejection_report"))

@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from functools import cache, cached_property
 
@@ -88,6 +88,21 @@ def csv_records(text: str | None) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(text or "", newline="")) if record]
 
 
+def headed_files(files: Iterable[dict], *charsets: str) -> Iterator[tuple[int, list[str], list[list[str]]]]:
+    """The id, header and data records of each landed file that fits a charset and has a header."""
+    for file in files:
+        if records := csv_records(decode(file["content"], *charsets)[1]):
+            yield file["file_id"], records[0], records[1:]
+
+
+def sound_records(files: Iterable[dict], required: Iterable[str]) -> Iterator[tuple[int, int, dict]]:
+    """File id, record number and texts by name, of the UTF-8 files that have ``required`` and no long row."""
+    for file_id, header, records in headed_files(files, "utf-8-sig"):
+        if set(required) <= set(header) and all(len(record) <= len(header) for record in records):
+            for record_no, record in enumerate(records, start=2):
+                yield file_id, record_no, dict(zip(header, map(unless_null_word, record)))
+
+
 def grouped(items: Iterable, key: Callable, value: Callable = lambda item: item) -> dict:
     groups = defaultdict(list)
     for item in items:

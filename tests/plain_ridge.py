@@ -34,9 +34,9 @@ class PlainRidge:
             values.append(positions[-1] > 0)
         return np.column_stack(positions), np.column_stack(values)
 
-    def solve(self) -> np.ndarray:
+    def solve(self, alpha: float = 1.0) -> np.ndarray:
         positions, values = self.design(self.training)
-        matrix = np.diag([0.0] + [1.0] * (len(self.terms) - 1))
+        matrix = np.diag([0.0] + [alpha] * (len(self.terms) - 1))
         np.add.at(matrix, (positions[:, :, None], positions[:, None, :]), values[:, :, None] * values[:, None, :])
         return np.linalg.solve(matrix, self.correlate(self.target))
 

@@ -1,5 +1,8 @@
 """Building small inputs and comparing results."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -71,6 +74,16 @@ def part_files(folder: Path) -> list[bytes]:
     return [path.read_bytes() for path in sorted(folder.glob("part-*"))]
 
 
+def csv_output(folder: Path) -> list[dict]:
+    """The rows of a CSV output folder."""
+    return [row for part in part_files(folder) for row in csv.DictReader(io.StringIO(part.decode("utf-8-sig")))]
+
+
+def json_output(folder: Path) -> list[dict]:
+    """The objects of a JSON output folder."""
+    return [json.loads(line) for part in part_files(folder) for line in part.splitlines()]
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

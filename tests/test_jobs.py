@@ -1,7 +1,5 @@
 """The batch jobs from the command line: what they write, that they can be rerun, and how they fail."""
 
-import csv
-import io
 import json
 import random
 
@@ -14,7 +12,7 @@ from tallyhouse.sinks.runs import is_finished
 from tallyhouse.sources.districts import DISTRICT_HEADERS
 from tallyhouse.sources.orders import MODEL_COLUMNS
 from tallyhouse.streaming.orders import CurrentOrders, FencedTotals
-from tests.support import feed, part_files, rows_of
+from tests.support import csv_output, feed, json_output, part_files, rows_of
 
 
 @pytest.fixture
@@ -36,14 +34,6 @@ def run(spark, tmp_path, out):
     return run_job
 
 
-def csv_output(folder):
-    return [row for part in part_files(folder) for row in csv.DictReader(io.StringIO(part.decode("utf-8-sig")))]
-
-
-def json_output(folder):
-    return [json.loads(line) for part in part_files(folder) for line in part.splitlines()]
-
-
 def test_sales_summary(spark, run, out, caplog):
     sales = [{"region": "서울", "amount": amount, "month": "2026-01", "category": "A"} for amount in (1000, 2500, 500)]
     files = {"a": json.dumps({"Sales": sales[:2]}), "b": json.dumps([{"region": "부산"}]), "c": json.dumps(sales[2:])}
