@@ -8,6 +8,7 @@ import random
 import pytest
 
 from tallyhouse.functions.charsets import BOM
+from tallyhouse.plans import csv_profile, order_ingest, rejection_report
 from tallyhouse.sources import csv_files, csv_pieces
 from tallyhouse.sources.csv_files import CsvPolicy, check_headers, csv_rows, infer_column_types, parse_csv_files
 from tallyhouse.sources.files import refused_files
@@ -105,3 +106,16 @@ def test_a_plain_file_is_read_in_place_without_a_shuffle(spark, tmp_path, tiny_p
     rows = scan_order_files(spark, str(tmp_path), ["amount"]).rows
     assert sorted(rows_of(rows)) == [(1, number, number) for number in range(2, 1000)]
     assert not any(step in plan_of(rows) for step in ("parquet", "Arrow", "hashpartitioning"))
+
+
+@pytest.mark.parametrize("job", [csv_profile, order_ingest, rejection_report])
+def test_jobs_give_the_same_for_whole_and_for_cut_files(spark, tmp_path, request, job):
+    header, folder = "region,category,amount\n", tmp_path / "in"
+    contents = [header + PLAIN, BOM + header + QUOTED, header + "\n" * 300, header + "x,y,1\n", "\n" * 300]
+    folder.mkdir()
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    whole = rows_of(job.run(spark, landed(spark, *contents), str(tmp_path / "out")))
+    request.getfixturevalue("tiny_pieces")
+    assert whole
+    assert_same_rows(job.run(spark, str(folder), str(tmp_path / "out")), whole)
