@@ -30,10 +30,8 @@ def run(
     Fails if the model, read back, predicts any of the orders differently.
     """
     check_search(penalties, folds)
-    with (
-        recorded_run(spark, output),
-        model_orders(spark, source, [*FEATURES, "amount"], f"{output}/refused", strict) as (orders, keys),
-    ):
+    reading = model_orders(spark, source, [*FEATURES, "amount"], f"{output}/refused", strict)
+    with recorded_run(spark, output), reading as (orders, keys):
         kept = remove_outliers(orders, "amount")
         selection = select_penalty(kept, keys, "amount", NUMERIC_FEATURES, TEXT_FEATURES, penalties, folds)
         differing, *_ = concurrently(

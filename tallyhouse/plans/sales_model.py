@@ -58,9 +58,10 @@ def run(
     datetime pattern. Writes under ``output``: ``charts``, ``tests`` (one JSON object), ``model`` and ``metrics``.
     """
     check_test_fraction(test_fraction)
+    reading = model_orders(spark, source, MODEL_COLUMNS, f"{output}/refused", strict, date_format)
     with (
         recorded_run(spark, output),
-        model_orders(spark, source, MODEL_COLUMNS, f"{output}/refused", strict, date_format) as (orders, keys),
+        reading as (orders, keys),
         cached(spread(remove_outliers(orders, "amount"), keys[-1])) as kept,
     ):
         split = split_train_test(kept, keys, "amount", test_fraction, min_rows=MIN_ROWS)

@@ -1,7 +1,7 @@
 """Orders: from the loaded table, where only the amount is still text, or from CSV files."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,6 @@ def scan_order_files(
     return finish_scan(parsed, partial(order_rows, columns=columns), strict)
 
 
-@contextmanager
 def model_orders(
     spark: SparkSession,
     source: Files,
@@ -87,19 +86,26 @@ def model_orders(
     refused_path: str,
     strict: bool = False,
     date_format: str | None = None,
-) -> Iterator[tuple[DataFrame, list[str]]]:
+) -> AbstractContextManager[tuple[DataFrame, list[str]]]:
     """For the block, the typed ``columns`` of orders to learn from, and the names of those that give their input order.
 
     ``source`` is a table of orders with a unique ``row_id``, or order CSV files. Unusable files are listed at
-    ``refused_path``, and are an error if ``strict``. Features keep their decimals.
+    ``refused_path``, and are an error if ``strict``. Features keep their decimals. A table that lacks a column is
+    refused by this call, before the block is entered.
     """
     day_of = partial(to_date, pattern=date_format)
     if isinstance(source, DataFrame) and "content" not in source.columns:
         orders = select_required(source, ["row_id", *columns])
         if "order_date" in columns:
             orders = orders.withColumn("order_date", day_of(F.col("order_date")))
-        yield coerce_numbers(orders, NUMERIC_COLUMNS), ["row_id"]
-        return
+        return nullcontext((coerce_numbers(orders, NUMERIC_COLUMNS), ["row_id"]))
+    return _file_orders(spark, source, columns, refused_path, strict, day_of)
+
+
+@contextmanager
+def _file_orders(
+    spark: SparkSession, source: Files, columns: Sequence[str], refused_path: str, strict: bool, day_of: Converter
+) -> Iterator[tuple[DataFrame, list[str]]]:
     parsed = parse_order_files(landed_csv_files(spark, source), columns)
     rows_of = partial(order_rows, columns=columns, order_date=day_of, **DECIMAL_FEATURES)
     with loaded(parsed, rows_of) as (orders, rowless):
