@@ -1,7 +1,7 @@
-"""An ensemble of extremely randomized regression trees (Geurts, Ernst and Wehenkel, 2006), as joins and aggregates.
+"""An ensemble of extremely randomized regression trees (Geurts, Ernst and Wehenkel, 2006), grown by aggregates.
 
-All trees grow together, one level per pass. Every node draws one random threshold per feature, an aggregate over all
-its training rows scores them, and a join sends the rows on to the children of the best. No row is sampled, and the
+All trees grow together, one level per pass. Every node draws one random threshold per feature, each block of rows is
+summed by the nodes that they reach, and an aggregate over these sums picks the best split. No row is sampled, and the
 nodes stay in a table, so neither the data nor the model has to fit in one place.
 
 Nodes are numbered like a heap: the children of node n are 2n and 2n + 1.
@@ -11,23 +11,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain, starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import cached, checkpointed_with, stack, stored
+from tallyhouse.frames import checkpointed_with, stack, stored
 from tallyhouse.joins import Lookup
 from tallyhouse.models.preparation import Preparation, fit_preparation, load_model_folder, save_model_folder
+from tallyhouse.models.tree_blocks import Inputs, leaf_totals, leaves, node_sums, pack_rows, pack_trees
 from tallyhouse.operators.sampling import DEFAULT_SEED
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.parquet import write_parquet
 
 _NODES = "depth int, node bigint, value double, feature int, threshold float"
-_NODE_BYTES = 64
-
-# Rows are stored with their nodes after so many levels, so that a pass does not repeat all joins before it. They are
-# stored node by node, large nodes being split, so that the next aggregates combine well on the map side.
-_LEVELS_PER_STORE = 3
 
 
 @dataclass(frozen=True)
@@ -45,9 +41,9 @@ class ForestSettings:
         if self.trees << (self.max_depth + 1) >= 2**63:
             raise ParameterError(f"the nodes of {self.trees} trees of depth {self.max_depth} cannot be numbered")
 
-    def roots(self) -> Column:
+    def roots(self, spark: SparkSession) -> DataFrame:
         """One row per tree, with its first ``node``."""
-        return F.explode(F.sequence(F.lit(self.trees).cast("bigint"), F.lit(2 * self.trees - 1))).alias("node")
+        return spark.range(self.trees, 2 * self.trees, numPartitions=1).toDF("node")
 
 
 @dataclass(frozen=True)
@@ -62,27 +58,23 @@ class ForestModel:
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the average of the trees as column ``name``. Equal features descend the trees only once."""
-        featured = self.preparation.with_features(df)
+        inputs = _inputs_of(self.preparation)
+        rows = inputs.added_to(self.preparation.with_features(df)).drop("features")
         # Rounding alone can carry a mean past the values that it was taken from.
         lowest, highest = map(F.lit, self.target_range)
-        average = F.least(F.greatest(F.avg("value"), lowest), highest).alias(name)
-        averages = self.leaves_of(featured).groupBy("features").agg(average)
-        return Lookup.of(averages).join_onto(featured, ["features"]).drop("features")
+        average = F.least(F.greatest(F.col("total") / self.settings.trees, lowest), highest).alias(name)
+        totals = leaf_totals(pack_rows(rows.select(*inputs.names).distinct()), self._groves(), inputs)
+        return Lookup.of(totals.select(*inputs.names, average)).join_onto(rows, inputs.names).drop(*inputs.names)
 
     def leaves_of(self, featured: DataFrame) -> DataFrame:
         """Per distinct ``features`` and tree, the ``leaf`` that they reach and its ``value``."""
-        tasks = int(featured.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        distinct = featured.select("features").repartition(tasks, "features").distinct()
-        rows = distinct.select("features", self.settings.roots()).selectExpr("*", "0L AS leaf", "0D AS reached")
-        for depth, size in enumerate(self.level_sizes):
-            level = Lookup(self.nodes.where(F.col("depth") == depth), size * _NODE_BYTES)
-            rows = level.join_onto(rows if level.is_broadcast else stored(rows), ["node"], "left").selectExpr(
-                "features",
-                "2 * node + int(coalesce(float(features[feature]) > threshold, false)) AS node",
-                "nvl2(value, node, leaf) AS leaf",
-                "coalesce(value, reached) AS reached",
-            )
-        return rows.selectExpr("features", "leaf", "reached AS value")
+        inputs = _inputs_of(self.preparation)
+        rows = inputs.added_to(featured.select("features").distinct())
+        reached = leaves(pack_rows(rows.select(*inputs.names).distinct()), self._groves(), inputs)
+        return rows.join(reached, inputs.names).select("features", "leaf", "value")
+
+    def _groves(self) -> DataFrame:
+        return pack_trees(self.nodes, sum(self.level_sizes), self.settings.trees)
 
     def save(self, path: str) -> None:
         """Write the trees with their preparation, in place of an earlier model."""
@@ -115,79 +107,89 @@ def fit_forest(
     """
     training = training.where(F.isnotnull(target))
     preparation = fit_preparation(training, numeric, text, text_fill)
-    xs = [f"x{feature}" for feature in range(preparation.width)]
-    numbers = xs[: len(numeric)]
-    examples = preparation.with_features(training).select(
-        F.col(target).cast("double").alias("y"), *(F.expr(f"float(features[{n}]) AS {x}") for n, x in enumerate(xs))
-    )
-    levels, sizes = [], []
-    with cached(examples):
-        extent = examples.selectExpr(*_extents(["y", *numbers])).first()
-        rows = examples.select(settings.roots(), "*", *(F.lit(at).alias(name) for name, at in extent.asDict().items()))
-        for depth in range(settings.max_depth + 1):
-            judged = _judge_nodes(rows, xs, numbers, settings)
-            if depth == settings.max_depth:
-                judged = judged.withColumn("feature", F.lit(None).cast("int"))
-            level, measured = checkpointed_with(judged, nodes=F.count("*"), open=F.count("feature"))
-            levels.append(level.selectExpr(f"{depth} AS depth", "node", "value", "feature", "threshold"))
-            sizes.append(measured["nodes"])
-            if not measured["open"]:
-                break
-            parents = rows.selectExpr("node", "y", *xs)
-            if depth and depth % _LEVELS_PER_STORE == 0:
-                parents = stored(parents.hint("rebalance", "node"))
-            splits = Lookup(level.where("feature IS NOT NULL"), measured["open"] * (_NODE_BYTES + 16 * len(numbers)))
-            rows = _descend(parents, splits, xs, numbers)
+    inputs = _inputs_of(preparation)
+    examples = inputs.added_to(preparation.with_features(training))
+    blocks = pack_rows(examples.select(F.col(target).cast("double").alias("y"), *inputs.names))
+    ends = [f"{end}(array_{end}(block.{x})) AS {x}_{end}" for x in ["y", *inputs.numbers] for end in ("min", "max")]
+    extent = blocks.selectExpr(*ends).first()
+    buds = settings.roots(training.sparkSession).withColumns({name: F.lit(at) for name, at in extent.asDict().items()})
+    levels, sizes, bud_count = [], [], settings.trees
+    for depth in range(settings.max_depth + 1):
+        cuts = _draw_cuts(buds, inputs.numbers, settings.seed)
+        grown = stack([_no_splits(cuts, depth), *levels]).drop("value")
+        sums = node_sums(blocks, pack_trees(grown, sum(sizes) + bud_count, settings.trees), inputs, depth)
+        judged = _judge_nodes(sums, cuts, inputs, settings)
+        if depth == settings.max_depth:
+            judged = judged.withColumn("feature", F.lit(None).cast("int"))
+        level, measured = checkpointed_with(judged, nodes=F.count("*"), open=F.count("feature"))
+        levels.append(level.selectExpr(f"{depth} AS depth", "node", "value", "feature", "threshold"))
+        sizes.append(measured["nodes"])
+        if not measured["open"]:
+            break
+        buds, bud_count = _children(level.where("feature IS NOT NULL"), inputs.numbers), 2 * measured["open"]
     return ForestModel(preparation, settings, (extent.y_min, extent.y_max), sizes, stored(stack(levels)))
 
 
-def _extents(columns: Sequence[str]) -> list[str]:
-    return [f"{end}({name}) AS {name}_{end}" for name in columns for end in ("min", "max")]
+def _inputs_of(preparation: Preparation) -> Inputs:
+    return Inputs(len(preparation.scales), tuple(preparation.vocabulary.sizes.values()))
 
 
-def _judge_nodes(rows: DataFrame, xs: Sequence[str], numbers: Sequence[str], settings: ForestSettings) -> DataFrame:
-    """Per node: its ``value``, the true range of each of the ``numbers`` among ``xs``, and the best of its splits.
+def _no_splits(nodes: DataFrame, depth: int) -> DataFrame:
+    return nodes.selectExpr("*", f"{depth} AS depth", "int(NULL) AS feature", "float(NULL) AS threshold")
 
-    A number's threshold is drawn from the range that the node inherits from its parent; an indicator's is one half.
-    If none leaves enough rows on both sides, all rows go left, where they get new draws from the true ranges.
-    """
+
+def _draw_cuts(buds: DataFrame, numbers: Sequence[str], seed: int) -> DataFrame:
+    """Per new node and number, a threshold drawn from the range that the node inherits from its parent."""
 
     def threshold(feature: int, x: str) -> str:
-        uniform = f"shiftrightunsigned(xxhash64(node, {settings.seed}L, {feature}), 11) * {2.0**-53}D"
+        uniform = f"shiftrightunsigned(xxhash64(node, {seed}L, {feature}), 11) * {2.0**-53}D"
         return f"float({x}_min + {uniform} * ({x}_max - {x}_min)) AS {x}_cut"
 
-    def candidate(feature: int, x: str) -> str:
+    return buds.selectExpr("node", *starmap(threshold, enumerate(numbers)))
+
+
+def _judge_nodes(sums: DataFrame, cuts: DataFrame, inputs: Inputs, settings: ForestSettings) -> DataFrame:
+    """Per node that has rows: its ``value``, the true range of each number, and the best of its splits.
+
+    A number's threshold is one of the node's ``cuts``; an indicator's is one half. If none leaves enough rows on both
+    sides, all rows go left, where they get new draws from the true ranges.
+    """
+
+    def candidate(feature: int | str, cut: str, left_n: str, left_sum: str) -> str:
         # The root of the drop in squared error, as a float so that the order of summation does not break ties.
-        gain = f"float(abs({x}_sum - {x}_n * value) * sqrt(n / {x}_n / (n - {x}_n)))"
-        split = f"struct({gain} AS gain, {feature} AS feature, {cuts[x]} AS threshold)"
-        return f"if(least({x}_n, n - {x}_n) >= {settings.min_leaf}, {split}, NULL)"
-
-    cuts = {x: f"{x}_cut" if x in numbers else "0.5F" for x in xs}
-    sums = [
-        *["count(*) AS n", "avg(y) AS value", "min(y) < max(y) AS varies", *_extents(numbers)],
-        *(f"first({x}_cut) AS {x}_cut" for x in numbers),
-        *(f"sum(int({x} <= {cut})) AS {x}_n" for x, cut in cuts.items()),
-        *(f"sum(if({x} <= {cut}, y, 0D)) AS {x}_sum" for x, cut in cuts.items()),
-    ]
-    drawn = rows.selectExpr("node", "y", *xs, *starmap(threshold, enumerate(numbers)))
-    nodes = drawn.groupBy("node").agg(*map(F.expr, sums))
+        gain = f"float(abs({left_sum} - {left_n} * value) * sqrt(n / {left_n} / (n - {left_n})))"
+        split = f"struct({gain} AS gain, {feature} AS feature, {cut} AS threshold)"
+        return f"if(least({left_n}, n - {left_n}) >= {settings.min_leaf}, {split}, NULL)"
+
+    numbers = inputs.numbers
+    ranges = {f"{x}_{end}": end for x in numbers for end in ("min", "max")}
+    merges = {"n": "sum", "y_sum": "sum", "y_min": "min", "y_max": "max", **ranges}
+    for x in numbers:
+        merges |= {f"{x}_cut": "max", f"{x}_n": "sum", f"{x}_sum": "sum"}
+    # Sums count towards their node's totals, which have no indicator, and towards each indicator that their rows have.
+    indicators = F.explode(F.array(F.lit(None), *inputs.texts).cast("array<int>"))
+    by_node = stack([sums, cuts]).repartition("node").withColumn("indicator", indicators)
+    totals = by_node.groupBy("node", "indicator").agg(*(F.expr(f"{how}({x}) AS {x}") for x, how in merges.items()))
+    present = F.expr("collect_list(nvl2(indicator, struct(indicator, n, y_sum), NULL)) OVER (PARTITION BY node)")
+    figures = {"present": present, "value": F.expr("y_sum / n"), "varies": F.expr("y_min < y_max")}
+    nodes = totals.withColumns(figures).where("indicator IS NULL AND n > 0")
 
     can_redraw = " OR ".join(["false", *(f"{x}_min < {x}_max" for x in numbers)])
     all_left = f"if({can_redraw}, struct(-1F AS gain, 0 AS feature, float('inf') AS threshold), NULL)"
-    best = f"greatest({all_left}, {', '.join(starmap(candidate, enumerate(xs)))})"
-    ranges = [f"{x}_{end}" for x in numbers for end in ("min", "max")]
+    by_number = (candidate(feature, f"{x}_cut", f"{x}_n", f"{x}_sum") for feature, x in enumerate(numbers))
+    by_indicator = candidate("own.indicator", "0.5F", "(n - own.n)", "(y_sum - own.y_sum)")
+    best = f"greatest({', '.join([all_left, *by_number])}, array_max(transform(present, own -> {by_indicator})))"
     chosen = nodes.withColumn("best", F.expr(f"if(varies AND n >= {2 * settings.min_leaf}, {best}, NULL)"))
     return chosen.selectExpr("node", "value", "best.feature", "best.threshold", *ranges)
 
 
-def _descend(rows: DataFrame, splits: Lookup, xs: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """Move the rows of the open nodes to their children, each with its parent's ranges cut at the threshold."""
+def _children(splits: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Both children of every split node, each with its parent's ranges cut at the threshold."""
 
     def narrowed(feature: int, x: str) -> list[str]:
         low = f"if(feature = {feature} AND is_right, threshold, {x}_min) AS {x}_min"
         return [low, f"least({x}_max, if(feature = {feature} AND NOT is_right, threshold, NULL)) AS {x}_max"]
 
-    chosen = " ".join(f"WHEN {feature} THEN {x}" for feature, x in enumerate(xs))
-    sided = splits.join_onto(rows, ["node"]).selectExpr("*", f"CASE feature {chosen} END > threshold AS is_right")
+    sided = splits.selectExpr("*", "explode(array(false, true)) AS is_right")
     ranges = chain.from_iterable(starmap(narrowed, enumerate(numbers)))
-    return sided.selectExpr("2 * node + int(is_right) AS node", "y", *xs, *ranges)
+    return sided.selectExpr("2 * node + int(is_right) AS node", *ranges)

@@ -22,7 +22,10 @@ RECOMMENDED_SETTINGS = {
 # Adaptive execution merges small shuffle partitions but does not split evenly large ones, so start with many.
 CLUSTER_SHUFFLE_PARTITIONS = 8192
 
+ARROW_BATCH_BYTES = 4 << 20
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +38,15 @@ def build_session(name: str = "tallyhouse", settings: Mapping[str, str] | None =
     return spark
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have bulky rows reach Python a few megabytes at a time, unless the session has a limit of its own.
+
+    A worker holds several copies of a batch. The setting stays, because Spark reads it only when a query runs.
+    """
+    if spark.conf.get(_BYTES_PER_BATCH, None) is None:
+        spark.conf.set(_BYTES_PER_BATCH, ARROW_BATCH_BYTES)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in the order given.
 

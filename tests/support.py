@@ -4,15 +4,18 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.frames import local_table
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.storage import shared_folder
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -84,6 +87,18 @@ def json_output(folder: Path) -> list[dict]:
     return [json.loads(line) for part in part_files(folder) for line in part.splitlines()]
 
 
+def bytes_stored_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the intermediate results that ``action`` leaves in the shared folder."""
+    folder = Path(urlparse(shared_folder(spark)).path)
+    earlier, size = set(folder.iterdir()), 0
+    action()
+    for entry in set(folder.iterdir()) - earlier:
+        # Spark may drop an unused checkpoint at any moment.
+        with suppress(FileNotFoundError):
+            size += sum(part.stat().st_size for part in entry.rglob("part-*"))
+    return size
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

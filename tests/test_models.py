@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import CheckError, DataError, ParameterError
 from tallyhouse.frames import local_table
-from tallyhouse.models import forest, normal_equations, preparation
+from tallyhouse.models import forest, normal_equations, preparation, tree_blocks
 from tallyhouse.models.ridge import RidgeModel, fit_ridge
 from tests.plain_ridge import PlainRidge
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, bytes_stored_by, plan_of, rows_of
 
 NUMERIC, TEXT = ["size", "constant"], ["colour", "twin", "same"]
 
@@ -148,6 +148,42 @@ def test_trees_are_the_same_when_no_level_can_be_broadcast(table, request):
     assert_same_rows(predictions(), broadcast)
 
 
+def test_training_rows_are_not_stored_once_per_tree(spark):
+    count, settings = 50_000, forest.ForestSettings(trees=40, max_depth=4)
+    rows = spark.range(count).selectExpr("sin(id) AS size", "sin(id) + cos(id) AS amount")
+    stored = bytes_stored_by(spark, lambda: forest.fit_forest(rows, "amount", ["size"], [], settings=settings))
+    assert stored < count * settings.trees
+
+
+def test_trees_are_the_same_however_rows_and_trees_are_packed(table, monkeypatch):
+    def nodes_and_predictions():
+        settings = forest.ForestSettings(trees=3, max_depth=3)
+        model = forest.fit_forest(table, "amount", NUMERIC, TEXT, settings=settings)
+        return rows_of(model.nodes), rows_of(model.predict(table).select("id", "prediction"))
+
+    in_one_grove = nodes_and_predictions()
+    monkeypatch.setattr(tree_blocks, "ROWS_PER_BLOCK", 150)
+    monkeypatch.setattr(tree_blocks, "NODES_PER_GROVE", 12)
+    for found, expected in zip(nodes_and_predictions(), in_one_grove):
+        assert_same_rows(found, expected)
+
+
+def test_predictions_follow_the_stored_splits(table):
+    model = forest.fit_forest(table, "amount", NUMERIC, TEXT, settings=forest.ForestSettings(trees=3, max_depth=4))
+    nodes = {row.node: row for row in model.nodes.collect()}
+
+    def reached(features, node):
+        while (split := nodes[node]).feature is not None:
+            node = 2 * node + int(np.float32(features[split.feature]) > split.threshold)
+        return split.value
+
+    rows = table.withColumn("twin", F.expr("if(id % 4 = 0, 'never seen', twin)"))
+    featured = rows_of(model.preparation.with_features(rows).select("id", "features"))
+    expected = [(key, sum(reached(features, root) for root in (3, 4, 5)) / 3) for key, features in featured]
+    assert_same_rows(model.predict(rows).select("id", "prediction"), expected)
+    assert model.predict(rows.limit(0)).count() == 0
+
+
 def test_four_informative_rows_among_very_many_are_found(spark):
     rows = spark.range(400_000).selectExpr("double(id % 100000 = 7) AS rare").selectExpr("rare", "rare * 1e6 AS amount")
     model = forest.fit_forest(rows, "amount", ["rare"], [], settings=forest.ForestSettings(trees=16))
