@@ -19,6 +19,7 @@ from tallyhouse.functions.numbers import to_integer, to_number
 from tallyhouse.functions.text import first_label, null_words_to_null, text_array
 from tallyhouse.joins import Lookup
 from tallyhouse.operators.validation import fail_on_faults
+from tallyhouse.session import limit_arrow_batches
 from tallyhouse.sources.csv_lines import LineScan, numbered_lines
 from tallyhouse.sources.csv_pieces import CsvFiles
 
@@ -98,7 +99,11 @@ def _judge_contents(files: DataFrame, policy: CsvPolicy) -> DataFrame:
 
 
 def _with_charset(files: DataFrame) -> DataFrame:
-    """Add ``in_utf8``: whether the whole file is valid UTF-8. A piece of plain ASCII cannot tell by itself."""
+    """Add ``in_utf8``: whether the whole file is valid UTF-8. A piece of plain ASCII cannot tell by itself.
+
+    The other files go on to Python's codec, which must get only a few of them at a time.
+    """
+    limit_arrow_batches(files.sparkSession)
     own = charsets.is_utf8(F.col("content"))
     if "piece" not in files.columns:
         return computed_once(files, {"in_utf8": own})
