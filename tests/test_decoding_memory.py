@@ -48,3 +48,10 @@ def test_a_session_keeps_its_own_batch_limit(spark, archive):
     spark.conf.set(BATCH_SETTING, "1m")
     assert files.detect_file_encodings(spark, archive).where("encoding = 'cp949'").count() == len(SOUND_FILES)
     assert spark.conf.get(BATCH_SETTING) == "1m"
+
+
+def test_refused_files_are_found_in_small_batches(spark, archive):
+    for name in ("sale_json_files", "sale_csv_files", "order_csv_files"):
+        feed(spark, name, []).write.parquet(table_path(archive, name))
+    refused = files.report_refused_files(spark, archive).select("feed", "file_id", "fault")
+    assert_same_rows(refused, [("district_csv_files", DAMAGED_FILE, "undecodable")])
