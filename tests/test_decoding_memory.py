@@ -55,3 +55,8 @@ def test_refused_files_are_found_in_small_batches(spark, archive):
         feed(spark, name, []).write.parquet(table_path(archive, name))
     refused = files.report_refused_files(spark, archive).select("feed", "file_id", "fault")
     assert_same_rows(refused, [("district_csv_files", DAMAGED_FILE, "undecodable")])
+
+
+def test_rows_are_decoded_in_small_batches(spark, archive):
+    rows = files.scan_csv_legacy_charset(spark, archive).select("file_id", "record_no", "district_name", "age30_sales")
+    assert_same_rows(rows, [(file_id, 2, NAME, 6.0) for file_id in SOUND_FILES])
