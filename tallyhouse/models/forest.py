@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ParameterError
-from tallyhouse.frames import checkpointed_with, stack, stored
+from tallyhouse.frames import cached, checkpointed_with, stack, stored
 from tallyhouse.joins import Lookup
 from tallyhouse.models.preparation import Preparation, fit_preparation, load_model_folder, save_model_folder
-from tallyhouse.models.tree_blocks import Inputs, leaf_totals, leaves, node_sums, pack_rows, pack_trees
+from tallyhouse.models.tree_blocks import Inputs, leaf_totals, leaves, node_sums, pack_examples, pack_rows, pack_trees
 from tallyhouse.operators.sampling import DEFAULT_SEED
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.parquet import write_parquet
@@ -109,9 +109,10 @@ def fit_forest(
     preparation = fit_preparation(training, numeric, text, text_fill)
     inputs = _inputs_of(preparation)
     examples = inputs.added_to(preparation.with_features(training))
-    blocks = pack_rows(examples.select(F.col(target).cast("double").alias("y"), *inputs.names))
-    ends = [f"{end}(array_{end}(block.{x})) AS {x}_{end}" for x in ["y", *inputs.numbers] for end in ("min", "max")]
-    extent = blocks.selectExpr(*ends).first()
+    counted = examples.groupBy(F.col(target).cast("double").alias("y"), *inputs.names).agg(F.count("*").alias("n"))
+    ends = [f"{end}({x}) AS {x}_{end}" for x in ["y", *inputs.numbers] for end in ("min", "max")]
+    with cached(counted):
+        blocks, extent = pack_examples(counted, inputs), counted.selectExpr(*ends).first()
     buds = settings.roots(training.sparkSession).withColumns({name: F.lit(at) for name, at in extent.asDict().items()})
     levels, sizes, bud_count = [], [], settings.trees
     for depth in range(settings.max_depth + 1):

@@ -2,13 +2,16 @@
 
 Rows are packed into blocks and trees into groves, both of bounded size. A task takes one block and has the groves
 streamed past it, so nothing goes through the driver, and only sums are shuffled afterwards.
+
+A block of training rows holds similar ones. So it reaches only some of the nodes, and most of its short runs of rows
+stay together all the way down a tree.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,6 +27,9 @@ ROWS_PER_BLOCK = 250_000
 # A grove has whole trees, so at least one however large that is.
 NODES_PER_GROVE = 250_000
 
+# So many neighbouring training rows are summed beforehand, and count as one wherever no threshold divides them.
+ROWS_PER_RUN = 32
+
 # So many rows descend at a time, which keeps their arrays in the processor's cache.
 _ROWS_PER_WALK = 16_384
 
@@ -69,10 +75,29 @@ class Inputs:
 
 def pack_rows(rows: DataFrame) -> DataFrame:
     """Store ``rows`` as even blocks, the same number for every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     with cached(rows):
-        per_core = max(1, math.ceil(rows.count() / cores / ROWS_PER_BLOCK))
-        return _packed(rows.repartition(cores * per_core), "block")
+        return _packed(rows.repartition(_block_count(rows)), "block")
+
+
+def pack_examples(examples: DataFrame, inputs: Inputs) -> DataFrame:
+    """Store distinct ``examples``, each with its target ``y`` and its number ``n``, as blocks of similar rows."""
+    order = [*inputs.texts, *inputs.numbers, "y"]
+    ranged = examples.repartitionByRange(_block_count(examples), *order).sortWithinPartitions(*order)
+    return _packed(ranged, "block", partial(_tiled, inputs=inputs))
+
+
+def _block_count(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows.count() / cores / ROWS_PER_BLOCK))
+
+
+def _tiled(rows: pa.Table, inputs: Inputs) -> pa.Table:
+    """Sort ever shorter stretches of sorted ``rows`` by each further number, so that a run is narrow in all of them."""
+    runs, count = len(rows) / ROWS_PER_RUN, inputs.number_count
+    for done, x in enumerate(inputs.numbers[1:], start=1):
+        stretch = np.arange(len(rows)) // (ROWS_PER_RUN * math.ceil(runs ** (1 - done / count)))
+        rows = rows.take(np.lexsort([*(rows[name].to_numpy() for name in (x, *inputs.texts)), stretch]))
+    return rows
 
 
 def pack_trees(nodes: DataFrame, node_count: int, trees: int) -> DataFrame:
@@ -89,20 +114,19 @@ def node_sums(blocks: DataFrame, groves: DataFrame, inputs: Inputs, depth: int)
     ``<number>_n`` and ``<number>_sum`` are the same two figures of the rows at or below the node's ``<number>_cut``.
     """
     keys = {"node": "bigint", **dict.fromkeys(inputs.texts, "float")}
-    sums = {"n bigint": ([], "count_all"), **{f"y_{how} double": ("y", how) for how in ("sum", "min", "max")}}
+    sums = {"n bigint": "sum", **{f"y_{how} double": how for how in ("sum", "min", "max")}}
     for x in inputs.numbers:
-        sums |= {f"{x}_{end} float": (x, end) for end in ("min", "max")}
-        sums |= {f"{x}_n bigint": (f"{x}_left", "sum"), f"{x}_sum double": (f"{x}_left_y", "sum")}
+        sums |= {f"{x}_min float": "min", f"{x}_max float": "max", f"{x}_n bigint": "sum", f"{x}_sum double": "sum"}
+    merges = {field.split()[0]: how for field, how in sums.items()}
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows, tree, ends in _walks(batches, inputs):
-            columns = {"node": tree["node"][ends], **rows}
-            for x in inputs.numbers:
-                is_left = rows[x] <= tree[f"{x}_cut"][ends]
-                columns |= {f"{x}_left": is_left.view(np.int8), f"{x}_left_y": is_left * rows["y"]}
-            cells = pa.table(columns).group_by(list(keys), use_threads=False).aggregate(list(sums.values()))
-            at_depth = cells.filter(cells["node"].to_numpy() >= tree["root"][0] << depth)
-            yield from at_depth.rename_columns([*keys, *(field.split()[0] for field in sums)]).to_batches()
+        for _, rows, trees in _meetings(batches):
+            for parts in _parts_at(depth, rows, trees, inputs):
+                for x in inputs.numbers:
+                    is_left = parts[f"{x}_max"] <= parts[f"{x}_cut"]
+                    parts |= {f"{x}_n": is_left * parts["n"], f"{x}_sum": is_left * parts["y_sum"]}
+                cells = pa.table(parts).group_by(list(keys), use_threads=False).aggregate(list(merges.items()))
+                yield from cells.rename_columns([*keys, *merges]).to_batches()
 
     return _paired(blocks, groves).mapInArrow(summed, ", ".join([*map(" ".join, keys.items()), *sums]))
 
@@ -135,17 +159,20 @@ def _fields(inputs: Inputs) -> str:
     return ", ".join(f"{name} float" for name in inputs.names)
 
 
-def _packed(df: DataFrame, name: str) -> DataFrame:
-    """Store each partition as one row: its number ``<name>_no``, and a struct ``name`` with an array per column."""
+def _packed(df: DataFrame, name: str, arrange: Callable[[pa.Table], pa.Table] = lambda table: table) -> DataFrame:
+    """Store each partition as one row: its number ``<name>_no``, and ``name``, its rows as an Arrow stream.
+
+    Spark hands bytes to Python as they are, whereas it would convert arrays value by value for every pairing.
+    """
 
     def as_one_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
-            table = pa.Table.from_batches(held)
-            lists = [pa.ListArray.from_arrays([0, len(table)], column.combine_chunks()) for column in table.columns]
-            yield pa.record_batch({name: pa.StructArray.from_arrays(lists, table.column_names)})
+            table, stream = arrange(pa.Table.from_batches(held)).combine_chunks(), pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, table.schema) as writer:
+                writer.write_table(table)
+            yield pa.record_batch({name: [stream.getvalue().to_pybytes()]})
 
-    arrays = ", ".join(f"{column}: array<{kind}>" for column, kind in df.dtypes)
-    packed = df.mapInArrow(as_one_row, f"{name} struct<{arrays}>")
+    packed = df.mapInArrow(as_one_row, f"{name} binary")
     return checkpointed(packed.withColumn(f"{name}_no", F.spark_partition_id()))
 
 
@@ -155,23 +182,70 @@ def _paired(blocks: DataFrame, groves: DataFrame) -> DataFrame:
     return groves.coalesce(1).crossJoin(blocks.hint("shuffle_replicate_nl"))
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Arrays, Iterator[Arrays]]]:
+    """Per block: its number, its rows, and the nodes of each tree that passes it."""
+    pairs = chain.from_iterable(zip(batch["block_no"].to_pylist(), batch["block"], batch["grove"]) for batch in batches)
+    for block_no, own in groupby(pairs, itemgetter(0)):
+        _, block, grove = next(own)
+        groves = chain([grove], map(itemgetter(2), own))
+        yield block_no, _unpacked(block), chain.from_iterable(map(_trees, groves))
+
+
+def _trees(grove: pa.BinaryScalar) -> Iterator[Arrays]:
+    nodes = _unpacked(grove)
+    for start, end in pairwise([*np.flatnonzero(nodes["depth"] == 0), None]):
+        yield {name: column[start:end] for name, column in nodes.items()}
+
+
+def _unpacked(packed: pa.BinaryScalar) -> Arrays:
+    table = pa.ipc.open_stream(packed.as_buffer()).read_all()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
 def _walks(batches: Iterator[pa.RecordBatch], inputs: Inputs) -> Iterator[tuple[int, Arrays, Arrays, np.ndarray]]:
     """Per block and tree: the block's number and rows, the tree's nodes, and where among these each row ends."""
-    for batch in batches:
-        for block_no, block, grove in zip(batch["block_no"].to_pylist(), batch["block"], batch["grove"]):
-            rows, nodes = _unpacked(block), _unpacked(grove)
-            values = np.column_stack([rows[name] for name in inputs.names])
-            for start, end in pairwise([*np.flatnonzero(nodes["depth"] == 0), None]):
-                tree = {name: column[start:end] for name, column in nodes.items()}
-                yield block_no, rows, tree, _descend(values, tree, inputs)
-
+    for block_no, rows, trees in _meetings(batches):
+        values = np.column_stack([rows[name] for name in inputs.names])
+        for tree in trees:
+            yield block_no, rows, tree, _descent(tree, inputs)(values)
 
-def _unpacked(packed: pa.StructScalar) -> Arrays:
-    return {name: array.values.to_numpy(zero_copy_only=False) for name, array in packed.items()}
 
+def _parts_at(depth: int, rows: Arrays, trees: Iterator[Arrays], inputs: Inputs) -> Iterator[Arrays]:
+    """Per tree, the figures of the whole runs and the single rows that reach a ``node`` at ``depth``, with its cuts.
 
-def _descend(values: np.ndarray, tree: Arrays, inputs: Inputs) -> np.ndarray:
-    """Per row of ``values``, the position in ``tree`` of the last node that it reaches.
+    If the lowest and the highest values of a run take the same way, so does every row between them. The rows of
+    all other runs descend one by one.
+    """
+    count, figures = len(rows["y"]), _rows_then_runs(rows, inputs)
+    values, lows = np.split(np.column_stack([figures[f"{x}_min"] for x in inputs.names]), [count])
+    highs = np.column_stack([figures[f"{x}_max"][count:] for x in inputs.names])
+    is_bounded = (lows <= highs).all(axis=1) & (lows == highs)[:, inputs.number_count :].all(axis=1)
+    for tree in trees:
+        descend, cuts = _descent(tree, inputs), [f"{x}_cut" for x in inputs.numbers]
+        run_ends = descend(lows)
+        is_whole = is_bounded & (run_ends == descend(highs))
+        for low, high, cut in zip(lows.T, highs.T, (tree[name][run_ends] for name in cuts)):
+            is_whole &= (low <= cut) == (high <= cut)
+        singles = np.flatnonzero(np.repeat(~is_whole, ROWS_PER_RUN)[:count])
+        ends = np.concatenate([descend(_take(values, singles, axis=0)), run_ends[is_whole]])
+        arrived = _take(tree["depth"], ends) == depth
+        places, ends = np.concatenate([singles, count + np.flatnonzero(is_whole)])[arrived], ends[arrived]
+        parts = {name: _take(column, places) for name, column in figures.items()}
+        parts |= {x: parts[f"{x}_min"] for x in inputs.texts}
+        yield parts | {name: _take(tree[name], ends) for name in ("node", *cuts)}
+
+
+def _rows_then_runs(rows: Arrays, inputs: Inputs) -> Arrays:
+    """``n``, ``y_sum`` and the range of every column: first of each row, then of each run."""
+    figures = {"n": (rows["n"], np.add), "y_sum": (rows["n"] * rows["y"], np.add)}
+    for x in ("y", *inputs.names):
+        figures |= {f"{x}_min": (rows[x], np.minimum), f"{x}_max": (rows[x], np.maximum)}
+    starts = np.arange(0, len(rows["y"]), ROWS_PER_RUN)
+    return {name: np.concatenate([own, merge.reduceat(own, starts)]) for name, (own, merge) in figures.items()}
+
+
+def _descent(tree: Arrays, inputs: Inputs) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives, per row of values, the position in ``tree`` of the last node that it reaches.
 
     Every split asks whether a value lies in a range. If so, a number goes left and a text right. Where the child does
     not exist, the row stays.
@@ -183,12 +257,16 @@ def _descend(values: np.ndarray, tree: Arrays, inputs: Inputs) -> np.ndarray:
     children = np.column_stack([2 * node + is_number, 2 * node + ~is_number]).ravel()
     found = np.searchsorted(node, children)
     following = np.where(node.take(found, mode="clip") == children, found, np.arange(len(children)) // 2)
-    ends = []
-    for first in range(0, len(values), _ROWS_PER_WALK):
-        part = values[first : first + _ROWS_PER_WALK]
-        row_starts, at = np.arange(0, part.size, part.shape[1]), np.zeros(len(part), np.intp)
-        for _ in range(tree["depth"][-1]):
-            value = _take(part, row_starts + _take(column, at))
-            at = _take(following, at + at + ((_take(low, at) <= value) & (value <= _take(high, at))))
-        ends.append(at)
-    return np.concatenate(ends)
+
+    def descend(values: np.ndarray) -> np.ndarray:
+        ends = np.empty(len(values), np.intp)
+        for first in range(0, len(values), _ROWS_PER_WALK):
+            part = values[first : first + _ROWS_PER_WALK]
+            row_starts, at = np.arange(0, part.size, part.shape[1]), np.zeros(len(part), np.intp)
+            for _ in range(tree["depth"][-1]):
+                value = _take(part, row_starts + _take(column, at))
+                at = _take(following, at + at + ((_take(low, at) <= value) & (value <= _take(high, at))))
+            ends[first : first + _ROWS_PER_WALK] = at
+        return ends
+
+    return descend
